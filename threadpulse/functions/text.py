@@ -53,6 +53,11 @@ def lower_all(tokens: Column) -> Column:
     return F.split(F.lower(F.array_join(tokens, " ")), " ")
 
 
+def terms_and_breaks(text: Column) -> Column:
+    """A text's words in lower case, with an empty string wherever a chunk ends; never empty."""
+    return lower_all(matches(F.coalesce(text, F.lit("")), f"({WORD})|{CHUNK_END}++", 1))
+
+
 def context_tokens(text: Column, context_chars: str = CONTEXT_CHARS) -> Column:
     """Split at white space, and make tokens of the context characters around each piece.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.operators.evaluation import with_verdict
+from threadpulse.operators.evaluation import verdict_counts, with_verdict
 from threadpulse.operators.graphs import spread_labels
 from threadpulse.operators.partitioning import cluster_texts, use_all_cores
 from threadpulse.operators.sentiment import lemmatize
@@ -24,11 +24,7 @@ def learn_from_verdicts(
     least ``min_ratio`` times as likely on one side as on the other.
     """
     marked = with_verdict(posts).select("post_id", "verdict", "text")
-    counts = [
-        F.count_if(F.col("verdict") == 1).alias("n_liked"),
-        F.count_if(F.col("verdict") == 0).alias("n_disliked"),
-    ]
-    all_liked, all_disliked = marked.agg(*counts).first()
+    all_liked, all_disliked = marked.agg(*verdict_counts()).first()
     # Decimals keep the products exact, and from overflowing, with billions of posts.
     liked = (F.col("n_liked") + 1).cast("decimal(18, 0)") * (all_disliked + 2)
     disliked = (F.col("n_disliked") + 1).cast("decimal(18, 0)") * (all_liked + 2)
@@ -40,7 +36,7 @@ def learn_from_verdicts(
         .select("post_id", "verdict", "lemma")
         .distinct()
         .groupBy("lemma")
-        .agg(*counts)
+        .agg(*verdict_counts())
         .where(F.col("n_liked") + F.col("n_disliked") >= min_posts)
         .withColumns({"ratio": liked.cast("double") / disliked.cast("double"), "label": label})
     )

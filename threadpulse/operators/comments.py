@@ -25,6 +25,11 @@ def present_comments(captures: DataFrame) -> DataFrame:
     return latest.where(F.col("body").isNotNull()).select(*POST, "pos", "body")
 
 
+def capture_texts(captures: DataFrame) -> DataFrame:
+    """The ``text`` of every readable capture once, also where its position was captured again."""
+    return captures.where("body IS NOT NULL").selectExpr("capture_id", "body AS text").distinct()
+
+
 def top_comments(captures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each post's best-placed comments with their ``rank``, passing over missing positions."""
     top = top_per_group(present_comments(captures), POST, ["pos"], settings.comments_per_post)

@@ -1,6 +1,6 @@
 """Measuring how well the scoring works, and where it falls short."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.keywords import identify_posts
@@ -16,6 +16,14 @@ def with_verdict(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("verdict").isin(0, 1))
 
 
+def verdict_counts() -> list[Column]:
+    """Aggregates: how many posts of a group were marked as positive, and how many as not."""
+    return [
+        F.count_if(F.col("verdict") == 1).alias("n_liked"),
+        F.count_if(F.col("verdict") == 0).alias("n_disliked"),
+    ]
+
+
 def compare_variants(
     posts: DataFrame, dictionaries: Dictionaries, settings: Settings = DEFAULTS
 ) -> DataFrame:

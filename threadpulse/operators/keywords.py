@@ -141,61 +141,89 @@ def _clustered(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return cluster_texts(posts.select("post_id", "text", *scope), "post_id")
 
 
-def _within(*columns: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(['post_id', *columns])})"
+def _within(*columns: str, order: str = "") -> str:
+    ordering = f" ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(['post_id', *columns])}{ordering})"
 
 
 def _measured_tokens(posts: DataFrame, stop_words: DataFrame, longest: int) -> DataFrame:
-    """Token rows that know the score of their term, and the counts of the phrases they start."""
+    """Token rows that know the score of their term, and the counts of the phrases they start.
+
+    ``is_first_<length>`` marks the first occurrence of each phrase of that length.
+    """
     tokens = mark_content(tokenize(_clustered(posts, stop_words), longest - 1), stop_words)
-    tokens = tokens.selectExpr(
+    is_first = [
+        f"{last_word} IS NOT NULL AND place = earliest_{length} AS is_first_{length}"
+        for length, last_word in enumerate(phrase_columns(longest), start=1)
+    ]
+    return (
+        tokens.selectExpr(
+            "*",
+            "shiftleft(bigint(sent_id), 32) + pos AS place",
+            f"{yake.IS_ACRONYM} AS is_acronym",
+            f"{yake.IS_CAPITALIZED} AS is_capitalized",
+        )
+        .transform(_number_distinct_values)
+        .transform(_count_phrases, longest)
+        .selectExpr("*", *is_first[1:])
+        .transform(_measure_terms)
+        .selectExpr("*", is_first[0], "tf AS count_1")
+        .transform(_measure_posts)
+        .transform(yake.add_term_scores)
+    )
+
+
+def _number_distinct_values(tokens: DataFrame) -> DataFrame:
+    """Number each term's distinct sentences and left neighbours, so that they can be counted.
+
+    Collecting them as sets would copy the set to every occurrence, which is quadratic in a long
+    text.
+    """
+    by_previous = _within("term", order="previous NULLS LAST")
+    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return tokens.selectExpr(
+        "*", f"dense_rank() {_within('term', order='sent_id')} AS nth_sentence"
+    ).selectExpr(
         "*",
-        "shiftleft(CAST(sent_id AS bigint), 32) + pos AS place",
-        f"{yake.IS_ACRONYM} AS is_acronym",
-        f"{yake.IS_CAPITALIZED} AS is_capitalized",
+        f"dense_rank() {by_previous} AS nth_left",
+        f"max(nth_sentence) {_within('term', order=f'previous NULLS LAST {all_rows}')} AS n_held",
     )
-    return yake.add_term_scores(_measure_posts(_measure_terms(_count_phrases(tokens, longest))))
 
 
 def _count_phrases(tokens: DataFrame, longest: int) -> DataFrame:
-    """For each length, add how often the phrase that starts here occurs, and if this is its first.
+    """For each length from two, add how often the phrase that starts here occurs, and where first.
 
     Every window takes the first place from the one before it. Were they independent, Spark would
     put the widest first and sort again for each.
     """
     earliest = "place"
-    for length in range(longest, 0, -1):
-        columns = phrase_columns(length)
+    for length in range(longest, 1, -1):
+        same = _within(*phrase_columns(length))
         tokens = tokens.selectExpr(
             "*",
-            f"count(*) {_within(*columns)} AS count_{length}",
-            f"min({earliest}) {_within(*columns)} AS earliest_{length}",
+            f"count(*) {same} AS count_{length}",
+            f"min({earliest}) {same} AS earliest_{length}",
         )
         earliest = f"earliest_{length}"
-    flags = [
-        f"{last_word} IS NOT NULL AND place = earliest_{length} AS is_first_{length}"
-        for length, last_word in enumerate(phrase_columns(longest), start=1)
-    ]
-    return tokens.selectExpr("*", *flags)
+    return tokens
 
 
 def _measure_terms(tokens: DataFrame) -> DataFrame:
     same = _within("term")
+    is_middle = "abs(2 * nth_sentence - n_held - 1) <= 1"
     return tokens.selectExpr(
         "*",
-        "count_1 AS tf",
+        f"count(*) {same} AS tf",
+        f"min(place) {same} AS earliest_1",
         f"count_if(is_acronym) {same} AS tf_acronym",
         f"count_if(is_capitalized) {same} AS tf_capital",
         f"count(previous) {same} AS n_left",
-        f"CAST(size(collect_set(if(is_content, previous, NULL)) {same}) AS bigint) AS distinct_left",
+        f"max(if(previous IS NULL, 0L, nth_left)) {same} AS distinct_left",
         f"count(next_1) {same} AS n_right",
         f"count_if(is_first_2) {same} AS distinct_right",
-        f"sort_array(collect_set(if(is_content, sent_id, NULL)) {same}) AS sent_ids",
-    ).selectExpr(
-        "*",
-        "CAST(size(sent_ids) AS bigint) AS term_sentences",
-        """(get(sent_ids, shiftright(size(sent_ids) - 1, 1))
-            + get(sent_ids, shiftright(size(sent_ids), 1))) / 2 AS median_sent""",
+        "bigint(n_held) AS term_sentences",
+        f"""(min(if({is_middle}, sent_id, NULL)) {same}
+             + max(if({is_middle}, sent_id, NULL)) {same}) / 2 AS median_sent""",
     )
 
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions import text
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.functions.links import is_on_site
+from threadpulse.functions.text import terms_and_breaks
 from threadpulse.operators.keywords import top_keywords
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.settings import DEFAULTS, Settings
@@ -93,10 +93,8 @@ def score_texts(
     Gives ``n_tokens``, ``n_positive``, ``n_negative`` and ``score``, which is null without tokens.
     A modifier does not reach across punctuation. The texts themselves are never shuffled.
     """
-    # Punctuation leaves an empty word behind, which separates its neighbours and is in no lexicon.
-    slots = text.matches(F.coalesce("text", F.lit("")), f"({text.WORD})|{text.CHUNK_END}++", 1)
     words = (
-        texts.select(*key, text.lower_all(slots).alias("words"))
+        texts.select(*key, terms_and_breaks(F.col("text")).alias("words"))
         .withColumn("n_tokens", F.size(F.array_remove("words", "")).cast("bigint"))
         .selectExpr("*", "posexplode_outer(words) AS (word_pos, word)")
         .selectExpr("* EXCEPT (words)", "get(words, word_pos - 1) AS previous_word")

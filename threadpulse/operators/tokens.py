@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text
+from threadpulse.functions.prose import natural_sentences
 from threadpulse.operators.partitioning import as_lookup
 
 # Most terms start with an ASCII letter, which spares them the regular expression.
@@ -39,6 +40,12 @@ def split_sentences(texts: DataFrame) -> DataFrame:
     )
 
 
+def split_natural_sentences(texts: DataFrame) -> DataFrame:
+    """One row per ``sentence`` as a reader would delimit it, with its ``sent_id`` from 0."""
+    sentences = F.posexplode(natural_sentences(F.col("text"))).alias("sent_id", "sentence")
+    return texts.select(*_carried(texts), sentences)
+
+
 def tokenize(texts: DataFrame, lookahead: int = 1) -> DataFrame:
     """One row per ``token``, with its lower-case ``term`` and its place and neighbours.
 

@@ -44,6 +44,7 @@ def phrase_score(length: int, occurrences: str) -> str:
     Word ``i`` of the phrase, counted from 0, is described by three columns: ``score_i``, its count
     ``tf_i``, and ``pair_tf_i``, how often the phrase's next word follows it. A stop word inside a
     phrase has no score, and weighs by how firmly it ties its two neighbours together instead.
+    From four words on, several loose stop words can outweigh the rest; that phrase has no score.
     """
     factors, summands = [], []
     for i in range(length):
@@ -54,7 +55,8 @@ def phrase_score(length: int, occurrences: str) -> str:
             tie = f"(pair_tf_{i - 1} / tf_{i - 1}) * (pair_tf_{i} / tf_{i})"
             factors.append(f"coalesce(score_{i}, 2 - {tie})")
             summands.append(f"coalesce(score_{i}, {tie} - 1)")
-    return f"{' * '.join(factors)} / ({occurrences} * (1 + ({' + '.join(summands)})))"
+    weight = f"greatest(1 + ({' + '.join(summands)}), 0)"
+    return f"try_divide({' * '.join(factors)}, {occurrences} * {weight})"
 
 
 def best_candidates(candidates: DataFrame, count: int) -> DataFrame:

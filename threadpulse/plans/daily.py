@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadpulse.operators.calendar import days_to_run
 from threadpulse.plans import harvest, insight
 from threadpulse.plans.progress import Progress
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.sources.comment_files import read_document_posts
 from threadpulse.sources.dictionaries import Dictionaries
 from threadpulse.sources.link_sheets import read_link_sheets
 
@@ -43,10 +41,7 @@ def run_daily(
         harvest.collect_comments(entries, pages, forums, output, days, settings)
 
     def report(days: Sequence[date]) -> None:
-        posts = read_document_posts(spark, days, output)
-        texts = insight.save_texts(posts.withColumn("n_comments", F.size("comments")), output, days)
-        rows = insight.publish_reports(texts, dictionaries, output, days, settings)
-        insight.report_table(output).replace(rows, days)
+        insight.report_harvested(spark, dictionaries, output, days, settings)
 
     all_days = days_to_run(pages, run_dates, "fetched pages")
     progress = Progress(spark, output, "daily")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.operators.calendar import days_to_run, on_days, with_named_day
@@ -12,7 +12,7 @@ from threadpulse.operators.keywords import identify_posts
 from threadpulse.operators.listings import eligible_links
 from threadpulse.operators.sentiment import SCORE, positive_posts, site_posts
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.sources.comment_files import VERSION, file_posts, quarantine
+from threadpulse.sources.comment_files import VERSION, file_posts, quarantine, read_document_posts
 from threadpulse.sources.day_folders import DayFolders
 from threadpulse.sources.dictionaries import Dictionaries
 from threadpulse.sources.reports import daily_reports
@@ -66,6 +66,22 @@ def run_insight(
     return publish_reports(texts, dictionaries, output, days, settings).drop("post_id")
 
 
+def report_harvested(
+    spark: SparkSession,
+    dictionaries: Dictionaries,
+    output: str,
+    days: Sequence[date],
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Report on the comment documents that the harvest left in ``output``; each day must have some.
+
+    Besides the published files, this fills `report_table`.
+    """
+    posts = read_document_posts(spark, days, output).withColumn("n_comments", F.size("comments"))
+    rows = publish_reports(save_texts(posts, output, days), dictionaries, output, days, settings)
+    report_table(output).replace(rows, days)
+
+
 def report_latest_day(
     files: DataFrame, dictionaries: Dictionaries, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Counts and quantiles estimated from sketches, with bounded error."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadpulse.operators import sketches
+from threadpulse.operators.comments import capture_texts
 from threadpulse.operators.listings import eligible_links
 from threadpulse.plans.vocabulary import sketch_days, sketch_table
 from threadpulse.sources.tables import read_table
@@ -20,12 +20,7 @@ def approx_forum_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most talked-about phrases of two or three words in all comments."""
-    texts = (
-        read_table(spark, data_dir, "post_comments")
-        .where(F.col("body").isNotNull())
-        .selectExpr("capture_id", "body AS text")
-        .distinct()
-    )
+    texts = capture_texts(read_table(spark, data_dir, "post_comments"))
     return sketches.frequent_phrases(texts, read_table(spark, data_dir, "stop_words"))
 
 

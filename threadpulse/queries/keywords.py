@@ -9,12 +9,7 @@ from threadpulse.operators.comments import present_comments
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import site_posts
 from threadpulse.operators.thread_keywords import thread_keywords
-from threadpulse.sources.tables import read_table
-
-
-def posts_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables that the keywords of posts depend on."""
-    return read_table(spark, data_dir, "post_texts"), read_table(spark, data_dir, "stop_words")
+from threadpulse.sources.tables import posts_and_stop_words, read_table
 
 
 def post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators import graphs, trends
 from threadpulse.operators.keywords import keyword_mentions
-from threadpulse.queries.keywords import posts_and_stop_words, top_keywords
+from threadpulse.queries.keywords import top_keywords
+from threadpulse.sources.tables import posts_and_stop_words
 
 # Two keywords belong to one subject if half the posts of the rarer one also have the other.
 STRONG_OVERLAP = 0.5

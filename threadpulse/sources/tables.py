@@ -32,9 +32,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def posts_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that the keywords of posts depend on."""
+    return read_table(spark, data_dir, "post_texts"), read_table(spark, data_dir, "stop_words")
 
 
 def stream_table(
