@@ -86,8 +86,7 @@ def test_invalid_comment_files_are_set_aside_with_name_and_body(spark, awkward_d
     days = sorted({day for _, day, *_ in audit if day})
     comment_files.quarantine(read_table(spark, awkward_dir, "comment_files"), days, str(tmp_path))
 
-    dated = spark.read.parquet(f"{tmp_path}/quarantine").drop("run_date")
-    set_aside = dated.union(spark.read.parquet(f"{tmp_path}/quarantine_undated"))
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").drop("run_date")
     delivered = stored_rows(awkward_dir, "comment_files")
     assert_rows(set_aside, [file for file in delivered if file[0] in invalid])
 

@@ -39,16 +39,17 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
 
 
-def test_keywords_need_one_shuffle_of_the_texts_and_three_sorts(spark, sample_dir):
+def test_keywords_need_one_shuffle_of_the_texts_and_few_passes(spark, sample_dir):
     result = keywords.top_keywords(spark, sample_dir)
-    assert sorted(shuffle_keys(result)) == ["post_id", "term"]
-    assert plan_of(result).count("- Sort ") == 3
+    assert shuffle_keys(result) == ["post_id"]
+    # Three orders for the distinct counts of a term, the order of the text, and that of the ranks.
+    assert plan_of(result).count("- Sort ") == 5
+    assert plan_of(result).count("- Window ") == 6
     assert "ReadSchema: struct<post_id:bigint,text:string>" in plan_of(result)
 
 
-def test_scoring_adds_no_shuffle_of_keywords(spark, sample_dir):
-    keys = shuffle_keys(sentiment.keyword_word_polarity(spark, sample_dir))
-    assert [key for key in keys if key not in ("term", "form", "word")] == ["post_id"]
+def test_scoring_adds_no_shuffle(spark, sample_dir):
+    assert shuffle_keys(sentiment.keyword_word_polarity(spark, sample_dir)) == ["post_id"]
 
 
 def test_top_comments_are_cut_before_a_thread_is_gathered(spark, sample_dir):
@@ -133,3 +134,15 @@ def test_page_rank_without_broadcasts(spark):
     with session_settings(spark, NO_BROADCAST):
         assert_rows(graphs.page_rank(edges, steps=7), [("hub", 4, hub), ("x", 3, x), ("y", 1, y)])
     assert hub + x + y == pytest.approx(1)
+
+
+def test_labels_spread_without_broadcasts(spark):
+    chain = [("good", "x", 3), ("x", "y", 1), ("far", "off", 1)]
+    edges = frame(spark, "a string, b string, weight bigint", chain)
+    seeds = frame(spark, "node string, mass double", [("good", 1.0), ("unused", 1.0)])
+    x = y = 0.0
+    for _ in range(7):
+        x, y = (3 + y) / 4, x
+    with session_settings(spark, NO_BROADCAST):
+        spread = graphs.spread_labels(edges, seeds, steps=7)
+        assert_rows(spread, [("x", x), ("y", y), ("far", 0.0), ("off", 0.0)])

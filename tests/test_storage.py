@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows, frame, session_settings
 from threadpulse.sources.merged_table import MergedTable
-from threadpulse.storage import Journal, materialize, shared_folder
+from threadpulse.storage import Journal, exists, materialize, shared_folder, staging_scope
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -26,6 +26,16 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_staging_scope_removes_its_own_copies_only(spark):
+    before = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), staging_scope():
+        within = materialize(spark.range(2)).inputFiles()
+        assert all(exists(spark, path) for path in within)
+        raise ZeroDivisionError
+    assert not any(exists(spark, path) for path in within)
+    assert_rows(before.union(materialize(spark.range(1))), [(0,), (0,)])
+
+
 def test_a_journal_refuses_to_overwrite_a_state_that_it_has_not_read(spark, tmp_path):
     one, other = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert one.read() == other.read() == {}

@@ -27,5 +27,14 @@ def day_from_name(name: Column) -> Column:
 
 def day_array(days: Iterable[date]) -> Column:
     """The given days as a constant array."""
-    literals = ", ".join(f"'{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+    return F.expr(f"CAST(array({_literals(days)}) AS array<date>)")
+
+
+def is_on_days(days: Iterable[date]) -> Column:
+    """Whether ``run_date`` is one of the given days, in a form that prunes files and folders."""
+    literals = _literals(days)
+    return F.expr(f"run_date IN ({literals})" if literals else "false")
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -24,6 +24,11 @@ def thread_url(link: Column) -> Column:
     return F.concat(link, F.lit(BEST_FIRST))
 
 
+def is_thread_url(url: Column) -> Column:
+    """Whether an address was made by `thread_url`."""
+    return url.endswith(BEST_FIRST)
+
+
 def absolute_link(href: Column, settings: Settings) -> Column:
     """An address with the site put in front if it starts with a slash."""
     return F.when(href.startswith("/"), F.concat(F.lit(settings.site_address), href)).otherwise(href)

@@ -8,7 +8,8 @@ CONTEXT_CHARS = "()?!.,"
 
 WORD = r"[\p{L}\p{N}]++"
 
-_SENTENCE = r"[^.!?\n]++[.!?]*+"
+# Spaces with which a line ends are no sentence, and leave the group empty.
+_SENTENCE = r" ++(?![^\n])|([^.!?\n]++[.!?]*+)"
 _CHUNK = r"[^(),]*+[(),]|[^(),]++"
 CHUNK_END = r"[.!?\n(),]"
 
@@ -34,8 +35,11 @@ def join_comments(comments: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """The sentences that keyword scoring counts: any ``.``, ``!``, ``?`` or line feed ends one."""
-    return F.array_remove(F.transform(matches(text, _SENTENCE), lambda piece: F.trim(piece)), "")
+    """The sentences that keyword scoring counts, with the spaces around them.
+
+    Any ``.``, ``!``, ``?`` or line feed ends one.
+    """
+    return F.array_remove(matches(text, _SENTENCE, 1), "")
 
 
 def words(text: Column) -> Column:
@@ -43,9 +47,15 @@ def words(text: Column) -> Column:
     return matches(text, WORD)
 
 
-def chunks(sentence: Column) -> Column:
-    """A sentence's words, as one list for each stretch between commas and parentheses."""
-    return F.transform(matches(sentence, _CHUNK), words)
+def chunk_ids(sentence: Column) -> Column:
+    """For each word of a sentence, how many commas and parentheses stand before it.
+
+    Most sentences have none, and are spared the work by getting null.
+    """
+    ids = F.transform(
+        matches(sentence, _CHUNK), lambda chunk, i: F.array_repeat(i, F.size(words(chunk)))
+    )
+    return F.when(sentence.rlike("[(),]"), F.flatten(ids))
 
 
 def lower_all(tokens: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.days import day_array, day_from_name
+from threadpulse.functions.days import day_array, day_from_name, is_on_days
 
 
 class MissingInputError(RuntimeError):
@@ -28,7 +28,7 @@ def days_of(rows: DataFrame) -> list[date]:
 
 def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows of the given run dates."""
-    return rows.where(F.col("run_date").isin(list(days)))
+    return rows.where(is_on_days(days))
 
 
 def days_to_run(rows: DataFrame, run_dates: Sequence[date] | None, what: str) -> list[date]:

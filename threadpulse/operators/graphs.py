@@ -29,16 +29,11 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     """Each ``node`` with the ``strength`` of its edges and its weighted PageRank ``centrality``."""
     arcs, nodes = _arcs_and_nodes(edges)
     even_share = 1 / max(nodes.count(), 1)
-    flows = arcs.join(as_lookup(nodes.withColumnRenamed("node", "source")), "source").withColumn(
-        "share", damping * F.col("weight") / F.col("strength")
+    flows = arcs.join(as_lookup(nodes.withColumnRenamed("node", "source")), "source").select(
+        "source", "node", (damping * F.col("weight") / F.col("strength")).alias("share")
     )
-    ranks = _iterate(
-        flows,
-        start=nodes.select("node", F.lit(even_share).alias("centrality")),
-        inflow=nodes.select("node", F.lit((1 - damping) * even_share).alias("centrality")),
-        steps=steps,
-    )
-    return nodes.join(ranks, "node")
+    start = nodes.select("node", F.lit(even_share).alias("centrality"))
+    return nodes.join(_iterate(flows, start, steps, inflow=(1 - damping) * even_share), "node")
 
 
 def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int = 10) -> DataFrame:
@@ -47,15 +42,12 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int = 10) -> DataFr
     ``seeds`` has a ``node`` and any number of value columns. Seeds keep their values; the others
     start at 0 and in each step take the weighted mean of their neighbours.
     """
-    values = [name for name in seeds.columns if name != "node"]
     arcs, nodes = _arcs_and_nodes(edges)
     others = nodes.join(seeds, "node", "anti")
-    flows = arcs.join(as_lookup(others), "node").withColumn(
-        "share", F.col("weight") / F.col("strength")
-    )
-    nothing = others.select("node", *(F.lit(0.0).alias(name) for name in values))
-    from_seeds = materialize(_step(flows, seeds, nothing))
-    return _iterate(flows, start=from_seeds, inflow=from_seeds, steps=steps - 1)
+    to_others = arcs.join(as_lookup(others), "node").selectExpr("source", "node", "weight / strength")
+    to_themselves = seeds.selectExpr("node AS source", "node", "1D AS share")
+    start = materialize(nodes.select("node").join(seeds, "node", "left").fillna(0))
+    return _iterate(to_themselves.union(to_others), start, steps).join(seeds, "node", "anti")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -85,24 +77,24 @@ def _arcs_and_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return arcs, materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
 
 
-def _iterate(flows: DataFrame, start: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
-    flows = materialize(flows.select("source", "node", "share"))
-    values = start
+def _iterate(flows: DataFrame, values: DataFrame, steps: int, inflow: float = 0.0) -> DataFrame:
+    """In each step, give every node ``inflow`` plus its ``share`` of each ``source``'s values.
+
+    A graph that is small enough to broadcast is not worth two shuffles for every step.
+    """
+    flows = materialize(flows)
+    is_small = fits_broadcast(flows)
+    sums = [
+        (inflow + F.sum(F.col("share") * F.col(name))).alias(name)
+        for name in values.drop("node").columns
+    ]
     for done in range(steps):
         if done and done % STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
-        values = _step(flows, values, inflow)
+        senders = values.withColumnRenamed("node", "source")
+        if is_small:
+            sent = senders.coalesce(1).join(F.broadcast(flows), "source")
+        else:
+            sent = flows.join(splittable(senders), "source")
+        values = sent.groupBy("node").agg(*sums)
     return values
-
-
-def _step(flows: DataFrame, values: DataFrame, inflow: DataFrame) -> DataFrame:
-    """Give each node its ``inflow`` plus the shares of its neighbours' ``values``."""
-    names = [name for name in values.columns if name != "node"]
-    senders = values.withColumnRenamed("node", "source")
-    if fits_broadcast(flows):
-        sent = senders.join(F.broadcast(flows), "source")
-    else:
-        sent = flows.join(splittable(senders), "source")
-    received = sent.selectExpr("node", *(f"share * {name} AS {name}" for name in names))
-    sums = [F.sum(name).alias(name) for name in names]
-    return received.unionByName(inflow).groupBy("node").agg(*sums)

@@ -1,9 +1,8 @@
 """Keyword extraction for posts, given as rows with a unique ``post_id`` and a ``text``.
 
 The texts are shuffled once, by post, while they are still compact. Everything after that is a
-window within a post, so it all runs in one stage. The counts of phrases, pairs, terms and the post
-nest inside each other and share a single sort; a second sort restores the order of the text to
-form the candidates. Threads too large for one row are the matter of `thread_keywords`.
+window or a grouping within a post, so it all runs in one stage, and in time linear in the length
+of a text but for the sorts. Threads too large for one row are the matter of `thread_keywords`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,14 @@ from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators import yake
 from threadpulse.operators.partitioning import cluster_texts, use_all_cores
 from threadpulse.operators.ranking import top_per_group
-from threadpulse.operators.tokens import mark_content, phrase_columns, split_terms, tokenize
+from threadpulse.operators.tokens import mark_content, split_terms, tokenize
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.storage import materialize
 
+_TERM = "PARTITION BY post_id, term"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_TIED_ROWS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+
 
 def identify_posts(posts: DataFrame) -> DataFrame:
     """Give posts that lack one a ``post_id``, so that their tokens need not carry a long key.
@@ -32,7 +35,7 @@ def measure_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Spark leaves out the work for whichever of these columns the caller does not select.
     """
-    return _measured_tokens(posts, stop_words, 2).where("is_content AND is_first_1")
+    return _measured_tokens(posts, stop_words).where("is_content AND stands_for_term")
 
 
 def term_totals(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -67,8 +70,8 @@ def keyword_candidates(
 
     A candidate lies within one chunk, and starts and ends with a content word.
     """
-    in_text_order = "OVER (PARTITION BY post_id ORDER BY place)"
-    described = {"term": "term", "score": "score", "tf": "tf", "pair_tf": "count_2"}
+    in_text_order = "OVER (PARTITION BY post_id ORDER BY sent_id, pos)"
+    described = {"score": "score", "tf": "tf", "pair_tf": "pair_tf", "follower": "next_1"}
     words = [f"{column} AS {name}_0" for name, column in described.items()] + [
         f"lead({column}, {i}) {in_text_order} AS {name}_{i}"
         for i in range(1, settings.max_words)
@@ -76,21 +79,25 @@ def keyword_candidates(
     ]
 
     def candidate(length: int) -> str:
-        terms = ", ".join(f"term_{i}" for i in range(length))
-        score = f"if(is_first_{length}, {yake.phrase_score(length, f'count_{length}')}, NULL)"
-        return f"{length}, concat_ws(' ', {terms}), count_{length}, {score}"
+        keyword = " || ' ' || ".join(["term", *(f"follower_{i}" for i in range(length - 1))])
+        return f"{length}, {keyword}, {yake.phrase_score(length)}"
 
-    candidates = [candidate(length) for length in settings.phrase_lengths]
+    options = [candidate(length) for length in settings.phrase_lengths]
+    # One number for sentence and position lets Spark group by hashing rather than by sorting.
+    earliest = "min(shiftleft(bigint(sent_id), 32) + pos)"
     return (
-        _measured_tokens(posts, stop_words, max(settings.max_words, 2))
-        .selectExpr("*", *words)
-        .selectExpr(
-            "post_id",
-            "CAST(shiftright(place, 32) AS int) AS first_sent",
-            "CAST(place & 4294967295 AS int) AS first_pos",
-            f"stack({len(candidates)}, {', '.join(candidates)}) AS (n_words, keyword, tf, score)",
+        _measured_tokens(posts, stop_words)
+        .selectExpr("post_id", "sent_id", "pos", "term", *words)
+        .where("score_0 IS NOT NULL")
+        .selectExpr("*", f"stack({len(options)}, {', '.join(options)}) AS (n_words, keyword, once)")
+        .where("keyword IS NOT NULL AND once IS NOT NULL")
+        .groupBy("post_id", "keyword", "n_words")
+        .agg(
+            F.expr("count(*) AS tf"),
+            F.expr(f"int(shiftright({earliest}, 32)) AS first_sent"),
+            F.expr(f"int({earliest} & 4294967295) AS first_pos"),
+            F.expr("max(once) / count(*) AS score"),
         )
-        .where("score IS NOT NULL")
     )
 
 
@@ -141,97 +148,74 @@ def _clustered(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return cluster_texts(posts.select("post_id", "text", *scope), "post_id")
 
 
-def _within(*columns: str, order: str = "") -> str:
-    ordering = f" ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(['post_id', *columns])}{ordering})"
-
-
-def _measured_tokens(posts: DataFrame, stop_words: DataFrame, longest: int) -> DataFrame:
-    """Token rows that know the score of their term, and the counts of the phrases they start.
+def _measured_tokens(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Token rows that know the statistics and the score of their term.
 
-    ``is_first_<length>`` marks the first occurrence of each phrase of that length.
+    Windows cannot count distinct values, so the tokens of a term are put in order of sentence, of
+    left and of right neighbour in turn, and the first of each run of equal ones is marked. Each
+    step is a single pass over the rows, and takes along whatever else that pass can tell.
     """
-    tokens = mark_content(tokenize(_clustered(posts, stop_words), longest - 1), stop_words)
-    is_first = [
-        f"{last_word} IS NOT NULL AND place = earliest_{length} AS is_first_{length}"
-        for length, last_word in enumerate(phrase_columns(longest), start=1)
-    ]
     return (
-        tokens.selectExpr(
-            "*",
-            "shiftleft(bigint(sent_id), 32) + pos AS place",
-            f"{yake.IS_ACRONYM} AS is_acronym",
-            f"{yake.IS_CAPITALIZED} AS is_capitalized",
-        )
-        .transform(_number_distinct_values)
-        .transform(_count_phrases, longest)
-        .selectExpr("*", *is_first[1:])
-        .transform(_measure_terms)
-        .selectExpr("*", is_first[0], "tf AS count_1")
-        .transform(_measure_posts)
+        mark_content(tokenize(_clustered(posts, stop_words)), stop_words)
+        .selectExpr("*", f"{yake.IS_ACRONYM} AS is_acronym", f"{yake.IS_CAPITALIZED} AS is_capital")
+        .transform(_by_sentence)
+        .transform(_by_left_neighbour)
+        .transform(_by_right_neighbour)
+        .transform(_add_up_terms)
         .transform(yake.add_term_scores)
     )
 
 
-def _number_distinct_values(tokens: DataFrame) -> DataFrame:
-    """Number each term's distinct sentences and left neighbours, so that they can be counted.
-
-    Collecting them as sets would copy the set to every occurrence, which is quadratic in a long
-    text.
-    """
-    by_previous = _within("term", order="previous NULLS LAST")
-    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+def _by_sentence(tokens: DataFrame) -> DataFrame:
+    """Number the sentences that hold each term, count it, and pick one token to stand for it."""
+    order = f"{_TERM} ORDER BY sent_id"
     return tokens.selectExpr(
-        "*", f"dense_rank() {_within('term', order='sent_id')} AS nth_sentence"
-    ).selectExpr(
         "*",
-        f"dense_rank() {by_previous} AS nth_left",
-        f"max(nth_sentence) {_within('term', order=f'previous NULLS LAST {all_rows}')} AS n_held",
+        f"dense_rank() OVER ({order}) AS nth_sentence",
+        f"row_number() OVER ({order}) = 1 AS stands_for_term",
+        f"count(*) OVER ({order} {_ALL_ROWS}) AS tf",
     )
 
 
-def _count_phrases(tokens: DataFrame, longest: int) -> DataFrame:
-    """For each length from two, add how often the phrase that starts here occurs, and where first.
-
-    Every window takes the first place from the one before it. Were they independent, Spark would
-    put the widest first and sort again for each.
-    """
-    earliest = "place"
-    for length in range(longest, 1, -1):
-        same = _within(*phrase_columns(length))
-        tokens = tokens.selectExpr(
-            "*",
-            f"count(*) {same} AS count_{length}",
-            f"min({earliest}) {same} AS earliest_{length}",
-        )
-        earliest = f"earliest_{length}"
-    return tokens
+def _by_left_neighbour(tokens: DataFrame) -> DataFrame:
+    """Mark each term's distinct left neighbours, and count its sentences."""
+    order = f"{_TERM} ORDER BY previous"
+    return tokens.selectExpr(
+        "*",
+        "previous IS NOT NULL AS has_left",
+        f"{_is_first_of_ties(order)} AS is_new_left",
+        f"bigint(max(nth_sentence) OVER ({order} {_ALL_ROWS})) AS term_sentences",
+    )
 
 
-def _measure_terms(tokens: DataFrame) -> DataFrame:
-    same = _within("term")
-    is_middle = "abs(2 * nth_sentence - n_held - 1) <= 1"
+def _by_right_neighbour(tokens: DataFrame) -> DataFrame:
+    """Mark and count each post's distinct pairs of terms, and describe the spread of its counts."""
+    order = "PARTITION BY post_id ORDER BY term, next_1"
+    term_tf = "if(is_content AND stands_for_term, tf, NULL)"
     return tokens.selectExpr(
         "*",
-        f"count(*) {same} AS tf",
-        f"min(place) {same} AS earliest_1",
-        f"count_if(is_acronym) {same} AS tf_acronym",
-        f"count_if(is_capitalized) {same} AS tf_capital",
-        f"count(previous) {same} AS n_left",
-        f"max(if(previous IS NULL, 0L, nth_left)) {same} AS distinct_left",
-        f"count(next_1) {same} AS n_right",
-        f"count_if(is_first_2) {same} AS distinct_right",
-        "bigint(n_held) AS term_sentences",
-        f"""(min(if({is_middle}, sent_id, NULL)) {same}
-             + max(if({is_middle}, sent_id, NULL)) {same}) / 2 AS median_sent""",
+        f"{_is_first_of_ties(order)} AS is_new_right",
+        f"count(*) OVER ({order} {_TIED_ROWS}) AS pair_tf",
+        f"avg({term_tf}) OVER ({order} {_ALL_ROWS}) AS mean_tf",
+        f"stddev_pop({term_tf}) OVER ({order} {_ALL_ROWS}) AS std_tf",
+        f"max({term_tf}) OVER ({order} {_ALL_ROWS}) AS max_tf",
     )
 
 
-def _measure_posts(tokens: DataFrame) -> DataFrame:
-    once_per_term = "if(is_content AND is_first_1, tf, NULL)"
+def _add_up_terms(tokens: DataFrame) -> DataFrame:
+    term = f"OVER ({_TERM})"
+    middle = "if(abs(2 * nth_sentence - term_sentences - 1) <= 1, sent_id, NULL)"
     return tokens.selectExpr(
         "*",
-        f"avg({once_per_term}) {_within()} AS mean_tf",
-        f"stddev_pop({once_per_term}) {_within()} AS std_tf",
-        f"max({once_per_term}) {_within()} AS max_tf",
+        f"count_if(is_acronym) {term} AS tf_acronym",
+        f"count_if(is_capital) {term} AS tf_capital",
+        f"count_if(has_left) {term} AS n_left",
+        f"count_if(has_left AND is_new_left) {term} AS distinct_left",
+        f"count(next_1) {term} AS n_right",
+        f"count_if(next_1 IS NOT NULL AND is_new_right) {term} AS distinct_right",
+        f"(min({middle}) {term} + max({middle}) {term}) / 2 AS median_sent",
     )
+
+
+def _is_first_of_ties(order: str) -> str:
+    return f"rank() OVER ({order}) = row_number() OVER ({order})"

@@ -45,7 +45,9 @@ def page_paragraphs(pages: DataFrame) -> DataFrame:
 def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries ``(run_date, forum, pos, link, caption)`` of the followed forums' listings."""
     addresses = forums.select("forum", links.listing_url(F.col("forum"), settings).alias("url"))
-    listings = latest_pages(pages.join(addresses, "url")).select("run_date", "forum", "html")
+    # Threads are most of the bytes, and are left out before they could be shuffled for the join.
+    others = pages.where(~links.is_thread_url(F.col("url")))
+    listings = latest_pages(others.join(addresses, "url")).select("run_date", "forum", "html")
     return page_links(listings, POST_LINK_CLASS).select(
         "run_date",
         "forum",
@@ -57,7 +59,7 @@ def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFA
 
 def thread_comments(pages: DataFrame) -> DataFrame:
     """The first paragraph of every top-level comment, as ``(run_date, link, pos, body)``."""
-    threads = latest_pages(pages.where(F.col("url").endswith(links.BEST_FIRST)))
+    threads = latest_pages(pages.where(links.is_thread_url(F.col("url"))))
     found = F.posexplode(markup.paragraphs_under(F.col("html"), COMMENT_PATH))
     sibling = F.regexp_extract("paragraph.path", COMMENT_PATH, 1).cast("int")
     paragraphs = threads.select("run_date", "url", found.alias("order", "paragraph")).withColumn(

@@ -38,6 +38,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else splittable(rows)
 
 
+def gather_if_small(rows: DataFrame) -> DataFrame:
+    """Read a table that `fits_broadcast` in one task, where grouping it takes no shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
     """Partition texts by their key, in as many tasks as their size calls for.
 

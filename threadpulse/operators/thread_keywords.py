@@ -92,13 +92,12 @@ def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) ->
         for name in ("score", "tf", "pair_tf")
     ]
     by_length = " ".join(
-        f"WHEN {length} THEN {yake.phrase_score(length, 'occurrences')}"
-        for length in settings.phrase_lengths
+        f"WHEN {length} THEN {yake.phrase_score(length)}" for length in settings.phrase_lengths
     )
     return (
         words.groupBy(*phrase)
         .agg(*described)
-        .selectExpr(*phrase, f"CASE n_words {by_length} END AS score")
+        .selectExpr(*phrase, f"CASE n_words {by_length} END / occurrences AS score")
         .where("score IS NOT NULL")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions import text
 from threadpulse.functions.prose import natural_sentences
-from threadpulse.operators.partitioning import as_lookup
+from threadpulse.operators.partitioning import as_lookup, gather_if_small
 
 # Most terms start with an ASCII letter, which spares them the regular expression.
 _HAS_LETTER = r"(term BETWEEN 'a' AND 'z' OR term RLIKE r'\p{L}')"
@@ -37,6 +37,7 @@ def split_sentences(texts: DataFrame) -> DataFrame:
             "posexplode_outer(sentences) AS (sent_id, sentence)",
         )
         .where("sentence IS NOT NULL")
+        .withColumn("sentence", F.trim("sentence"))
     )
 
 
@@ -56,23 +57,21 @@ def tokenize(texts: DataFrame, lookahead: int = 1) -> DataFrame:
     carried = [*_carried(texts), "n_sentences", "sent_id"]
 
     def neighbour(offset: int) -> str:
-        return f"if(get(chunk_ids, pos + {offset}) = chunk_ids[pos], terms[pos + {offset}], NULL)"
+        same_chunk = f"get(chunk_ids, pos + {offset}) <=> chunk_ids[pos]"
+        return f"if({same_chunk}, get(terms, pos + {offset}), NULL)"
 
+    sentence = F.col("sentence")
+    lists = [text.words(sentence).alias("tokens"), text.chunk_ids(sentence).alias("chunk_ids")]
     return (
         split_sentences(texts)
-        .select(*carried, text.chunks(F.col("sentence")).alias("chunks"))
-        .selectExpr(
-            *carried,
-            "flatten(chunks) AS tokens",
-            "flatten(transform(chunks, (chunk, i) -> array_repeat(i, size(chunk)))) AS chunk_ids",
-        )
+        .select(*carried, *lists)
         .withColumn("terms", text.lower_all(F.col("tokens")))
         .selectExpr(*carried, "chunk_ids", "terms", "posexplode_outer(tokens) AS (pos, token)")
         .where("token IS NOT NULL")
         .selectExpr(
             *carried,
             "pos",
-            "chunk_ids[pos] AS chunk_id",
+            "coalesce(chunk_ids[pos], 0) AS chunk_id",
             "token",
             "terms[pos] AS term",
             f"{neighbour(-1)} AS previous",
@@ -94,7 +93,7 @@ def mark_content(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     to tokens with the same values in them.
     """
     renamed = {name: f"stop_{name}" for name in stop_words.columns}
-    stops = as_lookup(stop_words.distinct().withColumnsRenamed(renamed))
+    stops = as_lookup(gather_if_small(stop_words).distinct().withColumnsRenamed(renamed))
     same = " AND ".join(f"{name} <=> {stop_name}" for name, stop_name in renamed.items())
     return tokens.join(stops, F.expr(same), "left").selectExpr(
         *tokens.columns, f"stop_term IS NULL AND {_HAS_LETTER} AS is_content"

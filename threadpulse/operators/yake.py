@@ -38,8 +38,10 @@ def add_term_scores(terms: DataFrame) -> DataFrame:
     )
 
 
-def phrase_score(length: int, occurrences: str) -> str:
-    """SQL for the score of a phrase, null unless its first and last word are content words.
+def phrase_score(length: int) -> str:
+    """SQL for a phrase's score before it is divided by the number of its occurrences.
+
+    It is null unless the first and the last word are content words.
 
     Word ``i`` of the phrase, counted from 0, is described by three columns: ``score_i``, its count
     ``tf_i``, and ``pair_tf_i``, how often the phrase's next word follows it. A stop word inside a
@@ -55,8 +57,7 @@ def phrase_score(length: int, occurrences: str) -> str:
             tie = f"(pair_tf_{i - 1} / tf_{i - 1}) * (pair_tf_{i} / tf_{i})"
             factors.append(f"coalesce(score_{i}, 2 - {tie})")
             summands.append(f"coalesce(score_{i}, {tie} - 1)")
-    weight = f"greatest(1 + ({' + '.join(summands)}), 0)"
-    return f"try_divide({' * '.join(factors)}, {occurrences} * {weight})"
+    return f"try_divide({' * '.join(factors)}, greatest(1 + ({' + '.join(summands)}), 0))"
 
 
 def best_candidates(candidates: DataFrame, count: int) -> DataFrame:

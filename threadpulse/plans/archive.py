@@ -15,7 +15,7 @@ from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources.day_folders import DayFolders
 from threadpulse.sources.dictionaries import Dictionaries
 from threadpulse.sources.reports import parse_report_lines
-from threadpulse.storage import materialize
+from threadpulse.storage import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def rerun_days(
 ) -> None:
     """Score ``posts`` again, and let each of their days replace its rows in `archive_table`."""
     positive = positive_posts(posts, dictionaries, settings)
-    rows = materialize(positive.select("run_date", "link", SCORE, F.lit("rerun").alias("origin")))
+    rows = positive.withColumn("origin", F.lit("rerun"))
     archive_table(output).replace(rows, days_of(posts), keep_empty=False)
 
 
@@ -65,6 +65,8 @@ def backfill(
     progress = Progress(spark, output, "backfill")
     while days := progress.unfinished("report", missing)[:days_per_step]:
         log.info("backfilling %d days from %s on", len(days), days[0])
-        backfilled.replace(insight.run_insight(files, dictionaries, output, days, settings), days)
+        with staging_scope():
+            rows = insight.run_insight(files, dictionaries, output, days, settings)
+            backfilled.replace(rows, days)
         progress.finish("report", days)
     return backfilled.read(spark, missing).select("file_id", "forum", "link", "run_date", SCORE)

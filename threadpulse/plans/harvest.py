@@ -82,12 +82,14 @@ def _report_counts(
 ) -> None:
     forum_day = ["run_date", "forum"]
     links = entries.groupBy(*forum_day).agg(F.count("*").alias("n_links"))
-    counts = materialize(
+    counts = (
         forum_days(forums, days)
         .join(links, forum_day, "left")
         .join(forum_totals(posts), forum_day, "left")
         .fillna(0)
     )
-    harvest_counts(output).replace(counts, days)
-    n_links, n_comments = counts.agg(F.sum("n_links"), F.sum("n_comments")).first()
+    table = harvest_counts(output)
+    table.replace(counts, days)
+    stored = table.read(posts.sparkSession, days)
+    n_links, n_comments = stored.agg(F.sum("n_links"), F.sum("n_comments")).first()
     log.info("harvested %d links and %d comments", n_links or 0, n_comments or 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadpulse.operators.calendar import days_to_run, on_days, with_named_day
 from threadpulse.operators.comments import with_comments, with_text
 from threadpulse.operators.keywords import identify_posts
-from threadpulse.operators.listings import eligible_links
+from threadpulse.operators.listings import POST, eligible_links
 from threadpulse.operators.sentiment import SCORE, positive_posts, site_posts
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources.comment_files import VERSION, file_posts, quarantine, read_document_posts
@@ -128,6 +128,6 @@ def report_from_rows(
     positive = positive_listed_posts(
         on_days(entries, days), on_days(captures, days), forums, dictionaries, settings
     )
-    report = materialize(positive.select("run_date", "forum", "link", "n_comments", SCORE))
-    report_table(output).replace(report, days)
-    return report
+    table = report_table(output)
+    table.replace(positive, days)
+    return table.read(entries.sparkSession, days).select(*POST, "n_comments", SCORE)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from threadpulse.operators.calendar import days_to_run, on_days
 from threadpulse.operators.sketches import vocabulary_sketches
 from threadpulse.sources.day_folders import DayFolders
-from threadpulse.storage import materialize
 
 
 def sketch_table(output: str) -> DayFolders:
@@ -21,5 +20,4 @@ def sketch_days(
 ) -> None:
     """Summarize the comments of ``run_dates``, or of all their days, into `sketch_table`."""
     days = days_to_run(captures, run_dates, "captured comments")
-    sketches = materialize(vocabulary_sketches(on_days(captures, days), stop_words))
-    sketch_table(output).replace(sketches, days)
+    sketch_table(output).replace(vocabulary_sketches(on_days(captures, days), stop_words), days)

@@ -12,6 +12,11 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles several hundred classes, most of them again for each day or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan is described anew after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

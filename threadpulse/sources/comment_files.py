@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.comment_json import document_entries, is_document
+from threadpulse.functions.days import is_on_days
 from threadpulse.operators.calendar import forum_days, with_named_day
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.operators.ranking import latest_per_key
 from threadpulse.sources.day_folders import DayFolders
 from threadpulse.sources.tables import SCHEMAS
-from threadpulse.storage import materialize
 
 VERSION = ["written_at", "file_id"]
 
@@ -80,15 +80,11 @@ def audit_files(files: DataFrame) -> DataFrame:
 def quarantine(files: DataFrame, days: Sequence[date], output: str) -> None:
     """Set the invalid files of ``days`` aside in ``<output>/quarantine``, with name and body.
 
-    Files whose name has no date belong to no day, and go to ``<output>/quarantine_undated``.
+    Files whose name has no date belong to no day, and are set aside by every run.
     """
-    undated = F.col("run_date").isNull()
-    invalid = materialize(invalid_files(files).where(undated | F.col("run_date").isin(list(days))))
     by_day = DayFolders(f"{output}/quarantine", "parquet", SCHEMAS["comment_files"])
-    by_day.replace(invalid, days, keep_empty=False)
-    dayless = invalid.where(undated).drop("run_date")
-    if not dayless.isEmpty():
-        dayless.write.mode("overwrite").parquet(f"{output}/quarantine_undated")
+    of_this_run = with_named_day(files).where(is_on_days(days) | F.col("run_date").isNull())
+    by_day.replace(invalid_files(of_this_run), days, keep_empty=False)
 
 
 def forum_documents(

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.functions.days import day_from_name, day_label, label_of
-from threadpulse.operators.calendar import MissingInputError, days_of, on_days
+from threadpulse.functions.days import day_from_name, day_label, is_on_days, label_of
+from threadpulse.operators.calendar import MissingInputError
 from threadpulse.sources.tables import empty_table
 from threadpulse.storage import exists
 
@@ -59,21 +59,23 @@ class DayFolders:
         """Make each of ``days`` hold exactly its ``rows``, and leave all other days alone.
 
         A day without rows gets a file without rows, or with ``keep_empty`` off is only emptied if
-        it has a folder already. ``rows`` is read twice, so it should come from stored data.
+        it has a folder already. Rows without a date go to Spark's default partition.
         """
         spark = rows.sparkSession
         nothing = empty_table(spark, self.schema)
-        rows = on_days(rows, days).select("run_date", *nothing.columns)
-        filled = days_of(rows)
-        if len(filled) > 1:
+        rows = rows.where(is_on_days(days) | F.col("run_date").isNull())
+        rows = rows.select("run_date", *nothing.columns)
+        if len(days) > 1:
             # Without this every task would write a small file for every day.
             rows = rows.hint("rebalance", "run_date")
+        written = Observation()
+        rows = rows.observe(written, F.collect_set("run_date").alias("days"))
         if not self._is_table:
             rows = rows.select(day_label(F.col("run_date")).alias("day"), *nothing.columns)
-        if filled:
-            by_day = self._writer(rows).partitionBy(rows.columns[0])
-            by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for day in sorted(set(days) - set(filled)):
+        by_day = self._writer(rows).partitionBy(rows.columns[0])
+        by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
+
+        for day in sorted(set(days) - set(written.get["days"])):
             if keep_empty or exists(spark, self.folder_of(day)):
                 self._writer(nothing).save(self.folder_of(day))
 

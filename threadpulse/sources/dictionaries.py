@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import strip
+from threadpulse.operators.partitioning import gather_if_small
 from threadpulse.sources.tables import read_table
 
 LABELS = ("positive", "negative", "increment", "decrement", "revert")
@@ -30,7 +31,7 @@ class Dictionaries:
 def parse_lemmas(lines: DataFrame) -> DataFrame:
     """``(form, lemma)`` from lines ``lemma -> form<TAB>form``; a form's last line counts."""
     sides = F.split("line", "->", 2)
-    entries = lines.select(
+    entries = gather_if_small(lines).select(
         "line_no",
         _clean(sides[0]).alias("lemma"),
         F.explode(F.split(F.get(sides, 1), "\t")).alias("form"),
@@ -46,7 +47,7 @@ def parse_lemmas(lines: DataFrame) -> DataFrame:
 def parse_lexicon(lines: DataFrame) -> DataFrame:
     """``(word, label)`` from lines ``word,label``; a word's last well-formed line counts."""
     fields = F.split("line", ",", 2)
-    entries = lines.select(
+    entries = gather_if_small(lines).select(
         "line_no", _clean(fields[0]).alias("word"), _clean(F.get(fields, 1)).alias("label")
     )
     return (

@@ -61,4 +61,4 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes as such."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) nothing) LIMIT 0")

@@ -4,12 +4,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -35,16 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, lets later readers prune columns,
-    and tells the planner the true size. The copy is removed when the application ends.
+    and tells the planner the true size. The copy is removed at the end of the `staging_scope`, or
+    else when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what `materialize` stores within the block, so that a long job piles up no copies."""
+    with ExitStack() as copies:
+        copies.callback(_scope.reset, _scope.set(copies))
+        yield
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)

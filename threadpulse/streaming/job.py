@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.operators.calendar import days_of
 from threadpulse.sources.day_folders import DayFolders
-from threadpulse.storage import exists
+from threadpulse.storage import exists, staging_scope
 
 
 class StreamJob(ABC):
@@ -41,7 +41,7 @@ class StreamJob(ABC):
         """Take a batch ``every`` so often, such as "5 minutes", or only what is there by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            stream.writeStream.foreachBatch(staging_scope()(self.apply))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
