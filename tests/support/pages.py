@@ -112,7 +112,7 @@ class Element:
         return found
 
 
-def top_level_comments(html: str) -> dict[int, str]:
+def top_level_comments(html: str, list_path: str = "/html/body/div[4]/div[2]/div[3]") -> dict:
     root = Element("")
     stack = [root]
     for event in Events(html).items:
@@ -125,6 +125,6 @@ def top_level_comments(html: str) -> dict[int, str]:
         elif kind == "end" and any(element.tag == tag for element in stack):
             while stack.pop().tag != tag:
                 pass
-    siblings = root.find_all("/html/body/div[4]/div[2]/div[3]/div")
+    siblings = root.find_all(f"{list_path}/div")
     firsts = [sibling.find_all("div[2]/form/div/div/p") for sibling in siblings[::2]]
     return {pos: shown(found[0].content, True) for pos, found in enumerate(firsts, 1) if found}

@@ -4,8 +4,9 @@ import pytest
 
 from tests.support.sql import run_sql
 from tests.support.tables import assert_rows, csv_records, rows_of, thread
-from threadpulse.cli import main
+from threadpulse.cli import build_parser, main, read_settings
 from threadpulse.queries.streams_sql import STREAM_POST_TEXTS_SQL
+from threadpulse.settings import Settings
 from threadpulse.sources.reports import REPORT_COLUMNS
 from threadpulse.streaming.captures import PostTexts
 
@@ -36,7 +37,17 @@ def test_a_stream_runs_until_it_has_caught_up(spark, awkward_dir, tmp_path):
     assert_rows(PostTexts(spark, str(tmp_path)).result(), expected)
 
 
-@pytest.mark.parametrize("wrong", [["--date", "28_02_24"], ["--keyword-count", "0"]])
+def test_options_override_the_config_file(tmp_path):
+    config = tmp_path / "settings.toml"
+    config.write_text('keyword_count = 3\nsite_marker = "example.org"\n')
+    command = ["daily", "--data", "in", "--output", "out", "--config", str(config)]
+    args = build_parser().parse_args([*command, "--keyword-count", "5"])
+    assert read_settings(args) == Settings(keyword_count=5, site_marker="example.org")
+
+
+@pytest.mark.parametrize(
+    "wrong", [["--date", "28_02_24"], ["--keyword-count", "0"], ["--config", "missing.toml"]]
+)
 def test_wrong_arguments_end_the_command_before_it_starts(wrong):
     with pytest.raises(SystemExit, match="2"):
         main(["daily", "--data", "unused", "--output", "unused", *wrong])

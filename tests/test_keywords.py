@@ -131,7 +131,10 @@ def test_context_characters_can_be_chosen(spark):
     assert_rows(tokens, [(0, 0, "[", True), (0, 1, "a-b].", False), (0, 2, "^-^", True)])
 
 
-@pytest.mark.parametrize("wrong", [{"keyword_count": 0}, {"min_words": 4}, {"comments_per_post": 0}])
+@pytest.mark.parametrize(
+    "wrong",
+    [{"keyword_count": 0}, {"min_words": 4}, {"comments_per_post": 0}, {"comment_list_path": "//p"}],
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

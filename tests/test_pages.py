@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -12,6 +12,7 @@ from tests.support.sql import run_sql
 from tests.support.tables import DAY_1, SITE, assert_rows, at, frame, rows_of, stored_rows, thread
 from threadpulse.operators.pages import page_links, page_paragraphs, thread_comments
 from threadpulse.queries import files_sql, jobs, pages
+from threadpulse.settings import DEFAULTS, Settings
 
 
 class Harvest:
@@ -65,6 +66,18 @@ def test_thread_comments(spark, data_dir, harvest):
     assert_rows(pages.thread_comments(spark, data_dir), expected)
 
 
+def test_thread_layouts(spark, data_dir, harvest):
+    usual, below_banner = (f"/html/body/div[{n}]/div[2]/div[3]" for n in (4, 5))
+    sizes = defaultdict(list)
+    for (day, url), html in harvest.pages.items():
+        for path in (usual, below_banner):
+            if url.endswith("?sort=top") and (found := plain.top_level_comments(html, path)):
+                sizes[day, path, path == usual].append(len(found))
+    expected = [(*layout, len(counts), sum(counts)) for layout, counts in sizes.items()]
+    assert {path for _, path, *_ in expected} == {usual, below_banner}
+    assert_rows(pages.thread_layouts(spark, data_dir), expected)
+
+
 def test_listing_comment_counts(spark, data_dir, harvest):
     def count(caption):
         number = re.fullmatch(r"([0-9,]+) comments?", caption)
@@ -155,9 +168,16 @@ def test_query_parameters_are_not_taken_for_entities(spark):
     assert_rows(links, [(0, "?a=1&copy=2&notify&b=3©", "?a=1©=2")])
 
 
-def read_comments(spark, html):
+def read_comments(spark, html, settings=DEFAULTS):
     page = frame(spark, "fetched_pages", [(1, DAY_1, at(0), thread("a"), html)])
-    return dict(rows_of(thread_comments(page).select("pos", "body")))
+    return dict(rows_of(thread_comments(page, settings).select("pos", "body")))
+
+
+def test_a_changed_layout_is_read_with_its_own_path(spark):
+    html = plain.thread_page(plain.comment("<p>moved</p>"), banner="<div></div>")
+    moved = Settings(comment_list_path="/html/body/div[5]/div[2]/div[3]")
+    assert read_comments(spark, html) == {}
+    assert read_comments(spark, html, moved) == {1: "moved"}
 
 
 def test_an_unclosed_paragraph_ends_where_a_browser_ends_it(spark):

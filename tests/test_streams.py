@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.sql import run_sql
-from tests.support.tables import arrow_table, assert_rows, at, frame, rows_of, stored_rows
+from tests.support.tables import DAY_1, arrow_table, assert_rows, at, frame, rows_of, stored_rows
 from threadpulse.queries import streams_sql
 from threadpulse.sources.dictionaries import read_dictionaries
 from threadpulse.sources.tables import stream_table
-from threadpulse.streaming.captures import CaptureIngest, ForumMood, PostTexts
+from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
 from threadpulse.streaming.posts import KeywordTrends, PositivePosts
 from threadpulse.streaming.visits import Visits, crawl_events
@@ -20,6 +20,7 @@ from threadpulse.streaming.visits import Visits, crawl_events
 # For each job: its arguments, the tables that it streams, and its final result.
 CASES = {
     CaptureIngest: (lambda _: [], ["post_comments"], streams_sql.STREAM_COMMENT_INGEST_SQL),
+    DeliveryMonitor: (lambda _: [], ["post_comments"], streams_sql.STREAM_DELIVERY_MONITOR_SQL),
     PostTexts: (lambda _: [], ["post_comments"], streams_sql.STREAM_POST_TEXTS_SQL),
     ForumMood: (
         lambda words: [words.lemmas, words.lexicon],
@@ -88,6 +89,20 @@ def test_a_whole_delivery_repeated_later_changes_nothing(spark, awkward_dir, tmp
         assert_rows(job.catch_up(stream_table(spark, str(tmp_path), "post_comments")), expected)
 
 
+def test_the_monitor_forgets_what_lies_beyond_its_horizon(spark, tmp_path):
+    folder = tmp_path / "post_comments.parquet"
+    folder.mkdir()
+    job = DeliveryMonitor(spark, str(tmp_path / "job"), horizon="2 hours")
+    for delivery, hours in enumerate([[0, 1], [1, 9], [0, 9, 10]]):
+        captures = [(hour, DAY_1, "pets", "a", 1, "text", at(0), at(hour)) for hour in hours]
+        pq.write_table(arrow_table("post_comments", captures), folder / f"{delivery}.parquet")
+        query = job.start(stream_table(spark, str(tmp_path), "post_comments"))
+        query.awaitTermination()
+
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
+    assert_rows(job.result(), [(at(h), 1, 0, int(h > 1), h * 3600) for h in [0, 1, 9, 10]])
+
+
 def test_only_a_newer_version_withdraws_a_report(spark, dictionaries, tmp_path):
     job = FileReports(spark, str(tmp_path), dictionaries)
 

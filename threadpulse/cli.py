@@ -2,9 +2,11 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ from threadpulse.settings import Settings
 from threadpulse.sources.dictionaries import Dictionaries, read_dictionaries
 from threadpulse.sources.raw_files import LOADABLE_TABLES, load_table
 from threadpulse.sources.tables import read_table, stream_table
-from threadpulse.streaming.captures import CaptureIngest, ForumMood, PostTexts
+from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
 from threadpulse.streaming.job import StreamJob
 from threadpulse.streaming.posts import KeywordTrends, PositivePosts
@@ -51,6 +53,7 @@ class Run:
 
 STREAMS: dict[str, Callable[[Run], tuple[StreamJob, DataFrame]]] = {
     "captures": lambda run: (CaptureIngest(run.spark, run.output), run.stream("post_comments")),
+    "deliveries": lambda run: (DeliveryMonitor(run.spark, run.output), run.stream("post_comments")),
     "post-texts": lambda run: (
         PostTexts(run.spark, run.output, run.settings),
         run.stream("post_comments"),
@@ -162,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     def job(name: str, action: Callable[[Run], None]) -> argparse.ArgumentParser:
         options = command(name, action)
         options.add_argument("--output", required=True, help="folder that the job writes to")
+        options.add_argument("--config", type=Path, help="TOML file of settings; options override it")
         for setting in fields(Settings):
             flag = "--" + setting.name.replace("_", "-")
             options.add_argument(flag, type=setting.type, help=f"default: {setting.default}")
@@ -199,14 +203,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def read_settings(args: argparse.Namespace) -> Settings:
+    """The settings of the ``--config`` file, overridden by those that are given as options."""
+    config = getattr(args, "config", None)
+    saved = tomllib.loads(config.read_text(encoding="utf-8")) if config else {}
+    options = {setting.name: getattr(args, setting.name, None) for setting in fields(Settings)}
+    return Settings(**saved | {name: value for name, value in options.items() if value is not None})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    given = {setting.name: getattr(args, setting.name, None) for setting in fields(Settings)}
     try:
-        settings = Settings(**{name: value for name, value in given.items() if value is not None})
-    except ValueError as error:
+        settings = read_settings(args)
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("threadpulse").setLevel(logging.INFO)

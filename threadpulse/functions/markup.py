@@ -5,6 +5,8 @@ once from left to right, and all their repetitions are possessive, so no page ca
 backtrack or run out of stack.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,16 +113,29 @@ def paragraphs_under(html: Column, parent_path: str) -> Column:
     """
     nesting = f"/?(?!(?:{_VOID}|script|style){_NAME_END}){_ANY_NAME}"
     paragraph = _start_tag("p") + _up_to(f"/?(?:{_BLOCK}){_NAME_END}")
-    piece = rf"(?is)\G{_up_to(nesting)}(?=<({nesting}))({paragraph}|<{nesting}{_ATTRIBUTES}>)"
-    tags = F.arrays_zip(
-        F.transform(matches(html, piece, 1), F.lower).alias("tag"),
-        matches(html, piece, 2).alias("markup"),
-    )
+    piece = rf"(?is)\G{_up_to(nesting)}({paragraph}|<{nesting}{_ATTRIBUTES}>)"
+
+    def with_tag(markup: Column) -> Column:
+        tag = F.lower(F.regexp_extract(markup, r"^<(/?[^\s/>]++)", 1))
+        return F.struct(tag.alias("tag"), markup.alias("markup"))
+
+    tags = F.transform(matches(html, piece, 1), with_tag)
     nothing = F.array().cast("array<struct<path: string, markup: string>>")
     start = _walk(F.lit(""), F.lit(0), nothing)
     return F.aggregate(tags, start, lambda walk, tag: _step(walk, tag, parent_path)).found
 
 
+def path_pattern(xpath: str) -> str:
+    """The regular expression for the paths that an XPath like ``/html/body/div[4]`` selects."""
+    steps = re.findall(r"/(\w+)(?:\[(\d+)\])?", xpath)
+    return "".join(f"/{name}:" + (number or r"\d+") for name, number in steps)
+
+
+def as_xpath(path: Column) -> Column:
+    """A path of `paragraphs_under` as the XPath that selects it."""
+    return F.regexp_replace(F.regexp_replace(path, r"/div:(\d+)", "/div[$1]"), r":\d+", "")
+
+
 def _walk(path: Column, divs: Column, found: Column) -> Column:
     """Where a walk stands: the open elements, the divs passed in the innermost, and its finds."""
     return F.struct(path.alias("path"), divs.alias("divs"), found.alias("found"))
@@ -136,7 +151,7 @@ def _step(walk: Column, piece: Column, parent_path: str) -> Column:
     opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(":"), divs), F.lit(0), walk.found)
 
     own_step = F.concat(tag, F.lit(":"))
-    rest = F.split_part(path, own_step, F.lit(-1))
+    rest = F.call_function("substring_index", path, own_step, F.lit(-1))
     outer_path = F.left(path, F.length(path) - F.length(own_step) - F.length(rest))
     closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), walk.found)
 

@@ -51,7 +51,8 @@ def learn_from_neighbours(
     """
     pairs = (
         content_phrases(use_all_cores(posts.select("text")), dictionaries.stop_words, [2])
-        .selectExpr("split_part(phrase, ' ', 1) AS first", "split_part(phrase, ' ', 2) AS second")
+        .withColumn("first", F.substring_index("phrase", " ", 1))
+        .withColumn("second", F.substring_index("phrase", " ", -1))
         .transform(lemmatize, dictionaries.lemmas, "first", "one")
         .transform(lemmatize, dictionaries.lemmas, "second", "other")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions import text
 from threadpulse.operators.keywords import with_keywords
 from threadpulse.operators.partitioning import cluster_texts
+from threadpulse.operators.ranking import top_per_group
 from threadpulse.settings import DEFAULTS, Settings
 
 
@@ -32,6 +33,26 @@ def annotate_keywords(
     )
 
 
+def key_sentences(
+    posts: DataFrame, stop_words: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per post with keywords, the ``sentence`` that sums it up, to be shown next to its link.
+
+    It is the one that holds most of the keywords, then the best of them, then the earliest.
+    """
+    sentences = (
+        annotate_keywords(posts, stop_words, settings)
+        .select("post_id", F.inline_outer("annotations"))
+        .where(F.col("rank").isNotNull())
+        .groupBy("post_id", "sent_id")
+        .agg(F.count_distinct("rank").alias("n_keywords"), F.min("rank").alias("best_rank"))
+    )
+    best = top_per_group(sentences, ["post_id"], [F.desc("n_keywords"), "best_rank", "sent_id"], 1)
+    sentence = F.trim(text.sentences(F.col("text"))[F.col("sent_id")]).alias("sentence")
+    texts = cluster_texts(posts.select("post_id", "text"), "post_id")
+    return best.join(texts, "post_id").select("post_id", "sent_id", sentence, "n_keywords")
+
+
 def _located_tokens(texts: DataFrame) -> DataFrame:
     """Tokens with their offsets, which follow from adding up the gaps between them."""
     pieces = text.matches(F.col("text"), rf"\G[^\p{{L}}\p{{N}}]*+{text.WORD}")

@@ -5,7 +5,7 @@ window or a grouping within a post, so it all runs in one stage, and in time lin
 of a text but for the sorts. Threads too large for one row are the matter of `thread_keywords`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text
@@ -109,6 +109,27 @@ def top_keywords(
     return yake.best_candidates(candidates, settings.keyword_count)
 
 
+def distinct_keywords(
+    posts: DataFrame, stop_words: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Like `top_keywords`, but only phrases that share no content word with any better candidate.
+
+    The best candidates of a post are often variations of one phrase, which crowd out its other
+    subjects.
+    """
+    candidates = keyword_candidates(posts, stop_words, settings)
+    words = mark_content(candidates.withColumn("term", F.explode(F.split("keyword", " "))), stop_words)
+    is_best = F.rank().over(Window.partitionBy("post_id", "term").orderBy(*yake.best_first())) == 1
+    unrivalled = (
+        words.where("is_content")
+        .withColumn("is_best", is_best)
+        .groupBy(*candidates.columns)
+        .agg(F.every("is_best").alias("is_best"))
+        .where("is_best")
+    )
+    return yake.best_candidates(unrivalled, settings.keyword_count)
+
+
 def with_keywords(
     posts: DataFrame, stop_words: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

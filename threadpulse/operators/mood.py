@@ -65,6 +65,28 @@ def forum_positivity(scored_posts: DataFrame) -> DataFrame:
     )
 
 
+def mood_shifts(scored_posts: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Per day and forum, how far its share of positive posts departs from the week before.
+
+    ``z_score`` measures the difference in standard errors, so that a few posts in a small forum
+    raise no alarm. ``shift`` is 'up' or 'down' beyond the ``threshold``, and null otherwise.
+    """
+    week = Window.partitionBy("forum").orderBy(F.unix_date("run_date")).rangeBetween(-7, -1)
+    n, positive = F.col("n_posts"), F.col("n_positive")
+    prior_n, prior_positive = F.sum(n).over(week), F.sum(positive).over(week)
+    pooled = (positive + prior_positive) / (n + prior_n)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / prior_n))
+    share, prior_share, z_score = F.col("positive_share"), F.col("prior_share"), F.col("z_score")
+    return (
+        forum_positivity(scored_posts)
+        .withColumns({"prior_share": prior_positive / prior_n, "error": error})
+        .where(prior_share.isNotNull())
+        .withColumn("z_score", F.round(F.try_divide(share - prior_share, "error"), 9))
+        .withColumn("shift", F.when(z_score > threshold, "up").when(z_score < -threshold, "down"))
+        .select("run_date", "forum", n, share, prior_share, z_score, "shift")
+    )
+
+
 def keyword_profiles(scored_posts: DataFrame) -> DataFrame:
     """Per keyword, how far it reaches and how the posts that have it score."""
     return (

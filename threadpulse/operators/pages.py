@@ -8,20 +8,16 @@ from threadpulse.operators.calendar import days_of, forum_days
 from threadpulse.operators.ranking import latest_per_key, top_per_group
 from threadpulse.settings import DEFAULTS, Settings
 
-# The class of the anchors by which a listing links to its posts.
-POST_LINK_CLASS = "bylink"
+# The XPath from a comment down to the element that holds its paragraphs.
+COMMENT_BODY_PATH = "/div[2]/form/div/div"
 
-# Where a thread page has its top-level comments, which is the XPath
-# /html/body/div[4]/div[2]/div[3]/div[n]/div[2]/form/div/div. Only odd n count: even are spacers.
-COMMENT_PATH = (
-    r"^/html:\d+/body:\d+/div:4/div:2/div:3/div:(\d*[13579])/div:2/form:\d+/div:\d+/div:\d+$"
-)
+_PAGE = ["run_date", "url"]
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per day and address, the last attempt that brought a page."""
     fetched = pages.where(F.col("html").isNotNull())
-    return latest_per_key(fetched, ["run_date", "url"], ["fetched_at", "page_id"])
+    return latest_per_key(fetched, _PAGE, ["fetched_at", "page_id"])
 
 
 def page_links(pages: DataFrame, css_class: str | None = None) -> DataFrame:
@@ -48,7 +44,7 @@ def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFA
     # Threads are most of the bytes, and are left out before they could be shuffled for the join.
     others = pages.where(~links.is_thread_url(F.col("url")))
     listings = latest_pages(others.join(addresses, "url")).select("run_date", "forum", "html")
-    return page_links(listings, POST_LINK_CLASS).select(
+    return page_links(listings, settings.post_link_class).select(
         "run_date",
         "forum",
         "pos",
@@ -57,20 +53,35 @@ def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFA
     )
 
 
-def thread_comments(pages: DataFrame) -> DataFrame:
+def thread_comments(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The first paragraph of every top-level comment, as ``(run_date, link, pos, body)``."""
-    threads = latest_pages(pages.where(links.is_thread_url(F.col("url"))))
-    found = F.posexplode(markup.paragraphs_under(F.col("html"), COMMENT_PATH))
-    sibling = F.regexp_extract("paragraph.path", COMMENT_PATH, 1).cast("int")
-    paragraphs = threads.select("run_date", "url", found.alias("order", "paragraph")).withColumn(
-        "pos", ((sibling + 1) / 2).cast("int")
-    )
-    return top_per_group(paragraphs, ["run_date", "url", "pos"], ["order"], 1).select(
+    paragraphs = _comment_paragraphs(pages, markup.path_pattern(settings.comment_list_path))
+    return top_per_group(paragraphs, [*_PAGE, "pos"], ["order"], 1).select(
         "run_date",
         F.col("url").alias("link"),
         "pos",
-        markup.visible_lines(F.col("paragraph.markup")).alias("body"),
+        markup.visible_lines(F.col("markup")).alias("body"),
+    )
+
+
+def thread_layouts(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day, each ``list_path`` at which threads have their comments, with how many do.
+
+    One more banner moves the comments, and the harvest then finds none without any error. A row
+    that is not ``is_expected`` tells how much is lost, and which ``comment_list_path`` reads it.
+    """
+    list_path = F.col("list_path")
+    lists = (
+        _comment_paragraphs(pages, ".*")
+        .groupBy(*_PAGE, "list_path")
+        .agg(F.count_distinct("pos").alias("n_comments"))
     )
+    # Replies look like comments too, but lie deeper.
+    outermost = top_per_group(lists, _PAGE, [F.regexp_count(list_path, F.lit("/")), list_path], 1)
+    is_expected = list_path.rlike(f"^{markup.path_pattern(settings.comment_list_path)}$")
+    return outermost.groupBy(
+        "run_date", markup.as_xpath(list_path).alias("list_path"), is_expected.alias("is_expected")
+    ).agg(F.count("*").alias("n_pages"), F.sum("n_comments").alias("n_comments"))
 
 
 def pending_fetches(
@@ -93,14 +104,33 @@ def pending_fetches(
         .where(links.is_post_link(F.col("link")))
         .select("run_date", F.lit("thread"), links.thread_url(F.col("link")))
     )
-    attempts = pages.groupBy("run_date", "url").agg(
+    attempts = pages.groupBy(*_PAGE).agg(
         F.count("*").alias("failed_attempts"), F.count("html").alias("successes")
     )
     return (
         listings.union(threads)
         .distinct()
-        .join(attempts, ["run_date", "url"], "left")
+        .join(attempts, _PAGE, "left")
         .fillna(0, ["failed_attempts", "successes"])
         .where("successes = 0")
         .select("run_date", "kind", "url", "failed_attempts")
     )
+
+
+def _comment_paragraphs(pages: DataFrame, list_pattern: str) -> DataFrame:
+    """The ``markup`` of each paragraph of the comments in lists whose path matches a pattern."""
+    # Every comment is followed by a spacer, so only the odd divs of a list count.
+    parent = rf"^({list_pattern})/div:(\d*[13579]){markup.path_pattern(COMMENT_BODY_PATH)}$"
+    found = F.posexplode(markup.paragraphs_under(F.col("html"), parent)).alias("order", "found")
+    sibling = F.regexp_extract("found.path", parent, 2).cast("int")
+    return (
+        latest_pages(pages.where(links.is_thread_url(F.col("url"))))
+        .select(*_PAGE, found)
+        .select(
+            *_PAGE,
+            F.regexp_extract("found.path", parent, 1).alias("list_path"),
+            ((sibling + 1) / 2).cast("int").alias("pos"),
+            "order",
+            "found.markup",
+        )
+    )

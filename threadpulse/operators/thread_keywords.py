@@ -70,8 +70,8 @@ def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) ->
     phrases = materialize(_count_phrases(tokens, longest))
     pairs = phrases.where("n_words = 2").selectExpr(
         "post_id",
-        "split_part(keyword, ' ', 1) AS term",
-        "split_part(keyword, ' ', 2) AS next_1",
+        "substring_index(keyword, ' ', 1) AS term",
+        "substring_index(keyword, ' ', -1) AS next_1",
         "tf AS pair_tf",
     )
     counts = phrases.where("n_words = 1").selectExpr("post_id", "keyword AS term", "tf")
@@ -81,8 +81,9 @@ def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) ->
     words = (
         phrases.where(F.col("is_content") & F.col("n_words").isin(*settings.phrase_lengths))
         .withColumnRenamed("tf", "occurrences")
-        .selectExpr(*phrase, "posexplode(split(keyword, ' ')) AS (i, term)")
-        .withColumn("next_1", F.expr("split_part(keyword, ' ', i + 2)"))
+        .withColumn("words", F.split("keyword", " "))
+        .selectExpr(*phrase, "words", "posexplode_outer(words) AS (i, term)")
+        .selectExpr(*phrase, "i", "term", "coalesce(get(words, i + 1), '') AS next_1")
         .join(as_lookup(terms), _TERM)
         .join(as_lookup(pairs), [*_TERM, "next_1"], "left")
     )

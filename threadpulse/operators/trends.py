@@ -42,6 +42,28 @@ def distinctive_keywords(mentions: DataFrame, posts: DataFrame, count: int = 10)
     return top.select("forum", "rank", "keyword", "n_posts", "n_forums", "weight")
 
 
+def keyword_spread(mentions: DataFrame) -> DataFrame:
+    """Per keyword that is in several forums, where it came up first and how fast others followed.
+
+    Of forums that had it on the same first day, the ``origin`` is the one with most of its posts.
+    """
+    arrivals = mentions.groupBy("keyword", "forum").agg(
+        F.min("run_date").alias("arrival"), F.count("*").alias("n")
+    )
+    lag_days = F.sum(F.unix_date("arrival")) - F.count("*") * F.unix_date(F.min("arrival"))
+    return (
+        arrivals.groupBy("keyword")
+        .agg(
+            F.min_by("forum", F.struct("arrival", -F.col("n"), "forum")).alias("origin"),
+            F.min("arrival").alias("first_date"),
+            F.count("*").alias("n_forums"),
+            F.sum("n").alias("n_posts"),
+            F.try_divide(lag_days, F.count("*") - 1).alias("mean_lag_days"),
+        )
+        .where("n_forums > 1")
+    )
+
+
 def keyword_pairs(mentions: DataFrame, min_posts: int = 3) -> DataFrame:
     """Keywords that share no word but turn up in the same posts, with their ``overlap``.
 

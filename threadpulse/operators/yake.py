@@ -5,7 +5,7 @@ Information Sciences 509 (2020). A text is scored from its own statistics alone,
 means a more important term or phrase.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.operators.ranking import top_per_group
@@ -60,9 +60,13 @@ def phrase_score(length: int) -> str:
     return f"try_divide({' * '.join(factors)}, greatest(1 + ({' + '.join(summands)}), 0))"
 
 
-def best_candidates(candidates: DataFrame, count: int) -> DataFrame:
-    """Each post's ``count`` best candidates; of tied ones the earlier, then the shorter, wins."""
+def best_first() -> list[Column | str]:
+    """The order of a post's candidates; of tied ones the earlier, then the shorter, wins."""
     scale = f"pow(10, {SIGNIFICANT_DIGITS - 1} - floor(log10(score)))"
-    order = [F.expr(f"rint(score * {scale}) / {scale}"), "first_sent", "first_pos", "n_words"]
-    best = top_per_group(candidates, ["post_id"], order, count)
+    return [F.expr(f"rint(score * {scale}) / {scale}"), "first_sent", "first_pos", "n_words"]
+
+
+def best_candidates(candidates: DataFrame, count: int) -> DataFrame:
+    """Each post's ``count`` best candidates, with their ``rank``."""
+    best = top_per_group(candidates, ["post_id"], best_first(), count)
     return best.select("post_id", "rank", "keyword", "score")

@@ -46,7 +46,7 @@ def collect_comments(
     The links, posts and comments of each forum are counted in ``<output>/harvest_counts``.
     """
     entries = on_days(entries, days)
-    comments = thread_comments(on_days(pages, days))
+    comments = thread_comments(on_days(pages, days), settings)
     posts = materialize(with_comments(posts_to_visit(entries, forums), comments, settings))
     write_documents(forum_documents(posts, forums, days, POSTS_PER_DOCUMENT), days, output)
     _report_counts(entries, posts, forums, output, days)

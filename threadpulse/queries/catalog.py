@@ -1,7 +1,8 @@
-"""Finding the queries by name."""
+"""Finding the queries by name. Run this module to print ``docs/queries.md``."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from threadpulse.queries import (
     sentiment,
     streams,
     trends,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -32,15 +34,33 @@ _MODULES = (
     trends,
     estimates,
     learning,
+    upkeep,
     streams,
 )
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function that the query modules define, under its own name."""
-    return {
-        name: function
-        for module in _MODULES
+    """Every query, under its own name."""
+    return {query.__name__: query for module in _MODULES for query in _queries_of(module)}
+
+
+def overview() -> str:
+    """What each query is for, in Markdown."""
+    lines = ["# Queries", "", "Run one with `threadpulse query <name> --data <folder>`."]
+    for module in _MODULES:
+        lines += ["", f"## {module.__name__}", "", module.__doc__, ""]
+        lines += [f"- `{query.__name__}`: {query.__doc__}" for query in _queries_of(module)]
+    return "\n".join(lines)
+
+
+def _queries_of(module: ModuleType) -> list[Query]:
+    """The public functions that a module defines itself."""
+    return [
+        function
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
-    }
+    ]
+
+
+if __name__ == "__main__":
+    print(overview())

@@ -1,12 +1,16 @@
 """The results of `queries.crawl` in DuckDB SQL."""
 
-ELIGIBLE_LINKS_SQL = """
+# An expression over the column ``caption``.
+SHOWN_COMMENTS = """
+CASE WHEN caption = 'comment' THEN 0
+     WHEN regexp_full_match(caption, '[0-9](,*[0-9]){0,14} comments?')
+     THEN regexp_replace(caption, '[^0-9]', '', 'g')::BIGINT END"""
+
+ELIGIBLE_LINKS_SQL = f"""
 SELECT run_date, forum, link || '?sort=top' AS link, pos,
        CASE WHEN contains(link, '/comments/') THEN regexp_extract(link, '/comments/([^/]*)', 1) END
            AS post_code,
-       CASE WHEN caption = 'comment' THEN 0
-            WHEN regexp_full_match(caption, '[0-9](,*[0-9]){0,14} comments?')
-            THEN regexp_replace(caption, '[^0-9]', '', 'g')::BIGINT END AS shown_comments
+       {SHOWN_COMMENTS} AS shown_comments
 FROM (
     FROM post_links SEMI JOIN forums USING (forum) WHERE NOT contains(link, '/user/')
     QUALIFY row_number() OVER (PARTITION BY run_date, forum, link ORDER BY pos DESC) = 1

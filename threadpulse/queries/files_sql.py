@@ -12,7 +12,7 @@ CASE WHEN regexp_full_match(line || ',', '(?:{_FIELD})+') THEN list_transform(
     lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
 ) END"""
 
-_SPACES = r"E' \t\n\f\r' || chr(11)"
+SPACES = r"E' \t\n\f\r' || chr(11)"
 
 READ_LINK_SHEETS_SQL = f"""
 SELECT * FROM (
@@ -109,21 +109,28 @@ FROM assigned a WHERE start IS NOT NULL GROUP BY file_name, start
 
 TEXT_CSV_ROUND_TRIP_SQL = "SELECT post_id, run_date, link, text FROM post_texts"
 
-LOAD_LEMMAS_SQL = f"""
-SELECT form, arg_max(lemma, line_no) AS lemma FROM (
-    SELECT line_no, lower(trim(split_part(line, '->', 1), {_SPACES})) AS lemma,
-           lower(trim(unnest(split(line[strpos(line, '->') + 2:], chr(9))), {_SPACES})) AS form
+LEMMA_ENTRIES_SQL = f"""
+FROM (
+    SELECT line_no, lower(trim(split_part(line, '->', 1), {SPACES})) AS lemma,
+           lower(trim(unnest(split(line[strpos(line, '->') + 2:], chr(9))), {SPACES})) AS form
     FROM lemma_lines WHERE contains(line, '->')
 )
-WHERE lemma <> '' AND form <> '' GROUP BY form
+WHERE lemma <> '' AND form <> ''
 """
 
-LOAD_SENTIMENT_LEXICON_SQL = f"""
-SELECT fields[1] AS word, arg_max(fields[2], line_no) AS label FROM (
-    SELECT line_no, [lower(trim(field, {_SPACES})) FOR field IN split(line, ',')] AS fields
+LEXICON_ENTRIES_SQL = f"""
+SELECT line_no, fields[1] AS word, fields[2] AS label FROM (
+    SELECT line_no, [lower(trim(field, {SPACES})) FOR field IN split(line, ',')] AS fields
     FROM sentiment_lines
 )
 WHERE len(fields) = 2 AND fields[1] <> ''
   AND fields[2] IN ('positive', 'negative', 'increment', 'decrement', 'revert')
-GROUP BY word
+"""
+
+LOAD_LEMMAS_SQL = f"""
+SELECT form, arg_max(lemma, line_no) AS lemma FROM ({LEMMA_ENTRIES_SQL}) GROUP BY form
+"""
+
+LOAD_SENTIMENT_LEXICON_SQL = f"""
+SELECT word, arg_max(label, line_no) AS label FROM ({LEXICON_ENTRIES_SQL}) GROUP BY word
 """

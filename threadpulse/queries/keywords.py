@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.operators import keywords, tokens, yake
-from threadpulse.operators.annotations import annotate_keywords
+from threadpulse.operators.annotations import annotate_keywords, key_sentences
 from threadpulse.operators.comments import present_comments
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import site_posts
@@ -70,6 +70,11 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.top_keywords(*posts_and_stop_words(spark, data_dir))
 
 
+def distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to seven keywords of each post that are not variations of a better one."""
+    return keywords.distinct_keywords(*posts_and_stop_words(spark, data_dir))
+
+
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of each of the site's posts: as a list, as one string, and the best alone."""
     posts, stop_words = posts_and_stop_words(spark, data_dir)
@@ -87,6 +92,11 @@ def keyword_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate_keywords(*posts_and_stop_words(spark, data_dir))
 
 
+def post_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence of each post that holds most of its keywords, as a teaser for the report."""
+    return key_sentences(*posts_and_stop_words(spark, data_dir))
+
+
 def whole_thread_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of all comments of each thread, rather than of the first eight."""
     comments = present_comments(read_table(spark, data_dir, "post_comments"))

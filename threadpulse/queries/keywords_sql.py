@@ -102,12 +102,13 @@ candidates AS (
     LEFT JOIN term_pairs am ON am.id = p.id AND am.term = words[1] AND am.right_term = words[2]
     LEFT JOIN term_pairs mz ON mz.id = p.id AND mz.term = words[2] AND mz.right_term = words[3]
 ),
-keywords AS (
+ranked AS (
     SELECT id, keyword, words, score, row_number() OVER (
         PARTITION BY id ORDER BY printf('%.7e', score)::DOUBLE, first_sent, first_pos, len(words)
     )::INT AS rank
-    FROM candidates QUALIFY rank <= 7
-)"""
+    FROM candidates
+),
+keywords AS (FROM ranked WHERE rank <= 7)"""
 
 KEYWORD_STEPS = f"{TOKEN_STEPS}, {CONTENT_STEP}, {_SCORING_STEPS}"
 
@@ -155,6 +156,22 @@ SELECT id AS post_id, keyword, tf, first_sent, first_pos, score FROM candidates
 
 TOP_KEYWORDS_SQL = f"{_FOR_POSTS} SELECT id AS post_id, rank, keyword, score FROM keywords"
 
+DISTINCT_KEYWORDS_SQL = f"""{_FOR_POSTS},
+uses AS (
+    FROM (SELECT id, rank, unnest(words) AS term FROM ranked) SEMI JOIN scored_terms USING (id, term)
+),
+outranked AS (
+    SELECT id, rank
+    FROM uses JOIN (SELECT id, term, min(rank) AS best FROM uses GROUP BY ALL) USING (id, term)
+    WHERE best < rank
+)
+SELECT * RENAME (place AS rank) FROM (
+    SELECT id AS post_id, row_number() OVER (PARTITION BY id ORDER BY rank)::INT AS place,
+           keyword, score
+    FROM ranked ANTI JOIN outranked USING (id, rank) QUALIFY place <= 7
+)
+"""
+
 EXTRACT_KEYWORDS_SQL = f"""{_FOR_POSTS}
 SELECT post_id, link, coalesce(best, []) AS keywords,
        coalesce(array_to_string(best, ','), '') AS keyword_string, best[1] AS first_keyword
@@ -198,6 +215,13 @@ SELECT id AS post_id, coalesce(annotations, []) AS annotations,
 FROM texts LEFT JOIN lists USING (id)
 """
 
+POST_KEY_SENTENCES_SQL = f"""{_FOR_POSTS}
+SELECT id AS post_id, sent_id, sentence, count(DISTINCT rank) AS n_keywords
+FROM keywords JOIN spans USING (id, words) JOIN sentences USING (id, sent_id)
+GROUP BY id, sent_id, sentence
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY n_keywords DESC, min(rank), sent_id) = 1
+"""
+
 WHOLE_THREAD_KEYWORDS_SQL = f"""
 WITH texts AS (
     SELECT struct_pack(run_date, forum, link) AS id, string_agg(body, chr(10) ORDER BY pos) AS text

@@ -15,6 +15,11 @@ def thread_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.thread_comments(read_table(spark, data_dir, "fetched_pages"))
 
 
+def thread_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's thread pages have their comments, to notice a change of layout."""
+    return pages.thread_layouts(read_table(spark, data_dir, "fetched_pages"))
+
+
 def listing_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post links of the listings, each with the number of comments shown next to it."""
     fetched = read_table(spark, data_dir, "fetched_pages")

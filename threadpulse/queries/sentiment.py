@@ -58,6 +58,11 @@ def forum_daily_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return mood.forum_positivity(_scored_posts(spark, data_dir))
 
 
+def forum_mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a forum's share of positive posts on a day is out of line with its previous week."""
+    return mood.mood_shifts(_scored_posts(spark, data_dir))
+
+
 def keyword_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subjects draw positive attention: each keyword's reach and the scores of its posts."""
     return mood.keyword_profiles(_scored_posts(spark, data_dir))

@@ -102,6 +102,21 @@ FROM (
 WINDOW last_week AS (PARTITION BY forum ORDER BY run_date RANGE INTERVAL 6 DAYS PRECEDING)
 """
 
+FORUM_MOOD_SHIFTS_SQL = f"""
+WITH days AS ({FORUM_DAILY_POSITIVITY_SQL}),
+compared AS (
+    SELECT this.*, sum(earlier.n_posts) AS prior_n, sum(earlier.n_positive) AS prior_positive
+    FROM days this JOIN days earlier
+        ON earlier.forum = this.forum AND this.run_date - earlier.run_date BETWEEN 1 AND 7
+    GROUP BY ALL
+)
+SELECT run_date, forum, n_posts, positive_share, prior_positive / prior_n AS prior_share,
+       round((positive_share - prior_share)
+             / nullif(sqrt(pooled * (1 - pooled) * (1 / n_posts + 1 / prior_n)), 0), 9) AS z_score,
+       CASE WHEN z_score > 2 THEN 'up' WHEN z_score < -2 THEN 'down' END AS shift
+FROM (SELECT *, (n_positive + prior_positive) / (n_posts + prior_n) AS pooled FROM compared)
+"""
+
 KEYWORD_SENTIMENT_PROFILE_SQL = f"""{FOR_POSTS}
 SELECT keyword, count(*) AS n_posts, count(*) FILTER (result_score_double > 0) AS n_positive,
        count(*) FILTER (result_score_double < 0) AS n_negative,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadpulse.sources.dictionaries import read_dictionaries, read_lemmas, read_lexicon
 from threadpulse.sources.tables import read_table, stream_table
 from threadpulse.storage import new_folder
-from threadpulse.streaming.captures import CaptureIngest, ForumMood, PostTexts
+from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
 from threadpulse.streaming.posts import KeywordTrends, PositivePosts
 from threadpulse.streaming.visits import Visits, crawl_events
@@ -17,6 +17,12 @@ def stream_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "post_comments"))
 
 
+def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow per hour how many comments are delivered, and how many are unreadable or late."""
+    job = DeliveryMonitor(spark, new_folder(spark, "deliveries"))
+    return job.catch_up(stream_table(spark, data_dir, "post_comments"))
+
+
 def stream_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the text of each post current while its comments arrive out of order."""
     job = PostTexts(spark, new_folder(spark, "post-texts"))

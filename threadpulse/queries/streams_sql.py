@@ -11,6 +11,14 @@ SELECT DISTINCT capture_id, run_date, forum, link, pos, body, fetched_at,
 FROM post_comments
 """
 
+STREAM_DELIVERY_MONITOR_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, arrived_at) AS hour_start, count(*) AS n_captures,
+       count(*) - count(body) AS n_unreadable,
+       count(*) FILTER (arrived_at - fetched_at > INTERVAL 1 HOUR) AS n_late,
+       max(floor(epoch(arrived_at)) - floor(epoch(fetched_at)))::BIGINT AS longest_delay_seconds
+FROM (SELECT DISTINCT * FROM post_comments) GROUP BY ALL
+"""
+
 STREAM_POST_TEXTS_SQL = f"""
 SELECT run_date, forum, link, coalesce(len(comments), 0)::INT AS n_comments, text
 FROM (SELECT DISTINCT run_date, forum, link FROM post_comments)

@@ -29,6 +29,11 @@ def keyword_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_shares(keyword_mentions(posts, stop_words), posts)
 
 
+def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which forum each keyword came up first, and how many days other forums took to follow."""
+    return trends.keyword_spread(keyword_mentions(*posts_and_stop_words(spark, data_dir)))
+
+
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords that turn up together in posts, and how strongly they are tied."""
     return trends.keyword_pairs(top_keywords(spark, data_dir))

@@ -56,6 +56,18 @@ SELECT keyword, count(n_posts) AS n_days, round(regr_slope(share, x), 12) + 0 AS
 FROM shares GROUP BY keyword
 """
 
+KEYWORD_SPREAD_SQL = f"""{FOR_MENTIONS},
+arrivals AS (
+    SELECT keyword, forum, min(run_date) AS arrival, count(*) AS n,
+           min(arrival) OVER (PARTITION BY keyword) AS first_date,
+           row_number() OVER (PARTITION BY keyword ORDER BY arrival, n DESC, forum) AS place
+    FROM mentions GROUP BY keyword, forum
+)
+SELECT keyword, arg_min(forum, place) AS origin, first_date, count(*) AS n_forums,
+       sum(n)::BIGINT AS n_posts, avg(arrival - first_date) FILTER (place > 1) AS mean_lag_days
+FROM arrivals GROUP BY keyword, first_date HAVING n_forums > 1
+"""
+
 KEYWORD_PAIRS_SQL = f"""{FOR_MENTIONS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY keyword) AS n FROM mentions)
 SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b,

@@ -1,5 +1,6 @@
 """The choices that shape a report."""
 
+import re
 from dataclasses import dataclass
 
 # The forums that are followed unless a run names its own, in crawl order.
@@ -31,6 +32,9 @@ class Settings:
     Attributes:
         site_address: Scheme and host of the forum site, without a closing slash.
         site_marker: Text that a link must contain to count as a post of the site.
+        post_link_class: The CSS class of the anchors by which a listing links to its posts.
+        comment_list_path: The XPath of the element that holds a thread's top-level comments. It
+            names every element from the root down, and may give the number of a ``div``.
         comments_per_post: How many top-level comments make up a post's text.
         keyword_count: How many keywords a post gets at most.
         min_words: Length of the shortest keyword, in words.
@@ -42,6 +46,8 @@ class Settings:
 
     site_address: str = "https://old.forum.example"
     site_marker: str = "old.forum"
+    post_link_class: str = "bylink"
+    comment_list_path: str = "/html/body/div[4]/div[2]/div[3]"
     comments_per_post: int = 8
     keyword_count: int = 7
     min_words: int = 1
@@ -55,6 +61,8 @@ class Settings:
             raise ValueError("comments_per_post and keyword_count must be at least 1")
         if not 1 <= self.min_words <= self.max_words:
             raise ValueError("keyword lengths must satisfy 1 <= min_words <= max_words")
+        if not re.fullmatch(r"(/div\[\d+\]|/[a-z0-9]+)+", self.comment_list_path):
+            raise ValueError("comment_list_path must read like /html/body/div[4]")
 
     @property
     def phrase_lengths(self) -> range:

@@ -1,5 +1,7 @@
 """The word lists that scoring depends on, and their text formats."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
@@ -28,33 +30,34 @@ class Dictionaries:
     lexicon: DataFrame
 
 
-def parse_lemmas(lines: DataFrame) -> DataFrame:
-    """``(form, lemma)`` from lines ``lemma -> form<TAB>form``; a form's last line counts."""
+def lemma_entries(lines: DataFrame) -> DataFrame:
+    """``(line_no, lemma, form)`` for each form on the lines ``lemma -> form<TAB>form``."""
     sides = F.split("line", "->", 2)
     entries = gather_if_small(lines).select(
         "line_no",
         _clean(sides[0]).alias("lemma"),
         F.explode(F.split(F.get(sides, 1), "\t")).alias("form"),
     )
-    return (
-        entries.withColumn("form", _clean(F.col("form")))
-        .where("lemma <> '' AND form <> ''")
-        .groupBy("form")
-        .agg(F.max_by("lemma", "line_no").alias("lemma"))
-    )
+    return entries.withColumn("form", _clean(F.col("form"))).where("lemma <> '' AND form <> ''")
 
 
-def parse_lexicon(lines: DataFrame) -> DataFrame:
-    """``(word, label)`` from lines ``word,label``; a word's last well-formed line counts."""
+def lexicon_entries(lines: DataFrame) -> DataFrame:
+    """``(line_no, word, label)`` for each well-formed line ``word,label``."""
     fields = F.split("line", ",", 2)
     entries = gather_if_small(lines).select(
         "line_no", _clean(fields[0]).alias("word"), _clean(F.get(fields, 1)).alias("label")
     )
-    return (
-        entries.where((F.col("word") != "") & F.col("label").isin(*LABELS))
-        .groupBy("word")
-        .agg(F.max_by("label", "line_no").alias("label"))
-    )
+    return entries.where((F.col("word") != "") & F.col("label").isin(*LABELS))
+
+
+def parse_lemmas(lines: DataFrame) -> DataFrame:
+    """The ``lemma`` of each ``form``; of several `lemma_entries` the last one counts."""
+    return lemma_entries(lines).groupBy("form").agg(F.max_by("lemma", "line_no").alias("lemma"))
+
+
+def parse_lexicon(lines: DataFrame) -> DataFrame:
+    """The ``label`` of each ``word``; of several `lexicon_entries` the last one counts."""
+    return lexicon_entries(lines).groupBy("word").agg(F.max_by("label", "line_no").alias("label"))
 
 
 def write_lexicon(lexicon: DataFrame, folder: str) -> None:
@@ -62,10 +65,12 @@ def write_lexicon(lexicon: DataFrame, folder: str) -> None:
     lexicon.select(F.concat_ws(",", "word", "label")).write.text(folder)
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """Spark's own English stop words, for runs that bring no list."""
-    terms = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    return spark.range(1).select(F.explode(terms).alias("term"))
+def stop_word_table(spark: SparkSession, terms: Sequence[str] | None = None) -> DataFrame:
+    """A list of stop words as a table; without one, Spark's own list for English."""
+    if terms is None:
+        terms = StopWordsRemover.loadDefaultStopWords("english")
+    listed = F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
+    return spark.range(1).select(F.explode(listed).alias("term")).withColumn("term", F.lower("term"))
 
 
 def read_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.text import strip
 from threadpulse.operators.ranking import number_rows
 from threadpulse.settings import DEFAULT_FORUMS
-from threadpulse.sources.dictionaries import english_stop_words
+from threadpulse.sources.dictionaries import stop_word_table
 from threadpulse.sources.tables import read_table, table_path
 from threadpulse.storage import exists
 
@@ -27,7 +27,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, source: str | None
     elif source is None:
         raise ValueError(f"{name} has no default content, so it needs files to load")
     elif name in DICTIONARY_TABLES:
-        rows, key = _read_as_one_file(spark, source), None
+        rows, key = read_as_one_file(spark, source), None
     elif name in LINE_TABLES:
         rows, key = read_lines(spark, source), "file_name"
     elif name == "comment_files":
@@ -61,6 +61,12 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no.alias("line_no"), "line")
 
 
+def read_as_one_file(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of all files as if they were joined in the order of their names."""
+    numbered = number_rows(read_lines(spark, source), ["file_name", "line_no"], "index")
+    return numbered.select((F.col("index") + 1).alias("line_no"), "line")
+
+
 def read_whole_files(spark: SparkSession, source: str) -> DataFrame:
     """Files as rows ``(file_id, file_name, written_at, body)``; a rewritten file gets a new id."""
     return spark.read.load(source, format="binaryFile", recursiveFileLookup=True).select(
@@ -76,19 +82,13 @@ def _dated_name(path: Column) -> Column:
     return F.regexp_replace(path, r"^.*[/=](?=\d\d_\d\d_\d\d)", "")
 
 
-def _read_as_one_file(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of all files as if they were joined in the order of their names."""
-    numbered = number_rows(read_lines(spark, source), ["file_name", "line_no"], "index")
-    return numbered.select((F.col("index") + 1).alias("line_no"), "line")
-
-
 def _read_list(spark: SparkSession, name: str, source: str | None) -> DataFrame:
     """The forums or stop words of a file with one per line."""
     if source is None:
         forums = spark.range(1).select(F.posexplode(F.lit(list(DEFAULT_FORUMS))))
         default_forums = forums.selectExpr("col AS forum", "bigint(pos) AS ord")
-        return default_forums if name == "forums" else english_stop_words(spark)
-    lines = _read_as_one_file(spark, source).withColumn("line", strip(F.col("line")))
+        return default_forums if name == "forums" else stop_word_table(spark)
+    lines = read_as_one_file(spark, source).withColumn("line", strip(F.col("line")))
     entries = lines.where("line <> ''")
     if name == "forums":
         return entries.groupBy("line").agg(F.min("line_no")).toDF("forum", "ord")

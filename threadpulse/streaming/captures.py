@@ -11,6 +11,8 @@ from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources.merged_table import MergedTable
 from threadpulse.streaming.job import BatchTable, StreamJob
 
+_IS_LATE = "arrived_at > fetched_at + INTERVAL 1 HOUR"
+
 
 class CaptureIngest(StreamJob):
     """Lands each capture exactly once in a table divided by ``run_date``."""
@@ -24,8 +26,7 @@ class CaptureIngest(StreamJob):
         self._captures = BatchTable(spark, f"{folder}/captures", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.expr("arrived_at > fetched_at + INTERVAL 1 HOUR")
-        rows = batch.withColumn("is_late", is_late).drop("arrived_at")
+        rows = batch.withColumn("is_late", F.expr(_IS_LATE)).drop("arrived_at")
         self._captures.append(self._captures.unseen(rows, batch_id, "capture_id"), batch_id)
 
     def result(self) -> DataFrame:
@@ -114,3 +115,50 @@ class ForumMood(StreamJob):
 
     def result(self) -> DataFrame:
         return self._hours.read()
+
+
+class DeliveryMonitor(StreamJob):
+    """Counts per hour of arrival how many captures came in, and how many were unreadable or late.
+
+    A crawler that stalls, or a site that starts to refuse it, shows here within the hour. A copy
+    keeps the arrival time of its original, so Spark need remember captures and hours only for the
+    ``horizon``: whatever it is handed later than that counts as a copy.
+    """
+
+    _MEASURES = ("n_captures", "n_unreadable", "n_late", "longest_delay_seconds")
+
+    def __init__(self, spark: SparkSession, folder: str, horizon: str = "3 days") -> None:
+        super().__init__(spark, folder)
+        self._horizon = horizon
+        # An hour's measures only ever grow, so the greatest are the current ones.
+        self._hours = MergedTable(
+            spark,
+            f"{folder}/hours",
+            "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in self._MEASURES),
+            lambda hours: hours.groupBy("hour_start").agg(
+                *(F.max(name).alias(name) for name in self._MEASURES)
+            ),
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.selectExpr(
+                "capture_id",
+                "arrived_at",
+                "body IS NULL AS is_unreadable",
+                f"{_IS_LATE} AS is_late",
+                "unix_seconds(arrived_at) - unix_seconds(fetched_at) AS delay",
+            )
+            .withWatermark("arrived_at", self._horizon)
+            .dropDuplicates(["capture_id", "arrived_at"])
+            .groupBy(F.window("arrived_at", "1 hour"))
+            .agg(F.count("*"), F.count_if("is_unreadable"), F.count_if("is_late"), F.max("delay"))
+            .toDF("window", *self._MEASURES)
+            .select(F.col("window.start").alias("hour_start"), *self._MEASURES)
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.merge(batch)
+
+    def result(self) -> DataFrame:
+        return self._hours.read()

@@ -1,8 +1,9 @@
 """What the streaming jobs have in common.
 
-Rows may arrive days late and must still count, so no watermark could ever free Spark's state
-store, which would grow for as long as the stream runs. The jobs keep their state in tables
-instead, and a batch reads no more of those than the days that it touches.
+Rows may arrive days late and must still count in a report, so no watermark could ever free Spark's
+state store, which would grow for as long as the stream runs. Those jobs keep their state in tables
+instead, and a batch reads no more of them than the days that it touches. Only a job that goes by
+the time of arrival can leave its state to Spark.
 """
 
 from abc import ABC, abstractmethod
@@ -29,6 +30,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that Spark runs on the stream itself; a batch holds the rows they changed."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
@@ -41,7 +46,9 @@ class StreamJob(ABC):
         """Take a batch ``every`` so often, such as "5 minutes", or only what is there by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(staging_scope()(self.apply))
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(staging_scope()(self.apply))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
