@@ -8,7 +8,7 @@ from threadpulse.functions.arrays import bind
 DOCUMENT_SCHEMA = "map<string, map<string, array<string>>>"
 
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_STRING = r'"(?>[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
 def _several(item: str) -> str:

@@ -1,8 +1,8 @@
 """Taking anchors and paragraphs out of HTML that may be malformed or cut off.
 
 Real pages are not XML, so Spark's ``xpath`` functions fail on them. The patterns here walk a page
-once from left to right, and all their repetitions are possessive, so no page can make them
-backtrack or run out of stack.
+once from left to right and never give back what they have matched, so no page can make them
+backtrack or run out of stack. Long runs are written ``(?>x+)``, which Java scans faster than ``x++``.
 """
 
 import re
@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import bind
 from threadpulse.functions.entities import decode_entities
 from threadpulse.functions.text import matches
 
@@ -23,10 +24,10 @@ _BLOCK = (
     "h[1-6]|header|hr|html|li|main|menu|nav|ol|p|pre|section|table|td|th|tr|ul"
 )
 
-_ANY_NAME = r"[a-z][^\s/>]*+"
+_ANY_NAME = r"[a-z](?>[^\s/>]*)"
 _NAME_END = r"(?![^\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_ATTRIBUTE = rf"(?>[^\s/>][^\s/>=]*(?:\s*+=\s*+{_VALUE})?)"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 
 
@@ -48,7 +49,7 @@ _MARKUP = "|".join(
 
 def _up_to(stop: str) -> str:
     """Text and whole pieces of markup, up to the first ``<`` that ``stop`` follows."""
-    return f"(?:[^<]++|(?!<{stop})(?:{_MARKUP}|<))*+"
+    return f"(?>[^<]+|(?!<{stop})(?:{_MARKUP}|<))*+"
 
 
 def _elements(html: Column, name: str, ending_names: str) -> Column:
@@ -111,18 +112,10 @@ def paragraphs_under(html: Column, parent_path: str) -> Column:
     An end tag also closes everything left open inside its element, and one that matches no open
     element is ignored.
     """
-    nesting = f"/?(?!(?:{_VOID}|script|style){_NAME_END}){_ANY_NAME}"
-    paragraph = _start_tag("p") + _up_to(f"/?(?:{_BLOCK}){_NAME_END}")
-    piece = rf"(?is)\G{_up_to(nesting)}({paragraph}|<{nesting}{_ATTRIBUTES}>)"
-
-    def with_tag(markup: Column) -> Column:
-        tag = F.lower(F.regexp_extract(markup, r"^<(/?[^\s/>]++)", 1))
-        return F.struct(tag.alias("tag"), markup.alias("markup"))
-
-    tags = F.transform(matches(html, piece, 1), with_tag)
     nothing = F.array().cast("array<struct<path: string, markup: string>>")
     start = _walk(F.lit(""), F.lit(0), nothing)
-    return F.aggregate(tags, start, lambda walk, tag: _step(walk, tag, parent_path)).found
+    pieces = _outline(html)
+    return F.aggregate(pieces, start, lambda walk, piece: _step(walk, piece, parent_path)).found
 
 
 def path_pattern(xpath: str) -> str:
@@ -136,28 +129,47 @@ def as_xpath(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"/div:(\d+)", "/div[$1]"), r":\d+", "")
 
 
+def _outline(html: Column) -> Column:
+    """What of a page bears on its nesting, in as few and as short pieces as possible.
+
+    A piece is the name in a tag, like ``div`` or ``/div``, a whole paragraph less its first ``<``,
+    or the empty string for a div that holds only text.
+    """
+    nesting = f"(?!(?:/?(?:{_VOID}|script|style)|/p){_NAME_END})/?[a-z]"
+    childless_div = f"div{_NAME_END}{_ATTRIBUTES}>(?>[^<]*)</div>"
+    paragraph = f"p{_NAME_END}{_ATTRIBUTES}>" + _up_to(f"/?(?:{_BLOCK}){_NAME_END}")
+    rest_of_tag = f"(?:(?!<){_ATTRIBUTES}>?)?"
+    piece = f"<(?:{childless_div}|({paragraph}|/?{_ANY_NAME}){rest_of_tag})"
+    return matches(html, rf"(?is)\G{_up_to(nesting)}{piece}", 1)
+
+
 def _walk(path: Column, divs: Column, found: Column) -> Column:
     """Where a walk stands: the open elements, the divs passed in the innermost, and its finds."""
     return F.struct(path.alias("path"), divs.alias("divs"), found.alias("found"))
 
 
 def _step(walk: Column, piece: Column, parent_path: str) -> Column:
-    path, tag = walk.path, piece.tag
+    path, tag = walk.path, F.lower(piece)
 
-    find = F.struct(path.alias("path"), piece.markup.alias("markup"))
+    find = F.struct(path.alias("path"), F.concat(F.lit("<"), piece).alias("markup"))
     with_find = _walk(path, walk.divs, F.concat(walk.found, F.array(find)))
 
     divs = walk.divs + (tag == "div").cast("int")
     opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(":"), divs), F.lit(0), walk.found)
 
     own_step = F.concat(tag, F.lit(":"))
-    rest = F.call_function("substring_index", path, own_step, F.lit(-1))
-    outer_path = F.left(path, F.length(path) - F.length(own_step) - F.length(rest))
-    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), walk.found)
 
+    def close(rest: Column) -> Column:
+        outer_length = F.length(path) - F.length(own_step) - F.length(rest)
+        outer_divs = F.substring_index(rest, "/", 1).cast("int")
+        closed = _walk(F.left(path, outer_length), outer_divs, walk.found)
+        return F.when(rest == path, walk).otherwise(closed)
+
+    after_own_step = F.call_function("substring_index", path, own_step, F.lit(-1))
     return (
-        F.when(tag == "p", F.when(path.rlike(parent_path), with_find).otherwise(walk))
-        .when(~tag.startswith("/"), opened)
-        .when(path.contains(own_step), closed)
+        F.when(piece.startswith("/"), bind(after_own_step, close))
+        .when(piece == "", _walk(path, walk.divs + 1, walk.found))
+        .when(~piece.contains(">"), opened)
+        .when(path.rlike(parent_path), with_find)
         .otherwise(walk)
     )

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 # Punctuation that clings to words without being part of them.
 CONTEXT_CHARS = "()?!.,"
 
-WORD = r"[\p{L}\p{N}]++"
+WORD = r"[\p{L}\p{N}]+"
 
 # Spaces with which a line ends are no sentence, and leave the group empty.
-_SENTENCE = r" ++(?![^\n])|([^.!?\n]++[.!?]*+)"
-_CHUNK = r"[^(),]*+[(),]|[^(),]++"
+_SENTENCE = r" ++(?![^\n])|([^.!?\n]+[.!?]*)"
+_CHUNK_BREAK = "[(),]"
 CHUNK_END = r"[.!?\n(),]"
 
 
@@ -52,10 +52,9 @@ def chunk_ids(sentence: Column) -> Column:
 
     Most sentences have none, and are spared the work by getting null.
     """
-    ids = F.transform(
-        matches(sentence, _CHUNK), lambda chunk, i: F.array_repeat(i, F.size(words(chunk)))
-    )
-    return F.when(sentence.rlike("[(),]"), F.flatten(ids))
+    chunks = F.split(sentence, _CHUNK_BREAK)
+    ids = F.transform(chunks, lambda chunk, i: F.array_repeat(i, F.size(words(chunk))))
+    return F.when(sentence.rlike(_CHUNK_BREAK), F.flatten(ids))
 
 
 def lower_all(tokens: Column) -> Column:
@@ -63,9 +62,9 @@ def lower_all(tokens: Column) -> Column:
     return F.split(F.lower(F.array_join(tokens, " ")), " ")
 
 
-def terms_and_breaks(text: Column) -> Column:
-    """A text's words in lower case, with an empty string wherever a chunk ends; never empty."""
-    return lower_all(matches(F.coalesce(text, F.lit("")), f"({WORD})|{CHUNK_END}++", 1))
+def words_and_breaks(text: Column) -> Column:
+    """A text's words, with an empty string wherever a chunk ends; never null."""
+    return matches(F.coalesce(text, F.lit("")), f"({WORD})|{CHUNK_END}+", 1)
 
 
 def context_tokens(text: Column, context_chars: str = CONTEXT_CHARS) -> Column:

@@ -127,7 +127,7 @@ def quality(predictions: DataFrame) -> dict[str, float | None]:
 
 def _features(body: Column) -> Column:
     """The distinct words of a text in lower case, with "not good" and its kin as ``not_good``."""
-    spaced = F.array_join(text.terms_and_breaks(body), " ")
+    spaced = F.lower(F.array_join(text.words_and_breaks(body), " "))
     marked = F.regexp_replace(spaced, rf"(?<!\S)(?:{'|'.join(NEGATIONS)}) (?=\S)", "not_")
     return F.array_remove(F.array_distinct(F.split(marked, " ")), "")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text
-from threadpulse.operators.keywords import with_keywords
+from threadpulse.operators.keywords import keyword_lists
 from threadpulse.operators.partitioning import cluster_texts
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.settings import DEFAULTS, Settings
@@ -18,17 +18,17 @@ def annotate_keywords(
     Each holds the keyword as ``result``, its ``rank``, the sentence, and the offsets of the first
     and last character in code points. ``unique_keywords`` lists them by first appearance.
     """
-    texts = posts.select("post_id", "text")
-    phrases = _located_phrases(_located_tokens(cluster_texts(texts, "post_id")), settings)
-    rank = F.array_position("keywords", F.col("result")).cast("int")
     annotation = F.struct("result", "rank", "sent_id", "first_char", "last_char").alias("entry")
-    placed = F.when(F.col("rank") > 0, F.struct("first_char", "last_char", annotation))
-    return (
-        with_keywords(texts, stop_words, settings)
-        .join(phrases, "post_id", "left")
-        .withColumn("rank", rank)
+    placed = F.struct("first_char", "last_char", annotation)
+    lists = (
+        _occurrences(posts, stop_words, settings)
         .groupBy("post_id")
         .agg(F.sort_array(F.collect_list(placed))["entry"].alias("annotations"))
+    )
+    return (
+        posts.select("post_id")
+        .join(lists, "post_id", "left")
+        .withColumn("annotations", F.coalesce("annotations", F.array()))
         .withColumn("unique_keywords", F.array_distinct("annotations.result"))
     )
 
@@ -41,36 +41,51 @@ def key_sentences(
     It is the one that holds most of the keywords, then the best of them, then the earliest.
     """
     sentences = (
-        annotate_keywords(posts, stop_words, settings)
-        .select("post_id", F.inline_outer("annotations"))
-        .where(F.col("rank").isNotNull())
+        _occurrences(posts, stop_words, settings)
         .groupBy("post_id", "sent_id")
         .agg(F.count_distinct("rank").alias("n_keywords"), F.min("rank").alias("best_rank"))
     )
     best = top_per_group(sentences, ["post_id"], [F.desc("n_keywords"), "best_rank", "sent_id"], 1)
     sentence = F.trim(text.sentences(F.col("text"))[F.col("sent_id")]).alias("sentence")
+    return _with_text(best, posts).select("post_id", "sent_id", sentence, "n_keywords")
+
+
+def _with_text(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``text`` to one row per post, from the shuffle that keyword extraction made anyway."""
     texts = cluster_texts(posts.select("post_id", "text"), "post_id")
-    return best.join(texts, "post_id").select("post_id", "sent_id", sentence, "n_keywords")
+    return rows.join(texts.hint("merge"), "post_id")
+
+
+def _occurrences(posts: DataFrame, stop_words: DataFrame, settings: Settings) -> DataFrame:
+    """One row for each place at which a keyword, the ``result``, stands in its post."""
+    texts = _with_text(keyword_lists(posts, stop_words, settings), posts)
+    in_keywords = _located_tokens(texts).where("contains(array_join(keywords, ' '), term)")
+    return (
+        _located_phrases(in_keywords, settings)
+        .withColumn("rank", F.array_position("keywords", F.col("result")).cast("int"))
+        .where("rank > 0")
+    )
 
 
 def _located_tokens(texts: DataFrame) -> DataFrame:
     """Tokens with their offsets, which follow from adding up the gaps between them."""
     pieces = text.matches(F.col("text"), rf"\G[^\p{{L}}\p{{N}}]*+{text.WORD}")
     tokens = (
-        texts.select("post_id", F.posexplode(pieces).alias("index", "piece"))
+        texts.select("post_id", "keywords", F.posexplode(pieces).alias("index", "piece"))
         .withColumn("token", F.regexp_extract("piece", text.WORD, 0))
         .withColumn("starts_chunk", F.col("piece").rlike(text.CHUNK_END))
     )
     # A letter stands in for the token before the gap, whose sentence is not a new one.
     since_last_token = F.concat(F.when(F.col("index") > 0, "x").otherwise(""), "piece")
     new_sentences = F.when(F.col("starts_chunk"), F.size(text.sentences(since_last_token)) - 1)
-    so_far = Window.partitionBy("post_id").orderBy("index")
+    so_far = Window.partitionBy("post_id").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     return tokens.select(
         "*",
         F.sum(F.coalesce(new_sentences, F.lit(0))).over(so_far).cast("int").alias("sent_id"),
         F.sum(F.length("piece")).over(so_far).cast("int").alias("characters"),
     ).selectExpr(
         "post_id",
+        "keywords",
         "index",
         "sent_id",
         "starts_chunk",
@@ -81,19 +96,18 @@ def _located_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _located_phrases(tokens: DataFrame, settings: Settings) -> DataFrame:
-    """Every run of tokens within a chunk that is as long as a keyword may be."""
+    """Every unbroken run of ``tokens`` within a chunk that is as long as a keyword may be."""
     in_order = "OVER (PARTITION BY post_id ORDER BY index)"
     ahead = ["term AS term_0", "last_char AS last_char_0"]
     for i in range(1, settings.max_words):
-        ahead.append(f"lead(if(starts_chunk, NULL, term), {i}) {in_order} AS term_{i}")
+        follows = f"lead(if(starts_chunk, NULL, index), {i}) {in_order} = index + {i}"
+        ahead.append(f"if({follows}, lead(term, {i}) {in_order}, NULL) AS term_{i}")
         ahead.append(f"lead(last_char, {i}) {in_order} AS last_char_{i}")
     options = [
         " || ' ' || ".join(f"term_{i}" for i in range(length)) + f", last_char_{length - 1}"
         for length in settings.phrase_lengths
     ]
     phrases = f"stack({len(options)}, {', '.join(options)}) AS (result, last_char)"
-    return (
-        tokens.selectExpr("*", *ahead)
-        .selectExpr("post_id", "sent_id", "first_char", phrases)
-        .where("result IS NOT NULL")
+    return tokens.selectExpr("*", *ahead).selectExpr(
+        "post_id", "keywords", "sent_id", "first_char", phrases
     )

@@ -13,11 +13,10 @@ from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators import yake
 from threadpulse.operators.partitioning import cluster_texts, use_all_cores
 from threadpulse.operators.ranking import top_per_group
-from threadpulse.operators.tokens import mark_content, split_terms, tokenize
+from threadpulse.operators.tokens import mark_content, phrase_columns, split_terms, tokenize
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.storage import materialize
 
-_TERM = "PARTITION BY post_id, term"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _TIED_ROWS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
@@ -35,7 +34,8 @@ def measure_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Spark leaves out the work for whichever of these columns the caller does not select.
     """
-    return _measured_tokens(posts, stop_words).where("is_content AND stands_for_term")
+    tokens = _placed_tokens(posts, stop_words, longest=2).where("is_content")
+    return _measure(tokens, longest=2).where("place = term_id")
 
 
 def term_totals(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -70,34 +70,38 @@ def keyword_candidates(
 
     A candidate lies within one chunk, and starts and ends with a content word.
     """
-    in_text_order = "OVER (PARTITION BY post_id ORDER BY sent_id, pos)"
-    described = {"score": "score", "tf": "tf", "pair_tf": "pair_tf", "follower": "next_1"}
-    words = [f"{column} AS {name}_0" for name, column in described.items()] + [
-        f"lead({column}, {i}) {in_text_order} AS {name}_{i}"
-        for i in range(1, settings.max_words)
-        for name, column in described.items()
-    ]
-
-    def candidate(length: int) -> str:
-        keyword = " || ' ' || ".join(["term", *(f"follower_{i}" for i in range(length - 1))])
-        return f"{length}, {keyword}, {yake.phrase_score(length)}"
-
-    options = [candidate(length) for length in settings.phrase_lengths]
-    # One number for sentence and position lets Spark group by hashing rather than by sorting.
-    earliest = "min(shiftleft(bigint(sent_id), 32) + pos)"
+    longest = max(settings.max_words, 2)
+
+    def ahead(column: str, offset: int) -> str:
+        in_text_order = "OVER (PARTITION BY post_id ORDER BY place)"
+        return f"lead({column}, {offset}) {in_text_order}" if offset else column
+
+    def word(i: int) -> list[str]:
+        own = [f"{ahead(name, i)} AS {name}_{i}" for name in ("term", "score", "tf")]
+        return [*own, f"{ahead('left_pair_tf', i + 1)} AS pair_tf_{i}"]
+
+    def phrase(length: int) -> str:
+        uses, score = f"uses_{length}", yake.phrase_score(length)
+        terms = ", ".join(f"term_{i}" for i in range(length))
+        return f"{length}, concat_ws(' ', {terms}), {uses}, {score} / {uses}"
+
+    phrases = [phrase(length) for length in settings.phrase_lengths]
     return (
-        _measured_tokens(posts, stop_words)
-        .selectExpr("post_id", "sent_id", "pos", "term", *words)
+        _measure(_placed_tokens(posts, stop_words, longest), longest)
+        .selectExpr(
+            "*",
+            "if(place = term_id, tf, NULL) AS uses_1",
+            f"{ahead('if(is_new_left, left_pair_tf, NULL)', 1)} AS uses_2",
+            *(column for i in range(settings.max_words) for column in word(i)),
+        )
         .where("score_0 IS NOT NULL")
-        .selectExpr("*", f"stack({len(options)}, {', '.join(options)}) AS (n_words, keyword, once)")
-        .where("keyword IS NOT NULL AND once IS NOT NULL")
-        .groupBy("post_id", "keyword", "n_words")
-        .agg(
-            F.expr("count(*) AS tf"),
-            F.expr(f"int(shiftright({earliest}, 32)) AS first_sent"),
-            F.expr(f"int({earliest} & 4294967295) AS first_pos"),
-            F.expr("max(once) / count(*) AS score"),
+        .selectExpr(
+            "post_id",
+            "int(shiftright(place, 32)) AS first_sent",
+            "int(place & 4294967295) AS first_pos",
+            f"stack({len(phrases)}, {', '.join(phrases)}) AS (n_words, keyword, tf, score)",
         )
+        .where("score IS NOT NULL")
     )
 
 
@@ -130,16 +134,22 @@ def distinct_keywords(
     return yake.best_candidates(unrivalled, settings.keyword_count)
 
 
-def with_keywords(
+def keyword_lists(
     posts: DataFrame, stop_words: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The posts with the list of their ``keywords``, best first, in place of their text."""
-    lists = (
+    """For each post that has any, the list of its ``keywords``, best first."""
+    return (
         top_keywords(posts, stop_words, settings)
         .groupBy("post_id")
         .agg(collect_in_order(F.col("keyword"), F.col("rank")).alias("keywords"))
     )
-    joined = posts.drop("text").join(lists, "post_id", "left")
+
+
+def with_keywords(
+    posts: DataFrame, stop_words: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The posts with the list of their ``keywords``, best first, in place of their text."""
+    joined = posts.drop("text").join(keyword_lists(posts, stop_words, settings), "post_id", "left")
     return joined.withColumn("keywords", F.coalesce("keywords", F.array()))
 
 
@@ -169,74 +179,101 @@ def _clustered(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return cluster_texts(posts.select("post_id", "text", *scope), "post_id")
 
 
-def _measured_tokens(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Token rows that know the statistics and the score of their term.
+def _placed_tokens(posts: DataFrame, stop_words: DataFrame, longest: int) -> DataFrame:
+    """Token rows with their casing, and with sentence and position as the one number ``place``."""
+    tokens = tokenize(_clustered(posts, stop_words), lookahead=longest - 1)
+    return mark_content(tokens, stop_words).selectExpr(
+        "*",
+        "shiftleft(bigint(sent_id), 32) + pos AS place",
+        f"{yake.IS_ACRONYM} AS is_acronym",
+        f"{yake.IS_CAPITALIZED} AS is_capital",
+    )
+
+
+def _measure(tokens: DataFrame, longest: int) -> DataFrame:
+    """Give each token the statistics and the score of its term.
 
-    Windows cannot count distinct values, so the tokens of a term are put in order of sentence, of
-    left and of right neighbour in turn, and the first of each run of equal ones is marked. Each
-    step is a single pass over the rows, and takes along whatever else that pass can tell.
+    Windows cannot count distinct values, so the tokens of a term are put in order of right
+    neighbour, of sentence and of left neighbour in turn, and each pass takes along whatever else it
+    can tell. A pass costs in proportion to the width of its rows; counts are therefore turned into
+    features as early as possible, after which Spark stops carrying them.
     """
     return (
-        mark_content(tokenize(_clustered(posts, stop_words)), stop_words)
-        .selectExpr("*", f"{yake.IS_ACRONYM} AS is_acronym", f"{yake.IS_CAPITALIZED} AS is_capital")
+        _by_following_words(tokens, longest)
+        .transform(yake.add_features, "casing")
         .transform(_by_sentence)
+        .transform(yake.add_features, "frequency")
         .transform(_by_left_neighbour)
-        .transform(_by_right_neighbour)
+        .transform(yake.add_features, "spread")
         .transform(_add_up_terms)
-        .transform(yake.add_term_scores)
+        .transform(yake.add_features, "position", "relatedness")
+        .transform(yake.add_term_score)
     )
 
 
-def _by_sentence(tokens: DataFrame) -> DataFrame:
-    """Number the sentences that hold each term, count it, and pick one token to stand for it."""
-    order = f"{_TERM} ORDER BY sent_id"
+def _by_following_words(tokens: DataFrame, longest: int) -> DataFrame:
+    """Count each term, mark its distinct right neighbours, and count the longer phrases it starts.
+
+    A term's first place serves as its ``term_id``, which later sorts compare faster than text. A
+    phrase of n words has its count, ``uses_n``, only at its first occurrence.
+    """
+
+    def order(length: int) -> str:
+        return f"PARTITION BY post_id, term ORDER BY {', '.join(phrase_columns(length)[1:])}"
+
+    def uses(length: int) -> str:
+        phrase = f"OVER ({order(length)} {_TIED_ROWS})"
+        is_first = f"next_{length - 1} IS NOT NULL AND place = min(place) {phrase}"
+        return f"if({is_first}, count(*) {phrase}, NULL) AS uses_{length}"
+
+    term = f"OVER ({order(longest)} {_ALL_ROWS})"
     return tokens.selectExpr(
         "*",
-        f"dense_rank() OVER ({order}) AS nth_sentence",
-        f"row_number() OVER ({order}) = 1 AS stands_for_term",
-        f"count(*) OVER ({order} {_ALL_ROWS}) AS tf",
+        f"min(place) {term} AS term_id",
+        f"count(*) {term} AS tf",
+        f"count_if(is_acronym) {term} AS tf_acronym",
+        f"count_if(is_capital) {term} AS tf_capital",
+        f"next_1 <> coalesce(lag(next_1) OVER ({order(longest)}), '') AS is_new_right",
+        *(uses(length) for length in range(longest, 2, -1)),
     )
 
 
-def _by_left_neighbour(tokens: DataFrame) -> DataFrame:
-    """Mark each term's distinct left neighbours, and count its sentences."""
-    order = f"{_TERM} ORDER BY previous"
-    return tokens.selectExpr(
+def _by_sentence(tokens: DataFrame) -> DataFrame:
+    """Number the distinct pairs of term and sentence, and describe the spread of a post's counts."""
+    order = "PARTITION BY post_id ORDER BY term_id, shiftright(place, 32)"
+    post = f"OVER ({order} {_ALL_ROWS})"
+    term_tf = F.expr("if(is_content AND place = term_id, tf, NULL)")
+    return tokens.withColumn("term_tf", term_tf).selectExpr(
         "*",
-        "previous IS NOT NULL AS has_left",
-        f"{_is_first_of_ties(order)} AS is_new_left",
-        f"bigint(max(nth_sentence) OVER ({order} {_ALL_ROWS})) AS term_sentences",
+        f"dense_rank() OVER ({order}) AS nth_sentence",
+        f"avg(term_tf) {post} AS mean_tf",
+        f"stddev_pop(term_tf) {post} AS std_tf",
+        f"max(term_tf) {post} AS max_tf",
     )
 
 
-def _by_right_neighbour(tokens: DataFrame) -> DataFrame:
-    """Mark and count each post's distinct pairs of terms, and describe the spread of its counts."""
-    order = "PARTITION BY post_id ORDER BY term, next_1"
-    term_tf = "if(is_content AND stands_for_term, tf, NULL)"
+def _by_left_neighbour(tokens: DataFrame) -> DataFrame:
+    """Mark and count each term's distinct left neighbours, and find its middle sentences."""
+    order = "PARTITION BY post_id, term_id ORDER BY previous"
+    pair = f"OVER ({order} {_TIED_ROWS})"
+    first, last = (f"{end}(nth_sentence) OVER ({order} {_ALL_ROWS})" for end in ("min", "max"))
     return tokens.selectExpr(
         "*",
-        f"{_is_first_of_ties(order)} AS is_new_right",
-        f"count(*) OVER ({order} {_TIED_ROWS}) AS pair_tf",
-        f"avg({term_tf}) OVER ({order} {_ALL_ROWS}) AS mean_tf",
-        f"stddev_pop({term_tf}) OVER ({order} {_ALL_ROWS}) AS std_tf",
-        f"max({term_tf}) OVER ({order} {_ALL_ROWS}) AS max_tf",
+        f"count(*) {pair} AS left_pair_tf",
+        f"if(previous IS NULL, NULL, place = min(place) {pair}) AS is_new_left",
+        f"bigint({last} - {first} + 1) AS term_sentences",
+        f"abs(2 * nth_sentence - {first} - {last}) <= 1 AS is_middle",
     )
 
 
 def _add_up_terms(tokens: DataFrame) -> DataFrame:
-    term = f"OVER ({_TERM})"
-    middle = "if(abs(2 * nth_sentence - term_sentences - 1) <= 1, sent_id, NULL)"
-    return tokens.selectExpr(
+    term = "OVER (PARTITION BY post_id, term_id)"
+    middle = F.expr("if(is_middle, shiftright(place, 32), NULL)")
+    return tokens.withColumn("middle", middle).selectExpr(
         "*",
-        f"count_if(is_acronym) {term} AS tf_acronym",
-        f"count_if(is_capital) {term} AS tf_capital",
-        f"count_if(has_left) {term} AS n_left",
-        f"count_if(has_left AND is_new_left) {term} AS distinct_left",
-        f"count(next_1) {term} AS n_right",
-        f"count_if(next_1 IS NOT NULL AND is_new_right) {term} AS distinct_right",
-        f"(min({middle}) {term} + max({middle}) {term}) / 2 AS median_sent",
+        f"count(is_new_left) {term} AS n_left",
+        f"count_if(is_new_left) {term} AS distinct_left",
+        f"count(is_new_right) {term} AS n_right",
+        f"count_if(is_new_right) {term} AS distinct_right",
+        f"(min(middle) {term} + max(middle) {term}) / 2 AS median_sent",
     )
-
-
-def _is_first_of_ties(order: str) -> str:
-    return f"rank() OVER ({order}) = row_number() OVER ({order})"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.functions.links import is_on_site
-from threadpulse.functions.text import terms_and_breaks
+from threadpulse.functions.text import words_and_breaks
 from threadpulse.operators.keywords import top_keywords
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.settings import DEFAULTS, Settings
@@ -94,13 +94,17 @@ def score_texts(
     A modifier does not reach across punctuation. The texts themselves are never shuffled.
     """
     words = (
-        texts.select(*key, terms_and_breaks(F.col("text")).alias("words"))
+        texts.select(*key, words_and_breaks(F.col("text")).alias("words"))
         .withColumn("n_tokens", F.size(F.array_remove("words", "")).cast("bigint"))
-        .selectExpr("*", "posexplode_outer(words) AS (word_pos, word)")
-        .selectExpr("* EXCEPT (words)", "get(words, word_pos - 1) AS previous_word")
+        .selectExpr("*", "posexplode_outer(words) AS (word_pos, token)")
+        .selectExpr("* EXCEPT (words)", "get(words, word_pos - 1) AS previous_token")
+    )
+    # The first row stays in any case, so that a text without sentiment keeps one.
+    telling = (
+        _label(words.withColumn("word", F.lower("token")), lemmas, lexicon)
+        .where("label IN ('positive', 'negative') OR coalesce(word_pos, 0) = 0")
+        .withColumn("previous_word", F.lower("previous_token"))
     )
-    # The first word stays in any case, so that a text without sentiment keeps a row.
-    telling = _label(words, lemmas, lexicon).where("label IS NOT NULL OR word_pos = 0")
     contribution = F.col("contribution")
     return (
         _weigh(telling, lemmas, lexicon, settings)

@@ -150,8 +150,9 @@ def _score_terms(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
         .fillna(0, ["n_left", "distinct_left", "n_right", "distinct_right"])
         .join(splittable(totals), "post_id")
         .withColumn("is_content", F.lit(True))
+        .transform(yake.add_features, *yake.FEATURES)
     )
-    return yake.add_term_scores(measured).select(*_TERM, "score")
+    return yake.add_term_score(measured).select(*_TERM, "score")
 
 
 def _median_sentences(by_block: DataFrame) -> DataFrame:

@@ -30,12 +30,14 @@ FEATURES = {
 _TERM_SCORE = "relatedness * position / (casing + frequency / relatedness + spread / relatedness)"
 
 
-def add_term_scores(terms: DataFrame) -> DataFrame:
-    """Add the `FEATURES` and the ``score`` they make, which is null unless ``is_content``."""
-    features = [f"{formula} AS {name}" for name, formula in FEATURES.items()]
-    return terms.selectExpr("*", *features).selectExpr(
-        "*", f"if(is_content, {_TERM_SCORE}, NULL) AS score"
-    )
+def add_features(terms: DataFrame, *names: str) -> DataFrame:
+    """Add the named `FEATURES`."""
+    return terms.selectExpr("*", *(f"{FEATURES[name]} AS {name}" for name in names))
+
+
+def add_term_score(terms: DataFrame) -> DataFrame:
+    """Add the ``score`` that all `FEATURES` make, which is null unless ``is_content``."""
+    return terms.selectExpr("*", f"if(is_content, {_TERM_SCORE}, NULL) AS score")
 
 
 def phrase_score(length: int) -> str:
