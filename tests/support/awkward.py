@@ -1,4 +1,4 @@
-"""Input tables full of edge cases. All content, the corrupted parts too, is made up for the tests."""
+"""Input tables full of edge cases. All of it, the corrupted parts too, is made up for the tests."""
 
 import json
 import random
@@ -33,7 +33,7 @@ def _lines(files: dict[str, list[str]]) -> list[tuple]:
 def _post_texts() -> list[tuple]:
     rng = random.Random(7)
     texts = TEXTS + TEXTS[6:10] * 3 + [random_text(rng, rng.randrange(3, 40)) for _ in range(90)]
-    links = [thread("a"), thread("b"), thread("a,b"), None, "https://elsewhere.example/", "old.forum"]
+    links = [*map(thread, ["a", "b", "a,b"]), None, "https://elsewhere.example/", "old.forum"]
     return [
         (
             post_id - 5,
@@ -123,7 +123,11 @@ def _comment_files() -> list[tuple]:
         ("28_02_24_spoilt.json", 1, good),
         ("28_02_24_spoilt.json", 1, "{"),
         ("29_02_24_empty.json", 25, " {\n}\t"),
-        ("29_02_24_keys.json", 25, f'{{"pets": {{"gone": []}}, "": {{}}, "p\\u0065ts": {{{twice}}}}}'),
+        (
+            "29_02_24_keys.json",
+            25,
+            f'{{"pets": {{"gone": []}}, "": {{}}, "p\\u0065ts": {{{twice}}}}}',
+        ),
         ("01_03_24_copy.json", 80, json.dumps(json.loads(good), indent=2, ensure_ascii=False)),
         ("05_03_99_far.json", 3, good),
         ("30_02_24_no_such_day.json", 99, good),
@@ -279,7 +283,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
                 "26_02_24_results/0.csv": [header, f"{thread('a')},1.0", f'"{thread("a,b")}","2"'],
                 "27_02_24_results/0.csv": [
                     header,
-                    *(f"{thread('a')},{x}" for x in ["3", "-1.5", "0", "", "NaN", "1.", "1e3", " 1"]),
+                    *(
+                        f"{thread('a')},{score}"
+                        for score in ["3", "-1.5", "0", "", "NaN", "1.", "1e3", " 1"]
+                    ),
                     f"{thread('b')},1.0,2.0",
                     f'"{thread("b")},1.0',
                     "",

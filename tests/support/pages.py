@@ -85,7 +85,8 @@ def anchors(html: str, css_class: str | None = None) -> list[tuple[str, str]]:
     return [
         (attributes["href"], shown(content, breaks=False))
         for attributes, content in _elements(html, "a", lambda tag: tag == "a")
-        if "href" in attributes and (not css_class or css_class in attributes.get("class", "").split())
+        if "href" in attributes
+        and (not css_class or css_class in attributes.get("class", "").split())
     ]
 
 

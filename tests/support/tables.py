@@ -98,7 +98,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
             return math.isclose(one, other, rel_tol=1e-9, abs_tol=1.5e-12)
         return one == other
 
-    found = sorted(map(tuple, rows_of(actual) if isinstance(actual, DataFrame) else actual), key=order)
+    rows = rows_of(actual) if isinstance(actual, DataFrame) else actual
+    found = sorted(map(tuple, rows), key=order)
     wanted = sorted(map(tuple, expected), key=order)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(same, one, other)), f"{one} is not {other}"

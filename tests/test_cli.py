@@ -3,13 +3,31 @@ import json
 import pytest
 
 from tests.support.sql import run_sql
-from tests.support.tables import assert_rows, csv_records, rows_of, thread
-from threadpulse.cli import build_parser, main, read_settings
+from tests.support.tables import (
+    DAY_1,
+    DAY_2,
+    assert_rows,
+    at,
+    csv_records,
+    file_states,
+    rows_of,
+    thread,
+    write_tables,
+)
+from threadpulse.cli import main
+from threadpulse.plans.archive import archive_table
+from threadpulse.queries.jobs_sql import RERUN_OVERWRITE_REPORTS_SQL
+from threadpulse.queries.learning import learned_post_sentiment
 from threadpulse.queries.streams_sql import STREAM_POST_TEXTS_SQL
-from threadpulse.settings import Settings
 from threadpulse.sources.reports import REPORT_COLUMNS
 from threadpulse.streaming.captures import PostTexts
 
+LEXICON_LINES = [(1, "good,positive")]
+
+
+def comment_file(file_id: int, label: str, link: str, *comments: str) -> tuple:
+    return file_id, f"{label}.json", at(file_id), json.dumps({"pets": {link: comments}})
+
 
 def test_from_raw_files_to_an_audited_report(spark, tmp_path):
     data, output = str(tmp_path / "data"), tmp_path / "output"
@@ -37,17 +55,69 @@ def test_a_stream_runs_until_it_has_caught_up(spark, awkward_dir, tmp_path):
     assert_rows(PostTexts(spark, str(tmp_path)).result(), expected)
 
 
-def test_options_override_the_config_file(tmp_path):
-    config = tmp_path / "settings.toml"
-    config.write_text('keyword_count = 3\nsite_marker = "example.org"\n')
-    command = ["daily", "--data", "in", "--output", "out", "--config", str(config)]
-    args = build_parser().parse_args([*command, "--keyword-count", "5"])
-    assert read_settings(args) == Settings(keyword_count=5, site_marker="example.org")
+def test_the_settings_of_a_data_folder_apply_unless_an_option_overrides_them(spark, tmp_path):
+    link, text = "https://example.org/a", "good cat"
+    tables = {
+        "comment_files": [comment_file(1, "28_02_24", link, text)],
+        "post_texts": [(1, DAY_1, "pets", link, text, at(0), None)],
+        "sentiment_lines": LEXICON_LINES,
+    }
+    data = write_tables(tmp_path / "data", tables)
+    (tmp_path / "data/settings.toml").write_text('keyword_count = 1\nsite_marker = "example.org"\n')
+
+    main(["query", "extract_keywords", "--data", data, "--output", f"{tmp_path}/keywords"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/keywords").select("keywords"), [([text],)])
+
+    main(["insight", "--data", data, "--output", str(tmp_path), "--keyword-count", "5"])
+    assert csv_records(tmp_path / "reports/day=28_02_24", REPORT_COLUMNS) == [[link, "2.0"]]
+
+
+def test_backfill_leaves_the_reports_in_its_output_alone(spark, tmp_path):
+    labels = ["28_02_24", "29_02_24", "01_03_24"]
+    tables = {
+        "comment_files": [comment_file(*day, thread("a"), "good") for day in enumerate(labels)],
+        "report_lines": [("01_03_24/rows.csv", 1, ",".join(REPORT_COLUMNS))],
+        "sentiment_lines": LEXICON_LINES,
+    }
+    folders = ["--data", write_tables(tmp_path / "data", tables), "--output", str(tmp_path)]
+    main(["insight", *folders, "--date", DAY_2.isoformat()])
+    published = file_states(tmp_path / "reports/day=29_02_24")
+
+    main(["backfill", *folders])
+    assert file_states(tmp_path / "reports/day=29_02_24") == published
+    days = sorted(path.name for path in tmp_path.glob("reports/day=*"))
+    assert days == ["day=28_02_24", "day=29_02_24"]
+
+
+def test_imported_reports_are_scored_again(spark, awkward_dir, tmp_path):
+    for command in ["import-reports", "rescore"]:
+        main([command, "--data", awkward_dir, "--output", str(tmp_path)])
+    stored = archive_table(str(tmp_path)).read(spark).select("run_date", *REPORT_COLUMNS, "origin")
+    assert_rows(stored, rows_of(run_sql(RERUN_OVERWRITE_REPORTS_SQL, awkward_dir)))
+
+
+def test_a_saved_model_predicts_as_it_did_when_it_was_learned(spark, sample_dir, tmp_path):
+    folders = ["--data", sample_dir, "--output", str(tmp_path)]
+    main(["learn", *folders])
+    main(["predict", *folders, "--model", f"{tmp_path}/model"])
+
+    predictions = spark.read.parquet(f"{tmp_path}/predictions").select("post_id", "probability")
+    held_out = learned_post_sentiment(spark, sample_dir).select("post_id", "probability")
+    assert_rows(predictions.join(held_out, "post_id", "semi"), rows_of(held_out))
+    assert ",positive" in "".join(path.read_text() for path in tmp_path.glob("lexicon/part-*"))
 
 
 @pytest.mark.parametrize(
-    "wrong", [["--date", "28_02_24"], ["--keyword-count", "0"], ["--config", "missing.toml"]]
+    ("options", "saved"),
+    [
+        (["--date", "28_02_24"], ""),
+        (["--keyword-count", "0"], ""),
+        ([], "keywords = 3"),
+        ([], "keyword_count = 2.5"),
+        ([], "keyword_count ="),
+    ],
 )
-def test_wrong_arguments_end_the_command_before_it_starts(wrong):
+def test_wrong_arguments_end_the_command_before_it_starts(spark, tmp_path, options, saved):
+    (tmp_path / "settings.toml").write_text(saved)
     with pytest.raises(SystemExit, match="2"):
-        main(["daily", "--data", "unused", "--output", "unused", *wrong])
+        main(["daily", "--data", str(tmp_path), "--output", f"{tmp_path}/output", *options])

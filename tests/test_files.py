@@ -52,7 +52,8 @@ def test_link_sheets_are_padded_and_read_back_whole(spark, tmp_path):
 def test_comment_documents_parse_back_to_their_posts(spark, data_dir):
     days = {day for day, *_ in stored_rows(data_dir, "post_links")}
     expected = {(day, forum): {} for day in days for forum, _ in stored_rows(data_dir, "forums")}
-    for day, forum, link, comments, _ in rows_of(run_sql(crawl_sql.POST_COMMENT_TEXTS_SQL, data_dir)):
+    texts = rows_of(run_sql(crawl_sql.POST_COMMENT_TEXTS_SQL, data_dir))
+    for day, forum, link, comments, _ in texts:
         expected[day, forum][link] = comments
 
     documents = rows_of(files.build_comment_documents(spark, data_dir))
@@ -64,7 +65,8 @@ def test_comment_documents_parse_back_to_their_posts(spark, data_dir):
 
 
 def test_a_large_forum_is_saved_as_several_documents(spark, tmp_path):
-    posts = [(DAY_1, "big", f"{i}{text}", [text, ""]) for i, text in enumerate(hostile_strings(400))]
+    texts = hostile_strings(400)
+    posts = [(DAY_1, "big", f"{i}{text}", [text, ""]) for i, text in enumerate(texts)]
     rows = frame(spark, "run_date date, forum string, link string, comments array<string>", posts)
     forums = frame(spark, "forums", [("big", 0), ("quiet", 1)])
     documents = comment_files.forum_documents(rows, forums, [DAY_1], max_posts=100)

@@ -82,7 +82,8 @@ def test_harvest_writes_documents_and_counts(spark, pages, forums, tmp_path):
     assert [path.name for path in tmp_path.glob("comments_json/day=*")] == ["day=28_02_24"]
     saved = "".join(path.read_text() for path in tmp_path.glob("comments_json/*/part-*"))
     documents = sorted(map(json.loads, saved.splitlines()), key=list)
-    assert documents == [{"pets": {thread("a"): ["good,", "it is"], thread("b"): []}}, {"quiet": {}}]
+    posts = {thread("a"): ["good,", "it is"], thread("b"): []}
+    assert documents == [{"pets": posts}, {"quiet": {}}]
     assert_rows(
         harvest.harvest_counts(str(tmp_path)).read(spark),
         [("pets", 2, 2, 2, DAY_1), ("quiet", 0, 0, 0, DAY_1)],
@@ -155,7 +156,8 @@ def test_a_rerun_replaces_its_own_day_only(spark, dictionaries, tmp_path):
 
 def test_backfill_skips_published_and_finished_days(spark, dictionaries, tmp_path):
     labels = ["28_02_24", "29_02_24", "01_03_24"]
-    files = frame(spark, "comment_files", [comment_file(*day, ["good"]) for day in enumerate(labels)])
+    delivered = [comment_file(*day, ["good"]) for day in enumerate(labels)]
+    files = frame(spark, "comment_files", delivered)
 
     def run():
         return archive.backfill(files, [DAY_2], dictionaries, str(tmp_path), days_per_step=1)

@@ -74,13 +74,17 @@ def test_modifiers_act_on_the_next_word_only(spark, dictionaries):
     }
     settings = Settings(increment=3.0, decrement=0.25, revert=-0.5)
     scores = score_texts(
-        texts_frame(spark, expected), ["post_id"], dictionaries.lemmas, dictionaries.lexicon, settings
+        texts_frame(spark, expected),
+        ["post_id"],
+        dictionaries.lemmas,
+        dictionaries.lexicon,
+        settings,
     )
     assert_rows(scores.select("post_id", "score"), enumerate(expected.values()))
 
 
 @pytest.mark.parametrize("settings", [DEFAULTS, OTHER_SETTINGS[1]])
-def test_a_thread_split_into_blocks_has_the_keywords_of_its_whole_text(spark, dictionaries, settings):
+def test_a_thread_in_blocks_has_the_keywords_of_its_whole_text(spark, dictionaries, settings):
     rng = random.Random(3)
     threads = [
         {pos: random_text(rng, rng.randrange(12)) for pos in rng.sample(range(1, 900), 600)},
@@ -91,7 +95,11 @@ def test_a_thread_split_into_blocks_has_the_keywords_of_its_whole_text(spark, di
     comments = frame(
         spark,
         "run_date date, forum string, link string, pos int, body string",
-        [(DAY_1, "pets", str(i), *item) for i, found in enumerate(threads) for item in found.items()],
+        [
+            (DAY_1, "pets", str(i), pos, body)
+            for i, bodies in enumerate(threads)
+            for pos, body in bodies.items()
+        ],
     )
     keywords = thread_keywords(comments, dictionaries.stop_words, settings, block_size=16)
     whole_texts = ["\n".join(body for _, body in sorted(found.items())) for found in threads]
@@ -133,7 +141,12 @@ def test_context_characters_can_be_chosen(spark):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"keyword_count": 0}, {"min_words": 4}, {"comments_per_post": 0}, {"comment_list_path": "//p"}],
+    [
+        {"keyword_count": 0},
+        {"min_words": 4},
+        {"comments_per_post": 0},
+        {"comment_list_path": "//p"},
+    ],
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

@@ -18,12 +18,14 @@ from tests.support.tables import (
     texts_frame,
 )
 from threadpulse.learning import synonyms
-from threadpulse.learning.lexicon import learn_from_verdicts
+from threadpulse.learning.lexicon import labelled_words, learn_from_verdicts
 from threadpulse.learning.topics import daily_topics
 from threadpulse.learning.verdicts import VerdictModel, train_and_test
+from threadpulse.operators.comments import original_texts
 from threadpulse.queries import learning
 from threadpulse.queries.keywords_sql import TOP_KEYWORDS_SQL
-from threadpulse.sources.dictionaries import read_lexicon, write_lexicon
+from threadpulse.sources.data_folder import DataFolder
+from threadpulse.sources.dictionaries import write_lexicon
 from threadpulse.sources.raw_files import load_table
 from threadpulse.sources.tables import read_table
 
@@ -86,12 +88,16 @@ def test_a_learned_lexicon_can_be_loaded_for_scoring(spark, dictionaries, tmp_pa
     learned = learn_from_verdicts(posts, dictionaries.stop_words, dictionaries.lemmas)
     assert_rows(
         learned,
-        [("cat", 5, 5, 1.0, None), ("lit", 5, 0, 6.0, "positive"), ("mid", 0, 5, 1 / 6, "negative")],
+        [
+            ("cat", 5, 5, 1.0, None),
+            ("lit", 5, 0, 6.0, "positive"),
+            ("mid", 0, 5, 1 / 6, "negative"),
+        ],
     )
-    entries = learned.where("label IS NOT NULL").withColumnRenamed("lemma", "word")
-    write_lexicon(entries, f"{tmp_path}/learned")
+    write_lexicon(labelled_words(learned), f"{tmp_path}/learned")
     load_table(spark, str(tmp_path), "sentiment_lines", f"{tmp_path}/learned")
-    assert_rows(read_lexicon(spark, str(tmp_path)), [("lit", "positive"), ("mid", "negative")])
+    lexicon = DataFolder(spark, str(tmp_path)).lexicon
+    assert_rows(lexicon, [("lit", "positive"), ("mid", "negative")])
 
 
 def test_planted_topics_are_found_and_followed(spark, dictionaries):
@@ -146,6 +152,17 @@ def test_planted_synonyms_join_their_keywords(spark, dictionaries):
     )
 
 
+def test_chance_and_stock_replies_make_no_synonyms(spark):
+    rng = random.Random(11)
+    common, rare = "the a of and is it".split(), [f"word{i}" for i in range(300)]
+    salad = [" ".join(rng.choices(common * 50 + rare, k=20)) for _ in range(2000)]
+    stock = [", ".join(f"ask{i} {word} now{i}" for i in range(3)) for word in ("mods", "rules")]
+    stop_words = frame(spark, "stop_words", [(word,) for word in common])
+    captures = frame(spark, "capture_id bigint, body string", enumerate(salad + stock * 50))
+    meanings = synonyms.word_meanings(original_texts(captures), stop_words)
+    assert_rows(synonyms.similar_words(meanings), [])
+
+
 def test_every_keyword_is_in_exactly_one_group(spark, awkward_dir):
     groups = rows_of(learning.learned_keyword_synonyms(spark, awkward_dir))
     mentions = Counter(row[2] for row in rows_of(run_sql(TOP_KEYWORDS_SQL, awkward_dir)))

@@ -88,7 +88,8 @@ def test_listing_comment_counts(spark, data_dir, harvest):
 
 
 def test_pending_fetches(spark, data_dir, harvest):
-    wanted = {(day, "listing", f"{SITE}/r/{name}") for day in harvest.days for name in harvest.forums}
+    listings = [f"{SITE}/r/{forum}" for forum in harvest.forums]
+    wanted = {(day, "listing", url) for day in harvest.days for url in listings}
     for day, _, url, *_ in harvest.posts(harvest.entries + harvest.saved_entries):
         wanted.add((day, "thread", url))
     tries = Counter((day, url) for _, day, _, url, _ in harvest.attempts)
@@ -153,7 +154,8 @@ def test_random_tag_soup(spark):
     # Deliberately malformed markup, made up for the test.
     parts = (
         "<p>|</p>|<P id='>'>|<a href=x>|<a href='a b' c>|<a>|</a>|<b>|</b>|<br>|<br/>|<div>|</div>|"
-        "<script>|</script>|<style>|</style>|<!--c| -->|<!x>|<?y>| < |>|\"|'|=|text| |\n|&amp;|&#65;"
+        "<script>|</script>|<style>|</style>|<!--c| -->|<!x>|<?y>|"
+        " < |>|\"|'|=|text| |\n|&amp;|&#65;"
     ).split("|")
     rng = random.Random(3)
     soups = [(i, "".join(rng.choices(parts, k=rng.randrange(25)))) for i in range(2000)]
@@ -162,6 +164,25 @@ def test_random_tag_soup(spark):
     assert_rows(page_paragraphs(web_pages), expected_paragraphs(soups))
 
 
+def test_threads_with_tags_missing_or_astray(spark):
+    # Deliberately damaged pages, made up for the test.
+    strays = "<div>|</div>|<DIV id='>'>x</DIV >|<div/>|<span>|</span>|</form>|</p>|<!--<div>-->"
+    tags = re.findall(r"<p>.*?</p>|<[^>]*>", plain.simple_thread("a", "b", "c", "d"))
+    rng = random.Random(12)
+
+    def damaged(tag: str) -> str:
+        return rng.choices([tag, "", tag + rng.choice(strays.split("|"))], [96, 1, 3])[0]
+
+    threads = [(i, DAY_1, at(0), thread(str(i)), "".join(map(damaged, tags))) for i in range(500)]
+    expected = [
+        (day, url, *found)
+        for _, day, _, url, html in threads
+        for found in plain.top_level_comments(html).items()
+    ]
+    assert 500 < len(expected) < 1500
+    assert_rows(thread_comments(frame(spark, "fetched_pages", threads)), expected)
+
+
 def test_query_parameters_are_not_taken_for_entities(spark):
     html = "<a href='?a=1&copy=2&notify&amp;b=3&copy'>?a=1&copy=2"
     links = page_links(frame(spark, "html string", [(html,)]))

@@ -17,7 +17,7 @@ def statement_of(query: Query) -> str | None:
     return getattr(importlib.import_module(module), f"{query.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("query", [query for query in all_queries().values() if statement_of(query)])
+@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
 def test_query_matches_its_sql(spark, data_dir, query):
     expected = run_sql(statement_of(query), data_dir)
     result = query(spark, data_dir)

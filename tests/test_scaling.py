@@ -26,6 +26,7 @@ from threadpulse.operators.partitioning import as_lookup, fits_broadcast
 from threadpulse.operators.ranking import number_rows
 from threadpulse.operators.visits import count_visits
 from threadpulse.queries import crawl, crawl_sql, keywords, sentiment, streams_sql
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.tables import read_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -113,7 +114,7 @@ def test_visits_of_a_thread_that_is_listed_again_and_again(spark, tmp_path):
         for i in range(2000)
     ]
     data_dir = write_tables(tmp_path, {"post_links": entries, "post_comments": captures * 2})
-    visits = count_visits(*(read_table(spark, data_dir, t) for t in ["post_links", "post_comments"]))
+    visits = count_visits(*DataFolder(spark, data_dir).tables("post_links", "post_comments"))
     assert_rows(visits, rows_of(run_sql(streams_sql.STREAM_LINK_COMMENT_MATCH_SQL, data_dir)))
 
 

@@ -48,7 +48,10 @@ def test_a_journal_refuses_to_overwrite_a_state_that_it_has_not_read(spark, tmp_
 def test_a_merged_table_skips_replays_and_keeps_few_parts(spark, tmp_path):
     schema = "key int, total bigint"
     table = MergedTable(
-        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.expr("sum(total) total"))
+        spark,
+        str(tmp_path),
+        schema,
+        lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")),
     )
     assert_rows(table.read(), [])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.sql import run_sql
 from tests.support.tables import DAY_1, arrow_table, assert_rows, at, frame, rows_of, stored_rows
 from threadpulse.queries import streams_sql
-from threadpulse.sources.dictionaries import read_dictionaries
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.tables import stream_table
 from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
@@ -49,7 +49,8 @@ CASES = {
 @pytest.mark.parametrize("job_class", CASES)
 def test_shuffled_batches_with_a_crash(spark, awkward_dir, tmp_path, job_class):
     make_arguments, tables, sql = CASES[job_class]
-    arguments = [spark, str(tmp_path / "job"), *make_arguments(read_dictionaries(spark, awkward_dir))]
+    dictionaries = DataFolder(spark, awkward_dir).dictionaries
+    arguments = [spark, str(tmp_path / "job"), *make_arguments(dictionaries)]
 
     def deliver(part: int) -> None:
         for name in tables:
@@ -107,7 +108,8 @@ def test_only_a_newer_version_withdraws_a_report(spark, dictionaries, tmp_path):
     job = FileReports(spark, str(tmp_path), dictionaries)
 
     def deliver(batch_id: int, hour: int, body: str) -> list[tuple]:
-        job.apply(frame(spark, "comment_files", [(hour, "28_02_24.json", at(hour), body)]), batch_id)
+        version = (hour, "28_02_24.json", at(hour), body)
+        job.apply(frame(spark, "comment_files", [version]), batch_id)
         return rows_of(job.result().select("file_id"))
 
     positive = '{"pets": {"old.forum": ["good"]}}'

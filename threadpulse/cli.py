@@ -2,173 +2,38 @@
 
 import argparse
 import logging
-import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import fields, replace
 from datetime import date
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from threadpulse.operators.calendar import days_to_run, on_days
-from threadpulse.plans import archive, insight
-from threadpulse.plans.daily import run_daily
-from threadpulse.plans.harvest import run_harvest
-from threadpulse.plans.registry import PostRegistry
+from threadpulse import commands
+from threadpulse.commands import Run
 from threadpulse.queries.catalog import all_queries
 from threadpulse.session import build_session
 from threadpulse.settings import Settings
-from threadpulse.sources.dictionaries import Dictionaries, read_dictionaries
-from threadpulse.sources.raw_files import LOADABLE_TABLES, load_table
-from threadpulse.sources.tables import read_table, stream_table
-from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
-from threadpulse.streaming.files import FileReports
-from threadpulse.streaming.job import StreamJob
-from threadpulse.streaming.posts import KeywordTrends, PositivePosts
-from threadpulse.streaming.visits import Visits, crawl_events
-
-
-@dataclass(frozen=True)
-class Run:
-    """One invocation: its arguments, and the inputs that they point to."""
-
-    spark: SparkSession
-    args: argparse.Namespace
-    settings: Settings
-
-    @property
-    def output(self) -> str:
-        return self.args.output
-
-    @property
-    def dictionaries(self) -> Dictionaries:
-        return read_dictionaries(self.spark, self.args.data)
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.args.data, name)
-
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.args.data, name)
-
-
-STREAMS: dict[str, Callable[[Run], tuple[StreamJob, DataFrame]]] = {
-    "captures": lambda run: (CaptureIngest(run.spark, run.output), run.stream("post_comments")),
-    "deliveries": lambda run: (DeliveryMonitor(run.spark, run.output), run.stream("post_comments")),
-    "post-texts": lambda run: (
-        PostTexts(run.spark, run.output, run.settings),
-        run.stream("post_comments"),
-    ),
-    "forum-mood": lambda run: (
-        ForumMood(
-            run.spark, run.output, run.dictionaries.lemmas, run.dictionaries.lexicon, run.settings
-        ),
-        run.stream("post_comments"),
-    ),
-    "positive-posts": lambda run: (
-        PositivePosts(run.spark, run.output, run.dictionaries, run.settings),
-        run.stream("post_texts"),
-    ),
-    "keyword-trends": lambda run: (
-        KeywordTrends(run.spark, run.output, run.table("stop_words"), run.settings),
-        run.stream("post_texts"),
-    ),
-    "file-reports": lambda run: (
-        FileReports(run.spark, run.output, run.dictionaries, run.settings),
-        run.stream("comment_files"),
-    ),
-    "visits": lambda run: (
-        Visits(run.spark, run.output),
-        crawl_events(run.stream("post_links"), run.stream("post_comments")),
-    ),
-}
-
-
-def _load(run: Run) -> None:
-    """Load raw files into one of the input tables."""
-    load_table(run.spark, run.args.data, run.args.table, run.args.source)
-
-
-def _harvest(run: Run) -> None:
-    """From fetched pages to link sheets and comment documents."""
-    pages, forums = run.table("fetched_pages"), run.table("forums")
-    run_harvest(pages, forums, run.output, run.args.date, run.settings)
-
-
-def _report(run: Run) -> None:
-    """Publish the reports for days that were harvested into the same output folder."""
-    insight.report_harvested(run.spark, run.dictionaries, run.output, run.args.date, run.settings)
-
-
-def _daily(run: Run) -> None:
-    """Harvest and report, going on after the last finished stage."""
-    inputs = run.table("fetched_pages"), run.table("forums"), run.dictionaries
-    run_daily(*inputs, run.output, run.args.date, run.settings, run.args.rerun)
-
-
-def _insight(run: Run) -> None:
-    """From delivered comment files to the reports."""
-    files = run.table("comment_files")
-    insight.run_insight(files, run.dictionaries, run.output, run.args.date, run.settings)
-
-
-def _latest(run: Run) -> None:
-    """Report on the day of the comment file that was written last."""
-    files = run.table("comment_files")
-    insight.report_latest_day(files, run.dictionaries, run.output, run.settings)
-
-
-def _backfill(run: Run) -> None:
-    """Report on the days that have comment files but are not in the report_lines table."""
-    files, published = run.table("comment_files"), archive.published_days(run.table("report_lines"))
-    archive.backfill(files, published, run.dictionaries, run.output, run.settings)
-
-
-def _report_table(run: Run) -> None:
-    """From the tables of links and comments to a table of reports."""
-    tables = [run.table(name) for name in ("post_links", "post_comments", "forums")]
-    insight.report_from_rows(*tables, run.dictionaries, run.output, run.args.date, run.settings)
-
-
-def _register(run: Run) -> None:
-    """Merge listed links into the registry of posts."""
-    entries = run.table("post_links")
-    days = days_to_run(entries, run.args.date, "listed links")
-    PostRegistry(run.spark, run.output).merge(on_days(entries, days))
-
-
-def _stream(run: Run) -> None:
-    """Run a streaming job, in an output folder of its own."""
-    job, stream = STREAMS[run.args.job](run)
-    job.start(stream, run.args.every).awaitTermination()
-
-
-def _query(run: Run) -> None:
-    """Run a ready-made query, and show its first rows or save all of them."""
-    result = all_queries()[run.args.name](run.spark, run.args.data)
-    if run.output:
-        result.write.parquet(run.output)
-    else:
-        result.show(truncate=80)
+from threadpulse.sources.data_folder import SETTINGS_FILE, DataFolder
+from threadpulse.sources.raw_files import LOADABLE_TABLES
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their arguments."""
     parser = argparse.ArgumentParser(prog="threadpulse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable[[Run], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(action: Callable[[Run], None]) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        options = choices.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action, command=name)
         options.add_argument("--data", required=True, help="folder of the input tables")
         return options
 
-    def job(name: str, action: Callable[[Run], None]) -> argparse.ArgumentParser:
-        options = command(name, action)
+    def job(action: Callable[[Run], None]) -> argparse.ArgumentParser:
+        options = command(action)
         options.add_argument("--output", required=True, help="folder that the job writes to")
-        options.add_argument("--config", type=Path, help="TOML file of settings; options override it")
+        overrides = options.add_argument_group(f"overrides of <data>/{SETTINGS_FILE}")
         for setting in fields(Settings):
             flag = "--" + setting.name.replace("_", "-")
-            options.add_argument(flag, type=setting.type, help=f"default: {setting.default}")
+            overrides.add_argument(flag, type=setting.type, help=f"default: {setting.default}")
         return options
 
     def by_day(options: argparse.ArgumentParser, required: bool = False) -> argparse.ArgumentParser:
@@ -178,47 +43,54 @@ def build_parser() -> argparse.ArgumentParser:
         )
         return options
 
-    load = command("load", _load)
+    load = command(commands.load)
     load.add_argument("table", choices=LOADABLE_TABLES)
     load.add_argument("source", nargs="?", help="file, folder or pattern")
 
-    by_day(job("daily", _daily)).add_argument(
-        "--rerun", action="store_true", help="do finished stages again"
-    )
-    by_day(job("harvest", _harvest))
-    by_day(job("report", _report), required=True)
-    by_day(job("insight", _insight))
-    job("latest", _latest)
-    job("backfill", _backfill)
-    by_day(job("report-table", _report_table))
-    by_day(job("register", _register))
-
-    stream = job("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
+    daily = by_day(job(commands.daily))
+    daily.add_argument("--rerun", action="store_true", help="do finished stages again")
+    by_day(job(commands.harvest))
+    by_day(job(commands.report), required=True)
+    by_day(job(commands.insight))
+    job(commands.latest)
+    job(commands.backfill)
+    by_day(job(commands.report_table))
+    job(commands.import_reports)
+    by_day(job(commands.rescore))
+    by_day(job(commands.register))
+    by_day(job(commands.sketch))
+
+    job(commands.learn)
+    predict = by_day(job(commands.predict))
+    predict.add_argument("--model", required=True, help="the model folder that 'learn' wrote")
+
+    stream = job(commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--every", help='such as "5 minutes"; default: stop once caught up')
 
-    query = command("query", _query)
+    query = command(commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result, as Parquet")
     return parser
 
 
-def read_settings(args: argparse.Namespace) -> Settings:
-    """The settings of the ``--config`` file, overridden by those that are given as options."""
-    config = getattr(args, "config", None)
-    saved = tomllib.loads(config.read_text(encoding="utf-8")) if config else {}
+def override(settings: Settings, args: argparse.Namespace) -> Settings:
+    """The ``settings``, but for those that are given as options."""
     options = {setting.name: getattr(args, setting.name, None) for setting in fields(Settings)}
-    return Settings(**saved | {name: value for name, value in options.items() if value is not None})
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(settings, **given)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    try:
-        settings = read_settings(args)
-    except (OSError, TypeError, ValueError) as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("threadpulse").setLevel(logging.INFO)
-    args.action(Run(build_session(f"threadpulse {args.command}"), args, settings))
+
+    data = DataFolder(build_session(f"threadpulse {args.command}"), args.data)
+    try:
+        settings = override(data.settings, args)
+    except (TypeError, ValueError) as error:
+        parser.error(f"wrong settings: {error}")
+    args.action(Run(data, settings, args))

@@ -51,4 +51,5 @@ def _last_per_key(entries: Column) -> Column:
         entries, lambda entry, i: F.struct(entry.key.alias("key"), i, entry.alias("entry"))
     )
     all_differ = F.size(F.array_distinct(entries.key)) == F.size(entries)
-    return F.when(all_differ, entries).otherwise(bind(F.sort_array(numbered), last_of_each_run).entry)
+    last_ones = bind(F.sort_array(numbered), last_of_each_run).entry
+    return F.when(all_differ, entries).otherwise(last_ones)

@@ -51,7 +51,8 @@ def _constant_map(entries: dict[str, str]) -> Column:
 def _decode_bare_prefix(piece: Column) -> Column:
     bare = {name: char for name, char in _NAMED.items() if name[-1] != ";"}
     name = F.regexp_extract(piece, f"^&({_BARE_NAMES})", 1)
-    return F.concat(F.try_element_at(_constant_map(bare), name), F.substr(piece, F.length(name) + 2))
+    rest = F.substr(piece, F.length(name) + 2)
+    return F.concat(F.try_element_at(_constant_map(bare), name), rest)
 
 
 def _decode_number(piece: Column) -> Column:

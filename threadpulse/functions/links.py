@@ -31,7 +31,8 @@ def is_thread_url(url: Column) -> Column:
 
 def absolute_link(href: Column, settings: Settings) -> Column:
     """An address with the site put in front if it starts with a slash."""
-    return F.when(href.startswith("/"), F.concat(F.lit(settings.site_address), href)).otherwise(href)
+    on_site = F.concat(F.lit(settings.site_address), href)
+    return F.when(href.startswith("/"), on_site).otherwise(href)
 
 
 def is_post_link(link: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Real pages are not XML, so Spark's ``xpath`` functions fail on them. The patterns here walk a page
 once from left to right and never give back what they have matched, so no page can make them
-backtrack or run out of stack. Long runs are written ``(?>x+)``, which Java scans faster than ``x++``.
+backtrack or run out of stack. Long runs are ``(?>x+)``, which Java scans faster than ``x++``.
 """
 
 import re
@@ -10,7 +10,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import bind
 from threadpulse.functions.entities import decode_entities
 from threadpulse.functions.text import matches
 
@@ -158,16 +157,12 @@ def _step(walk: Column, piece: Column, parent_path: str) -> Column:
     opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(":"), divs), F.lit(0), walk.found)
 
     own_step = F.concat(tag, F.lit(":"))
+    rest = F.call_function("substring_index", path, own_step, F.lit(-1))
+    outer_path = F.left(path, F.length(path) - F.length(piece) - 1 - F.length(rest))
+    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), walk.found)
 
-    def close(rest: Column) -> Column:
-        outer_length = F.length(path) - F.length(own_step) - F.length(rest)
-        outer_divs = F.substring_index(rest, "/", 1).cast("int")
-        closed = _walk(F.left(path, outer_length), outer_divs, walk.found)
-        return F.when(rest == path, walk).otherwise(closed)
-
-    after_own_step = F.call_function("substring_index", path, own_step, F.lit(-1))
     return (
-        F.when(piece.startswith("/"), bind(after_own_step, close))
+        F.when(piece.startswith("/"), F.when(path.contains(own_step), closed).otherwise(walk))
         .when(piece == "", _walk(path, walk.divs + 1, walk.found))
         .when(~piece.contains(">"), opened)
         .when(path.rlike(parent_path), with_find)

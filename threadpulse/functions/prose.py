@@ -34,7 +34,8 @@ def _abbreviation(names: tuple[str, ...]) -> str:
 
 
 _ITEM = r"(?:\d{1,3}|[a-z])\.(?=\h)"
-_QUOTATION = r"""(?:(?<![\p{L}\p{N}])"(?=\S)[^"\n]*+(?<=\S)"|“[^“”\n]*+”|«[^«»\n]*+»|\([^()\n]*+\))"""
+_IN_PLAIN_QUOTES = r'(?<![\p{L}\p{N}])"(?=\S)[^"\n]*+(?<=\S)"'
+_QUOTATION = rf"(?:{_IN_PLAIN_QUOTES}|“[^“”\n]*+”|«[^«»\n]*+»|\([^()\n]*+\))"
 _ENDS_WITH_QUOTATION = rf"{_QUOTATION}(?<=[{_STOPS}].)(?={_CAPITAL_FOLLOWS})"
 
 # What a sentence runs on through, in the order in which it is tried.

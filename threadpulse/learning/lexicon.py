@@ -42,6 +42,11 @@ def learn_from_verdicts(
     )
 
 
+def labelled_words(learned: DataFrame) -> DataFrame:
+    """The result of `learn_from_verdicts` as a sentiment dictionary ``(word, label)``."""
+    return learned.where("label IS NOT NULL").selectExpr("lemma AS word", "label")
+
+
 def learn_from_neighbours(
     posts: DataFrame, dictionaries: Dictionaries, steps: int = 10
 ) -> DataFrame:

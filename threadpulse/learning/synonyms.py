@@ -3,7 +3,8 @@
 A word is described by the words that stand directly before and after it more often than chance
 would have it (positive pointwise mutual information; Levy, Goldberg and Dagan, "Improving
 distributional similarity with lessons learned from word embeddings", 2015). This takes only counts,
-so unlike a trained embedding it needs no vocabulary on any single machine.
+so unlike a trained embedding it needs no vocabulary on any single machine. Like any such method, it
+can take opposites that are used alike, such as "hot" and "cold", for synonyms.
 """
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,29 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators.graphs import connected_components
-from threadpulse.operators.partitioning import as_lookup
+from threadpulse.operators.partitioning import as_lookup, use_all_cores
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.operators.tokens import mark_content, tokenize
 from threadpulse.storage import materialize
 
+# The log-likelihood ratio, at one degree of freedom, that chance exceeds once in 10,000 times.
+SIGNIFICANT = 15.14
+
 
 def word_meanings(
     texts: DataFrame, stop_words: DataFrame, min_count: int = 3, min_contexts: int = 5
 ) -> DataFrame:
     """Sparse unit vectors ``(term, context, weight)`` for the content words of ``texts``.
 
-    A context counts once it was seen ``min_count`` times with the word, and a word needs
-    ``min_contexts`` of them before anything is said about its meaning. ``uses`` is its frequency.
+    A context counts if it was seen ``min_count`` times with the word, and significantly more often
+    than chance would have it; otherwise all rare words would look alike, for standing next to "the"
+    a few times. A word needs ``min_contexts`` of them before anything is said about its meaning.
+    ``uses`` is its frequency.
     """
-    tokens = mark_content(tokenize(texts.select("text")), stop_words).where("is_content")
     counts = materialize(
-        tokens.selectExpr("term", "explode(array(previous || ' _', '_ ' || next_1)) AS context")
+        mark_content(tokenize(use_all_cores(texts.select("text"))), stop_words)
+        .where("is_content")
+        .selectExpr("term", "explode(array(previous || ' _', '_ ' || next_1)) AS context")
         .where("context IS NOT NULL")
         .groupBy("term", "context")
         .count()
@@ -35,13 +42,15 @@ def word_meanings(
     (total,) = counts.agg(F.sum("count")).first()
     by_term = counts.groupBy("term").agg(F.sum("count").alias("uses"))
     by_context = counts.groupBy("context").agg(F.sum("count").alias("context_uses"))
-    information = F.log(F.col("count") / F.col("uses") * total / F.col("context_uses"))
+    seen, expected = F.col("count"), F.col("uses") / F.lit(total) * F.col("context_uses")
+    information = F.log(seen / expected)
+    likelihood_ratio = 2 * (seen * information - seen + expected)
     weights = materialize(
-        counts.where(F.col("count") >= min_count)
+        counts.where(seen >= min_count)
         .join(as_lookup(by_term), "term")
         .join(as_lookup(by_context), "context")
+        .where((seen > expected) & (likelihood_ratio >= SIGNIFICANT))
         .select("term", "uses", "context", information.alias("weight"))
-        .where("weight > 0")
     )
     norms = (
         weights.groupBy("term")

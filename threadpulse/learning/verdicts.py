@@ -17,6 +17,7 @@ from threadpulse.functions import text
 from threadpulse.operators.calendar import days_of, on_days
 from threadpulse.operators.evaluation import verdict_counts, with_verdict
 from threadpulse.operators.partitioning import as_lookup, use_all_cores
+from threadpulse.sources.day_folders import DayFolders
 from threadpulse.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -115,6 +116,13 @@ def train_and_test(posts: DataFrame, output: str, test_days: int = 3) -> DataFra
     return predictions
 
 
+def predict_days(model: VerdictModel, posts: DataFrame, output: str) -> None:
+    """Let the days of ``posts`` replace their predictions in ``<output>/predictions``."""
+    predictions = model.predict(posts.select("run_date", "post_id", "link", "text"))
+    schema = "post_id bigint, link string, probability double, predicted int"
+    DayFolders(f"{output}/predictions", "parquet", schema).replace(predictions, days_of(posts))
+
+
 def quality(predictions: DataFrame) -> dict[str, float | None]:
     """Accuracy and area under the ROC curve over the predictions for posts with a verdict."""
     marked = with_verdict(predictions)

@@ -78,7 +78,8 @@ def _located_tokens(texts: DataFrame) -> DataFrame:
     # A letter stands in for the token before the gap, whose sentence is not a new one.
     since_last_token = F.concat(F.when(F.col("index") > 0, "x").otherwise(""), "piece")
     new_sentences = F.when(F.col("starts_chunk"), F.size(text.sentences(since_last_token)) - 1)
-    so_far = Window.partitionBy("post_id").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("post_id").orderBy("index")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return tokens.select(
         "*",
         F.sum(F.coalesce(new_sentences, F.lit(0))).over(so_far).cast("int").alias("sent_id"),

@@ -21,7 +21,9 @@ def audit_reports(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     link = F.col("link")
     is_thread = (
-        links.is_on_site(link, settings) & link.contains(links.POST_PATH) & links.is_thread_url(link)
+        links.is_on_site(link, settings)
+        & link.contains(links.POST_PATH)
+        & links.is_thread_url(link)
     )
     rows = (
         parse_report_lines(lines)

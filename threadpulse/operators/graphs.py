@@ -44,7 +44,9 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int = 10) -> DataFr
     """
     arcs, nodes = _arcs_and_nodes(edges)
     others = nodes.join(seeds, "node", "anti")
-    to_others = arcs.join(as_lookup(others), "node").selectExpr("source", "node", "weight / strength")
+    to_others = arcs.join(as_lookup(others), "node").selectExpr(
+        "source", "node", "weight / strength AS share"
+    )
     to_themselves = seeds.selectExpr("node AS source", "node", "1D AS share")
     start = materialize(nodes.select("node").join(seeds, "node", "left").fillna(0))
     return _iterate(to_themselves.union(to_others), start, steps).join(seeds, "node", "anti")

@@ -68,38 +68,27 @@ def keyword_candidates(
 ) -> DataFrame:
     """Every distinct phrase that could be a post's keyword, with its count, first place and score.
 
-    A candidate lies within one chunk, and starts and ends with a content word.
+    A candidate lies within one chunk, and starts and ends with a content word. Only the token at
+    which it first occurs knows its count, so each comes up once without a grouping.
     """
-    longest = max(settings.max_words, 2)
-
-    def ahead(column: str, offset: int) -> str:
-        in_text_order = "OVER (PARTITION BY post_id ORDER BY place)"
-        return f"lead({column}, {offset}) {in_text_order}" if offset else column
-
-    def word(i: int) -> list[str]:
-        own = [f"{ahead(name, i)} AS {name}_{i}" for name in ("term", "score", "tf")]
-        return [*own, f"{ahead('left_pair_tf', i + 1)} AS pair_tf_{i}"]
 
-    def phrase(length: int) -> str:
+    def candidate(length: int) -> str:
         uses, score = f"uses_{length}", yake.phrase_score(length)
         terms = ", ".join(f"term_{i}" for i in range(length))
         return f"{length}, concat_ws(' ', {terms}), {uses}, {score} / {uses}"
 
-    phrases = [phrase(length) for length in settings.phrase_lengths]
+    longest = max(settings.max_words, 2)
+    options = [candidate(length) for length in settings.phrase_lengths]
     return (
         _measure(_placed_tokens(posts, stop_words, longest), longest)
-        .selectExpr(
-            "*",
-            "if(place = term_id, tf, NULL) AS uses_1",
-            f"{ahead('if(is_new_left, left_pair_tf, NULL)', 1)} AS uses_2",
-            *(column for i in range(settings.max_words) for column in word(i)),
-        )
+        .transform(_describe_phrases, longest)
         .where("score_0 IS NOT NULL")
         .selectExpr(
             "post_id",
+            "place",
             "int(shiftright(place, 32)) AS first_sent",
             "int(place & 4294967295) AS first_pos",
-            f"stack({len(phrases)}, {', '.join(phrases)}) AS (n_words, keyword, tf, score)",
+            f"stack({len(options)}, {', '.join(options)}) AS (n_words, keyword, tf, score)",
         )
         .where("score IS NOT NULL")
     )
@@ -122,7 +111,8 @@ def distinct_keywords(
     subjects.
     """
     candidates = keyword_candidates(posts, stop_words, settings)
-    words = mark_content(candidates.withColumn("term", F.explode(F.split("keyword", " "))), stop_words)
+    terms = candidates.withColumn("term", F.explode(F.split("keyword", " ")))
+    words = mark_content(terms, stop_words)
     is_best = F.rank().over(Window.partitionBy("post_id", "term").orderBy(*yake.best_first())) == 1
     unrivalled = (
         words.where("is_content")
@@ -239,7 +229,7 @@ def _by_following_words(tokens: DataFrame, longest: int) -> DataFrame:
 
 
 def _by_sentence(tokens: DataFrame) -> DataFrame:
-    """Number the distinct pairs of term and sentence, and describe the spread of a post's counts."""
+    """Number the distinct pairs of term and sentence, and describe how a post's counts spread."""
     order = "PARTITION BY post_id ORDER BY term_id, shiftright(place, 32)"
     post = f"OVER ({order} {_ALL_ROWS})"
     term_tf = F.expr("if(is_content AND place = term_id, tf, NULL)")
@@ -277,3 +267,17 @@ def _add_up_terms(tokens: DataFrame) -> DataFrame:
         f"count_if(is_new_right) {term} AS distinct_right",
         f"(min(middle) {term} + max(middle) {term}) / 2 AS median_sent",
     )
+
+
+def _describe_phrases(tokens: DataFrame, longest: int) -> DataFrame:
+    """Give each token what `yake.phrase_score` needs to know of the words from there on."""
+    in_text_order = "OVER (PARTITION BY post_id ORDER BY place)"
+    described = ("term", "score", "tf")
+    following = range(1, longest)
+    return tokens.selectExpr(
+        "*",
+        "if(place = term_id, tf, NULL) AS uses_1",
+        f"lead(if(is_new_left, left_pair_tf, NULL)) {in_text_order} AS uses_2",
+        *(f"lead(left_pair_tf, {i}) {in_text_order} AS pair_tf_{i - 1}" for i in following),
+        *(f"lead({c}, {i}) {in_text_order} AS {c}_{i}" for i in following for c in described),
+    ).withColumnsRenamed({name: f"{name}_0" for name in described})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions import links, markup
 from threadpulse.operators.calendar import days_of, forum_days
+from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.ranking import latest_per_key, top_per_group
 from threadpulse.settings import DEFAULTS, Settings
 
@@ -125,6 +126,7 @@ def _comment_paragraphs(pages: DataFrame, list_pattern: str) -> DataFrame:
     sibling = F.regexp_extract("found.path", parent, 2).cast("int")
     return (
         latest_pages(pages.where(links.is_thread_url(F.col("url"))))
+        .transform(use_all_cores, "url")
         .select(*_PAGE, found)
         .select(
             *_PAGE,

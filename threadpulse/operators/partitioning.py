@@ -57,10 +57,10 @@ def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
     return texts.repartition(min(tasks, MAX_TASKS), key)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread an input that is too small to be split over all cores; large ones stay unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     if size is not None and size < cores * TEXT_BYTES_PER_TASK:
-        return rows.repartition(cores)
+        return rows.repartition(cores, *key)
     return rows

@@ -44,7 +44,7 @@ def frequent_phrases(texts: DataFrame, stop_words: DataFrame, one_in: int = 2000
     counters = int(2 * _OVERCOUNT * one_in)
     # Grouping by task only spreads the merging: the bounds hold for any grouping.
     partial = (
-        content_phrases(texts.select("text"), stop_words, (2, 3))
+        content_phrases(use_all_cores(texts.select("text")), stop_words, (2, 3))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(
             F.expr(f"approx_top_k_accumulate(phrase, {counters}) AS sketch"),

@@ -49,14 +49,18 @@ def thread_keywords(
 
 
 def _place_blocks(parts: DataFrame) -> DataFrame:
-    """Tell each block how many sentences its thread has, and how many of them come before it."""
+    """Tell each block how many sentences its thread has, and how many of them come before it.
+
+    No sentence of the thread has more than ``max_tokens`` tokens.
+    """
     thread = Window.partitionBy("post_id")
     size = F.size(text.sentences(F.col("text"))).alias("size")
-    places = parts.select("post_id", "block", size).select(
+    places = parts.select("post_id", "block", size, F.length("text").alias("length")).select(
         "post_id",
         "block",
         (F.sum("size").over(thread.orderBy("block")) - F.col("size")).alias("sentences_before"),
         F.sum("size").over(thread).alias("thread_sentences"),
+        F.max("length").over(thread).alias("max_tokens"),
     )
     return materialize(parts.join(places, ["post_id", "block"]))
 
@@ -77,7 +81,7 @@ def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) ->
     counts = phrases.where("n_words = 1").selectExpr("post_id", "keyword AS term", "tf")
     terms = materialize(counts.join(_score_terms(tokens, pairs), _TERM, "left"))
 
-    phrase = ["post_id", "keyword", "n_words", "occurrences", "first_sent", "first_pos"]
+    phrase = ["post_id", "keyword", "n_words", "occurrences", "place"]
     words = (
         phrases.where(F.col("is_content") & F.col("n_words").isin(*settings.phrase_lengths))
         .withColumnRenamed("tf", "occurrences")
@@ -111,9 +115,7 @@ def _count_phrases(tokens: DataFrame, longest: int) -> DataFrame:
         tokens.selectExpr("*", f"stack({longest}, {options}) AS (n_words, keyword)")
         .where("keyword IS NOT NULL")
         .groupBy("post_id", "keyword", "n_words", "is_content")
-        .agg(F.count("*").alias("tf"), F.min(F.struct("sent_id", "pos")).alias("first"))
-        .withColumns({"first_sent": F.col("first.sent_id"), "first_pos": F.col("first.pos")})
-        .drop("first")
+        .agg(F.count("*").alias("tf"), F.expr("min(sent_id * max_tokens + pos) AS place"))
     )
 
 

@@ -46,7 +46,7 @@ def crawl_health(pages: DataFrame) -> DataFrame:
 def forum_list_advice(entries: DataFrame, forums: DataFrame) -> DataFrame:
     """For each forum that is followed or turns up in listings, ``advice`` on following it.
 
-    A followed forum is to 'keep', or to 'drop' if it never had a post. Another one is a 'respelling'
+    A followed forum is to 'keep', or to 'drop' if it never had a post. Another is a 'respelling'
     if only its case sets it apart from a followed one. It is worth a 'follow' if its posts draw at
     least as many comments as those of the average followed forum, and else one to 'ignore'.
     """
@@ -85,7 +85,8 @@ def audit_dictionaries(lemma_lines: DataFrame, sentiment_lines: DataFrame) -> Da
 
     lemmas = dictionaries.parse_lemmas(lemma_lines)
     replaced = lemmas.selectExpr("form AS word", "true AS is_form")
-    led_to = lemmas.where(_is_word("form")).selectExpr("lemma AS word", "true AS is_lemma").distinct()
+    of_words = lemmas.where(_is_word("form"))
+    led_to = of_words.selectExpr("lemma AS word", "true AS is_lemma").distinct()
     words = (
         _mark_winners(dictionaries.lexicon_entries(sentiment_lines), "word")
         .join(as_lookup(replaced), "word", "left")

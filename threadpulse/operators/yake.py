@@ -65,7 +65,7 @@ def phrase_score(length: int) -> str:
 def best_first() -> list[Column | str]:
     """The order of a post's candidates; of tied ones the earlier, then the shorter, wins."""
     scale = f"pow(10, {SIGNIFICANT_DIGITS - 1} - floor(log10(score)))"
-    return [F.expr(f"rint(score * {scale}) / {scale}"), "first_sent", "first_pos", "n_words"]
+    return [F.expr(f"rint(score * {scale}) / {scale}"), "place", "n_words"]
 
 
 def best_candidates(candidates: DataFrame, count: int) -> DataFrame:

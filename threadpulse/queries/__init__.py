@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that publish files do so in a new
-folder under ``spark.checkpoint.dir``; call the job behind them to choose the folder yourself. The
-``*_sql`` modules state the same results in DuckDB SQL, and the tests hold the queries to them.
+Each takes ``(spark, data_dir)`` and returns a DataFrame, under the settings of that `DataFolder`.
+Those that publish files do so in a new folder under ``spark.checkpoint.dir``; call the job behind
+them to choose the folder yourself. The ``*_sql`` modules state the same results in DuckDB SQL, and
+the tests hold the queries to them.
 """

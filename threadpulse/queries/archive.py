@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import archive
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.reports import parse_report_lines
-from threadpulse.sources.tables import read_table
 
 
 def read_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published reports as one typed table, with malformed scores as null."""
-    return parse_report_lines(read_table(spark, data_dir, "report_lines"))
+    return parse_report_lines(DataFolder(spark, data_dir).table("report_lines"))
 
 
 def audit_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published day, checked against the rules that a report must keep."""
-    return archive.audit_reports(read_table(spark, data_dir, "report_lines"))
+    data = DataFolder(spark, data_dir)
+    return archive.audit_reports(data.table("report_lines"), data.settings)
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import comments, listings
-from threadpulse.sources.tables import read_table
+from threadpulse.sources.data_folder import DataFolder
 
 
 def eligible_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts worth a visit: followed forums only, no user pages, each link once."""
-    return listings.eligible_links(*_entries_and_forums(spark, data_dir))
+    return listings.eligible_links(*DataFolder(spark, data_dir).tables("post_links", "forums"))
 
 
 def forum_link_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each followed forum's ordered list of links, per day."""
-    return listings.link_lists(*_entries_and_forums(spark, data_dir))
+    return listings.link_lists(*DataFolder(spark, data_dir).tables("post_links", "forums"))
 
 
 def number_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable, gap-free row numbers for all posts, in crawl order."""
-    return listings.number_posts(*_entries_and_forums(spark, data_dir))
+    return listings.number_posts(*DataFolder(spark, data_dir).tables("post_links", "forums"))
 
 
 def top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight best-placed comments of each post, passing over missing ones."""
-    return comments.top_comments(read_table(spark, data_dir, "post_comments"))
+    data = DataFolder(spark, data_dir)
+    return comments.top_comments(data.table("post_comments"), data.settings)
 
 
 def comment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's first missing comment, and how many are lost by stopping there."""
-    return comments.comment_gaps(read_table(spark, data_dir, "post_comments"))
+    data = DataFolder(spark, data_dir)
+    return comments.comment_gaps(data.table("post_comments"), data.settings)
 
 
 def top_comment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each post's top comments changed since it was last crawled."""
-    return comments.top_comment_churn(read_table(spark, data_dir, "post_comments"))
+    data = DataFolder(spark, data_dir)
+    return comments.top_comment_churn(data.table("post_comments"), data.settings)
 
 
 def post_comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed post with its first comments and the one text that they make."""
-    posts = listings.posts_to_visit(*_entries_and_forums(spark, data_dir)).drop("first_pos")
-    captures = read_table(spark, data_dir, "post_comments")
-    return comments.with_text(comments.with_comments(posts, captures))
+    data = DataFolder(spark, data_dir)
+    entries, forums, captures = data.tables("post_links", "forums", "post_comments")
+    posts = listings.posts_to_visit(entries, forums).drop("first_pos")
+    return comments.with_text(comments.with_comments(posts, captures, data.settings))
 
 
 def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts and comments collected per forum and day, per day, and in all."""
     return comments.harvest_totals(post_comment_texts(spark, data_dir))
-
-
-def _entries_and_forums(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "post_links"), read_table(spark, data_dir, "forums")

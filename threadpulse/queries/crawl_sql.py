@@ -20,7 +20,9 @@ FROM (
 FORUM_LINK_LISTS_SQL = """
 SELECT run_date, forum, count(link) AS n_links,
        coalesce(list(link ORDER BY pos) FILTER (link IS NOT NULL), []) AS links
-FROM (SELECT forum, unnest((SELECT list(DISTINCT run_date) FROM post_links)) AS run_date FROM forums)
+FROM (
+    SELECT forum, unnest((SELECT list(DISTINCT run_date) FROM post_links)) AS run_date FROM forums
+)
 LEFT JOIN (SELECT DISTINCT * FROM post_links) USING (run_date, forum)
 GROUP BY ALL
 """

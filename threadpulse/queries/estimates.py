@@ -6,26 +6,25 @@ from threadpulse.operators import sketches
 from threadpulse.operators.comments import capture_texts
 from threadpulse.operators.listings import eligible_links
 from threadpulse.plans.vocabulary import sketch_days, sketch_table
-from threadpulse.sources.tables import read_table
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.storage import new_folder
 
 
 def approx_forum_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different terms and posts each forum has, from stored daily summaries."""
+    captures, stop_words = DataFolder(spark, data_dir).tables("post_comments", "stop_words")
     output = new_folder(spark, "vocabulary")
-    captures = read_table(spark, data_dir, "post_comments")
-    sketch_days(captures, read_table(spark, data_dir, "stop_words"), output)
+    sketch_days(captures, stop_words, output)
     return sketches.vocabulary_sizes(sketch_table(output).read(spark))
 
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most talked-about phrases of two or three words in all comments."""
-    texts = capture_texts(read_table(spark, data_dir, "post_comments"))
-    return sketches.frequent_phrases(texts, read_table(spark, data_dir, "stop_words"))
+    captures, stop_words = DataFolder(spark, data_dir).tables("post_comments", "stop_words")
+    return sketches.frequent_phrases(capture_texts(captures), stop_words)
 
 
 def approx_attention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many comments a usual and an outstanding post of each forum draws."""
-    entries = read_table(spark, data_dir, "post_links")
-    forums = read_table(spark, data_dir, "forums")
+    entries, forums = DataFolder(spark, data_dir).tables("post_links", "forums")
     return sketches.attention_quantiles(eligible_links(entries, forums))

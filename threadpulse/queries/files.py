@@ -6,8 +6,7 @@ from threadpulse.operators.calendar import days_of, with_named_day
 from threadpulse.operators.comments import with_comments
 from threadpulse.operators.listings import posts_to_visit, spread_links
 from threadpulse.sources import comment_files, link_sheets, text_files
-from threadpulse.sources.dictionaries import read_lemmas, read_lexicon
-from threadpulse.sources.tables import read_table
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.storage import materialize, new_folder
 
 POSTS_PER_LISTING_PAGE = 25
@@ -15,12 +14,12 @@ POSTS_PER_LISTING_PAGE = 25
 
 def read_link_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per link of the delivered link sheets."""
-    return link_sheets.parse_sheet_lines(read_table(spark, data_dir, "link_lines"))
+    return link_sheets.parse_sheet_lines(DataFolder(spark, data_dir).table("link_lines"))
 
 
 def links_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return each day's links as a sheet, with a row for each listing page."""
-    entries = read_table(spark, data_dir, "post_links")
+    entries = DataFolder(spark, data_dir).table("post_links")
     output = new_folder(spark, "sheets")
     link_sheets.write_link_sheets(entries, days_of(entries), output, POSTS_PER_LISTING_PAGE)
     return spread_links(entries, POSTS_PER_LISTING_PAGE)
@@ -28,16 +27,15 @@ def links_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per comment of the comment files, and one for each empty post and forum."""
-    return comment_files.file_comments(read_table(spark, data_dir, "comment_files"))
+    return comment_files.file_comments(DataFolder(spark, data_dir).table("comment_files"))
 
 
 def build_comment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the captured comments as one nested JSON document per forum and day."""
-    entries = read_table(spark, data_dir, "post_links")
-    forums = read_table(spark, data_dir, "forums")
-    captures = read_table(spark, data_dir, "post_comments")
+    data = DataFolder(spark, data_dir)
+    entries, forums, captures = data.tables("post_links", "forums", "post_comments")
     days = days_of(entries)
-    posts = with_comments(posts_to_visit(entries, forums), captures)
+    posts = with_comments(posts_to_visit(entries, forums), captures, data.settings)
     documents = materialize(comment_files.forum_documents(posts, forums, days))
     comment_files.write_documents(documents, days, new_folder(spark, "documents"))
     return documents
@@ -45,33 +43,35 @@ def build_comment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each comment file is used, replaced or unreadable; the last are set aside."""
-    files = read_table(spark, data_dir, "comment_files")
+    files = DataFolder(spark, data_dir).table("comment_files")
     comment_files.quarantine(files, days_of(with_named_day(files)), new_folder(spark, "audit"))
     return comment_files.audit_files(files)
 
 
 def read_unquoted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unquoted text files read line by line, with every text cut at its first comma."""
-    return text_files.parse_unquoted_lines(read_table(spark, data_dir, "text_lines"))
+    data = DataFolder(spark, data_dir)
+    return text_files.parse_unquoted_lines(data.table("text_lines"), data.settings)
 
 
 def recover_unquoted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole texts of the unquoted text files."""
-    return text_files.recover_records(read_table(spark, data_dir, "text_lines")).drop("cut_text")
+    lines = DataFolder(spark, data_dir).table("text_lines")
+    return text_files.recover_records(lines).drop("cut_text")
 
 
 def text_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the post texts as CSV, and return what is read back from the files."""
     output = new_folder(spark, "export")
-    text_files.export_texts(read_table(spark, data_dir, "post_texts"), output)
+    text_files.export_texts(DataFolder(spark, data_dir).table("post_texts"), output)
     return text_files.read_exported_texts(spark, output)
 
 
 def load_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemma dictionary as a lookup from word form to lemma."""
-    return read_lemmas(spark, data_dir)
+    return DataFolder(spark, data_dir).lemmas
 
 
 def load_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment dictionary as a lookup from word to label."""
-    return read_lexicon(spark, data_dir)
+    return DataFolder(spark, data_dir).lexicon

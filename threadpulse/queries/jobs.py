@@ -9,115 +9,98 @@ from threadpulse.operators.sentiment import SCORE
 from threadpulse.plans import archive, harvest, insight
 from threadpulse.plans.daily import run_daily
 from threadpulse.plans.registry import PostRegistry
-from threadpulse.sources.dictionaries import read_dictionaries
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.link_sheets import parse_sheet_lines
-from threadpulse.sources.tables import read_table
 from threadpulse.storage import new_folder
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the post links on the followed forums' listings, and save them as link sheets."""
-    pages = read_table(spark, data_dir, "fetched_pages")
-    forums = read_table(spark, data_dir, "forums")
-    return harvest.collect_links(pages, forums, new_folder(spark, "links"), days_of(pages))
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "links")
+    pages, forums = data.tables("fetched_pages", "forums")
+    return harvest.collect_links(pages, forums, output, days_of(pages), data.settings)
 
 
 def harvest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first comments of every post in the delivered link sheets, and save them as JSON."""
-    lines = read_table(spark, data_dir, "link_lines")
-    posts = harvest.collect_comments(
-        parse_sheet_lines(lines),
-        read_table(spark, data_dir, "fetched_pages"),
-        read_table(spark, data_dir, "forums"),
-        new_folder(spark, "comments"),
-        days_of(with_named_day(lines)),
-    )
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "comments")
+    lines, pages, forums = data.tables("link_lines", "fetched_pages", "forums")
+    entries, days = parse_sheet_lines(lines), days_of(with_named_day(lines))
+    posts = harvest.collect_comments(entries, pages, forums, output, days, data.settings)
     return posts.drop("first_pos").withColumn("n_comments", F.size("comments"))
 
 
 def harvest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole harvest, from fetched pages through link sheets to comment documents."""
-    pages = read_table(spark, data_dir, "fetched_pages")
-    forums = read_table(spark, data_dir, "forums")
-    return harvest.run_harvest(pages, forums, new_folder(spark, "harvest"))
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "harvest")
+    pages, forums = data.tables("fetched_pages", "forums")
+    return harvest.run_harvest(pages, forums, output, settings=data.settings)
 
 
 def prepare_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the comment files into one text per post, and save those as CSV."""
-    files = read_table(spark, data_dir, "comment_files")
+    files = DataFolder(spark, data_dir).table("comment_files")
     days = days_of(with_named_day(files))
     return insight.prepare_texts(files, new_folder(spark, "texts"), days).drop("post_id")
 
 
 def report_positive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, day by day, the posts whose keywords are net positive."""
-    posts = read_table(spark, data_dir, "post_texts").select("post_id", "run_date", "link", "text")
-    dictionaries = read_dictionaries(spark, data_dir)
-    return insight.publish_reports(posts, dictionaries, new_folder(spark, "report"), days_of(posts))
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "report")
+    posts = data.table("post_texts").select("post_id", "run_date", "link", "text")
+    return insight.publish_reports(posts, data.dictionaries, output, days_of(posts), data.settings)
 
 
 def insight_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the comment files through keywords and sentiment to the published reports."""
-    files = read_table(spark, data_dir, "comment_files")
-    dictionaries = read_dictionaries(spark, data_dir)
-    return insight.run_insight(files, dictionaries, new_folder(spark, "insight"))
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "insight")
+    files = data.table("comment_files")
+    return insight.run_insight(files, data.dictionaries, output, settings=data.settings)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run harvest and insight together, from the fetched pages to the published reports."""
-    report = run_daily(
-        read_table(spark, data_dir, "fetched_pages"),
-        read_table(spark, data_dir, "forums"),
-        read_dictionaries(spark, data_dir),
-        new_folder(spark, "daily"),
-    )
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "daily")
+    pages, forums = data.tables("fetched_pages", "forums")
+    report = run_daily(pages, forums, data.dictionaries, output, settings=data.settings)
     return report.select("run_date", "forum", "link", SCORE)
 
 
 def report_from_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily reports as a table, computed from the link and comment tables."""
-    return insight.report_from_rows(
-        read_table(spark, data_dir, "post_links"),
-        read_table(spark, data_dir, "post_comments"),
-        read_table(spark, data_dir, "forums"),
-        read_dictionaries(spark, data_dir),
-        new_folder(spark, "report"),
-    )
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "report")
+    tables = data.tables("post_links", "post_comments", "forums")
+    return insight.report_from_rows(*tables, data.dictionaries, output, settings=data.settings)
 
 
 def rerun_overwrite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the published reports, replace the days that are scored again, and read all back."""
-    output = new_folder(spark, "rerun")
-    archive.import_reports(read_table(spark, data_dir, "report_lines"), output)
-    posts = read_table(spark, data_dir, "post_texts")
-    archive.rerun_days(posts, read_dictionaries(spark, data_dir), output)
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "rerun")
+    archive.import_reports(data.table("report_lines"), output)
+    archive.rerun_days(data.table("post_texts"), data.dictionaries, output, data.settings)
     return archive.archive_table(output).read(spark).select("run_date", "link", SCORE, "origin")
 
 
 def backfill_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish reports for the days that have comment files but no report yet."""
-    return archive.backfill(
-        read_table(spark, data_dir, "comment_files"),
-        archive.published_days(read_table(spark, data_dir, "report_lines")),
-        read_dictionaries(spark, data_dir),
-        new_folder(spark, "backfill"),
-    )
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "backfill")
+    files, lines = data.tables("comment_files", "report_lines")
+    published = archive.published_days(lines)
+    return archive.backfill(files, published, data.dictionaries, output, data.settings)
 
 
 def latest_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report for the day of the comment file that was written last."""
-    report = insight.report_latest_day(
-        read_table(spark, data_dir, "comment_files"),
-        read_dictionaries(spark, data_dir),
-        new_folder(spark, "latest"),
-    )
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "latest")
+    files = data.table("comment_files")
+    report = insight.report_latest_day(files, data.dictionaries, output, data.settings)
     label = day_label(F.col("run_date")).alias("day_label")
     return report.select("file_id", "forum", "link", "run_date", label, SCORE)
 
 
 def upsert_post_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the links of all earlier days, then merge the newest day into that registry."""
-    entries = read_table(spark, data_dir, "post_links")
+    entries = DataFolder(spark, data_dir).table("post_links")
     days = days_of(entries)
     registry = PostRegistry(spark, new_folder(spark, "registry"))
     registry.merge(on_days(entries, days[:-1]))

@@ -9,7 +9,7 @@ from threadpulse.operators.comments import present_comments
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import site_posts
 from threadpulse.operators.thread_keywords import thread_keywords
-from threadpulse.sources.tables import posts_and_stop_words, read_table
+from threadpulse.sources.data_folder import DataFolder
 
 
 def post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def natural_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every sentence, marking those that are neither stop words nor numbers."""
-    stop_words = read_table(spark, data_dir, "stop_words")
+    stop_words = DataFolder(spark, data_dir).table("stop_words")
     marked = tokens.mark_content(tokens.tokenize(_texts(spark, data_dir)), stop_words)
     return marked.select("post_id", "sent_id", "pos", "chunk_id", "token", "term", "is_content")
 
@@ -36,49 +36,53 @@ def context_char_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency, casing and position of each content term of a post."""
-    return keywords.measure_terms(*posts_and_stop_words(spark, data_dir)).select(
+    return _terms(spark, data_dir).select(
         "post_id", "term", "tf", "tf_acronym", "tf_capital", "term_sentences", "median_sent"
     )
 
 
 def post_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's numbers of sentences, tokens and terms, and the spread of its term counts."""
-    return keywords.term_totals(*posts_and_stop_words(spark, data_dir))
+    return keywords.term_totals(*DataFolder(spark, data_dir).tables("post_texts", "stop_words"))
 
 
 def term_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many neighbours each content term of a post has on either side, and how varied."""
-    return keywords.measure_terms(*posts_and_stop_words(spark, data_dir)).select(
+    return _terms(spark, data_dir).select(
         "post_id", "term", "n_left", "distinct_left", "n_right", "distinct_right"
     )
 
 
 def term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The YAKE features and score of each content term of a post; lower is more important."""
-    terms = keywords.measure_terms(*posts_and_stop_words(spark, data_dir))
-    return terms.select("post_id", "term", *yake.FEATURES, "score")
+    return _terms(spark, data_dir).select("post_id", "term", *yake.FEATURES, "score")
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's candidate phrases of one to three words, with their scores."""
-    candidates = keywords.keyword_candidates(*posts_and_stop_words(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    posts, stop_words = data.tables("post_texts", "stop_words")
+    candidates = keywords.keyword_candidates(posts, stop_words, data.settings)
     return candidates.select("post_id", "keyword", "tf", "first_sent", "first_pos", "score")
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven best candidate phrases of each post, ranked."""
-    return keywords.top_keywords(*posts_and_stop_words(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return keywords.top_keywords(*data.tables("post_texts", "stop_words"), data.settings)
 
 
 def distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to seven keywords of each post that are not variations of a better one."""
-    return keywords.distinct_keywords(*posts_and_stop_words(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return keywords.distinct_keywords(*data.tables("post_texts", "stop_words"), data.settings)
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of each of the site's posts: as a list, as one string, and the best alone."""
-    posts, stop_words = posts_and_stop_words(spark, data_dir)
-    return keywords.with_keywords(site_posts(posts), stop_words).select(
+    data = DataFolder(spark, data_dir)
+    posts = site_posts(data.table("post_texts"), data.settings)
+    return keywords.with_keywords(posts, data.table("stop_words"), data.settings).select(
         "post_id",
         "link",
         "keywords",
@@ -89,27 +93,35 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place at which one of a post's keywords stands in its text, for highlighting."""
-    return annotate_keywords(*posts_and_stop_words(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return annotate_keywords(*data.tables("post_texts", "stop_words"), data.settings)
 
 
 def post_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence of each post that holds most of its keywords, as a teaser for the report."""
-    return key_sentences(*posts_and_stop_words(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return key_sentences(*data.tables("post_texts", "stop_words"), data.settings)
 
 
 def whole_thread_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of all comments of each thread, rather than of the first eight."""
-    comments = present_comments(read_table(spark, data_dir, "post_comments"))
-    return thread_keywords(comments, read_table(spark, data_dir, "stop_words"))
+    data = DataFolder(spark, data_dir)
+    comments = present_comments(data.table("post_comments"))
+    return thread_keywords(comments, data.table("stop_words"), data.settings)
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of documents in several languages, each under its own stop words."""
-    documents = read_table(spark, data_dir, "documents").withColumnRenamed("doc_id", "post_id")
-    english = read_table(spark, data_dir, "stop_words")
-    stop_words = keywords.stop_words_by_language(documents, english)
-    return keywords.top_keywords(documents, stop_words).withColumnRenamed("post_id", "doc_id")
+    data = DataFolder(spark, data_dir)
+    documents = data.table("documents").withColumnRenamed("doc_id", "post_id")
+    stop_words = keywords.stop_words_by_language(documents, data.table("stop_words"))
+    ranked = keywords.top_keywords(documents, stop_words, data.settings)
+    return ranked.withColumnRenamed("post_id", "doc_id")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "post_texts").select("post_id", "text"))
+    return use_all_cores(DataFolder(spark, data_dir).table("post_texts").select("post_id", "text"))
+
+
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.measure_terms(*DataFolder(spark, data_dir).tables("post_texts", "stop_words"))

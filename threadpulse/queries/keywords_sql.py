@@ -158,7 +158,8 @@ TOP_KEYWORDS_SQL = f"{_FOR_POSTS} SELECT id AS post_id, rank, keyword, score FRO
 
 DISTINCT_KEYWORDS_SQL = f"""{_FOR_POSTS},
 uses AS (
-    FROM (SELECT id, rank, unnest(words) AS term FROM ranked) SEMI JOIN scored_terms USING (id, term)
+    FROM (SELECT id, rank, unnest(words) AS term FROM ranked)
+    SEMI JOIN scored_terms USING (id, term)
 ),
 outranked AS (
     SELECT id, rank

@@ -3,42 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.learning import lexicon, synonyms, topics, verdicts
-from threadpulse.operators.comments import capture_texts
+from threadpulse.operators.comments import original_texts
 from threadpulse.queries.keywords import top_keywords
-from threadpulse.sources.dictionaries import read_dictionaries, read_lemmas, write_lexicon
-from threadpulse.sources.tables import posts_and_stop_words, read_table
+from threadpulse.sources.data_folder import DataFolder
+from threadpulse.sources.dictionaries import write_lexicon
 from threadpulse.storage import materialize, new_folder
 
 
 def learned_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts which posts are positive, and predict that for the newest days."""
-    posts = read_table(spark, data_dir, "post_texts")
+    posts = DataFolder(spark, data_dir).table("post_texts")
     return verdicts.train_and_test(posts, new_folder(spark, "verdict-model"))
 
 
 def learned_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts which words carry sentiment, and save them as a dictionary."""
-    posts, stop_words = posts_and_stop_words(spark, data_dir)
-    lemmas = read_lemmas(spark, data_dir)
-    learned = materialize(lexicon.learn_from_verdicts(posts, stop_words, lemmas))
-    entries = learned.where("label IS NOT NULL").withColumnRenamed("lemma", "word")
-    write_lexicon(entries, new_folder(spark, "lexicon"))
+    data = DataFolder(spark, data_dir)
+    posts, stop_words = data.tables("post_texts", "stop_words")
+    learned = materialize(lexicon.learn_from_verdicts(posts, stop_words, data.lemmas))
+    write_lexicon(lexicon.labelled_words(learned), new_folder(spark, "lexicon"))
     return learned
 
 
 def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest polarities for unknown words by spreading known ones to their neighbours."""
-    posts = read_table(spark, data_dir, "post_texts")
-    return lexicon.learn_from_neighbours(posts, read_dictionaries(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return lexicon.learn_from_neighbours(data.table("post_texts"), data.dictionaries)
 
 
 def post_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of all posts, named by their leading terms, with their shares by day."""
-    return topics.daily_topics(*posts_and_stop_words(spark, data_dir))
+    return topics.daily_topics(*DataFolder(spark, data_dir).tables("post_texts", "stop_words"))
 
 
 def learned_keyword_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts' keywords grouped by meaning, as learned from how comments use their words."""
-    texts = capture_texts(read_table(spark, data_dir, "post_comments"))
-    meanings = synonyms.word_meanings(texts, read_table(spark, data_dir, "stop_words"))
+    captures, stop_words = DataFolder(spark, data_dir).tables("post_comments", "stop_words")
+    meanings = synonyms.word_meanings(original_texts(captures), stop_words)
     return synonyms.group_keywords(top_keywords(spark, data_dir), synonyms.similar_words(meanings))

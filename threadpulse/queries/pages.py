@@ -6,34 +6,34 @@ from pyspark.sql import functions as F
 from threadpulse.functions.links import shown_comments
 from threadpulse.operators import pages
 from threadpulse.operators.partitioning import use_all_cores
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.link_sheets import parse_sheet_lines
-from threadpulse.sources.tables import read_table
 
 
 def thread_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first paragraph of every top-level comment on the fetched thread pages."""
-    return pages.thread_comments(read_table(spark, data_dir, "fetched_pages"))
+    data = DataFolder(spark, data_dir)
+    return pages.thread_comments(data.table("fetched_pages"), data.settings)
 
 
 def thread_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's thread pages have their comments, to notice a change of layout."""
-    return pages.thread_layouts(read_table(spark, data_dir, "fetched_pages"))
+    data = DataFolder(spark, data_dir)
+    return pages.thread_layouts(data.table("fetched_pages"), data.settings)
 
 
 def listing_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post links of the listings, each with the number of comments shown next to it."""
-    fetched = read_table(spark, data_dir, "fetched_pages")
-    entries = pages.listing_links(fetched, read_table(spark, data_dir, "forums"))
+    data = DataFolder(spark, data_dir)
+    entries = pages.listing_links(*data.tables("fetched_pages", "forums"), data.settings)
     return entries.withColumn("shown_comments", shown_comments(F.col("caption")))
 
 
 def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings and threads that a stopped crawl still has to fetch."""
-    return pages.pending_fetches(
-        read_table(spark, data_dir, "fetched_pages"),
-        read_table(spark, data_dir, "forums"),
-        parse_sheet_lines(read_table(spark, data_dir, "link_lines")),
-    )
+    data = DataFolder(spark, data_dir)
+    fetched, forums, lines = data.tables("fetched_pages", "forums", "link_lines")
+    return pages.pending_fetches(fetched, forums, parse_sheet_lines(lines), data.settings)
 
 
 def web_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def web_page_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "pages").select("page_id", "html"))
+    return use_all_cores(DataFolder(spark, data_dir).table("pages").select("page_id", "html"))

@@ -8,8 +8,7 @@ from threadpulse.operators.comments import present_comments
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import SCORE
 from threadpulse.plans.insight import positive_listed_posts
-from threadpulse.sources.dictionaries import read_dictionaries, read_lemmas, read_lexicon
-from threadpulse.sources.tables import read_table
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.text_files import recover_records
 
 
@@ -21,8 +20,9 @@ def score_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score explained word by word."""
-    posts = read_table(spark, data_dir, "post_texts")
-    return sentiment.keyword_polarity(posts, read_dictionaries(spark, data_dir)).select(
+    data = DataFolder(spark, data_dir)
+    words = sentiment.keyword_polarity(data.table("post_texts"), data.dictionaries, data.settings)
+    return words.select(
         "post_id", "rank", "word_pos", "word", "lemma", "label", "factor", "contribution"
     )
 
@@ -42,15 +42,16 @@ def first_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of each post's whole text, rather than of its keywords."""
-    texts = use_all_cores(read_table(spark, data_dir, "post_texts"))
-    lemmas, lexicon = read_lemmas(spark, data_dir), read_lexicon(spark, data_dir)
-    return sentiment.score_texts(texts, ["post_id"], lemmas, lexicon)
+    data = DataFolder(spark, data_dir)
+    texts = use_all_cores(data.table("post_texts"))
+    return sentiment.score_texts(texts, ["post_id"], data.lemmas, data.lexicon, data.settings)
 
 
 def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of all comments of each thread, and its most positive comment."""
-    comments = present_comments(read_table(spark, data_dir, "post_comments"))
-    return mood.thread_mood(comments, read_lemmas(spark, data_dir), read_lexicon(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    comments = present_comments(data.table("post_comments"))
+    return mood.thread_mood(comments, data.lemmas, data.lexicon, data.settings)
 
 
 def forum_daily_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,9 @@ def keyword_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_attention_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three positive posts with the most comments, per forum and day."""
-    positive = positive_listed_posts(
-        read_table(spark, data_dir, "post_links"),
-        read_table(spark, data_dir, "post_comments"),
-        read_table(spark, data_dir, "forums"),
-        read_dictionaries(spark, data_dir),
-    )
+    data = DataFolder(spark, data_dir)
+    tables = data.tables("post_links", "post_comments", "forums")
+    positive = positive_listed_posts(*tables, data.dictionaries, data.settings)
     return mood.most_commented(positive).select(
         "run_date", "forum", "rank", "link", "shown_comments", SCORE, "keywords"
     )
@@ -83,22 +81,25 @@ def top_attention_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How scoring by one to seven keywords, and by the whole text, agrees with the verdicts."""
-    posts = read_table(spark, data_dir, "post_texts")
-    return evaluation.compare_variants(posts, read_dictionaries(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return evaluation.compare_variants(data.table("post_texts"), data.dictionaries, data.settings)
 
 
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in keywords that the sentiment dictionary lacks, and how many posts they affect."""
-    posts = read_table(spark, data_dir, "post_texts")
-    return evaluation.lexicon_gaps(posts, read_dictionaries(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return evaluation.lexicon_gaps(data.table("post_texts"), data.dictionaries, data.settings)
 
 
 def truncation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are wrongly reported or missed if unquoted text files are read naively."""
-    records = sentiment.site_posts(recover_records(read_table(spark, data_dir, "text_lines")))
-    return evaluation.truncation_impact(records, read_dictionaries(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    records = recover_records(data.table("text_lines"), data.settings)
+    on_site = sentiment.site_posts(records, data.settings)
+    return evaluation.truncation_impact(on_site, data.dictionaries, data.settings)
 
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = sentiment.site_posts(read_table(spark, data_dir, "post_texts"))
-    return sentiment.score_posts(posts, read_dictionaries(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    posts = sentiment.site_posts(data.table("post_texts"), data.settings)
+    return sentiment.score_posts(posts, data.dictionaries, data.settings)

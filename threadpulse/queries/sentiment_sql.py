@@ -52,7 +52,9 @@ text_scores AS (
 
 FOR_POSTS = f"""
 WITH RECURSIVE {POST_TEXTS_STEP}, {SENTIMENT_STEPS},
-site_posts AS (FROM post_texts LEFT JOIN scores ON id = post_id WHERE contains(link, 'old.forum'))"""
+site_posts AS (
+    FROM post_texts LEFT JOIN scores ON id = post_id WHERE contains(link, 'old.forum')
+)"""
 
 FOR_LISTED_POSTS = f"""
 WITH texts AS (

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.sources.dictionaries import read_dictionaries, read_lemmas, read_lexicon
-from threadpulse.sources.tables import read_table, stream_table
+from threadpulse.sources.data_folder import DataFolder
 from threadpulse.storage import new_folder
 from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
@@ -14,49 +13,52 @@ from threadpulse.streaming.visits import Visits, crawl_events
 def stream_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the captured comments in a daily table, each capture exactly once."""
     job = CaptureIngest(spark, new_folder(spark, "ingest"))
-    return job.catch_up(stream_table(spark, data_dir, "post_comments"))
+    return job.catch_up(DataFolder(spark, data_dir).stream("post_comments"))
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow per hour how many comments are delivered, and how many are unreadable or late."""
     job = DeliveryMonitor(spark, new_folder(spark, "deliveries"))
-    return job.catch_up(stream_table(spark, data_dir, "post_comments"))
+    return job.catch_up(DataFolder(spark, data_dir).stream("post_comments"))
 
 
 def stream_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the text of each post current while its comments arrive out of order."""
-    job = PostTexts(spark, new_folder(spark, "post-texts"))
-    return job.catch_up(stream_table(spark, data_dir, "post_comments"))
+    data = DataFolder(spark, data_dir)
+    job = PostTexts(spark, new_folder(spark, "post-texts"), data.settings)
+    return job.catch_up(data.stream("post_comments"))
 
 
 def stream_forum_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the number and the mood of comments per forum and hour."""
-    lemmas, lexicon = read_lemmas(spark, data_dir), read_lexicon(spark, data_dir)
-    job = ForumMood(spark, new_folder(spark, "mood"), lemmas, lexicon)
-    return job.catch_up(stream_table(spark, data_dir, "post_comments"))
+    data = DataFolder(spark, data_dir)
+    job = ForumMood(spark, new_folder(spark, "mood"), data.lemmas, data.lexicon, data.settings)
+    return job.catch_up(data.stream("post_comments"))
 
 
 def stream_positive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score post texts as they arrive, and publish the positive ones with their keywords."""
-    job = PositivePosts(spark, new_folder(spark, "positive"), read_dictionaries(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "post_texts"))
+    data = DataFolder(spark, data_dir)
+    job = PositivePosts(spark, new_folder(spark, "positive"), data.dictionaries, data.settings)
+    return job.catch_up(data.stream("post_texts"))
 
 
 def stream_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count keywords over a sliding day, to spot subjects while they rise."""
-    stop_words = read_table(spark, data_dir, "stop_words")
-    job = KeywordTrends(spark, new_folder(spark, "trends"), stop_words)
-    return job.catch_up(stream_table(spark, data_dir, "post_texts"))
+    data = DataFolder(spark, data_dir)
+    job = KeywordTrends(spark, new_folder(spark, "trends"), data.table("stop_words"), data.settings)
+    return job.catch_up(data.stream("post_texts"))
 
 
 def stream_comment_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the report with every comment file, withdrawing the rows of replaced versions."""
-    job = FileReports(spark, new_folder(spark, "file-reports"), read_dictionaries(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "comment_files"))
+    data = DataFolder(spark, data_dir)
+    job = FileReports(spark, new_folder(spark, "file-reports"), data.dictionaries, data.settings)
+    return job.catch_up(data.stream("comment_files"))
 
 
 def stream_link_comment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every listed link, the comments that were captured within the next hour."""
-    entries = stream_table(spark, data_dir, "post_links")
-    captures = stream_table(spark, data_dir, "post_comments")
-    return Visits(spark, new_folder(spark, "visits")).catch_up(crawl_events(entries, captures))
+    data = DataFolder(spark, data_dir)
+    events = crawl_events(data.stream("post_links"), data.stream("post_comments"))
+    return Visits(spark, new_folder(spark, "visits")).catch_up(events)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadpulse.operators import graphs, trends
 from threadpulse.operators.keywords import keyword_mentions
 from threadpulse.queries.keywords import top_keywords
-from threadpulse.sources.tables import posts_and_stop_words
+from threadpulse.sources.data_folder import DataFolder
 
 # Two keywords belong to one subject if half the posts of the rarer one also have the other.
 STRONG_OVERLAP = 0.5
@@ -14,24 +14,24 @@ STRONG_OVERLAP = 0.5
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty keywords that rise most above their previous week."""
-    return trends.trending_keywords(keyword_mentions(*posts_and_stop_words(spark, data_dir)))
+    return trends.trending_keywords(_mentions(DataFolder(spark, data_dir)))
 
 
 def forum_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten keywords that set each forum apart from the others."""
-    posts, stop_words = posts_and_stop_words(spark, data_dir)
-    return trends.distinctive_keywords(keyword_mentions(posts, stop_words), posts)
+    data = DataFolder(spark, data_dir)
+    return trends.distinctive_keywords(_mentions(data), data.table("post_texts"))
 
 
 def keyword_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's daily share of posts, fitted by a line and extended to the next day."""
-    posts, stop_words = posts_and_stop_words(spark, data_dir)
-    return trends.forecast_shares(keyword_mentions(posts, stop_words), posts)
+    data = DataFolder(spark, data_dir)
+    return trends.forecast_shares(_mentions(data), data.table("post_texts"))
 
 
 def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which forum each keyword came up first, and how many days other forums took to follow."""
-    return trends.keyword_spread(keyword_mentions(*posts_and_stop_words(spark, data_dir)))
+    return trends.keyword_spread(_mentions(DataFolder(spark, data_dir)))
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,7 @@ def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = keyword_pairs(spark, data_dir)
     edges = pairs.selectExpr("keyword_a AS a", "keyword_b AS b", "n_both AS weight")
     return graphs.page_rank(edges).withColumnRenamed("node", "keyword")
+
+
+def _mentions(data: DataFolder) -> DataFrame:
+    return keyword_mentions(*data.tables("post_texts", "stop_words"), data.settings)

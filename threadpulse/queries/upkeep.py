@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import upkeep
-from threadpulse.sources.tables import read_table
+from threadpulse.sources.data_folder import DataFolder
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's listings and threads were missed, cut off or error pages."""
-    return upkeep.crawl_health(read_table(spark, data_dir, "fetched_pages"))
+    return upkeep.crawl_health(DataFolder(spark, data_dir).table("fetched_pages"))
 
 
 def forum_list_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which followed forums have gone quiet, and which others draw enough comments to follow."""
-    entries = read_table(spark, data_dir, "post_links")
-    return upkeep.forum_list_advice(entries, read_table(spark, data_dir, "forums"))
+    return upkeep.forum_list_advice(*DataFolder(spark, data_dir).tables("post_links", "forums"))
 
 
 def audit_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line of the two dictionaries takes effect, and if not, why."""
-    lemma_lines = read_table(spark, data_dir, "lemma_lines")
-    return upkeep.audit_dictionaries(lemma_lines, read_table(spark, data_dir, "sentiment_lines"))
+    data = DataFolder(spark, data_dir)
+    return upkeep.audit_dictionaries(*data.tables("lemma_lines", "sentiment_lines"))

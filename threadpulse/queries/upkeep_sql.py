@@ -33,7 +33,8 @@ WITH posts AS (
     FROM post_links WHERE NOT contains(link, '/user/') GROUP BY ALL
 ),
 known AS (
-    SELECT forum, ord IS NOT NULL AS is_followed, count(link) AS n_posts, avg(shown) AS mean_comments
+    SELECT forum, ord IS NOT NULL AS is_followed, count(link) AS n_posts,
+        avg(shown) AS mean_comments
     FROM forums FULL JOIN posts USING (forum) GROUP BY ALL
 )
 SELECT *, CASE

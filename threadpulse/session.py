@@ -23,4 +23,5 @@ TUNING = {
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master, memory and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=TUNING | dict(overrides or {})).getOrCreate()
+    options = TUNING | dict(overrides or {})
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()

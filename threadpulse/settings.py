@@ -1,7 +1,7 @@
 """The choices that shape a report."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 # The forums that are followed unless a run names its own, in crawl order.
 DEFAULT_FORUMS = (
@@ -57,6 +57,10 @@ class Settings:
     revert: float = -1.0
 
     def __post_init__(self) -> None:
+        for setting in fields(self):
+            allowed = int | float if setting.type is float else setting.type
+            if not isinstance(getattr(self, setting.name), allowed):
+                raise TypeError(f"{setting.name} must be of type {setting.type.__name__}")
         if self.comments_per_post < 1 or self.keyword_count < 1:
             raise ValueError("comments_per_post and keyword_count must be at least 1")
         if not 1 <= self.min_words <= self.max_words:

@@ -55,6 +55,10 @@ class DayFolders:
         name = f"run_date={day.isoformat()}" if self._is_table else f"day={label_of(day)}"
         return f"{self.path}/{name}"
 
+    def written(self, spark: SparkSession, days: Sequence[date]) -> list[date]:
+        """Those of ``days`` that have a folder."""
+        return [day for day in days if exists(spark, self.folder_of(day))]
+
     def replace(self, rows: DataFrame, days: Sequence[date], keep_empty: bool = True) -> None:
         """Make each of ``days`` hold exactly its ``rows``, and leave all other days alone.
 
@@ -68,22 +72,22 @@ class DayFolders:
         if len(days) > 1:
             # Without this every task would write a small file for every day.
             rows = rows.hint("rebalance", "run_date")
-        written = Observation()
-        rows = rows.observe(written, F.collect_set("run_date").alias("days"))
+        filled = Observation()
+        rows = rows.observe(filled, F.collect_set("run_date").alias("days"))
         if not self._is_table:
             rows = rows.select(day_label(F.col("run_date")).alias("day"), *nothing.columns)
         by_day = self._writer(rows).partitionBy(rows.columns[0])
         by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
 
-        for day in sorted(set(days) - set(written.get["days"])):
-            if keep_empty or exists(spark, self.folder_of(day)):
-                self._writer(nothing).save(self.folder_of(day))
+        empty_days = sorted(set(days) - set(filled.get["days"]))
+        for day in empty_days if keep_empty else self.written(spark, empty_days):
+            self._writer(nothing).save(self.folder_of(day))
 
     def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given days, which must all have been written, or of all days."""
         if days is None:
             folders = [self.path] if exists(spark, self.path) else []
-        elif missing := [day for day in days if not exists(spark, self.folder_of(day))]:
+        elif missing := sorted(set(days) - set(self.written(spark, days))):
             raise MissingInputError(f"folder in {self.path}", missing)
         else:
             folders = [self.folder_of(day) for day in days]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.text import strip
 from threadpulse.operators.partitioning import gather_if_small
-from threadpulse.sources.tables import read_table
 
 LABELS = ("positive", "negative", "increment", "decrement", "revert")
 
@@ -70,26 +69,8 @@ def stop_word_table(spark: SparkSession, terms: Sequence[str] | None = None) ->
     if terms is None:
         terms = StopWordsRemover.loadDefaultStopWords("english")
     listed = F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
-    return spark.range(1).select(F.explode(listed).alias("term")).withColumn("term", F.lower("term"))
-
-
-def read_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lemma dictionary among the tables of ``data_dir``."""
-    return parse_lemmas(read_table(spark, data_dir, "lemma_lines"))
-
-
-def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment dictionary among the tables of ``data_dir``."""
-    return parse_lexicon(read_table(spark, data_dir, "sentiment_lines"))
-
-
-def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:
-    """All three word lists from the tables of ``data_dir``."""
-    return Dictionaries(
-        stop_words=read_table(spark, data_dir, "stop_words"),
-        lemmas=read_lemmas(spark, data_dir),
-        lexicon=read_lexicon(spark, data_dir),
-    )
+    rows = spark.range(1).select(F.explode(listed).alias("term"))
+    return rows.withColumn("term", F.lower("term"))
 
 
 def _clean(field: Column) -> Column:

@@ -42,11 +42,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def posts_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables that the keywords of posts depend on."""
-    return read_table(spark, data_dir, "post_texts"), read_table(spark, data_dir, "stop_words")
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -61,4 +56,5 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes as such."""
-    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) nothing) LIMIT 0")
+    typed = spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS nothing")
+    return typed.select("nothing.*").limit(0)

@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -68,6 +68,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def read_small_file(spark: SparkSession, location: str) -> str:
+    """The text of a file of settings or state, which is not worth a Spark job."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class Journal:
     """A small JSON state that changes in atomic steps, for one writer at a time.
 
@@ -86,22 +93,14 @@ class Journal:
             self._number += 1
         if not self._number:
             return {}
-        file_system, path = _resolve(self._spark, self._entry(self._number))
-        stream = file_system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(read_small_file(self._spark, self._entry(self._number)))
 
     def write(self, state: dict[str, Any]) -> None:
         """Replace the state that was last read; fails if someone else replaced it meanwhile."""
         file_system, entry = _resolve(self._spark, self._entry(self._number + 1))
         _, draft = _resolve(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
+        with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(state, indent=1, sort_keys=True).encode())
-        finally:
-            stream.close()
         if file_system.exists(entry) or not file_system.rename(draft, entry):
             raise RuntimeError(f"another job is writing to {self._folder}")
         self._number += 1

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.operators.calendar import days_of
 from threadpulse.sources.day_folders import DayFolders
-from threadpulse.storage import exists, staging_scope
+from threadpulse.storage import staging_scope
 
 
 class StreamJob(ABC):
@@ -84,10 +84,15 @@ class BatchTable:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all days, with their ``batch_id``."""
         if days is not None:
-            days = [day for day in days if exists(self._spark, self._days.folder_of(day))]
+            days = self._days.written(self._spark, days)
         return self._days.read(self._spark, days)
 
     def unseen(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """The batch's distinct rows whose ``key`` no earlier batch stored for their day."""
+        """The batch's distinct rows whose ``key`` no earlier batch stored for their day.
+
+        The stored keys are first narrowed to those of the batch. While the batch is small enough to
+        broadcast, that spares them a shuffle, which would grow with every batch of the day.
+        """
         earlier = self.read(days_of(batch)).where(F.col("batch_id") < batch_id)
-        return batch.distinct().join(earlier, key, "anti")
+        repeated = earlier.select(key).join(batch.select(key), key, "semi")
+        return batch.distinct().join(repeated, key, "anti")
