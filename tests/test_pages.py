@@ -166,12 +166,13 @@ def test_random_tag_soup(spark):
 
 def test_threads_with_tags_missing_or_astray(spark):
     # Deliberately damaged pages, made up for the test.
-    strays = "<div>|</div>|<DIV id='>'>x</DIV >|<div/>|<span>|</span>|</form>|</p>|<!--<div>-->"
+    strays = ["<div>", "</div>", "<DIV id='>'>x</DIV >", "<div/>", "<div:x>", "<!--<div>-->"]
+    strays += ["<span>", "</span>", "</form>", "</p>", "<svg><svg:path/></svg>"]
     tags = re.findall(r"<p>.*?</p>|<[^>]*>", plain.simple_thread("a", "b", "c", "d"))
     rng = random.Random(12)
 
     def damaged(tag: str) -> str:
-        return rng.choices([tag, "", tag + rng.choice(strays.split("|"))], [96, 1, 3])[0]
+        return rng.choices([tag, "", tag + rng.choice(strays)], [96, 1, 3])[0]
 
     threads = [(i, DAY_1, at(0), thread(str(i)), "".join(map(damaged, tags))) for i in range(500)]
     expected = [

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import bind
 from threadpulse.functions.entities import decode_entities
 from threadpulse.functions.text import matches
 
@@ -102,30 +103,36 @@ def visible_lines(element: Column) -> Column:
 
 
 def paragraphs_under(html: Column, parent_path: str) -> Column:
-    """The paragraphs whose parent lies at a matching path, as ``(path, markup)`` in page order.
+    """The paragraphs whose parent lies at a matching path, as ``(place, markup)`` in page order.
 
-    A path reads like ``/html:0/body:0/div:4/form:0``. Each step names an open element and counts
-    the divs among its siblings up to and including itself, so ``div:4`` is the fourth div.
-    ``parent_path`` is a regular expression for it.
+    A path reads like ``/html 0/body 0/div 4/form 0``. Each step names an open element and counts
+    the divs among its siblings up to and including itself, so ``div 4`` is the fourth div.
+    ``parent_path`` is a regular expression for it, and ``place`` is what its first group captures.
 
     An end tag also closes everything left open inside its element, and one that matches no open
     element is ignored.
     """
-    nothing = F.array().cast("array<struct<path: string, markup: string>>")
-    start = _walk(F.lit(""), F.lit(0), nothing)
-    pieces = _outline(html)
-    return F.aggregate(pieces, start, lambda walk, piece: _step(walk, piece, parent_path)).found
+
+    def pair(place: Column, piece: Column) -> Column:
+        return F.struct(place.alias("place"), F.concat(F.lit("<"), piece).alias("markup"))
+
+    def placed(pieces: Column) -> Column:
+        start = _walk(F.lit(""), F.lit(0), F.lit(""))
+        end = F.aggregate(pieces, start, lambda walk, piece: _step(walk, piece, parent_path))
+        return F.zip_with(F.split(end.places, "\n"), F.filter(pieces, _is_paragraph), pair)
+
+    return F.filter(bind(_outline(html), placed), lambda paragraph: paragraph.place != "")
 
 
 def path_pattern(xpath: str) -> str:
     """The regular expression for the paths that an XPath like ``/html/body/div[4]`` selects."""
     steps = re.findall(r"/(\w+)(?:\[(\d+)\])?", xpath)
-    return "".join(f"/{name}:" + (number or r"\d+") for name, number in steps)
+    return "".join(f"/{name} " + (number or r"\d+") for name, number in steps)
 
 
 def as_xpath(path: Column) -> Column:
     """A path of `paragraphs_under` as the XPath that selects it."""
-    return F.regexp_replace(F.regexp_replace(path, r"/div:(\d+)", "/div[$1]"), r":\d+", "")
+    return F.regexp_replace(F.regexp_replace(path, r"/div (\d+)", "/div[$1]"), r" \d+", "")
 
 
 def _outline(html: Column) -> Column:
@@ -142,29 +149,34 @@ def _outline(html: Column) -> Column:
     return matches(html, rf"(?is)\G{_up_to(nesting)}{piece}", 1)
 
 
-def _walk(path: Column, divs: Column, found: Column) -> Column:
-    """Where a walk stands: the open elements, the divs passed in the innermost, and its finds."""
-    return F.struct(path.alias("path"), divs.alias("divs"), found.alias("found"))
+def _is_paragraph(piece: Column) -> Column:
+    return piece.contains(">")
 
 
-def _step(walk: Column, piece: Column, parent_path: str) -> Column:
-    path, tag = walk.path, F.lower(piece)
+def _walk(path: Column, divs: Column, places: Column) -> Column:
+    """Where a walk stands: the open elements, the divs passed in the innermost, and its finds.
 
-    find = F.struct(path.alias("path"), F.concat(F.lit("<"), piece).alias("markup"))
-    with_find = _walk(path, walk.divs, F.concat(walk.found, F.array(find)))
+    Spark copies this at every step, so the finds are a single short text: a line for each
+    paragraph so far, which holds its place if it has one.
+    """
+    return F.struct(path.alias("path"), divs.alias("divs"), places.alias("places"))
+
+
+def _step(walk: Column, piece: Column, parent_path: str) -> Column:
+    path, places, tag = walk.path, walk.places, F.lower(piece)
 
     divs = walk.divs + (tag == "div").cast("int")
-    opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(":"), divs), F.lit(0), walk.found)
+    opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(" "), divs), F.lit(0), places)
 
-    own_step = F.concat(tag, F.lit(":"))
+    own_step = F.concat(tag, F.lit(" "))
     rest = F.call_function("substring_index", path, own_step, F.lit(-1))
-    outer_path = F.left(path, F.length(path) - F.length(piece) - 1 - F.length(rest))
-    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), walk.found)
+    outer_path = F.left(path, F.length(path) - F.length(own_step) - F.length(rest))
+    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), places)
 
+    noted = F.concat(places, F.regexp_extract(path, parent_path, 1), F.lit("\n"))
     return (
         F.when(piece.startswith("/"), F.when(path.contains(own_step), closed).otherwise(walk))
-        .when(piece == "", _walk(path, walk.divs + 1, walk.found))
-        .when(~piece.contains(">"), opened)
-        .when(path.rlike(parent_path), with_find)
-        .otherwise(walk)
+        .when(piece == "", _walk(path, walk.divs + 1, places))
+        .when(_is_paragraph(piece), _walk(path, walk.divs, noted))
+        .otherwise(opened)
     )

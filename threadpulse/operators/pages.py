@@ -13,6 +13,8 @@ from threadpulse.settings import DEFAULTS, Settings
 COMMENT_BODY_PATH = "/div[2]/form/div/div"
 
 _PAGE = ["run_date", "url"]
+# Every comment is followed by a spacer, so only the odd divs of a list count.
+_COMMENT_STEP = r"/div \d*[13579]"
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFA
 
 def thread_comments(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The first paragraph of every top-level comment, as ``(run_date, link, pos, body)``."""
-    paragraphs = _comment_paragraphs(pages, markup.path_pattern(settings.comment_list_path))
+    comment_path = f"{markup.path_pattern(settings.comment_list_path)}({_COMMENT_STEP})"
+    pos = F.expr("shiftright(int(substring_index(place, ' ', -1)), 1) + 1")
+    paragraphs = _comment_paragraphs(pages, comment_path).withColumn("pos", pos)
     return top_per_group(paragraphs, [*_PAGE, "pos"], ["order"], 1).select(
         "run_date",
         F.col("url").alias("link"),
@@ -73,9 +77,9 @@ def thread_layouts(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     list_path = F.col("list_path")
     lists = (
-        _comment_paragraphs(pages, ".*")
-        .groupBy(*_PAGE, "list_path")
-        .agg(F.count_distinct("pos").alias("n_comments"))
+        _comment_paragraphs(pages, f"(.*{_COMMENT_STEP})")
+        .groupBy(*_PAGE, F.regexp_replace("place", f"{_COMMENT_STEP}$", "").alias("list_path"))
+        .agg(F.count_distinct("place").alias("n_comments"))
     )
     # Replies look like comments too, but lie deeper.
     outermost = top_per_group(lists, _PAGE, [F.regexp_count(list_path, F.lit("/")), list_path], 1)
@@ -118,21 +122,13 @@ def pending_fetches(
     )
 
 
-def _comment_paragraphs(pages: DataFrame, list_pattern: str) -> DataFrame:
-    """The ``markup`` of each paragraph of the comments in lists whose path matches a pattern."""
-    # Every comment is followed by a spacer, so only the odd divs of a list count.
-    parent = rf"^({list_pattern})/div:(\d*[13579]){markup.path_pattern(COMMENT_BODY_PATH)}$"
+def _comment_paragraphs(pages: DataFrame, comment_path: str) -> DataFrame:
+    """The ``place`` and ``markup`` of each paragraph of the comments whose path fits a pattern."""
+    parent = f"^{comment_path}{markup.path_pattern(COMMENT_BODY_PATH)}$"
     found = F.posexplode(markup.paragraphs_under(F.col("html"), parent)).alias("order", "found")
-    sibling = F.regexp_extract("found.path", parent, 2).cast("int")
     return (
         latest_pages(pages.where(links.is_thread_url(F.col("url"))))
         .transform(use_all_cores, "url")
         .select(*_PAGE, found)
-        .select(
-            *_PAGE,
-            F.regexp_extract("found.path", parent, 1).alias("list_path"),
-            ((sibling + 1) / 2).cast("int").alias("pos"),
-            "order",
-            "found.markup",
-        )
+        .select(*_PAGE, "order", "found.*")
     )
