@@ -40,6 +40,12 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All tables without a row, as before the first crawl."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=["awkward", "sample"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

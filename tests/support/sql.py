@@ -1,11 +1,22 @@
 """Running the SQL statements of the queries in DuckDB."""
 
+import importlib
+import importlib.util
+
 import duckdb
 import pyarrow as pa
 
+from threadpulse.queries.catalog import Query
 from threadpulse.sources.tables import SCHEMAS
 
 
+def statement_of(query: Query) -> str | None:
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{query.__name__.upper()}_SQL", None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

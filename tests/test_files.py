@@ -1,6 +1,7 @@
 import json
 import random
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
@@ -49,6 +50,14 @@ def test_link_sheets_are_padded_and_read_back_whole(spark, tmp_path):
     assert_rows(link_sheets.read_link_sheets(spark, [DAY_1, DAY_2], str(tmp_path), 3), entries)
 
 
+def test_a_day_is_read_back_in_its_own_century(spark, tmp_path):
+    entries = [(date(1999, 12, 31), "pets", 0, "a"), (date(2100, 1, 1), "pets", 0, "b")]
+    days = [day for day, *_ in entries]
+    rows = frame(spark, "run_date date, forum string, pos int, link string", entries)
+    link_sheets.write_link_sheets(rows, days, str(tmp_path))
+    assert_rows(link_sheets.read_link_sheets(spark, days, str(tmp_path)), entries)
+
+
 def test_comment_documents_parse_back_to_their_posts(spark, data_dir):
     days = {day for day, *_ in stored_rows(data_dir, "post_links")}
     expected = {(day, forum): {} for day in days for forum, _ in stored_rows(data_dir, "forums")}

@@ -1,25 +1,45 @@
 """Every query whose result is also stated in SQL gives that result."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.sql import run_sql
+from tests.support.sql import run_sql, statement_of
 from tests.support.tables import assert_rows, rows_of
-from threadpulse.queries.catalog import Query, all_queries
+from threadpulse.queries.catalog import all_queries
 
+STATED = [query for query in all_queries().values() if statement_of(query)]
+UNSTATED = [query for query in all_queries().values() if not statement_of(query)]
 
-def statement_of(query: Query) -> str | None:
-    module = f"{query.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{query.__name__.upper()}_SQL", None)
 
+@pytest.fixture(scope="module", params=["empty", "awkward", "sample"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
-def test_query_matches_its_sql(spark, data_dir, query):
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started side by side: on small tables each keeps only one core busy."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.dtypes, rows_of(result)
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql(spark, data_dir, results, query):
     expected = run_sql(statement_of(query), data_dir)
-    result = query(spark, data_dir)
-    assert result.dtypes == spark.createDataFrame(expected.slice(0, 0)).dtypes
-    assert_rows(result, rows_of(expected))
+    types, rows = results[query].result()
+    assert types == spark.createDataFrame(expected.schema.empty_table()).dtypes
+    assert_rows(rows, rows_of(expected))
+
+
+@pytest.mark.parametrize("query", UNSTATED)
+def test_other_queries_make_nothing_of_empty_tables(spark, empty_dir, query):
+    assert_rows(query(spark, empty_dir), [])

@@ -30,6 +30,12 @@ def day_array(days: Iterable[date]) -> Column:
     return F.expr(f"CAST(array({_literals(days)}) AS array<date>)")
 
 
+def day_among(label: Column, days: Iterable[date]) -> Column:
+    """The one of ``days`` that a label stands for, whichever century they lie in."""
+    entries = ", ".join(f"'{label_of(day)}', {_literals([day])}" for day in sorted(set(days)))
+    return F.expr(f"map({entries})")[label]
+
+
 def is_on_days(days: Iterable[date]) -> Column:
     """Whether ``run_date`` is one of the given days, in a form that prunes files and folders."""
     literals = _literals(days)

@@ -51,7 +51,8 @@ def frequent_phrases(texts: DataFrame, stop_words: DataFrame, one_in: int = 2000
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Without a key, a task that has no rows would hand on an empty sketch, on which Spark fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.sum("total").alias("total"),
     )

@@ -94,7 +94,8 @@ def mark_content(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """
     renamed = {name: f"stop_{name}" for name in stop_words.columns}
     stops = as_lookup(gather_if_small(stop_words).distinct().withColumnsRenamed(renamed))
-    same = " AND ".join(f"{name} <=> {stop_name}" for name, stop_name in renamed.items())
+    same_scope = [f"{name} <=> stop_{name}" for name in stop_words.columns if name != "term"]
+    same = " AND ".join(["term = stop_term", *same_scope])
     return tokens.join(stops, F.expr(same), "left").selectExpr(
         *tokens.columns, f"stop_term IS NULL AND {_HAS_LETTER} AS is_content"
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.functions.days import day_from_name, day_label, is_on_days, label_of
+from threadpulse.functions.days import day_among, day_from_name, day_label, is_on_days, label_of
 from threadpulse.operators.calendar import MissingInputError
 from threadpulse.sources.tables import empty_table
 from threadpulse.storage import exists
@@ -90,7 +90,7 @@ class DayFolders:
         elif missing := sorted(set(days) - set(self.written(spark, days))):
             raise MissingInputError(f"folder in {self.path}", missing)
         else:
-            folders = [self.folder_of(day) for day in days]
+            folders = [self.folder_of(day) for day in sorted(set(days))]
         if not folders:
             return empty_table(spark, f"{self.schema}, run_date date")
 
@@ -99,7 +99,8 @@ class DayFolders:
         if self._is_table:
             return reader.schema(f"{self.schema}, run_date date").load(folders)
         rows = reader.schema(f"{self.schema}, day string").load(folders)
-        return rows.withColumn("run_date", day_from_name(F.col("day"))).drop("day")
+        run_date = day_among(F.col("day"), days) if days else day_from_name(F.col("day"))
+        return rows.withColumn("run_date", run_date).drop("day")
 
     @property
     def _is_table(self) -> bool:

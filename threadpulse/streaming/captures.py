@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.operators.calendar import days_of
 from threadpulse.operators.comments import fill_slots, read_slots, slot_columns, with_text
@@ -140,6 +141,19 @@ class DeliveryMonitor(StreamJob):
             ),
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with one state store per core, as every batch has to commit each of them.
+
+        The stream copies the session's settings as it starts, and keeps that number for good.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.spark.sparkContext.defaultParallelism)
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.selectExpr(
