@@ -35,7 +35,7 @@ def measure_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     Spark leaves out the work for whichever of these columns the caller does not select.
     """
     tokens = _placed_tokens(posts, stop_words, longest=2).where("is_content")
-    return _measure(tokens, longest=2).where("place = term_id")
+    return _score_terms(_count_phrases(tokens, longest=2)).where("place = term_id")
 
 
 def term_totals(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -75,19 +75,26 @@ def keyword_candidates(
     def candidate(length: int) -> str:
         uses, score = f"uses_{length}", yake.phrase_score(length)
         terms = ", ".join(f"term_{i}" for i in range(length))
-        return f"{length}, concat_ws(' ', {terms}), {uses}, {score} / {uses}"
+        unbroken = f"place_{length - 1} = place_0 + {length - 1}"
+        return f"{length}, concat_ws(' ', {terms}), {uses}, if({unbroken}, {score} / {uses}, NULL)"
 
     longest = max(settings.max_words, 2)
+    tokens = _placed_tokens(posts, stop_words, longest)
+    # Once counted, a stop word matters only if it can be inside a phrase; about half cannot.
+    may_be_inside = "follows_content" if longest <= 3 else "previous IS NOT NULL"
     options = [candidate(length) for length in settings.phrase_lengths]
     return (
-        _measure(_placed_tokens(posts, stop_words, longest), longest)
+        mark_content(tokens, stop_words, "previous", "follows_content")
+        .transform(_count_phrases, longest)
+        .where(f"is_content OR {may_be_inside}")
+        .transform(_score_terms)
         .transform(_describe_phrases, longest)
         .where("score_0 IS NOT NULL")
         .selectExpr(
             "post_id",
-            "place",
-            "int(shiftright(place, 32)) AS first_sent",
-            "int(place & 4294967295) AS first_pos",
+            "place_0 AS place",
+            "int(shiftright(place_0, 32)) AS first_sent",
+            "int(place_0 & 4294967295) AS first_pos",
             f"stack({len(options)}, {', '.join(options)}) AS (n_words, keyword, tf, score)",
         )
         .where("score IS NOT NULL")
@@ -180,28 +187,7 @@ def _placed_tokens(posts: DataFrame, stop_words: DataFrame, longest: int) -> Dat
     )
 
 
-def _measure(tokens: DataFrame, longest: int) -> DataFrame:
-    """Give each token the statistics and the score of its term.
-
-    Windows cannot count distinct values, so the tokens of a term are put in order of right
-    neighbour, of sentence and of left neighbour in turn, and each pass takes along whatever else it
-    can tell. A pass costs in proportion to the width of its rows; counts are therefore turned into
-    features as early as possible, after which Spark stops carrying them.
-    """
-    return (
-        _by_following_words(tokens, longest)
-        .transform(yake.add_features, "casing")
-        .transform(_by_sentence)
-        .transform(yake.add_features, "frequency")
-        .transform(_by_left_neighbour)
-        .transform(yake.add_features, "spread")
-        .transform(_add_up_terms)
-        .transform(yake.add_features, "position", "relatedness")
-        .transform(yake.add_term_score)
-    )
-
-
-def _by_following_words(tokens: DataFrame, longest: int) -> DataFrame:
+def _count_phrases(tokens: DataFrame, longest: int) -> DataFrame:
     """Count each term, mark its distinct right neighbours, and count the longer phrases it starts.
 
     A term's first place serves as its ``term_id``, which later sorts compare faster than text. A
@@ -228,6 +214,26 @@ def _by_following_words(tokens: DataFrame, longest: int) -> DataFrame:
     )
 
 
+def _score_terms(tokens: DataFrame) -> DataFrame:
+    """Give each row of `_count_phrases` the other statistics and the score of its term.
+
+    Windows cannot count distinct values, so the tokens of a term are put in order of sentence and
+    then of left neighbour, and each pass takes along whatever else it can tell. A pass costs in
+    proportion to the width of its rows; counts are therefore turned into features as early as
+    possible, after which Spark stops carrying them.
+    """
+    return (
+        yake.add_features(tokens, "casing")
+        .transform(_by_sentence)
+        .transform(yake.add_features, "frequency")
+        .transform(_by_left_neighbour)
+        .transform(yake.add_features, "spread")
+        .transform(_add_up_terms)
+        .transform(yake.add_features, "position", "relatedness")
+        .transform(yake.add_term_score)
+    )
+
+
 def _by_sentence(tokens: DataFrame) -> DataFrame:
     """Number the distinct pairs of term and sentence, and describe how a post's counts spread."""
     order = "PARTITION BY post_id ORDER BY term_id, shiftright(place, 32)"
@@ -272,7 +278,7 @@ def _add_up_terms(tokens: DataFrame) -> DataFrame:
 def _describe_phrases(tokens: DataFrame, longest: int) -> DataFrame:
     """Give each token what `yake.phrase_score` needs to know of the words from there on."""
     in_text_order = "OVER (PARTITION BY post_id ORDER BY place)"
-    described = ("term", "score", "tf")
+    described = ("term", "place", "score", "tf")
     following = range(1, longest)
     return tokens.selectExpr(
         "*",

@@ -13,9 +13,6 @@ from threadpulse.functions import text
 from threadpulse.functions.prose import natural_sentences
 from threadpulse.operators.partitioning import as_lookup, gather_if_small
 
-# Most terms start with an ASCII letter, which spares them the regular expression.
-_HAS_LETTER = r"(term BETWEEN 'a' AND 'z' OR term RLIKE r'\p{L}')"
-
 
 def _carried(texts: DataFrame) -> list[str]:
     return [name for name in texts.columns if name != "text"]
@@ -86,8 +83,10 @@ def split_terms(texts: DataFrame) -> DataFrame:
     return tokens.withColumn("term", F.lower("term"))
 
 
-def mark_content(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add ``is_content``: the ``term`` has a letter and is no stop word.
+def mark_content(
+    tokens: DataFrame, stop_words: DataFrame, word: str = "term", flag: str = "is_content"
+) -> DataFrame:
+    """Add ``flag``: whether the term in column ``word`` has a letter and is no stop word.
 
     If ``stop_words`` has columns besides ``term``, such as a language, each stop word applies only
     to tokens with the same values in them.
@@ -95,9 +94,11 @@ def mark_content(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     renamed = {name: f"stop_{name}" for name in stop_words.columns}
     stops = as_lookup(gather_if_small(stop_words).distinct().withColumnsRenamed(renamed))
     same_scope = [f"{name} <=> stop_{name}" for name in stop_words.columns if name != "term"]
-    same = " AND ".join(["term = stop_term", *same_scope])
+    same = " AND ".join([f"{word} = stop_term", *same_scope])
+    # Most terms start with an ASCII letter, which spares them the regular expression.
+    has_letter = rf"({word} BETWEEN 'a' AND 'z' OR {word} RLIKE r'\p{{L}}')"
     return tokens.join(stops, F.expr(same), "left").selectExpr(
-        *tokens.columns, f"stop_term IS NULL AND {_HAS_LETTER} AS is_content"
+        *tokens.columns, f"stop_term IS NULL AND {has_letter} AS {flag}"
     )
 
 
