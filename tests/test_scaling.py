@@ -22,7 +22,7 @@ from tests.support.tables import (
 )
 from threadpulse.operators import graphs
 from threadpulse.operators.comments import comment_gaps
-from threadpulse.operators.partitioning import as_lookup, fits_broadcast
+from threadpulse.operators.partitioning import as_lookup, fits_broadcast, task_count
 from threadpulse.operators.ranking import number_rows
 from threadpulse.operators.visits import count_visits
 from threadpulse.queries import crawl, crawl_sql, keywords, sentiment, streams_sql
@@ -70,6 +70,14 @@ def test_broadcast_depends_on_a_known_size(spark, sample_dir):
         assert not fits_broadcast(lines)
 
 
+@pytest.mark.parametrize(
+    ("megabytes", "cores", "tasks"),
+    [(0, 8, 1), (2, 8, 8), (72, 8, 16), (2, 4000, 128), (10**8, 4000, 200_000)],
+)
+def test_tasks_come_in_whole_waves_unless_they_would_be_tiny(megabytes, cores, tasks):
+    assert task_count(megabytes * 2**20, cores) == tasks
+
+
 def test_a_hot_key_is_split_when_its_lookup_cannot_be_broadcast(spark):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.text import join_comments
 from threadpulse.operators.keywords import identify_posts
+from threadpulse.operators.listings import POST
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import SCORE, keyword_polarity, score_posts, score_texts
 from threadpulse.operators.tokens import mark_content
@@ -118,3 +120,38 @@ def truncation_impact(
         )
         .withColumn("outcome", outcome.otherwise("neither"))
     )
+
+
+def depth_impact(
+    posts: DataFrame, dictionaries: Dictionaries, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What the report would be if only the first 1, 2, 4, ... ``comments`` of a post were read.
+
+    Per ``depth``, it would have ``n_reported`` posts, lack ``n_missed`` of the usual report, and
+    hold ``n_spurious`` others. Depths that give a short post the same text share its score.
+    """
+    usual = settings.comments_per_post
+    depths = sorted({min(2**i, usual) for i in range(usual.bit_length() + 1)})
+    n_read = {depth: F.least(F.lit(depth), F.col("n_comments")) for depth in depths}
+    texts = (
+        posts.select(*POST, "comments", F.size("comments").alias("n_comments"))
+        .withColumn("n_read", F.explode(F.array_distinct(F.array(*n_read.values()))))
+        .withColumn("text", join_comments(F.slice("comments", 1, F.col("n_read"))))
+        .drop("comments")
+    )
+    reported = (
+        score_posts(identify_posts(texts), dictionaries, settings)
+        .where(F.col(SCORE) > 0)
+        .groupBy(*POST)
+        .agg(*(F.bool_or(F.col("n_read") == n).alias(f"at_{depth}") for depth, n in n_read.items()))
+    )
+
+    def outcome(depth: int) -> str:
+        return f"""struct(
+            {depth} AS depth,
+            count_if(at_{depth}) AS n_reported,
+            count_if(at_{usual} AND NOT at_{depth}) AS n_missed,
+            count_if(at_{depth} AND NOT at_{usual}) AS n_spurious)"""
+
+    outcomes = reported.agg(F.expr(f"array({', '.join(map(outcome, depths))}) AS outcomes"))
+    return outcomes.select(F.inline_outer("outcomes"))

@@ -1,10 +1,14 @@
 """Size-aware choices of how to partition and join."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text grows some fifty-fold from compressed Parquet to token rows; this much sorts in memory.
 TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
+# Less than this is done sooner than a task is started.
+MIN_BYTES_PER_TASK = 16 * 1024
 MAX_TASKS = 200_000
 
 
@@ -43,18 +47,23 @@ def gather_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if fits_broadcast(rows) else rows
 
 
+def task_count(size: int, cores: int) -> int:
+    """How many tasks to give ``size`` stored bytes of text: whole waves, so that no core idles."""
+    waves = math.ceil(size / (cores * TEXT_BYTES_PER_TASK))
+    return max(1, min(waves * cores, size // MIN_BYTES_PER_TASK, MAX_TASKS))
+
+
 def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
     """Partition texts by their key, in as many tasks as their size calls for.
 
     Done before they are exploded into tokens, this is the only shuffle that later groupings and
     windows within a text need.
     """
-    spark = texts.sparkSession
     size = input_bytes(texts)
     if size is None:
         return texts.repartition(key)
-    tasks = max(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_TASK)
-    return texts.repartition(min(tasks, MAX_TASKS), key)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(task_count(size, cores), key)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
@@ -62,5 +71,5 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     if size is not None and size < cores * TEXT_BYTES_PER_TASK:
-        return rows.repartition(cores, *key)
+        return rows.repartition(task_count(size, cores), *key)
     return rows

@@ -4,9 +4,14 @@ The operators take ``mentions``, the rows of `keywords.keyword_mentions`, and co
 anything else, so a keyword that a third of all posts have is soon only a few rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.days import is_on_days
+from threadpulse.operators.calendar import days_of, on_days
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.storage import materialize
@@ -120,3 +125,40 @@ def forecast_shares(mentions: DataFrame, posts: DataFrame, min_days: int = 3) ->
         )
         .where(F.col("n_days") >= min_days)
     )
+
+
+def backtest_forecast(mentions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per ``method``, the ``mean_error`` in foretelling the keywords' shares on the last day.
+
+    The 'line' of `forecast_shares` is fitted to the days before. It is worth following only if it
+    does better than the plain guesses: the share of the 'previous' day, and the 'mean' share.
+    """
+
+    def mean_share(chosen: Sequence[date]) -> Column:
+        share = F.when(is_on_days(chosen), F.col("count") / F.col("day_posts")).otherwise(0.0)
+        return F.try_divide(F.sum(share), F.lit(len(chosen)))
+
+    days = days_of(posts)
+    known, held_out = days[:-1], days[-1:]
+    mentions = materialize(mentions.select("run_date", "keyword"))
+    # One row per day, so the calendar bounds the broadcast.
+    day_sizes = posts.groupBy("run_date").agg(F.count("*").alias("day_posts"))
+    shares = (
+        mentions.groupBy("keyword", "run_date")
+        .count()
+        .join(F.broadcast(day_sizes), "run_date")
+        .groupBy("keyword")
+        .agg(
+            mean_share(held_out).alias("actual"),
+            mean_share(known[-1:]).alias("previous"),
+            mean_share(known).alias("mean"),
+        )
+    )
+    return (
+        forecast_shares(on_days(mentions, known), on_days(posts, known))
+        .withColumnRenamed("forecast", "line")
+        .join(shares, "keyword")
+        .unpivot("actual", ["line", "previous", "mean"], "method", "guess")
+        .groupBy("method")
+        .agg(F.count("*").alias("n_keywords"), F.expr("avg(abs(guess - actual)) AS mean_error"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions import links, text
 from threadpulse.operators.partitioning import as_lookup
+from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources import dictionaries
 from threadpulse.storage import materialize
 
@@ -43,6 +44,29 @@ def crawl_health(pages: DataFrame) -> DataFrame:
     )
 
 
+def stock_replies(
+    captures: DataFrame, settings: Settings = DEFAULTS, min_posts: int = 3
+) -> DataFrame:
+    """Each ``body`` that was captured among the leading comments of ``min_posts`` posts or more.
+
+    A notice that a bot pins above every thread lends all those posts its own keywords and mood, the
+    more so as early words weigh most. ``n_first`` counts the posts in which it came first.
+    """
+    leading = captures.where(F.col("pos").between(1, settings.comments_per_post))
+    return (
+        leading.where(F.col("body") != "")
+        .groupBy("body", "link")
+        .agg(F.min("pos").alias("best_pos"), F.max("run_date").alias("last_date"))
+        .groupBy("body")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_if(F.col("best_pos") == 1).alias("n_first"),
+            F.max("last_date").alias("last_date"),
+        )
+        .where(F.col("n_posts") >= min_posts)
+    )
+
+
 def forum_list_advice(entries: DataFrame, forums: DataFrame) -> DataFrame:
     """For each forum that is followed or turns up in listings, ``advice`` on following it.
 

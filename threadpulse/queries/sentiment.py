@@ -8,6 +8,7 @@ from threadpulse.operators.comments import present_comments
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import SCORE
 from threadpulse.plans.insight import positive_listed_posts
+from threadpulse.queries.crawl import post_comment_texts
 from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.text_files import recover_records
 
@@ -99,6 +100,13 @@ def truncation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.truncation_impact(on_site, data.dictionaries, data.settings)
 
 
+def comment_depth_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts the report would lose and gain if fewer comments of each were crawled."""
+    data = DataFolder(spark, data_dir)
+    posts = sentiment.site_posts(post_comment_texts(spark, data_dir), data.settings)
+    return evaluation.depth_impact(posts, data.dictionaries, data.settings)
+
+
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     posts = sentiment.site_posts(data.table("post_texts"), data.settings)

@@ -185,3 +185,21 @@ FROM records LEFT JOIN (
 ) USING (file_name, line_no)
 WHERE contains(link, 'old.forum')
 """
+
+COMMENT_DEPTH_IMPACT_SQL = f"""
+WITH texts AS (
+    SELECT struct_pack(run_date, forum, link, depth) AS id,
+           array_to_string(comments[:depth], ' ') AS text
+    FROM (SELECT *, unnest([1, 2, 4, 8]) AS depth FROM ({POST_COMMENT_TEXTS_SQL}))
+    WHERE contains(link, 'old.forum')
+), {SENTIMENT_STEPS},
+reported AS (
+    SELECT id.depth, bool_or(id.depth = 8) OVER post AS is_usual
+    FROM scores WHERE result_score_double > 0
+    WINDOW post AS (PARTITION BY id.run_date, id.forum, id.link)
+)
+SELECT depth, count(is_usual) AS n_reported,
+       (SELECT count(*) FROM reported WHERE depth = 8) - count(*) FILTER (is_usual) AS n_missed,
+       count(*) FILTER (NOT is_usual) AS n_spurious
+FROM (SELECT unnest([1, 2, 4, 8]) AS depth) LEFT JOIN reported USING (depth) GROUP BY depth
+"""

@@ -29,6 +29,12 @@ def keyword_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_shares(_mentions(data), data.table("post_texts"))
 
 
+def keyword_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the forecast missed the last day's keyword shares, next to two plain guesses."""
+    data = DataFolder(spark, data_dir)
+    return trends.backtest_forecast(_mentions(data), data.table("post_texts"))
+
+
 def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which forum each keyword came up first, and how many days other forums took to follow."""
     return trends.keyword_spread(_mentions(DataFolder(spark, data_dir)))

@@ -56,6 +56,32 @@ SELECT keyword, count(n_posts) AS n_days, round(regr_slope(share, x), 12) + 0 AS
 FROM shares GROUP BY keyword
 """
 
+KEYWORD_FORECAST_ERRORS_SQL = f"""{FOR_MENTIONS},
+days AS (
+    SELECT run_date, count(*) AS day_posts, row_number() OVER (ORDER BY run_date DESC) - 1 AS age
+    FROM post_texts GROUP BY run_date
+),
+shares AS (
+    SELECT keyword, n_posts, age, coalesce(n_posts, 0) / day_posts AS share,
+           run_date - (SELECT run_date FROM days WHERE age = 1) - 1 AS x
+    FROM (
+        SELECT keyword, unnest((SELECT list(run_date) FROM days)) AS run_date
+        FROM daily JOIN days USING (run_date) WHERE age > 0 GROUP BY keyword HAVING count(*) >= 3
+    ) JOIN days USING (run_date) LEFT JOIN daily USING (keyword, run_date)
+),
+guesses AS (
+    SELECT max(share) FILTER (age = 0) AS actual, unnest(['line', 'previous', 'mean']) AS method,
+           unnest([
+               round(least(greatest(regr_intercept(share, x) FILTER (age > 0), 0), 1), 12),
+               max(share) FILTER (age = 1),
+               avg(share) FILTER (age > 0)
+           ]) AS guess
+    FROM shares GROUP BY keyword
+)
+SELECT method, count(*) AS n_keywords, avg(abs(guess - actual)) AS mean_error
+FROM guesses GROUP BY method
+"""
+
 KEYWORD_SPREAD_SQL = f"""{FOR_MENTIONS},
 arrivals AS (
     SELECT keyword, forum, min(run_date) AS arrival, count(*) AS n,

@@ -11,6 +11,12 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.crawl_health(DataFolder(spark, data_dir).table("fetched_pages"))
 
 
+def stock_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that recur word for word near the top of many posts, and sway their keywords."""
+    data = DataFolder(spark, data_dir)
+    return upkeep.stock_replies(data.table("post_comments"), data.settings)
+
+
 def forum_list_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which followed forums have gone quiet, and which others draw enough comments to follow."""
     return upkeep.forum_list_advice(*DataFolder(spark, data_dir).tables("post_links", "forums"))

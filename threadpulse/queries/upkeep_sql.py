@@ -27,6 +27,12 @@ SELECT run_date, if(ends_with(url, '?sort=top'), 'thread', 'listing') AS kind,
 FROM attempts GROUP BY ALL
 """
 
+STOCK_REPLIES_SQL = """
+SELECT body, count(DISTINCT link) AS n_posts, count(DISTINCT link) FILTER (pos = 1) AS n_first,
+       max(run_date) AS last_date
+FROM post_comments WHERE pos BETWEEN 1 AND 8 AND body <> '' GROUP BY body HAVING n_posts >= 3
+"""
+
 FORUM_LIST_ADVICE_SQL = f"""
 WITH posts AS (
     SELECT forum, link, max({SHOWN_COMMENTS}) AS shown
