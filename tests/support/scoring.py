@@ -61,7 +61,10 @@ def term_scores(text: str, stop_words: Collection[str]) -> dict[str, float]:
         after[one].append(other)
         before[other].append(one)
 
+    if not uses:
+        return {}
     counts = [len(found) for found in uses.values()]
+    max_tf, usual_tf = max(counts), statistics.fmean(counts) + statistics.pstdev(counts)
     scores = {}
     for term, found in uses.items():
         tf = len(found)
@@ -72,9 +75,9 @@ def term_scores(text: str, stop_words: Collection[str]) -> dict[str, float]:
         )
         capitals = sum(pos > 0 and bool(regex.match(r"\p{Lu}", token)) for _, pos, token in found)
         variety = sum(len(set(side)) / len(side) for side in (before[term], after[term]) if side)
-        related = 1 + variety * tf / max(counts)
+        related = 1 + variety * tf / max_tf
         casing = max(acronyms, capitals) / (1 + math.log(tf))
-        frequency = tf / (statistics.fmean(counts) + statistics.pstdev(counts))
+        frequency = tf / usual_tf
         position = math.log(math.log(3 + statistics.median(sentences)))
         spread = len(sentences) / n_sentences
         scores[term] = related * position / (casing + (frequency + spread) / related)
