@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,30 +101,59 @@ def test_a_learned_lexicon_can_be_loaded_for_scoring(spark, dictionaries, tmp_pa
     assert_rows(lexicon, [("lit", "positive"), ("mid", "negative")])
 
 
+def topics_of(spark, rows: list[tuple], dictionaries) -> list[tuple]:
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    posts = frame(spark, "post_id bigint, run_date date, text string", numbered)
+    return rows_of(daily_topics(posts, dictionaries.stop_words, n_topics=2))
+
+
 def test_planted_topics_are_found_and_followed(spark, dictionaries):
     themes = ["oven flour dough yeast crust".split(), "comet orbit rocket moon probe".split()]
     rng = random.Random(6)
     plan = [(DAY_1, 0)] * 80 + [(DAY_1, 1)] * 20 + [(DAY_2, 0)] * 30 + [(DAY_2, 1)] * 70
     rows = [(day, " the ".join(rng.choices(themes[theme], k=20))) for day, theme in plan]
-    rows += [(DAY_1, None), (DAY_1, "the of"), (DAY_2, "unheard")]
-    posts = frame(
-        spark, "post_id bigint, run_date date, text string", [(i, *r) for i, r in enumerate(rows)]
-    )
+    rows += [(DAY_1, None), (DAY_1, "the of"), (DAY_2, ""), (DAY_2, "42")]
 
-    topics = rows_of(daily_topics(posts, dictionaries.stop_words, n_topics=2))
     found = {}
-    for day, _, name, n_posts, share in topics:
-        found[day, [set(theme) for theme in themes].index(set(name.split(", ")))] = n_posts
-        assert share == pytest.approx(n_posts / 100, abs=0.03)
-    assert found == Counter(plan)
+    for day, _, name, n_posts, share in topics_of(spark, rows, dictionaries):
+        theme = name and [set(theme) for theme in themes].index(set(name.split(", ")))
+        found[day, theme] = n_posts
+        assert share == pytest.approx(n_posts / 102, abs=0.03)
+    assert found == Counter(plan + [(DAY_1, None), (DAY_2, None)] * 2)
+
+
+def test_a_theme_of_the_rarest_words_is_found_in_a_large_vocabulary(spark, dictionaries):
+    rows = [(DAY_1, " ".join(f"common{i}" for i in range(21_000)))] * 2
+    rows += [(DAY_2, " ".join(f"rare{i}" for i in range(9000)))]
+    topics = [row for row in topics_of(spark, rows, dictionaries) if row[3]]
+    assert sorted((day, n_posts) for day, _, _, n_posts, _ in topics) == [(DAY_1, 2), (DAY_2, 1)]
+    assert all(name.count("rare") == 5 * (day == DAY_2) for day, _, name, *_ in topics)
 
 
 def test_topic_shares_add_up_for_every_day(spark, awkward_dir):
-    shares = defaultdict(float)
-    for day, *_, share in rows_of(learning.post_topic_model(spark, awkward_dir)):
+    shares, counts = defaultdict(float), Counter()
+    for day, *_, n_posts, share in rows_of(learning.post_topic_model(spark, awkward_dir)):
         shares[day] += share
-    days = {day for _, day, *_ in stored_rows(awkward_dir, "post_texts")}
-    assert shares == pytest.approx(dict.fromkeys(days, 1.0))
+        counts[day] += n_posts
+    assert counts == Counter(day for _, day, *_ in stored_rows(awkward_dir, "post_texts"))
+    assert shares == pytest.approx(dict.fromkeys(counts, 1.0))
+
+
+def test_similar_pairs_are_all_that_brute_force_finds(spark):
+    draw = np.random.default_rng(3)
+    senses = draw.exponential(size=(25, 30)) * (draw.random((25, 30)) < 0.3) + np.eye(25, 30)
+    vectors = senses.repeat(6, axis=0) * draw.exponential(size=(150, 30))
+    # The commonest word shares contexts with all others, and is like few of them.
+    vectors = np.vstack([vectors, np.ones(30)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(f"w{i}", i, f"c{j}", vectors[i, j]) for i, j in np.argwhere(vectors).tolist()]
+    meanings = frame(spark, "term string, uses bigint, context string, weight double", rows)
+    cosines = np.triu(vectors @ vectors.T, 1)
+    expected = [
+        (f"w{i}", f"w{j}", round(float(cosines[i, j]), 9)) for i, j in np.argwhere(cosines >= 0.7)
+    ]
+    assert len(expected) > 100
+    assert_rows(synonyms.similar_pairs(meanings, words_per_task=4), expected)
 
 
 def test_planted_synonyms_join_their_keywords(spark, dictionaries):
@@ -163,6 +193,12 @@ def test_chance_and_stock_replies_make_no_synonyms(spark):
     assert_rows(synonyms.similar_words(meanings), [])
 
 
+def test_a_repeated_text_counts_once_at_any_length(spark):
+    texts = ["short", "long " * 50]
+    captures = frame(spark, "capture_id bigint, body string", enumerate([*texts, None] * 3))
+    assert_rows(original_texts(captures), [(text,) for text in texts])
+
+
 def test_every_keyword_is_in_exactly_one_group(spark, awkward_dir):
     groups = rows_of(learning.learned_keyword_synonyms(spark, awkward_dir))
     mentions = Counter(row[2] for row in rows_of(run_sql(TOP_KEYWORDS_SQL, awkward_dir)))

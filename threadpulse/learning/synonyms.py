@@ -7,12 +7,12 @@ so unlike a trained embedding it needs no vocabulary on any single machine. Like
 can take opposites that are used alike, such as "hot" and "cold", for synonyms.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators.graphs import connected_components
-from threadpulse.operators.partitioning import as_lookup, use_all_cores
+from threadpulse.operators.partitioning import as_lookup, splittable, use_all_cores
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.operators.tokens import mark_content, tokenize
 from threadpulse.storage import materialize
@@ -62,44 +62,51 @@ def word_meanings(
     )
 
 
-def similar_words(meanings: DataFrame, min_similarity: float = 0.7, bands: int = 16) -> DataFrame:
-    """For each ``term`` that has one, the commoner ``synonym`` closest to it in ``similarity``.
+def similar_pairs(
+    meanings: DataFrame, min_similarity: float = 0.7, words_per_task: int = 1000
+) -> DataFrame:
+    """Every ``term`` and commoner ``synonym`` whose cosine ``similarity`` reaches the threshold.
 
-    Words are never compared all with all. Weighted MinHash puts similar ones into common buckets,
-    several times over, and each word is checked against the commonest word of its buckets by their
-    exact cosine. A pair can therefore be missed, but no reported pair is a mere collision.
+    No pair is missed, yet words are not compared all with all (Anastasiu and Karypis, "L2AP",
+    2014). Take each word's contexts from the rarest on. The cosine of two words is at most the
+    product of their lengths from their first shared context on, so they need only meet in contexts
+    where that product is large enough. A context in which many still meet is spread over several
+    tasks.
     """
-
-    def sampled_context(draw: int) -> str:
-        uniform = f"(shiftrightunsigned(xxhash64(context, {draw}), 11) + 1) / pow(2, 53)"
-        return f"min_by(xxhash64(context), -ln({uniform}) / weight)"
-
-    buckets = ", ".join(
-        f"xxhash64({band}, {sampled_context(2 * band)}, {sampled_context(2 * band + 1)})"
-        for band in range(bands)
+    vectors = materialize(meanings)
+    reach = vectors.groupBy("context").agg(F.count("*").alias("reach"))
+    from_commonest = Window.partitionBy("term").orderBy(F.desc("reach"), "context")
+    bound = min_similarity - 1e-9
+    leading = materialize(
+        vectors.join(as_lookup(reach), "context")
+        .withColumn("rest", F.sqrt(F.sum(F.col("weight") ** 2).over(from_commonest)))
+        .where(F.col("rest") >= bound)
+        .selectExpr("context", "struct(uses, term, rest) AS word")
     )
-    members = materialize(
-        meanings.groupBy("term", "uses")
-        .agg(F.expr(f"array({buckets}) AS buckets"))
-        .select("term", "uses", F.explode_outer("buckets").alias("bucket"))
-    )
-    leaders = members.groupBy("bucket").agg(F.expr("max_by(term, struct(uses, term)) AS synonym"))
+    sizes = leading.groupBy("context").agg(F.ceil(F.count("*") / words_per_task).alias("shares"))
+    sized = leading.join(as_lookup(sizes), "context")
+    rarer = sized.selectExpr("context", "pmod(xxhash64(word.term), shares) AS share", "word AS a")
+    commoner = sized.selectExpr("context", "explode(sequence(0, shares - 1)) AS share", "word AS b")
     candidates = (
-        members.join(as_lookup(leaders), "bucket")
-        .where("term <> synonym")
-        .groupBy("term")
-        .agg(F.collect_set("synonym").alias("synonyms"))
+        rarer.join(commoner, ["context", "share"])
+        .where((F.col("a") < F.col("b")) & (F.col("a.rest") * F.col("b.rest") >= bound))
+        .selectExpr("a.term", "b.term AS synonym")
+        .distinct()
     )
-    others = meanings.selectExpr("term AS synonym", "context", "weight AS other_weight")
-    similar = (
-        meanings.join(as_lookup(candidates), "term")
-        .withColumn("synonym", F.explode("synonyms"))
+    others = vectors.selectExpr("term AS synonym", "context", "weight AS other_weight")
+    return (
+        vectors.join(splittable(candidates), "term")
         .join(others, ["synonym", "context"])
         .groupBy("term", "synonym")
         .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    return top_per_group(similar, ["term"], [F.desc("similarity"), "synonym"], 1).drop("rank")
+
+
+def similar_words(meanings: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+    """Of the `similar_pairs`, the closest ``synonym`` of each ``term``."""
+    pairs = similar_pairs(meanings, min_similarity)
+    return top_per_group(pairs, ["term"], [F.desc("similarity"), "synonym"], 1).drop("rank")
 
 
 def group_keywords(mentions: DataFrame, synonyms: DataFrame) -> DataFrame:

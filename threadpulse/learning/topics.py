@@ -1,76 +1,87 @@
 """Learning the themes of all posts without labels, by latent Dirichlet allocation."""
 
-import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators.partitioning import cluster_texts
+from threadpulse.operators.ranking import top_per_group
 from threadpulse.operators.tokens import content_terms
-from threadpulse.sources.tables import empty_table
 from threadpulse.storage import materialize
 
-_SCHEMA = "run_date date, topic int, name string, n_posts bigint, share double"
-
 
 def daily_topics(
     posts: DataFrame,
     stop_words: DataFrame,
     n_topics: int = 10,
     n_leading: int = 5,
-    vocabulary_size: int = 20_000,
+    n_features: int = 2**16,
     passes: int = 10,
     seed: int = 1,
 ) -> DataFrame:
     """Per day and topic, the topic's ``name`` and its ``share`` of the day's posts.
 
-    A post is a mixture of topics, so a day's shares add up to 1; ``n_posts`` counts the posts in
-    which the topic is the strongest. Posts without any word of the vocabulary have no topic. The
-    model has ``n_topics * vocabulary_size`` numbers, however many posts it learns from.
+    A post is a mixture of topics, and ``n_posts`` counts those in which a topic is the strongest.
+    Posts without a content word have the null topic. So a day's shares add up to 1, and its counts
+    to its posts. Every term counts, however rare: terms are hashed to ``n_features``, which keeps
+    the model at a fixed size, and the topics are named from the real terms of their posts.
     """
-    texts = cluster_texts(posts.select("post_id", "run_date", "text"), "post_id")
+    texts = cluster_texts(posts.select("post_id", "text"), "post_id")
     bags = materialize(
         content_terms(texts, stop_words)
-        .groupBy("post_id", "run_date")
+        .groupBy("post_id")
         .agg(F.collect_list("term").alias("terms"))
         .sortWithinPartitions("post_id")
     )
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=2
-    ).fit(bags)
-    if not counter.vocabulary:
-        return empty_table(posts.sparkSession, _SCHEMA)
-
-    counts = counter.transform(bags)
-    model = LDA(
-        k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed
-    ).fit(counts)
-    names = _name_topics(model.topicsMatrix().toArray(), counter.vocabulary, n_leading)
-
-    mixture = F.col("mixture")
-    return (
-        model.transform(counts)
-        .select("run_date", vector_to_array("topicDistribution").alias("mixture"))
-        .withColumn("strongest", F.array_position(mixture, F.array_max(mixture)) - 1)
-        .select("run_date", "strongest", F.posexplode_outer(mixture).alias("topic", "part"))
-        .where("part > 0")
-        .groupBy("run_date", "topic")
-        .agg(F.expr("count_if(topic = strongest) AS n_posts"), F.sum("part").alias("mass"))
-        .select(
-            "run_date",
-            "topic",
-            F.lit(names)[F.col("topic")].alias("name"),
-            "n_posts",
-            (F.col("mass") / F.sum("mass").over(Window.partitionBy("run_date"))).alias("share"),
+    if bags.isEmpty():
+        mixed = bags.withColumn("mixture", F.array().cast("array<double>"))
+    else:
+        counts = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=n_features
+        ).transform(bags)
+        learner = LDA(
+            k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed
         )
+        mixture = vector_to_array("topicDistribution").alias("mixture")
+        mixed = materialize(learner.fit(counts).transform(counts).select(*bags.columns, mixture))
+
+    parts = (
+        posts.select("post_id", "run_date")
+        .join(mixed.drop("terms"), "post_id", "left")
+        .selectExpr("*", "array_position(mixture, array_max(mixture)) - 1 AS strongest")
+        .selectExpr("run_date", "strongest", "posexplode_outer(mixture) AS (topic, part)")
+    )
+    days = parts.groupBy("run_date", "topic").agg(
+        F.expr("count_if(topic <=> strongest) AS n_posts"), F.expr("sum(coalesce(part, 1)) AS mass")
     )
+    share = F.col("mass") / F.sum("mass").over(Window.partitionBy("run_date"))
+    # There is one name for each topic, which bounds the broadcast.
+    named = days.join(F.broadcast(_name_topics(mixed, n_topics, n_leading)), "topic", "left")
+    return named.select("run_date", "topic", "name", "n_posts", share.alias("share"))
 
 
-def _name_topics(weights: np.ndarray, vocabulary: list[str], n_leading: int) -> list[str]:
+def _name_topics(mixed: DataFrame, n_topics: int, n_leading: int) -> DataFrame:
     """Each topic's leading terms: those that are common in it, and more so than elsewhere."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    leading = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:n_leading]
-    return [", ".join(vocabulary[term] for term in terms) for terms in leading.T]
+
+    def per_topic(template: str) -> str:
+        return f"array({', '.join(template.format(topic) for topic in range(n_topics))})"
+
+    (usual,) = mixed.selectExpr(
+        per_topic("sum(size(terms) * mixture[{}]) / sum(size(terms))")
+    ).first()
+    expected = F.col("total") * F.lit(usual).cast("array<double>")[F.col("topic")]
+    uses = (
+        mixed.select(F.explode("terms").alias("term"), "mixture")
+        .groupBy("term")
+        .agg(F.count("*").alias("total"), F.expr(per_topic("sum(mixture[{}])")).alias("uses"))
+        .selectExpr("term", "total", "posexplode(uses) AS (topic, uses)")
+        .withColumn("weight", F.round(F.col("uses") * F.log(F.col("uses") / expected), 6))
+    )
+    return (
+        top_per_group(uses, ["topic"], [F.desc("weight"), "term"], n_leading)
+        .groupBy("topic")
+        .agg(F.array_join(collect_in_order(F.col("term"), F.col("rank")), ", ").alias("name"))
+    )

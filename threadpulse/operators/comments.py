@@ -30,14 +30,9 @@ def capture_texts(captures: DataFrame) -> DataFrame:
     return captures.where("body IS NOT NULL").selectExpr("capture_id", "body AS text").distinct()
 
 
-def original_texts(captures: DataFrame, short: int = 40) -> DataFrame:
-    """Like `capture_texts`, but a text that is pasted again and again, as by a bot, counts once.
-
-    Texts of up to ``short`` characters count each time, since people write those independently.
-    """
-    own_id = F.when(F.length("body") <= short, F.col("capture_id"))
-    texts = captures.where("body IS NOT NULL").select(own_id, F.col("body").alias("text"))
-    return texts.distinct().select("text")
+def original_texts(captures: DataFrame) -> DataFrame:
+    """Each distinct ``text`` once, however often a bot or anyone else has pasted it."""
+    return captures.where("body IS NOT NULL").selectExpr("body AS text").distinct()
 
 
 def top_comments(captures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
