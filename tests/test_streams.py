@@ -8,7 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.sql import run_sql
-from tests.support.tables import DAY_1, arrow_table, assert_rows, at, frame, rows_of, stored_rows
+from tests.support.tables import (
+    DAY_1,
+    arrow_table,
+    assert_rows,
+    at,
+    frame,
+    link,
+    rows_of,
+    stored_rows,
+    thread,
+)
+from threadpulse.operators.visits import count_visits
 from threadpulse.queries import streams_sql
 from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.tables import stream_table
@@ -90,18 +101,35 @@ def test_a_whole_delivery_repeated_later_changes_nothing(spark, awkward_dir, tmp
         assert_rows(job.catch_up(stream_table(spark, str(tmp_path), "post_comments")), expected)
 
 
-def test_the_monitor_forgets_what_lies_beyond_its_horizon(spark, tmp_path):
+def test_the_monitor_counts_a_backlog_and_no_copies(spark, tmp_path):
     folder = tmp_path / "post_comments.parquet"
     folder.mkdir()
-    job = DeliveryMonitor(spark, str(tmp_path / "job"), horizon="2 hours")
-    for delivery, hours in enumerate([[0, 1], [1, 9], [0, 9, 10]]):
+    job = DeliveryMonitor(spark, str(tmp_path / "job"))
+    for delivery, hours in enumerate([[900, 901], [0, 1, 2], [0, 900]]):
         captures = [(hour, DAY_1, "pets", "a", 1, "text", at(0), at(hour)) for hour in hours]
         pq.write_table(arrow_table("post_comments", captures), folder / f"{delivery}.parquet")
-        query = job.start(stream_table(spark, str(tmp_path), "post_comments"))
-        query.awaitTermination()
+        job.catch_up(stream_table(spark, str(tmp_path), "post_comments"))
+    assert_rows(job.result(), [(at(h), 1, 0, int(h > 1), h * 3600) for h in [0, 1, 2, 900, 901]])
 
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
-    assert_rows(job.result(), [(at(h), 1, 0, int(h > 1), h * 3600) for h in [0, 1, 9, 10]])
+
+def test_a_new_capture_does_not_recount_its_thread(spark, tmp_path, monkeypatch):
+    job, counted = Visits(spark, str(tmp_path)), []
+
+    def deliver(batch_id: int, entries: list[tuple], capture_ids: range) -> None:
+        captures = [(i, DAY_1, "pets", thread("a"), 1, None, at(0.5), at(1)) for i in capture_ids]
+        tables = frame(spark, "post_links", entries), frame(spark, "post_comments", captures)
+        job.apply(crawl_events(*tables), batch_id)
+
+    def counting(entries, captures):
+        counted.extend(rows_of(captures.select("capture_id")))
+        return count_visits(entries, captures)
+
+    entry = (DAY_1, "pets", 0, link("a"), None, at(0))
+    deliver(0, [entry], range(50))
+    monkeypatch.setattr("threadpulse.streaming.visits.count_visits", counting)
+    deliver(1, [entry], range(49, 51))
+    assert counted == [(50,)]
+    assert_rows(job.result(), [(*entry[:4], 51, at(0.5))])
 
 
 def test_only_a_newer_version_withdraws_a_report(spark, dictionaries, tmp_path):

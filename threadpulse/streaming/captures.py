@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.operators.calendar import days_of
 from threadpulse.operators.comments import fill_slots, read_slots, slot_columns, with_text
@@ -121,58 +120,38 @@ class ForumMood(StreamJob):
 class DeliveryMonitor(StreamJob):
     """Counts per hour of arrival how many captures came in, and how many were unreadable or late.
 
-    A crawler that stalls, or a site that starts to refuse it, shows here within the hour. A copy
-    keeps the arrival time of its original, so Spark need remember captures and hours only for the
-    ``horizon``: whatever it is handed later than that counts as a copy.
+    A crawler that stalls, or a site that starts to refuse it, shows here within the hour. Each
+    capture counts once, also if it is handed over days after later ones, as in a backlog.
     """
 
-    _MEASURES = ("n_captures", "n_unreadable", "n_late", "longest_delay_seconds")
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str = "3 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._horizon = horizon
-        # An hour's measures only ever grow, so the greatest are the current ones.
-        self._hours = MergedTable(
-            spark,
-            f"{folder}/hours",
-            "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in self._MEASURES),
-            lambda hours: hours.groupBy("hour_start").agg(
-                *(F.max(name).alias(name) for name in self._MEASURES)
-            ),
-        )
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with one state store per core, as every batch has to commit each of them.
-
-        The stream copies the session's settings as it starts, and keeps that number for good.
-        """
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.spark.sparkContext.defaultParallelism)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(setting, usual)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.selectExpr(
-                "capture_id",
-                "arrived_at",
-                "body IS NULL AS is_unreadable",
-                f"{_IS_LATE} AS is_late",
-                "unix_seconds(arrived_at) - unix_seconds(fetched_at) AS delay",
-            )
-            .withWatermark("arrived_at", self._horizon)
-            .dropDuplicates(["capture_id", "arrived_at"])
-            .groupBy(F.window("arrived_at", "1 hour"))
-            .agg(F.count("*"), F.count_if("is_unreadable"), F.count_if("is_late"), F.max("delay"))
-            .toDF("window", *self._MEASURES)
-            .select(F.col("window.start").alias("hour_start"), *self._MEASURES)
+        schema = (
+            "hour_start timestamp, n_captures bigint, n_unreadable bigint, n_late bigint, "
+            "longest_delay_seconds bigint"
         )
+        self._deliveries = BatchTable(spark, f"{folder}/deliveries", f"capture_id bigint, {schema}")
+        self._hours = MergedTable(spark, f"{folder}/hours", schema, self._add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.merge(batch)
+        deliveries = batch.selectExpr(
+            "run_date",
+            "capture_id",
+            "window(arrived_at, '1 hour').start AS hour_start",
+            "1L AS n_captures",
+            "bigint(body IS NULL) AS n_unreadable",
+            f"bigint({_IS_LATE}) AS n_late",
+            "unix_seconds(arrived_at) - unix_seconds(fetched_at) AS longest_delay_seconds",
+        )
+        new = self._deliveries.append_unseen(deliveries, batch_id, "capture_id")
+        self._hours.merge(self._add_up(new), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(
+            *(F.sum(name).alias(name) for name in ("n_captures", "n_unreadable", "n_late")),
+            F.max("longest_delay_seconds").alias("longest_delay_seconds"),
+        )

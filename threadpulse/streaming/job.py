@@ -1,9 +1,8 @@
 """What the streaming jobs have in common.
 
 Rows may arrive days late and must still count in a report, so no watermark could ever free Spark's
-state store, which would grow for as long as the stream runs. Those jobs keep their state in tables
-instead, and a batch reads no more of them than the days that it touches. Only a job that goes by
-the time of arrival can leave its state to Spark.
+state store, which would grow for as long as the stream runs. The jobs keep their state in tables
+instead, and a batch reads no more of them than the days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -30,10 +29,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that Spark runs on the stream itself; a batch holds the rows they changed."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
@@ -46,9 +41,7 @@ class StreamJob(ABC):
         """Take a batch ``every`` so often, such as "5 minutes", or only what is there by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(staging_scope()(self.apply))
+            stream.writeStream.foreachBatch(staging_scope()(self.apply))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -87,12 +80,22 @@ class BatchTable:
             days = self._days.written(self._spark, days)
         return self._days.read(self._spark, days)
 
-    def unseen(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """The batch's distinct rows whose ``key`` no earlier batch stored for their day.
+    def unseen(self, batch: DataFrame, batch_id: int, number: str, *scope: str) -> DataFrame:
+        """The batch's distinct rows that no earlier batch stored.
 
-        The stored keys are first narrowed to those of the batch. While the batch is small enough to
+        A row is known by its ``number`` within its day and ``scope``. Only the batch's days and
+        range of numbers are read, and then narrowed to its keys. While the batch is small enough to
         broadcast, that spares them a shuffle, which would grow with every batch of the day.
         """
-        earlier = self.read(days_of(batch)).where(F.col("batch_id") < batch_id)
-        repeated = earlier.select(key).join(batch.select(key), key, "semi")
+        days, low, high = batch.agg(F.collect_set("run_date"), F.min(number), F.max(number)).first()
+        earlier = self.read(days).where(
+            (F.col("batch_id") < batch_id) & F.col(number).between(low, high)
+        )
+        key = ["run_date", *scope, number]
+        repeated = earlier.select(*key).join(batch.select(*key), key, "semi")
         return batch.distinct().join(repeated, key, "anti")
+
+    def append_unseen(self, batch: DataFrame, batch_id: int, number: str, *scope: str) -> DataFrame:
+        """Store the `unseen` rows of a batch, and read them back."""
+        self.append(self.unseen(batch, batch_id, number, *scope), batch_id)
+        return self.read(days_of(batch)).where(F.col("batch_id") == batch_id)

@@ -24,36 +24,57 @@ def crawl_events(entries: DataFrame, captures: DataFrame) -> DataFrame:
 class Visits(StreamJob):
     """Keeps count of the comments that were captured within an hour of their post being listed.
 
-    Either side may come first by any margin, so the keys and times of both are stored, and a batch
-    counts anew for the threads that it touches. Counts only ever grow, so the greatest is current.
+    Either side may come first by any margin, so the keys and times of both are stored. A batch adds
+    what its new captures give all entries, and what earlier captures give its new entries. So the
+    captures of a busy thread are read again only if that thread is listed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = BatchTable(
+        self._entries = BatchTable(
             spark,
-            f"{folder}/events",
-            "forum string, thread string, pos int, link string, seen_at timestamp, "
-            "capture_id bigint, fetched_at timestamp",
+            f"{folder}/entries",
+            "forum string, pos int, link string, thread string, seen_at timestamp",
+        )
+        self._captures = BatchTable(
+            spark,
+            f"{folder}/captures",
+            "forum string, thread string, capture_id bigint, fetched_at timestamp",
         )
         self._visits = MergedTable(
             spark,
             f"{folder}/visits",
             "run_date date, forum string, pos int, link string, n_captures bigint, "
             "first_fetched_at timestamp",
-            lambda visits: visits.groupBy(*ENTRY, "link").agg(
-                F.max("n_captures").alias("n_captures"),
-                F.min("first_fetched_at").alias("first_fetched_at"),
-            ),
+            _add_up,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.append(batch, batch_id)
-        touched = as_lookup(batch.select(*THREAD).distinct())
-        events = self._events.read(days_of(batch)).join(touched, THREAD, "semi")
-        is_capture = F.col("capture_id").isNotNull()
-        captures = events.where(is_capture).withColumn("link", F.col("thread"))
-        self._visits.merge(count_visits(events.where(~is_capture), captures), batch_id)
+        listed = batch.where("capture_id IS NULL").select(*ENTRY, "link", "thread", "seen_at")
+        captured = batch.where("capture_id IS NOT NULL").select(*THREAD, "capture_id", "fetched_at")
+        new_entries = self._entries.append_unseen(listed, batch_id, "pos", "forum")
+        new_captures = self._captures.append_unseen(captured, batch_id, "capture_id")
+
+        entries = _of_threads(self._entries.read(days_of(batch)), batch)
+        gains = _count(entries, new_captures)
+        if batch_id and (days := days_of(new_entries)):
+            earlier = self._captures.read(days).where(F.col("batch_id") < batch_id)
+            gains = _add_up(gains.union(_count(new_entries, _of_threads(earlier, new_entries))))
+        self._visits.merge(gains, batch_id)
 
     def result(self) -> DataFrame:
         return self._visits.read()
+
+
+def _of_threads(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(as_lookup(others.select(*THREAD).distinct()), THREAD, "semi")
+
+
+def _count(entries: DataFrame, captures: DataFrame) -> DataFrame:
+    return count_visits(entries, captures.withColumnRenamed("thread", "link"))
+
+
+def _add_up(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*ENTRY, "link").agg(
+        F.sum("n_captures").alias("n_captures"), F.min("first_fetched_at").alias("first_fetched_at")
+    )
