@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.operators.partitioning import as_lookup, fits_broadcast, splittable
+from threadpulse.operators.partitioning import as_lookup, splittable
 from threadpulse.storage import materialize
 
 # So many steps run as one plan before their result is stored and the lineage is cut.
@@ -80,12 +80,8 @@ def _arcs_and_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _iterate(flows: DataFrame, values: DataFrame, steps: int, inflow: float = 0.0) -> DataFrame:
-    """In each step, give every node ``inflow`` plus its ``share`` of each ``source``'s values.
-
-    A graph that is small enough to broadcast is not worth two shuffles for every step.
-    """
+    """In each step, give every node ``inflow`` plus its ``share`` of each ``source``'s values."""
     flows = materialize(flows)
-    is_small = fits_broadcast(flows)
     sums = [
         (inflow + F.sum(F.col("share") * F.col(name))).alias(name)
         for name in values.drop("node").columns
@@ -94,9 +90,5 @@ def _iterate(flows: DataFrame, values: DataFrame, steps: int, inflow: float = 0.
         if done and done % STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
         senders = values.withColumnRenamed("node", "source")
-        if is_small:
-            sent = senders.coalesce(1).join(F.broadcast(flows), "source")
-        else:
-            sent = flows.join(splittable(senders), "source")
-        values = sent.groupBy("node").agg(*sums)
+        values = flows.join(splittable(senders), "source").groupBy("node").agg(*sums)
     return values
