@@ -38,6 +38,11 @@ def at(hours: float) -> datetime:
     return datetime(2024, 2, 28, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def day(number: int) -> date:
+    """The day that many days after the first."""
+    return DAY_1 + timedelta(days=number)
+
+
 def link(code: str, forum: str = "pets") -> str:
     return f"{SITE}/r/{forum}/comments/{code}/title/"
 

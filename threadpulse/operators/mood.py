@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.significance import fisher_exact
 from threadpulse.operators.listings import POST
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.operators.sentiment import SCORE, score_texts
@@ -65,25 +66,24 @@ def forum_positivity(scored_posts: DataFrame) -> DataFrame:
     )
 
 
-def mood_shifts(scored_posts: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """Per day and forum, how far its share of positive posts departs from the week before.
+def mood_shifts(scored_posts: DataFrame, significance: float = 0.05) -> DataFrame:
+    """Per day and forum, whether its share of positive posts departs from the week before.
 
-    ``z_score`` measures the difference in standard errors, so that a few posts in a small forum
-    raise no alarm. ``shift`` is 'up' or 'down' beyond the ``threshold``, and null otherwise.
+    ``p_value`` is that of Fisher's exact test, so that a few posts in a small forum raise no alarm.
+    ``shift`` is 'up' or 'down' if it is below the ``significance``, and null otherwise.
     """
     week = Window.partitionBy("forum").orderBy(F.unix_date("run_date")).rangeBetween(-7, -1)
     n, positive = F.col("n_posts"), F.col("n_positive")
-    prior_n, prior_positive = F.sum(n).over(week), F.sum(positive).over(week)
-    pooled = (positive + prior_positive) / (n + prior_n)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / prior_n))
-    share, prior_share, z_score = F.col("positive_share"), F.col("prior_share"), F.col("z_score")
+    prior_n, prior_positive = F.col("prior_n"), F.col("prior_positive")
+    direction = F.expr("if(positive_share > prior_share, 'up', 'down')")
     return (
         forum_positivity(scored_posts)
-        .withColumns({"prior_share": prior_positive / prior_n, "error": error})
-        .where(prior_share.isNotNull())
-        .withColumn("z_score", F.round(F.try_divide(share - prior_share, "error"), 9))
-        .withColumn("shift", F.when(z_score > threshold, "up").when(z_score < -threshold, "down"))
-        .select("run_date", "forum", n, share, prior_share, z_score, "shift")
+        .withColumns({"prior_n": F.sum(n).over(week), "prior_positive": F.sum(positive).over(week)})
+        .where(prior_n.isNotNull())
+        .withColumn("prior_share", prior_positive / prior_n)
+        .withColumn("p_value", fisher_exact(positive, n, prior_positive, prior_n))
+        .withColumn("shift", F.when(F.round("p_value", 9) < significance, direction))
+        .select("run_date", "forum", n, "positive_share", "prior_share", "p_value", "shift")
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions import links, text
+from threadpulse.operators.calendar import days_of
+from threadpulse.operators.comments import fill_slots, read_slots
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources import dictionaries
@@ -47,39 +49,47 @@ def crawl_health(pages: DataFrame) -> DataFrame:
 def stock_replies(
     captures: DataFrame, settings: Settings = DEFAULTS, min_posts: int = 3
 ) -> DataFrame:
-    """Each ``body`` that was captured among the leading comments of ``min_posts`` posts or more.
+    """Each ``body`` that is part of the texts of ``min_posts`` posts or more.
 
     A notice that a bot pins above every thread lends all those posts its own keywords and mood, the
-    more so as early words weigh most. ``n_first`` counts the posts in which it came first.
+    more so as early words weigh most. ``n_first`` counts the posts in which it came first. Captures
+    that were superseded or lie behind a gap reach no text, and do not count.
     """
     leading = captures.where(F.col("pos").between(1, settings.comments_per_post))
     return (
-        leading.where(F.col("body") != "")
+        read_slots(fill_slots(leading, settings), settings)
+        .selectExpr("run_date", "link", "posexplode(comments) AS (pos, body)")
+        .where(F.col("body") != "")
         .groupBy("body", "link")
         .agg(F.min("pos").alias("best_pos"), F.max("run_date").alias("last_date"))
         .groupBy("body")
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if(F.col("best_pos") == 1).alias("n_first"),
+            F.count_if(F.col("best_pos") == 0).alias("n_first"),
             F.max("last_date").alias("last_date"),
         )
         .where(F.col("n_posts") >= min_posts)
     )
 
 
-def forum_list_advice(entries: DataFrame, forums: DataFrame) -> DataFrame:
+def forum_list_advice(entries: DataFrame, forums: DataFrame, quiet_runs: int = 7) -> DataFrame:
     """For each forum that is followed or turns up in listings, ``advice`` on following it.
 
-    A followed forum is to 'keep', or to 'drop' if it never had a post. Another is a 'respelling'
-    if only its case sets it apart from a followed one. It is worth a 'follow' if its posts draw at
-    least as many comments as those of the average followed forum, and else one to 'ignore'.
+    A forum has gone quiet if its ``last_date`` with a listed post is not among the last
+    ``quiet_runs`` days of the crawl. A followed forum is then to 'drop', and otherwise to 'keep'.
+    Another is a 'respelling' if only its case sets it apart from a followed one. It is worth a
+    'follow' if it is not quiet and its posts draw at least as many comments as those of the average
+    followed forum, and else one to 'ignore'.
     """
+    is_active = F.col("last_date").isin(days_of(entries)[-quiet_runs:])
+    last_date = F.max("last_date").alias("last_date")
     listed = (
         entries.where(links.is_post_link(F.col("link")))
+        .withColumnRenamed("run_date", "last_date")
         .groupBy("forum", "link")
-        .agg(F.max(links.shown_comments(F.col("caption"))).alias("shown"))
+        .agg(F.max(links.shown_comments(F.col("caption"))).alias("shown"), last_date)
         .groupBy("forum")
-        .agg(F.count("*").alias("n_posts"), F.avg("shown").alias("mean_comments"))
+        .agg(F.count("*").alias("n_posts"), F.avg("shown").alias("mean_comments"), last_date)
     )
     followed = forums.select("forum", F.lit(True).alias("is_followed"))
     known = materialize(
@@ -88,9 +98,9 @@ def forum_list_advice(entries: DataFrame, forums: DataFrame) -> DataFrame:
     (usual,) = known.where("is_followed").agg(F.avg("mean_comments")).first()
     spellings = forums.select(F.lower("forum").alias("folded")).distinct()
     advice = (
-        F.when(F.col("is_followed"), F.when(F.col("n_posts") > 0, "keep").otherwise("drop"))
+        F.when(F.col("is_followed"), F.when(is_active, "keep").otherwise("drop"))
         .when(F.col("folded").isNotNull(), "respelling")
-        .when(F.col("mean_comments") >= F.lit(usual), "follow")
+        .when(is_active & (F.col("mean_comments") >= F.lit(usual)), "follow")
         .otherwise("ignore")
     )
     joined = known.join(as_lookup(spellings), F.lower("forum") == F.col("folded"), "left")

@@ -16,10 +16,10 @@ from threadpulse.queries.files_sql import (
 )
 from threadpulse.queries.keywords_sql import KEYWORD_STEPS, POST_TEXTS_STEP
 
-_FACTOR = """
+FACTOR = """
 CASE lag(label) OVER reach WHEN 'increment' THEN 2 WHEN 'decrement' THEN 0.5 WHEN 'revert' THEN -1
      ELSE 1 END::DOUBLE"""
-_CONTRIBUTION = "CASE label WHEN 'positive' THEN factor WHEN 'negative' THEN -factor ELSE 0 END"
+CONTRIBUTION = "CASE label WHEN 'positive' THEN factor WHEN 'negative' THEN -factor ELSE 0 END"
 
 SENTIMENT_STEPS = f"""{KEYWORD_STEPS},
 lexicon AS ({LOAD_SENTIMENT_LEXICON_SQL}),
@@ -30,8 +30,8 @@ meanings AS (
     LEFT JOIN lexicon ON word = coalesce(forms.lemma, term)
 ),
 keyword_words AS (
-    SELECT id, rank, word_pos, term AS word, lemma, label, {_FACTOR} AS factor,
-           {_CONTRIBUTION} AS contribution
+    SELECT id, rank, word_pos, term AS word, lemma, label, {FACTOR} AS factor,
+           {CONTRIBUTION} AS contribution
     FROM (
         SELECT id, rank, (generate_subscripts(words, 1) - 1)::INT AS word_pos, unnest(words) AS term
         FROM keywords
@@ -40,7 +40,7 @@ keyword_words AS (
 ),
 scores AS (SELECT id, sum(contribution) AS result_score_double FROM keyword_words GROUP BY id),
 text_words AS (
-    SELECT id, {_FACTOR} AS factor, {_CONTRIBUTION} AS contribution
+    SELECT id, {FACTOR} AS factor, {CONTRIBUTION} AS contribution
     FROM tokens JOIN meanings USING (term)
     WINDOW reach AS (PARTITION BY id, sent_id, chunk_id ORDER BY pos)
 ),
@@ -71,6 +71,21 @@ FROM site_posts
 
 KEYWORD_WORD_POLARITY_SQL = f"{FOR_POSTS} SELECT * RENAME (id AS post_id) FROM keyword_words"
 
+ANNOTATE_POSTS_SQL = f"""{FOR_POSTS},
+words AS (
+    SELECT id, list(token ORDER BY sent_id, pos) AS own, list(lemma ORDER BY sent_id, pos) AS roots
+    FROM tokens JOIN meanings USING (term) GROUP BY id
+)
+SELECT id AS post_id, link, coalesce(parts, []) AS sentences, coalesce(own, []) AS tokens,
+       coalesce(roots, []) AS lemmas, coalesce(best, []) AS keywords,
+       CASE WHEN result_score_double >= 0 THEN 'positive'
+            WHEN result_score_double < 0 THEN 'negative' END AS sentiment
+FROM (SELECT post_id AS id, link FROM post_texts)
+LEFT JOIN (SELECT id, list(sentence ORDER BY sent_id) AS parts FROM sentences GROUP BY 1) USING (id)
+LEFT JOIN (SELECT id, list(keyword ORDER BY rank) AS best FROM keywords GROUP BY 1) USING (id)
+LEFT JOIN words USING (id) LEFT JOIN scores USING (id)
+"""
+
 FIRST_KEYWORD_REPORT_SQL = f"""{FOR_POSTS}
 SELECT post_id, run_date, link, keyword AS first_keyword, own_score AS result_score_double,
        site_posts.result_score_double AS all_keywords_score
@@ -111,12 +126,30 @@ compared AS (
     FROM days this JOIN days earlier
         ON earlier.forum = this.forum AND this.run_date - earlier.run_date BETWEEN 1 AND 7
     GROUP BY ALL
+),
+outcomes AS (
+    SELECT *,
+        unnest(generate_series(greatest(total - prior_n, 0)::BIGINT, least(total, n_posts))) AS k
+    FROM (SELECT *, (n_positive + prior_positive)::BIGINT AS total FROM compared)
+),
+chances AS (
+    SELECT *, exp(min(cost) OVER (PARTITION BY run_date, forum) - cost) AS chance
+    FROM (
+        SELECT *, lgamma(k + 1) + lgamma(n_posts - k + 1) + lgamma(total - k + 1)
+                  + lgamma(prior_n - total + k + 1) AS cost
+        FROM outcomes
+    )
+),
+tested AS (
+    SELECT run_date, forum, n_posts, positive_share, prior_positive / prior_n AS prior_share,
+           least(1, 2 / sum(chance) * least(
+               sum(chance) FILTER (k <= n_positive), sum(chance) FILTER (k >= n_positive)
+           )) AS p_value
+    FROM chances GROUP BY ALL
 )
-SELECT run_date, forum, n_posts, positive_share, prior_positive / prior_n AS prior_share,
-       round((positive_share - prior_share)
-             / nullif(sqrt(pooled * (1 - pooled) * (1 / n_posts + 1 / prior_n)), 0), 9) AS z_score,
-       CASE WHEN z_score > 2 THEN 'up' WHEN z_score < -2 THEN 'down' END AS shift
-FROM (SELECT *, (n_positive + prior_positive) / (n_posts + prior_n) AS pooled FROM compared)
+SELECT *,
+    if(round(p_value, 9) < 0.05, if(positive_share > prior_share, 'up', 'down'), NULL) AS shift
+FROM tested
 """
 
 KEYWORD_SENTIMENT_PROFILE_SQL = f"""{FOR_POSTS}

@@ -1,6 +1,6 @@
 """The results of `queries.upkeep` in DuckDB SQL."""
 
-from threadpulse.queries.crawl_sql import SHOWN_COMMENTS
+from threadpulse.queries.crawl_sql import LEADING_COMMENTS_SQL, SHOWN_COMMENTS
 from threadpulse.queries.files_sql import (
     LEMMA_ENTRIES_SQL,
     LEXICON_ENTRIES_SQL,
@@ -27,26 +27,31 @@ SELECT run_date, if(ends_with(url, '?sort=top'), 'thread', 'listing') AS kind,
 FROM attempts GROUP BY ALL
 """
 
-STOCK_REPLIES_SQL = """
+STOCK_REPLIES_SQL = f"""
 SELECT body, count(DISTINCT link) AS n_posts, count(DISTINCT link) FILTER (pos = 1) AS n_first,
        max(run_date) AS last_date
-FROM post_comments WHERE pos BETWEEN 1 AND 8 AND body <> '' GROUP BY body HAVING n_posts >= 3
+FROM (
+    SELECT run_date, link, unnest(comments) AS body, generate_subscripts(comments, 1) AS pos
+    FROM ({LEADING_COMMENTS_SQL})
+) WHERE body <> '' GROUP BY body HAVING n_posts >= 3
 """
 
 FORUM_LIST_ADVICE_SQL = f"""
 WITH posts AS (
-    SELECT forum, link, max({SHOWN_COMMENTS}) AS shown
+    SELECT forum, link, max({SHOWN_COMMENTS}) AS shown, max(run_date) AS run_date
     FROM post_links WHERE NOT contains(link, '/user/') GROUP BY ALL
 ),
 known AS (
     SELECT forum, ord IS NOT NULL AS is_followed, count(link) AS n_posts,
-        avg(shown) AS mean_comments
+        avg(shown) AS mean_comments, max(run_date) AS last_date
     FROM forums FULL JOIN posts USING (forum) GROUP BY ALL
-)
+),
+recent AS (SELECT DISTINCT run_date FROM post_links ORDER BY run_date DESC LIMIT 7)
 SELECT *, CASE
-    WHEN is_followed THEN if(n_posts > 0, 'keep', 'drop')
+    WHEN is_followed THEN if(last_date IN (FROM recent), 'keep', 'drop')
     WHEN lower(forum) IN (SELECT lower(forum) FROM forums) THEN 'respelling'
-    WHEN mean_comments >= (SELECT avg(mean_comments) FROM known WHERE is_followed) THEN 'follow'
+    WHEN mean_comments >= (SELECT avg(mean_comments) FROM known WHERE is_followed)
+        AND last_date IN (FROM recent) THEN 'follow'
     ELSE 'ignore' END AS advice
 FROM known
 """
