@@ -23,8 +23,30 @@ def random_text(rng: random.Random, n_words: int) -> str:
     return "".join(rng.choice(VOCABULARY) + rng.choice(SEPARATORS) for _ in range(n_words))
 
 
-def chunks_of(text: str) -> tuple[list[list[tuple[int, int, str]]], int]:
-    """The chunks of a text as lists of ``(sentence, position, token)``, and its sentence count."""
+Text = str | list[str]
+
+
+def natural_chunks(sent_id: int, sentence: str) -> list[list[tuple[int, int, str]]]:
+    chunks, pos = [[]], 0
+    for piece in regex.findall(r"[^ \t-\r]+", sentence):
+        word = piece.strip("()?!.,")
+        if not word or not piece.startswith(word):
+            chunks.append([])
+        if word:
+            chunks[-1].append((sent_id, pos, word))
+            pos += 1
+        if not piece.endswith(word):
+            chunks.append([])
+    return chunks
+
+
+def chunks_of(text: Text) -> tuple[list[list[tuple[int, int, str]]], int]:
+    """The chunks of a text as lists of ``(sentence, position, token)``, and its sentence count.
+
+    A text that is given as a list of natural sentences is cut at white space instead.
+    """
+    if isinstance(text, list):
+        return [chunk for each in enumerate(text) for chunk in natural_chunks(*each)], len(text)
     pieces = [piece.strip(" ") for piece in regex.findall(r"[^.!?\n]+[.!?]*", text)]
     sentences = [piece for piece in pieces if piece]
     chunks = []
@@ -41,7 +63,7 @@ def is_content(term: str, stop_words: Collection[str]) -> bool:
     return term not in stop_words and regex.search(r"\p{L}", term) is not None
 
 
-def phrases_of(text: str, length: int) -> list[tuple[tuple[str, ...], int, int]]:
+def phrases_of(text: Text, length: int) -> list[tuple[tuple[str, ...], int, int]]:
     """Every run of ``length`` terms, with the sentence and position at which it starts."""
     return [
         (tuple(token.lower() for _, _, token in chunk[i : i + length]), *chunk[i][:2])
@@ -50,7 +72,7 @@ def phrases_of(text: str, length: int) -> list[tuple[tuple[str, ...], int, int]]
     ]
 
 
-def term_scores(text: str, stop_words: Collection[str]) -> dict[str, float]:
+def term_scores(text: Text, stop_words: Collection[str]) -> dict[str, float]:
     chunks, n_sentences = chunks_of(text)
     uses, before, after = defaultdict(list), defaultdict(list), defaultdict(list)
     for chunk in chunks:
@@ -85,7 +107,7 @@ def term_scores(text: str, stop_words: Collection[str]) -> dict[str, float]:
 
 
 def keywords_of(
-    text: str | None, stop_words: Collection[str] = STOP_WORDS, settings: Settings = DEFAULTS
+    text: Text | None, stop_words: Collection[str] = STOP_WORDS, settings: Settings = DEFAULTS
 ) -> list[tuple[str, float]]:
     text = text or ""
     scores = term_scores(text, stop_words)

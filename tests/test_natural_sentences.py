@@ -1,8 +1,11 @@
 from collections import defaultdict
 
-from tests.support.tables import rows_of, stored_rows, texts_frame
+from tests.support.scoring import keywords_of
+from tests.support.tables import assert_rows, rows_of, stored_rows, texts_frame
+from threadpulse.operators.keywords import top_keywords
 from threadpulse.operators.tokens import split_natural_sentences
-from threadpulse.queries.keywords import natural_sentences
+from threadpulse.queries.keywords import natural_keywords, natural_sentences
+from threadpulse.settings import Settings
 
 # Each example is a text with "|" in place of the space between its sentences.
 EXAMPLES = [
@@ -24,6 +27,9 @@ EXAMPLES = [
     "Well... maybe not...|Or yes…",
     "I don't.|It's the 1st.|Yes.",
     "?!|...",
+    "Ping was 20 ms.|That is fine.|Ask Ms. Lee.",
+    "I live on Main St.|It is nice.|Visit St. Louis or go to St. Paul.",
+    "We need plan B.|Nobody agrees with John F. Kennedy.",
 ]
 
 
@@ -35,6 +41,11 @@ def by_post(sentences) -> dict[int, list[str]]:
     return grouped
 
 
+def all_texts(data_dir: str) -> list[tuple]:
+    posts = [(post[0], post[4]) for post in stored_rows(data_dir, "post_texts")]
+    return posts + stored_rows(data_dir, "prose_posts")
+
+
 def test_examples(spark):
     texts = texts_frame(spark, [example.replace("|", " ") for example in EXAMPLES])
     found = by_post(split_natural_sentences(texts))
@@ -49,6 +60,23 @@ def test_line_feeds_and_wide_stops_end_sentences(spark):
 
 def test_nothing_but_white_space_is_lost(spark, data_dir):
     found = by_post(natural_sentences(spark, data_dir))
-    for post_id, _, _, _, text, *_ in stored_rows(data_dir, "post_texts"):
+    for post_id, text in all_texts(data_dir):
         assert all(sentence.strip() for sentence in found[post_id])
         assert "".join("".join(found[post_id]).split()) == "".join((text or "").split())
+
+
+def test_keywords_over_these_sentences_equal_brute_force(spark, data_dir):
+    stop_words = {term for (term,) in stored_rows(data_dir, "stop_words")}
+    expected = [
+        (post_id, rank, *keyword)
+        for post_id, sentences in by_post(natural_sentences(spark, data_dir)).items()
+        for rank, keyword in enumerate(keywords_of(sentences, stop_words), start=1)
+    ]
+    assert_rows(natural_keywords(spark, data_dir), expected)
+
+
+def test_keywords_keep_contractions_decimals_and_addresses_whole(spark, dictionaries):
+    texts = texts_frame(spark, ["Don't, won't (pi 3.14 a.org/x?y)!"])
+    found = top_keywords(texts, dictionaries.stop_words, Settings(tokenization="natural"))
+    expected = ["won't", "pi", "a.org/x?y", "pi 3.14 a.org/x?y"]
+    assert_rows(found.select("keyword"), [(keyword,) for keyword in expected])

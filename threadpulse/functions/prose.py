@@ -7,22 +7,28 @@ from threadpulse.functions.text import matches, strip
 
 # Abbreviations that lead up to something, and so never end a sentence.
 LEADING_ABBREVIATIONS = (
-    "approx", "capt", "cf", "dr", "e.g", "esp", "i.e", "incl", "mr", "mrs", "ms", "mt", "p.s",
-    "prof", "sgt", "st", "viz", "vs",
+    "approx", "capt", "cf", "dr", "e.g", "esp", "i.e", "incl", "mr", "mrs", "mt", "p.s", "prof",
+    "sgt", "viz", "vs",
 )
 # Abbreviations that end a sentence only if a capital letter follows.
 CLOSING_ABBREVIATIONS = (
-    "al", "ave", "corp", "dept", "etc", "ft", "inc", "jr", "lb", "lbs", "ltd", "oz", "ph.d", "sr",
-    "tbsp", "tsp",
+    "al", "ave", "corp", "dept", "etc", "ft", "inc", "jr", "lb", "lbs", "ltd", "ms", "oz", "ph.d",
+    "sr", "st", "tbsp", "tsp",
 )
 # Words that are abbreviations only if a number follows.
 NUMBER_ABBREVIATIONS = (
     "ca", "ch", "ep", "fig", "no", "p", "pp", "vol",
     "jan", "feb", "mar", "apr", "jun", "jul", "aug", "sep", "sept", "oct", "nov", "dec",
 )
+# Nouns after which a single capital letter is a label, and not the initial of a name.
+LABELLED_NOUNS = (
+    "appendix", "class", "exhibit", "grade", "group", "model", "option", "part", "plan", "point",
+    "series", "side", "team", "tier", "type", "vitamin",
+)
 
 _WORD_START = r"(?<![\p{L}\p{N}'’./])"
 _CAPITAL_FOLLOWS = r"""\h++["“(]?\p{Lu}"""
+_LABELLED = rf"\b(?i:{'|'.join(LABELLED_NOUNS)})"
 _CLOSERS = r"""["”'’)\]»]*+"""
 _STOPS = ".!?…"
 # Chinese and Japanese stops, which need no space after them.
@@ -45,9 +51,12 @@ _INNER = "|".join(
         _abbreviation(LEADING_ABBREVIATIONS),
         _abbreviation(CLOSING_ABBREVIATIONS) + f"(?!{_CAPITAL_FOLLOWS})",
         _abbreviation(NUMBER_ABBREVIATIONS) + r"(?=\h++\d)",
+        # "Ms." is a title unless it is the unit of a number, and "St." unless it ends a name.
+        _abbreviation(("ms",)) + r"(?<!\d\hms\.)",
+        _abbreviation(("st",)) + r"(?<![\p{Ll}\d]\h[\p{Lu}\d][\p{L}\d]{1,30}\h..\.)",
         # Dotted letters, as in "a.m." and "U.S.", and the initial of a name.
         rf"{_WORD_START}(?:\p{{L}}\.){{2,}}+(?!{_CAPITAL_FOLLOWS})",
-        rf"{_WORD_START}(?!I)\p{{Lu}}\.(?=\h++\p{{Lu}})",
+        rf"{_WORD_START}(?!I)\p{{Lu}}\.(?=\h++\p{{Lu}})(?<!{_LABELLED}\h..)",
         # The items of a list within a line: "1. mix 2. bake", or any after a colon or semicolon.
         rf"{_WORD_START}1\.(?=\h)(?:[^{_STOPS}\n]*?\h{_ITEM})++",
         rf"[:;]\h++{_ITEM}",

@@ -10,7 +10,7 @@ WORD = r"[\p{L}\p{N}]+"
 
 # Spaces with which a line ends are no sentence, and leave the group empty.
 _SENTENCE = r" ++(?![^\n])|([^.!?\n]+[.!?]*)"
-_CHUNK_BREAK = "[(),]"
+CHUNK_BREAK = "[(),]"
 CHUNK_END = r"[.!?\n(),]"
 
 
@@ -47,14 +47,14 @@ def words(text: Column) -> Column:
     return matches(text, WORD)
 
 
-def chunk_ids(sentence: Column) -> Column:
-    """For each word of a sentence, how many commas and parentheses stand before it.
+def chunk_ids(sentence: Column, word: str, chunk_break: str) -> Column:
+    """For each match of ``word`` in a sentence, how many of ``chunk_break`` stand before it.
 
-    Most sentences have none, and are spared the work by getting null.
+    Most sentences have no break, and are spared the work by getting null.
     """
-    chunks = F.split(sentence, _CHUNK_BREAK)
-    ids = F.transform(chunks, lambda chunk, i: F.array_repeat(i, F.size(words(chunk))))
-    return F.when(sentence.rlike(_CHUNK_BREAK), F.flatten(ids))
+    chunks = F.split(sentence, chunk_break)
+    ids = F.transform(chunks, lambda chunk, i: F.array_repeat(i, F.size(matches(chunk, word))))
+    return F.when(sentence.rlike(chunk_break), F.flatten(ids))
 
 
 def lower_all(tokens: Column) -> Column:

@@ -1,4 +1,10 @@
-"""Finding the places at which a post's keywords stand in its text."""
+"""Finding the places at which a post's keywords stand in its text.
+
+Places are found among plain words and sentences, so the keywords are always those of the 'plain'
+tokenization.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +64,8 @@ def _with_text(rows: DataFrame, posts: DataFrame) -> DataFrame:
 
 def _occurrences(posts: DataFrame, stop_words: DataFrame, settings: Settings) -> DataFrame:
     """One row for each place at which a keyword, the ``result``, stands in its post."""
-    texts = _with_text(keyword_lists(posts, stop_words, settings), posts)
+    plain = replace(settings, tokenization="plain")
+    texts = _with_text(keyword_lists(posts, stop_words, plain), posts)
     in_keywords = _located_tokens(texts).where("contains(array_join(keywords, ' '), term)")
     return (
         _located_phrases(in_keywords, settings)

@@ -79,7 +79,7 @@ def keyword_candidates(
         return f"{length}, concat_ws(' ', {terms}), {uses}, if({unbroken}, {score} / {uses}, NULL)"
 
     longest = max(settings.max_words, 2)
-    tokens = _placed_tokens(posts, stop_words, longest)
+    tokens = _placed_tokens(posts, stop_words, longest, settings.tokenization)
     # Once counted, a stop word matters only if it can be inside a phrase; about half cannot.
     may_be_inside = "follows_content" if longest <= 3 else "previous IS NOT NULL"
     options = [candidate(length) for length in settings.phrase_lengths]
@@ -176,9 +176,11 @@ def _clustered(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return cluster_texts(posts.select("post_id", "text", *scope), "post_id")
 
 
-def _placed_tokens(posts: DataFrame, stop_words: DataFrame, longest: int) -> DataFrame:
+def _placed_tokens(
+    posts: DataFrame, stop_words: DataFrame, longest: int, tokenization: str = "plain"
+) -> DataFrame:
     """Token rows with their casing, and with sentence and position as the one number ``place``."""
-    tokens = tokenize(_clustered(posts, stop_words), lookahead=longest - 1)
+    tokens = tokenize(_clustered(posts, stop_words), longest - 1, tokenization)
     return mark_content(tokens, stop_words).selectExpr(
         "*",
         "shiftleft(bigint(sent_id), 32) + pos AS place",

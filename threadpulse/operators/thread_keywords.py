@@ -8,13 +8,12 @@ task ever sees all of the thread, or all occurrences of one of its words.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadpulse.functions import text
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators import yake
 from threadpulse.operators.keywords import identify_posts, top_keywords
 from threadpulse.operators.listings import POST
 from threadpulse.operators.partitioning import as_lookup, splittable, use_all_cores
-from threadpulse.operators.tokens import mark_content, phrase_columns, tokenize
+from threadpulse.operators.tokens import TOKENIZATIONS, mark_content, phrase_columns, tokenize
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.storage import materialize
 
@@ -42,19 +41,19 @@ def thread_keywords(
     keywords = top_keywords(blocks.join(as_lookup(large), POST, "anti"), stop_words, settings)
     if not large.isEmpty():
         parts = blocks.drop("post_id").join(as_lookup(large), POST).drop(*POST)
-        candidates = _candidates(_place_blocks(parts), stop_words, settings)
+        candidates = _candidates(_place_blocks(parts, settings), stop_words, settings)
         keywords = keywords.union(yake.best_candidates(candidates, settings.keyword_count))
     names = blocks.select("post_id", *POST)
     return keywords.join(names, "post_id").select(*POST, "rank", "keyword", "score")
 
 
-def _place_blocks(parts: DataFrame) -> DataFrame:
+def _place_blocks(parts: DataFrame, settings: Settings) -> DataFrame:
     """Tell each block how many sentences its thread has, and how many of them come before it.
 
     No sentence of the thread has more than ``max_tokens`` tokens.
     """
     thread = Window.partitionBy("post_id")
-    size = F.size(text.sentences(F.col("text"))).alias("size")
+    size = F.size(TOKENIZATIONS[settings.tokenization].sentences(F.col("text"))).alias("size")
     places = parts.select("post_id", "block", size, F.length("text").alias("length")).select(
         "post_id",
         "block",
@@ -68,7 +67,8 @@ def _place_blocks(parts: DataFrame) -> DataFrame:
 def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) -> DataFrame:
     """What `keywords.keyword_candidates` would give for the blocks of each thread joined."""
     longest = max(settings.max_words, 2)
-    tokens = mark_content(tokenize(use_all_cores(blocks), longest - 1), stop_words).withColumn(
+    unmarked = tokenize(use_all_cores(blocks), longest - 1, settings.tokenization)
+    tokens = mark_content(unmarked, stop_words).withColumn(
         "sent_id", F.col("sentences_before") + F.col("sent_id")
     )
     phrases = materialize(_count_phrases(tokens, longest))

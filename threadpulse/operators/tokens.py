@@ -4,15 +4,37 @@ Computed lists are exploded with the ``_outer`` functions and filtered afterward
 explode Spark would add a test for emptiness, and compute the list twice more to evaluate it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text
 from threadpulse.functions.prose import natural_sentences
 from threadpulse.operators.partitioning import as_lookup, gather_if_small
 
+_MARKS = text.CONTEXT_CHARS
+
+
+class Tokenization(NamedTuple):
+    """How to find a text's sentences, and the patterns of a word and of what divides chunks."""
+
+    sentences: Callable[[Column], Column]
+    word: str
+    chunk_break: str
+
+
+TOKENIZATIONS = {
+    "plain": Tokenization(text.sentences, text.WORD, text.CHUNK_BREAK),
+    # The words of `split_at_context_chars`, between which its other tokens divide chunks.
+    "natural": Tokenization(
+        natural_sentences,
+        rf"[^\s{_MARKS}](?:\S*[^\s{_MARKS}])?",
+        rf"(?<!\S)[{_MARKS}]++|(?<![{_MARKS}])[{_MARKS}]++(?=\s)",
+    ),
+}
+
 
 def _carried(texts: DataFrame) -> list[str]:
     return [name for name in texts.columns if name != "text"]
@@ -23,11 +45,12 @@ def phrase_columns(length: int) -> list[str]:
     return ["term", *(f"next_{offset}" for offset in range(1, length))]
 
 
-def split_sentences(texts: DataFrame) -> DataFrame:
+def split_sentences(texts: DataFrame, tokenization: str = "plain") -> DataFrame:
     """One row per ``sentence``, with its ``sent_id`` from 0 and the text's ``n_sentences``."""
     carried = _carried(texts)
+    sentences = TOKENIZATIONS[tokenization].sentences(F.col("text"))
     return (
-        texts.select(*carried, text.sentences(F.col("text")).alias("sentences"))
+        texts.select(*carried, sentences.alias("sentences"))
         .selectExpr(
             *carried,
             "size(sentences) AS n_sentences",
@@ -40,11 +63,10 @@ def split_sentences(texts: DataFrame) -> DataFrame:
 
 def split_natural_sentences(texts: DataFrame) -> DataFrame:
     """One row per ``sentence`` as a reader would delimit it, with its ``sent_id`` from 0."""
-    sentences = F.posexplode(natural_sentences(F.col("text"))).alias("sent_id", "sentence")
-    return texts.select(*_carried(texts), sentences)
+    return split_sentences(texts, "natural").drop("n_sentences")
 
 
-def tokenize(texts: DataFrame, lookahead: int = 1) -> DataFrame:
+def tokenize(texts: DataFrame, lookahead: int = 1, tokenization: str = "plain") -> DataFrame:
     """One row per ``token``, with its lower-case ``term`` and its place and neighbours.
 
     ``pos`` and ``chunk_id`` count tokens and chunks within sentence ``sent_id``. ``previous`` and
@@ -57,10 +79,13 @@ def tokenize(texts: DataFrame, lookahead: int = 1) -> DataFrame:
         same_chunk = f"get(chunk_ids, pos + {offset}) <=> chunk_ids[pos]"
         return f"if({same_chunk}, get(terms, pos + {offset}), NULL)"
 
-    sentence = F.col("sentence")
-    lists = [text.words(sentence).alias("tokens"), text.chunk_ids(sentence).alias("chunk_ids")]
+    _, word, chunk_break = TOKENIZATIONS[tokenization]
+    lists = [
+        text.matches(F.col("sentence"), word).alias("tokens"),
+        text.chunk_ids(F.col("sentence"), word, chunk_break).alias("chunk_ids"),
+    ]
     return (
-        split_sentences(texts)
+        split_sentences(texts, tokenization)
         .select(*carried, *lists)
         .withColumn("terms", text.lower_all(F.col("tokens")))
         .selectExpr(*carried, "chunk_ids", "terms", "posexplode_outer(tokens) AS (pos, token)")

@@ -15,7 +15,7 @@ SIGNIFICANT_DIGITS = 8
 
 # Tests on a row of `tokenize`. Plain lower-case ASCII tokens are spared the regular expressions.
 _MAY_HAVE_CAPITALS = "(token <> term OR octet_length(token) > length(token))"
-IS_ACRONYM = rf"{_MAY_HAVE_CAPITALS} AND token RLIKE r'^(?=\P{{Ll}}{{2,}}+$).*\p{{Lu}}'"
+IS_ACRONYM = rf"{_MAY_HAVE_CAPITALS} AND token RLIKE r'(?s)^(?=\P{{Ll}}{{2,}}+\z).*\p{{Lu}}'"
 IS_CAPITALIZED = rf"pos > 0 AND {_MAY_HAVE_CAPITALS} AND token RLIKE r'^\p{{Lu}}'"
 
 FEATURES = {

@@ -1,5 +1,7 @@
 """Keyword extraction, and each of the steps that lead to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ def post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def natural_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's text as the numbered sentences that a reader would see in it."""
-    return tokens.split_natural_sentences(_texts(spark, data_dir))
+    """Each post and prose post as the numbered sentences that a reader would see in it."""
+    return tokens.split_natural_sentences(use_all_cores(_all_prose(DataFolder(spark, data_dir))))
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,13 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.top_keywords(*data.tables("post_texts", "stop_words"), data.settings)
 
 
+def natural_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best phrases over real sentences, with contractions, decimals and addresses whole."""
+    data = DataFolder(spark, data_dir)
+    settings = replace(data.settings, tokenization="natural")
+    return keywords.top_keywords(_all_prose(data), data.table("stop_words"), settings)
+
+
 def distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to seven keywords of each post that are not variations of a better one."""
     data = DataFolder(spark, data_dir)
@@ -123,5 +132,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(DataFolder(spark, data_dir).table("post_texts").select("post_id", "text"))
 
 
+def _all_prose(data: DataFolder) -> DataFrame:
+    posts = data.table("post_texts").select("post_id", "text")
+    return posts.union(data.table("prose_posts")) if data.has("prose_posts") else posts
+
+
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.measure_terms(*DataFolder(spark, data_dir).tables("post_texts", "stop_words"))

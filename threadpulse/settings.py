@@ -35,7 +35,11 @@ class Settings:
         post_link_class: The CSS class of the anchors by which a listing links to its posts.
         comment_list_path: The XPath of the element that holds a thread's top-level comments. It
             names every element from the root down, and may give the number of a ``div``.
+        comment_class: The CSS class of the div around each comment and each reply.
         comments_per_post: How many top-level comments make up a post's text.
+        tokenization: How texts are cut up for keywords. 'plain' ends a sentence at every stop and a
+            word at every mark. 'natural' finds sentences as a reader does, and keeps contractions,
+            decimals and addresses whole.
         keyword_count: How many keywords a post gets at most.
         min_words: Length of the shortest keyword, in words.
         max_words: Length of the longest keyword, in words.
@@ -48,7 +52,9 @@ class Settings:
     site_marker: str = "old.forum"
     post_link_class: str = "bylink"
     comment_list_path: str = "/html/body/div[4]/div[2]/div[3]"
+    comment_class: str = "comment"
     comments_per_post: int = 8
+    tokenization: str = "plain"
     keyword_count: int = 7
     min_words: int = 1
     max_words: int = 3
@@ -63,6 +69,8 @@ class Settings:
                 raise TypeError(f"{setting.name} must be of type {setting.type.__name__}")
         if self.comments_per_post < 1 or self.keyword_count < 1:
             raise ValueError("comments_per_post and keyword_count must be at least 1")
+        if self.tokenization not in ("plain", "natural"):
+            raise ValueError("tokenization must be 'plain' or 'natural'")
         if not 1 <= self.min_words <= self.max_words:
             raise ValueError("keyword lengths must satisfy 1 <= min_words <= max_words")
         if not re.fullmatch(r"(/div\[\d+\]|/[a-z0-9]+)+", self.comment_list_path):

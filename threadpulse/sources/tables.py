@@ -26,6 +26,7 @@ SCHEMAS = {
         "post_id bigint, run_date date, forum string, link string, text string, "
         "written_at timestamp, verdict int"
     ),
+    "prose_posts": "post_id bigint, text string",
     "report_lines": _FILE_LINES,
     "documents": "doc_id bigint, text string, lang string",
     "pages": "page_id bigint, url string, html string",
@@ -38,8 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema, also if one of its columns names its folders."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.select(*(column.split()[0] for column in SCHEMAS[name].split(",")))
 
 
 def stream_table(
