@@ -1,9 +1,11 @@
 """Made-up pages in the layout of the forum site, and a reader for them built on `html.parser`."""
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from pathlib import Path
 
 VOID = {"br", "hr", "img", "input", "link", "meta"}
 INLINE = {"a", "b", "br", "code", "em", "i", "img", "span", "strong"}
@@ -16,7 +18,7 @@ def listing_page(*hrefs: str) -> str:
 
 def comment(content: str, replies: str = "") -> str:
     return (
-        "<div><div></div><div><p>author</p><form><input type=hidden>"
+        "<div class='own comment'><div></div><div><p>author</p><form><input type=hidden>"
         f"<div><div>{content}</div></div></form></div><div>{replies}</div></div><div></div>"
     )
 
@@ -34,6 +36,19 @@ def simple_thread(*bodies: str) -> str:
     return thread_page(*(comment(f"<p>{body}</p>") for body in bodies))
 
 
+def save_pages(folder: Path, attempts: list[tuple]) -> str:
+    """Save rows of ``fetched_pages`` as a crawler would, under names that need escaping."""
+    (folder / "pages").mkdir(parents=True)
+    with (folder / "manifest.jsonl").open("w") as manifest:
+        for page_id, day, moment, url, html in attempts:
+            path = f"pages/{page_id} é+%41.html"
+            times = {"run_date": day.isoformat(), "fetched_at": moment.isoformat()}
+            print(json.dumps({"page_id": page_id, "url": url, "path": path} | times), file=manifest)
+            if html is not None:
+                (folder / path).write_bytes(html.encode())
+    return str(folder)
+
+
 class Events(HTMLParser):
     """A page as a list of ``(kind, value, attributes)``, less what scripts and styles hold."""
 
@@ -98,6 +113,7 @@ def paragraphs(html: str) -> list[str]:
 @dataclass
 class Element:
     tag: str
+    classes: list[str] = field(default_factory=list)
     children: list["Element"] = field(default_factory=list)
     content: list[tuple] = field(default_factory=list)
 
@@ -113,19 +129,49 @@ class Element:
         return found
 
 
-def top_level_comments(html: str, list_path: str = "/html/body/div[4]/div[2]/div[3]") -> dict:
+def parse(html: str) -> Element:
     root = Element("")
     stack = [root]
     for event in Events(html).items:
-        kind, tag, _ = event
+        kind, tag, attributes = event
         for element in stack:
             element.content.append(event)
         if kind == "start" and tag not in VOID:
-            stack[-1].children.append(Element(tag))
+            stack[-1].children.append(Element(tag, attributes.get("class", "").split()))
             stack.append(stack[-1].children[-1])
         elif kind == "end" and any(element.tag == tag for element in stack):
             while stack.pop().tag != tag:
                 pass
-    siblings = root.find_all(f"{list_path}/div")
+    return root
+
+
+def reply_tree(html: str) -> list[tuple]:
+    """The number, parent, depth, number of replies and body of each comment."""
+    found = []
+
+    def visit(element: Element, around: list[int], within: set[str]) -> None:
+        if element.tag == "div" and "comment" in element.classes:
+            found.append((around, []))
+            around, within = [*around, len(found)], set()
+        if element.tag == "p" and around and "form" in within and "blockquote" not in within:
+            found[around[-1] - 1][1].append(shown(element.content, True))
+        for child in element.children:
+            visit(child, around, within | {element.tag})
+
+    visit(parse(html), [], set())
+    return [
+        (
+            number,
+            around[-1] if around else None,
+            len(around),
+            sum(number in others for others, _ in found),
+            "\n".join(lines) if lines else None,
+        )
+        for number, (around, lines) in enumerate(found, 1)
+    ]
+
+
+def top_level_comments(html: str, list_path: str = "/html/body/div[4]/div[2]/div[3]") -> dict:
+    siblings = parse(html).find_all(f"{list_path}/div")
     firsts = [sibling.find_all("div[2]/form/div/div/p") for sibling in siblings[::2]]
     return {pos: shown(found[0].content, True) for pos, found in enumerate(firsts, 1) if found}

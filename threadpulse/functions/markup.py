@@ -6,6 +6,7 @@ backtrack or run out of stack. Long runs are ``(?>x+)``, which Java scans faster
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _BLOCK = (
     "h[1-6]|header|hr|html|li|main|menu|nav|ol|p|pre|section|table|td|th|tr|ul"
 )
 
+_BLOCK_SIZE = 128
+
 _ANY_NAME = r"[a-z](?>[^\s/>]*)"
 _NAME_END = r"(?![^\s/>])"
 _VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
@@ -52,6 +55,11 @@ def _up_to(stop: str) -> str:
     return f"(?>[^<]+|(?!<{stop})(?:{_MARKUP}|<))*+"
 
 
+# What follows the "<" of a tag that bears on nesting, and that of a whole paragraph.
+_NESTING = f"(?!(?:/?(?:{_VOID}|script|style)|/p){_NAME_END})/?[a-z]"
+_PARAGRAPH = f"p{_NAME_END}{_ATTRIBUTES}>" + _up_to(f"/?(?:{_BLOCK}){_NAME_END}")
+
+
 def _elements(html: Column, name: str, ending_names: str) -> Column:
     element = _start_tag(name) + _up_to(f"/?(?:{ending_names}){_NAME_END}")
     return matches(html, rf"(?is)\G{_up_to(name + _NAME_END)}({element})", 1)
@@ -67,7 +75,7 @@ def links(html: Column, css_class: str | None = None) -> Column:
         has_address = anchor.rlike(_attribute_pattern("href"))
         if css_class is None:
             return has_address
-        return has_address & F.array_contains(F.split(attribute(anchor, "class"), r"\s"), css_class)
+        return has_address & _has_class(anchor, css_class)
 
     return F.filter(_elements(html, "a", "a"), is_wanted)
 
@@ -83,6 +91,10 @@ def attribute(element: Column, name: str) -> Column:
     return decode_entities(raw, in_attribute=True)
 
 
+def _has_class(element: Column, css_class: str) -> Column:
+    return F.array_contains(F.split(attribute(element, "class"), r"\s"), css_class)
+
+
 def _attribute_pattern(name: str) -> str:
     wanted = rf"{name}(?![^\s/>=])"
     others = rf"(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+"
@@ -117,13 +129,40 @@ def paragraphs_under(html: Column, parent_path: str) -> Column:
         return F.struct(place.alias("place"), F.concat(F.lit("<"), piece).alias("markup"))
 
     def placed(pieces: Column) -> Column:
-        start = _walk(F.lit(""), F.lit(0), F.lit(""))
-        end = F.aggregate(pieces, start, lambda walk, piece: _step(walk, piece, parent_path))
-        return F.zip_with(F.split(end.places, "\n"), F.filter(pieces, _is_paragraph), pair)
+        places = _notes_of_walk(pieces, lambda walk, piece: _step(walk, piece, parent_path))
+        return F.zip_with(places, F.filter(pieces, _is_paragraph), pair)
 
     return F.filter(bind(_outline(html), placed), lambda paragraph: paragraph.place != "")
 
 
+def boxes_and_paragraphs(html: Column, css_class: str) -> Column:
+    """The *boxes*, which are the divs of a class, and the paragraphs, as ``(note, markup)``.
+
+    Both come in page order, and boxes are numbered from 1. A box has no markup, and its note lists
+    the numbers of the boxes around it and its own, like ``1,4,5``. The note of a paragraph is the
+    number of the nearest box around it and the elements in between, like ``5/div /form ``, or empty
+    outside any box. Elements end as in `paragraphs_under`.
+    """
+
+    def described(markup: Column) -> Column:
+        tag = F.lower(F.regexp_extract(markup, f"(?i)^<(/?{_ANY_NAME})", 1))
+        may_be_box = markup.contains(css_class) | markup.contains("&")
+        is_div = markup.rlike(f"(?i)^{_start_tag('div')}")
+        is_box = F.coalesce(may_be_box & is_div & _has_class(markup, css_class), F.lit(False))
+        return F.struct(tag.alias("tag"), is_box.alias("is_box"), markup.alias("markup"))
+
+    def pair(note: Column, piece: Column) -> Column:
+        return F.struct(note.alias("note"), F.when(~piece.is_box, piece.markup).alias("markup"))
+
+    def noted(pieces: Column) -> Column:
+        kept = F.filter(pieces, lambda piece: piece.is_box | (piece.tag == "p"))
+        return F.zip_with(_notes_of_walk(pieces, _box_step), kept, pair)
+
+    piece = f"<{_PARAGRAPH}|</?{_ANY_NAME}{_ATTRIBUTES}>"
+    pieces = F.transform(matches(html, rf"(?is)\G{_up_to(_NESTING)}({piece})", 1), described)
+    return F.filter(bind(pieces, noted), lambda found: found.note != "")
+
+
 def path_pattern(xpath: str) -> str:
     """The regular expression for the paths that an XPath like ``/html/body/div[4]`` selects."""
     steps = re.findall(r"/(\w+)(?:\[(\d+)\])?", xpath)
@@ -141,42 +180,90 @@ def _outline(html: Column) -> Column:
     A piece is the name in a tag, like ``div`` or ``/div``, a whole paragraph less its first ``<``,
     or the empty string for a div that holds only text.
     """
-    nesting = f"(?!(?:/?(?:{_VOID}|script|style)|/p){_NAME_END})/?[a-z]"
     childless_div = f"div{_NAME_END}{_ATTRIBUTES}>(?>[^<]*)</div>"
-    paragraph = f"p{_NAME_END}{_ATTRIBUTES}>" + _up_to(f"/?(?:{_BLOCK}){_NAME_END}")
     rest_of_tag = f"(?:(?!<){_ATTRIBUTES}>?)?"
-    piece = f"<(?:{childless_div}|({paragraph}|/?{_ANY_NAME}){rest_of_tag})"
-    return matches(html, rf"(?is)\G{_up_to(nesting)}{piece}", 1)
+    piece = f"<(?:{childless_div}|({_PARAGRAPH}|/?{_ANY_NAME}){rest_of_tag})"
+    return matches(html, rf"(?is)\G{_up_to(_NESTING)}{piece}", 1)
 
 
 def _is_paragraph(piece: Column) -> Column:
     return piece.contains(">")
 
 
-def _walk(path: Column, divs: Column, places: Column) -> Column:
-    """Where a walk stands: the open elements, the divs passed in the innermost, and its finds.
+def _walk(path: Column, divs: Column, notes: Column) -> Column:
+    """Where a walk stands: the open elements, a count of divs, and a line for each note."""
+    return F.struct(path.alias("path"), divs.alias("divs"), notes.alias("notes"))
+
+
+def _notes_of_walk(pieces: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The lines that are noted by taking a ``step`` for each piece in turn.
 
-    Spark copies this at every step, so the finds are a single short text: a line for each
-    paragraph so far, which holds its place if it has one.
+    Spark copies a walk at every step. To keep that from growing with the page, pieces are walked
+    in blocks, and these in larger ones, each of which starts without notes and adds its own at
+    once.
     """
-    return F.struct(path.alias("path"), divs.alias("divs"), places.alias("places"))
 
+    def in_blocks(items: Column) -> Column:
+        def cut(whole: Column) -> Column:
+            firsts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_BLOCK_SIZE))
+            return F.transform(firsts, lambda first: F.slice(whole, first, _BLOCK_SIZE))
 
-def _step(walk: Column, piece: Column, parent_path: str) -> Column:
-    path, places, tag = walk.path, walk.places, F.lower(piece)
+        return bind(items, cut)
+
+    def by_block(inner: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+        return lambda walk, block: F.aggregate(
+            block,
+            _walk(walk.path, walk.divs, F.lit("")),
+            inner,
+            lambda end: _walk(end.path, end.divs, F.concat(walk.notes, end.notes)),
+        )
+
+    start = _walk(F.lit(""), F.lit(0), F.lit(""))
+    end = F.aggregate(in_blocks(in_blocks(pieces)), start, by_block(by_block(step)))
+    return F.split(end.notes, "\n")
 
-    divs = walk.divs + (tag == "div").cast("int")
-    opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(" "), divs), F.lit(0), places)
 
-    own_step = F.concat(tag, F.lit(" "))
+def _closing(path: Column, end_tag: Column) -> tuple[Column, Column, Column]:
+    """Whether an end tag has an open element, the path outside that, and what follows its name."""
+    own_step = F.concat(end_tag, F.lit(" "))
     rest = F.call_function("substring_index", path, own_step, F.lit(-1))
     outer_path = F.left(path, F.length(path) - F.length(own_step) - F.length(rest))
-    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), places)
+    return path.contains(own_step), outer_path, rest
+
+
+def _step(walk: Column, piece: Column, parent_path: str) -> Column:
+    """A step of `paragraphs_under`, which counts the divs passed in the innermost element."""
+    path, notes, tag = walk.path, walk.notes, F.lower(piece)
 
-    noted = F.concat(places, F.regexp_extract(path, parent_path, 1), F.lit("\n"))
+    divs = walk.divs + (tag == "div").cast("int")
+    opened = _walk(F.concat(path, F.lit("/"), tag, F.lit(" "), divs), F.lit(0), notes)
+
+    is_open, outer_path, rest = _closing(path, tag)
+    closed = _walk(outer_path, F.substring_index(rest, "/", 1).cast("int"), notes)
+
+    noted = F.concat(notes, F.regexp_extract(path, parent_path, 1), F.lit("\n"))
     return (
-        F.when(piece.startswith("/"), F.when(path.contains(own_step), closed).otherwise(walk))
-        .when(piece == "", _walk(path, walk.divs + 1, places))
+        F.when(piece.startswith("/"), F.when(is_open, closed).otherwise(walk))
+        .when(piece == "", _walk(path, walk.divs + 1, notes))
         .when(_is_paragraph(piece), _walk(path, walk.divs, noted))
         .otherwise(opened)
     )
+
+
+def _box_step(walk: Column, piece: Column) -> Column:
+    """A step of `boxes_and_paragraphs`, which counts all boxes. In a path, one is ``/div >5``."""
+    path, boxes, notes = walk.path, walk.divs, walk.notes
+    is_open, outer_path, _ = _closing(path, piece.tag)
+    in_box = F.concat(path, F.lit("/div >"), boxes + 1)
+    numbers = F.array_join(matches(in_box, r">(\d+)", 1), ",")
+    within = F.when(path.contains(">"), F.substring_index(path, ">", -1)).otherwise("")
+    return (
+        F.when(piece.is_box, _walk(in_box, boxes + 1, F.concat(notes, numbers, F.lit("\n"))))
+        .when(piece.tag == "p", _walk(path, boxes, F.concat(notes, within, F.lit("\n"))))
+        .when(
+            ~piece.tag.startswith("/"),
+            _walk(F.concat(path, F.lit("/"), piece.tag, F.lit(" ")), boxes, notes),
+        )
+        .when(is_open, _walk(outer_path, boxes, notes))
+        .otherwise(walk)
+    )

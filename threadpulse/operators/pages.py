@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions import links, markup
+from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators.calendar import days_of, forum_days
-from threadpulse.operators.partitioning import use_all_cores
+from threadpulse.operators.partitioning import as_lookup, use_all_cores
 from threadpulse.operators.ranking import latest_per_key, top_per_group
 from threadpulse.settings import DEFAULTS, Settings
+from threadpulse.storage import materialize
 
 # The XPath from a comment down to the element that holds its paragraphs.
 COMMENT_BODY_PATH = "/div[2]/form/div/div"
 
 _PAGE = ["run_date", "url"]
+_RECENCY = ["fetched_at", "page_id"]
 # Every comment is followed by a spacer, so only the odd divs of a list count.
 _COMMENT_STEP = r"/div \d*[13579]"
 
@@ -20,7 +23,21 @@ _COMMENT_STEP = r"/div \d*[13579]"
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per day and address, the last attempt that brought a page."""
     fetched = pages.where(F.col("html").isNotNull())
-    return latest_per_key(fetched, _PAGE, ["fetched_at", "page_id"])
+    return latest_per_key(fetched, _PAGE, _RECENCY)
+
+
+def thread_pages(pages: DataFrame, posts: DataFrame | None = None) -> DataFrame:
+    """The `latest_pages` of all threads, or of those of ``posts``.
+
+    They are chosen by their ids, so that the pages themselves need no sorting, and no shuffle
+    either while those ids are few enough to broadcast.
+    """
+    fetched = pages.where(links.is_thread_url(F.col("url")) & F.col("html").isNotNull())
+    chosen = latest_per_key(fetched.drop("html"), _PAGE, _RECENCY)
+    if posts is not None:
+        chosen = chosen.join(posts.selectExpr("run_date", "link AS url"), _PAGE, "semi")
+    page_ids = as_lookup(materialize(chosen.select("page_id")))
+    return use_all_cores(fetched.join(page_ids, "page_id", "semi"), "url")
 
 
 def page_links(pages: DataFrame, css_class: str | None = None) -> DataFrame:
@@ -56,11 +73,18 @@ def listing_links(pages: DataFrame, forums: DataFrame, settings: Settings = DEFA
     )
 
 
-def thread_comments(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first paragraph of every top-level comment, as ``(run_date, link, pos, body)``."""
+def thread_comments(
+    pages: DataFrame, settings: Settings = DEFAULTS, posts: DataFrame | None = None
+) -> DataFrame:
+    """The first paragraph of every top-level comment, as ``(run_date, link, pos, body)``.
+
+    With ``posts``, only the pages of their ``run_date`` and ``link`` are parsed.
+    """
     comment_path = f"{markup.path_pattern(settings.comment_list_path)}({_COMMENT_STEP})"
     pos = F.expr("shiftright(int(substring_index(place, ' ', -1)), 1) + 1")
-    paragraphs = _comment_paragraphs(pages, comment_path).withColumn("pos", pos)
+    paragraphs = _comment_paragraphs(
+        thread_pages(pages, posts), comment_path
+    ).withColumn("pos", pos)
     return top_per_group(paragraphs, [*_PAGE, "pos"], ["order"], 1).select(
         "run_date",
         F.col("url").alias("link"),
@@ -69,6 +93,41 @@ def thread_comments(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def reply_trees(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every comment and reply of every thread, numbered in page order from 1 as ``comment_no``.
+
+    ``parent_no`` is the comment that it answers, ``depth`` counts those around it and ``n_replies``
+    all within it. ``body`` has a line for each of its own paragraphs that lies in a form and is not
+    quoted. It is null for a deleted comment, whose replies stay.
+    """
+    found = markup.boxes_and_paragraphs(F.col("html"), settings.comment_class)
+    is_box = F.col("markup").isNull()
+    is_own = F.col("note").contains("/form ") & ~F.col("note").contains("/blockquote ")
+    # A comment is dealt to itself and to each comment around it, and a paragraph to its comment.
+    parts = (
+        thread_pages(pages)
+        .select(*_PAGE, F.posexplode(found).alias("order", "found"))
+        .select(*_PAGE, "order", "found.*")
+        .where(is_box | is_own)
+        .withColumn("chain", F.split(F.substring_index("note", "/", 1), ",").cast("array<int>"))
+        .selectExpr("*", "size(chain) - 1 AS depth", "try_element_at(chain, -2) AS parent_no")
+        .select("*", F.posexplode_outer("chain").alias("level", "comment_no"))
+    )
+    is_itself = is_box & (F.col("level") == F.col("depth"))
+    lines = collect_in_order(F.col("line"), F.col("order"))
+    return (
+        parts.withColumn("line", markup.visible_lines(F.col("markup")))
+        .groupBy(*_PAGE, "comment_no")
+        .agg(
+            F.max(F.when(is_itself, F.col("parent_no"))).alias("parent_no"),
+            F.max(F.when(is_itself, F.col("depth"))).alias("depth"),
+            (F.count_if(is_box) - 1).cast("int").alias("n_replies"),
+            F.when(F.size(lines) > 0, F.array_join(lines, "\n")).alias("body"),
+        )
+        .withColumnRenamed("url", "link")
+    )
+
+
 def thread_layouts(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, each ``list_path`` at which threads have their comments, with how many do.
 
@@ -77,7 +136,7 @@ def thread_layouts(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     list_path = F.col("list_path")
     lists = (
-        _comment_paragraphs(pages, f"(.*{_COMMENT_STEP})")
+        _comment_paragraphs(thread_pages(pages), f"(.*{_COMMENT_STEP})")
         .groupBy(*_PAGE, F.regexp_replace("place", f"{_COMMENT_STEP}$", "").alias("list_path"))
         .agg(F.count_distinct("place").alias("n_comments"))
     )
@@ -126,9 +185,4 @@ def _comment_paragraphs(pages: DataFrame, comment_path: str) -> DataFrame:
     """The ``place`` and ``markup`` of each paragraph of the comments whose path fits a pattern."""
     parent = f"^{comment_path}{markup.path_pattern(COMMENT_BODY_PATH)}$"
     found = F.posexplode(markup.paragraphs_under(F.col("html"), parent)).alias("order", "found")
-    return (
-        latest_pages(pages.where(links.is_thread_url(F.col("url"))))
-        .transform(use_all_cores, "url")
-        .select(*_PAGE, found)
-        .select(*_PAGE, "order", "found.*")
-    )
+    return pages.select(*_PAGE, found).select(*_PAGE, "order", "found.*")

@@ -16,6 +16,12 @@ def thread_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.thread_comments(data.table("fetched_pages"), data.settings)
 
 
+def thread_reply_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment and reply on the thread pages, whom it answers, and the replies it drew."""
+    data = DataFolder(spark, data_dir)
+    return pages.reply_trees(data.table("fetched_pages"), data.settings)
+
+
 def thread_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's thread pages have their comments, to notice a change of layout."""
     data = DataFolder(spark, data_dir)
