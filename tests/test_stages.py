@@ -6,7 +6,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from tests.support.awkward import TEXTS
 from tests.support.scoring import keyword_score, keywords_of, random_text
 from tests.support.tables import LEMMAS, LEXICON, STOP_WORDS, assert_rows, frame, texts_frame
-from threadpulse.stages import KeywordExtractor, SentimentScorer
+from threadpulse.stages import (
+    KeywordExtractor,
+    Lemmatizer,
+    SentenceSplitter,
+    SentimentScorer,
+    WordTokenizer,
+)
 
 
 @pytest.fixture
@@ -26,6 +32,8 @@ def test_a_saved_pipeline_scores_rows_that_have_no_id(spark, dictionary_paths, t
         SentimentScorer(inputCol="keywords", outputCol="score", **dictionary_paths),
     ]
     Pipeline(stages=stages).fit(rows).save(f"{tmp_path}/pipeline")
+    # The saved pipeline has its own copy of the dictionaries.
+    (tmp_path / "sentiment.txt").write_text("good,negative\n")
 
     assert_rows(
         PipelineModel.load(f"{tmp_path}/pipeline").transform(rows.repartition(3)),
@@ -43,3 +51,28 @@ def test_parameters_take_effect(spark, dictionary_paths):
     assert_rows(pairs.transform(rows).drop("text"), [(0, ["good cats"]), (1, [])])
     scorer = SentimentScorer(increment=5, **common, **dictionary_paths)
     assert_rows(scorer.transform(rows).drop("text"), [(0, 5.0), (1, None)])
+
+
+def test_stages_work_on_each_other_and_keep_their_settings(spark, dictionaries, tmp_path):
+    natural, lemmas = {"tokenization": "natural"}, dictionaries.lemmas
+    stages = [
+        SentenceSplitter(inputCol="text", outputCol="parts", **natural),
+        WordTokenizer(inputCol="parts", outputCol="words", **natural),
+        Lemmatizer(inputCol="words", outputCol="roots", lemmas=lemmas),
+        SentimentScorer(
+            inputCol="roots",
+            outputCol="mood",
+            asLabel=True,
+            lemmas=lemmas,
+            lexicon=dictionaries.lexicon,
+        ),
+    ]
+    rows = texts_frame(spark, ["Dr. Who's Cats. Bad 3.5", None])
+    chain = Pipeline(stages=stages).fit(rows)
+    chain.save(f"{tmp_path}/chain")
+    words, roots = ["Dr", "Who's", "Cats", "Bad", "3.5"], ["dr", "who's", "cat", "bad", "3.5"]
+    expected = [
+        (0, ["Dr. Who's Cats.", "Bad 3.5"], words, roots, "negative"), (1, [], [], [], None)
+    ]
+    for model in (chain, PipelineModel.load(f"{tmp_path}/chain")):
+        assert_rows(model.transform(rows).drop("text"), expected)

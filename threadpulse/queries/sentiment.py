@@ -1,5 +1,6 @@
 """The sentiment of posts, threads, forums and keywords, and how well it is measured."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from threadpulse.plans.insight import positive_listed_posts
 from threadpulse.queries.crawl import post_comment_texts
 from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.text_files import recover_records
+from threadpulse.stages import annotation_chain
+from threadpulse.storage import new_folder
 
 
 def score_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,14 @@ def keyword_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def annotate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's sentences, tokens, lemmas, keywords and sentiment, from a saved pipeline."""
+    data, saved = DataFolder(spark, data_dir), new_folder(spark, "chain")
+    posts = use_all_cores(data.table("post_texts").select("post_id", "link", "text"), "post_id")
+    annotation_chain(data.dictionaries, data.settings).save(saved)
+    return PipelineModel.load(saved).transform(posts).drop("text")
+
+
 def first_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stricter report: the posts whose single best keyword is positive."""
     positive = _scored_posts(spark, data_dir).where("first_keyword_score > 0")

@@ -1,28 +1,44 @@
-"""Keyword extraction and sentiment as stages of a ``pyspark.ml.Pipeline``.
+"""Sentences, tokens, lemmas, keywords and sentiment as stages of a ``pyspark.ml.Pipeline``.
 
-They add a column to any DataFrame, need no training, and are saved and loaded with their pipeline::
+Each adds a column to any DataFrame and needs no training. A pipeline is saved and loaded with the
+settings and the dictionaries of its stages::
 
     Pipeline(stages=[
-        KeywordExtractor(inputCol="text", outputCol="keywords"),
+        SentenceSplitter(inputCol="text", outputCol="sentences"),
+        KeywordExtractor(inputCol="sentences", outputCol="keywords"),
         SentimentScorer(inputCol="keywords", outputCol="score", lemmaPath=..., lexiconPath=...),
     ])
 """
 
 from abc import abstractmethod
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from threadpulse.operators.keywords import keyword_string, with_keywords
+from threadpulse.functions.arrays import collect_in_order
+from threadpulse.functions.text import matches
+from threadpulse.operators.keywords import keyword_lists, keyword_string
 from threadpulse.operators.partitioning import use_all_cores
-from threadpulse.operators.sentiment import score_texts
+from threadpulse.operators.sentiment import lemmatize, score_texts, sentiment_label
+from threadpulse.operators.tokens import TOKENIZATIONS
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.sources.dictionaries import parse_lemmas, parse_lexicon, stop_word_table
+from threadpulse.sources.dictionaries import (
+    Dictionaries,
+    parse_lemmas,
+    parse_lexicon,
+    stop_word_table,
+)
 from threadpulse.sources.raw_files import read_as_one_file
 from threadpulse.storage import materialize
 
@@ -33,10 +49,63 @@ def _param(name: str, doc: str, converter: Any) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-class _TextStage(
-    Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable
-):
-    """Computes one value for each row from its text, and joins it back by the row's id."""
+class _Stage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that takes its parameters, and as DataFrames its `TABLES`, by keyword."""
+
+    DEFAULT_PARAMS: ClassVar[dict[str, Any]] = {}
+    TABLES: ClassVar[tuple[str, ...]] = ()
+
+    def __init__(self, **params: Any) -> None:
+        super().__init__()
+        self.tables = {name: params.pop(name) for name in self.TABLES if name in params}
+        self._setDefault(**self.DEFAULT_PARAMS)
+        self._set(**params)
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A dictionary as it was given or saved, or else as the parameters describe it."""
+        if name in self.tables:
+            return self.tables[name]
+        if name == "stop_words":
+            return stop_word_table(spark, self.getOrDefault("stopWords"))
+        parse, path = (parse_lemmas, "lemmaPath") if name == "lemmas" else (
+            parse_lexicon, "lexiconPath"
+        )
+        return parse(read_as_one_file(spark, self.getOrDefault(path)))
+
+    def write(self) -> DefaultParamsWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        for name in self.instance.TABLES:
+            self.instance.table(self.sparkSession, name).write.parquet(f"{path}/{name}")
+
+
+class _StageReader(DefaultParamsReader):
+    def load(self, path: str) -> _Stage:
+        stage = super().load(path)
+        stage.tables = {
+            name: self.sparkSession.read.parquet(f"{path}/{name}") for name in stage.TABLES
+        }
+        return stage
+
+
+class _HasTokenization(Params):
+    tokenization = _param("tokenization", "'plain' or 'natural'", TypeConverters.toString)
+
+
+class _HasLemmaPath(Params):
+    lemmaPath = _param("lemmaPath", "lines 'lemma -> form<TAB>form'", TypeConverters.toString)
+
+
+class _JoiningStage(_Stage):
+    """Computes a value for each row from rows of words, and joins it back by the row's id."""
 
     idCol = _param(
         "idCol",
@@ -45,22 +114,59 @@ class _TextStage(
     )
 
     @abstractmethod
-    def _compute(self, texts: DataFrame) -> DataFrame:
-        """From ``(post_id, text)`` to ``post_id`` and the value."""
+    def _compute(self, rows: DataFrame) -> DataFrame:
+        """From ``(post_id, given)`` to ``post_id`` and the value; a missing list is empty."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.isDefined(self.idCol):
             rows = dataset.withColumn(_ROW, F.col(self.getOrDefault(self.idCol)))
         else:
             rows = materialize(dataset.withColumn(_ROW, F.monotonically_increasing_id()))
-        # A list, such as that of the keywords, reads as phrases that are set apart by commas.
-        text = keyword_string(F.col(self.getInputCol()))
-        values = self._compute(rows.select(F.col(_ROW).alias("post_id"), text.alias("text")))
-        return rows.join(values.toDF(_ROW, self.getOutputCol()), _ROW, "left").drop(_ROW)
+        name = self.getOutputCol()
+        values = self._compute(rows.select(_ROW, self.getInputCol()).toDF("post_id", "given"))
+        joined = rows.join(values.toDF(_ROW, name), _ROW, "left").drop(_ROW)
+        if isinstance(joined.schema[name].dataType, ArrayType):
+            return joined.withColumn(name, F.coalesce(name, F.array()))
+        return joined
+
+
+class SentenceSplitter(_Stage, _HasTokenization):
+    """Adds the list of a text's sentences, which is empty for a null."""
+
+    DEFAULT_PARAMS = {"tokenization": DEFAULTS.tokenization}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        split = TOKENIZATIONS[self.getOrDefault(self.tokenization)].sentences
+        sentences = split(F.coalesce(self.getInputCol(), F.lit("")))
+        return dataset.withColumn(self.getOutputCol(), F.transform(sentences, lambda s: F.trim(s)))
+
+
+class WordTokenizer(_Stage, _HasTokenization):
+    """Adds the list of the words of a text or of a list of sentences, with their case."""
+
+    DEFAULT_PARAMS = {"tokenization": DEFAULTS.tokenization}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        word = TOKENIZATIONS[self.getOrDefault(self.tokenization)].word
+        return dataset.withColumn(
+            self.getOutputCol(), matches(F.concat_ws(" ", self.getInputCol()), word)
+        )
+
+
+class Lemmatizer(_JoiningStage, _HasLemmaPath):
+    """Adds the lemma of each of a list of words; an unknown word is its own, in lower case."""
 
+    TABLES = ("lemmas",)
 
-class KeywordExtractor(_TextStage):
-    """Adds the list of each text's keywords, best first; it is empty if there are none."""
+    def _compute(self, rows: DataFrame) -> DataFrame:
+        words = rows.selectExpr("post_id", "posexplode_outer(given) AS (pos, token)")
+        lemmas = self.table(rows.sparkSession, "lemmas")
+        found = lemmatize(words.withColumn("term", F.lower("token")), lemmas, "term")
+        return found.groupBy("post_id").agg(collect_in_order(F.col("lemma"), F.col("pos")))
+
+
+class KeywordExtractor(_JoiningStage, _HasTokenization):
+    """Adds the list of the keywords of a text or of a list of sentences, best first."""
 
     keywordCount = _param("keywordCount", "keywords per text at most", TypeConverters.toInt)
     minWords = _param("minWords", "words in the shortest keyword", TypeConverters.toInt)
@@ -71,50 +177,93 @@ class KeywordExtractor(_TextStage):
         TypeConverters.toListString,
     )
 
-    def __init__(self, **params: Any) -> None:
-        super().__init__()
-        self._setDefault(
-            keywordCount=DEFAULTS.keyword_count,
-            minWords=DEFAULTS.min_words,
-            maxWords=DEFAULTS.max_words,
-            stopWords=None,
-        )
-        self._set(**params)
+    TABLES = ("stop_words",)
+    DEFAULT_PARAMS = {
+        "tokenization": DEFAULTS.tokenization,
+        "keywordCount": DEFAULTS.keyword_count,
+        "minWords": DEFAULTS.min_words,
+        "maxWords": DEFAULTS.max_words,
+        "stopWords": None,
+    }
 
-    def _compute(self, texts: DataFrame) -> DataFrame:
+    def _compute(self, rows: DataFrame) -> DataFrame:
         settings = Settings(
+            tokenization=self.getOrDefault(self.tokenization),
             keyword_count=self.getOrDefault(self.keywordCount),
             min_words=self.getOrDefault(self.minWords),
             max_words=self.getOrDefault(self.maxWords),
         )
-        stop_words = stop_word_table(texts.sparkSession, self.getOrDefault(self.stopWords))
-        return with_keywords(texts, stop_words, settings)
+        text = F.col("given")
+        if isinstance(rows.schema["given"].dataType, ArrayType):
+            # Each gets a line, and the space keeps a sentence of mere punctuation a sentence.
+            text = F.concat_ws("\n ", F.lit(""), text)
+        posts = rows.select("post_id", text.alias("text"))
+        return keyword_lists(posts, self.table(rows.sparkSession, "stop_words"), settings)
 
 
-class SentimentScorer(_TextStage):
-    """Adds the sentiment score of a text or of a list of keywords; it is null without words."""
+class SentimentScorer(_JoiningStage, _HasLemmaPath):
+    """Adds the sentiment of a text or of a list of keywords; it is null without words."""
 
-    lemmaPath = _param("lemmaPath", "lines 'lemma -> form<TAB>form'", TypeConverters.toString)
     lexiconPath = _param("lexiconPath", "lines 'word,label'", TypeConverters.toString)
+    asLabel = _param(
+        "asLabel", "give 'positive' or 'negative', not a score", TypeConverters.toBoolean
+    )
     increment = _param("increment", "factor after a word like 'very'", TypeConverters.toFloat)
     decrement = _param("decrement", "factor after a word like 'slightly'", TypeConverters.toFloat)
     revert = _param("revert", "factor after a word like 'not'", TypeConverters.toFloat)
 
-    def __init__(self, **params: Any) -> None:
-        super().__init__()
-        self._setDefault(
-            increment=DEFAULTS.increment, decrement=DEFAULTS.decrement, revert=DEFAULTS.revert
-        )
-        self._set(**params)
+    TABLES = ("lemmas", "lexicon")
+    DEFAULT_PARAMS = {
+        "asLabel": False,
+        "increment": DEFAULTS.increment,
+        "decrement": DEFAULTS.decrement,
+        "revert": DEFAULTS.revert,
+    }
 
-    def _compute(self, texts: DataFrame) -> DataFrame:
-        spark = texts.sparkSession
+    def _compute(self, rows: DataFrame) -> DataFrame:
         settings = Settings(
             increment=self.getOrDefault(self.increment),
             decrement=self.getOrDefault(self.decrement),
             revert=self.getOrDefault(self.revert),
         )
-        lemmas = parse_lemmas(read_as_one_file(spark, self.getOrDefault(self.lemmaPath)))
-        lexicon = parse_lexicon(read_as_one_file(spark, self.getOrDefault(self.lexiconPath)))
-        scores = score_texts(use_all_cores(texts), ["post_id"], lemmas, lexicon, settings)
-        return scores.select("post_id", "score")
+        # A list reads as phrases that are set apart by commas, across which no modifier reaches.
+        texts = use_all_cores(rows.select("post_id", keyword_string(F.col("given")).alias("text")))
+        lemmas, lexicon = (self.table(rows.sparkSession, name) for name in self.TABLES)
+        score = F.col("score")
+        value = sentiment_label(score) if self.getOrDefault(self.asLabel) else score
+        return score_texts(texts, ["post_id"], lemmas, lexicon, settings).select("post_id", value)
+
+
+def annotation_chain(dictionaries: Dictionaries, settings: Settings = DEFAULTS) -> PipelineModel:
+    """All five stages for rows ``(post_id, text)``, each adding the column that it is named for."""
+    cutting = {"tokenization": settings.tokenization}
+    return PipelineModel(
+        [
+            SentenceSplitter(inputCol="text", outputCol="sentences", **cutting),
+            WordTokenizer(inputCol="sentences", outputCol="tokens", **cutting),
+            Lemmatizer(
+                inputCol="tokens", outputCol="lemmas", idCol="post_id", lemmas=dictionaries.lemmas
+            ),
+            KeywordExtractor(
+                inputCol="sentences",
+                outputCol="keywords",
+                idCol="post_id",
+                stop_words=dictionaries.stop_words,
+                keywordCount=settings.keyword_count,
+                minWords=settings.min_words,
+                maxWords=settings.max_words,
+                **cutting,
+            ),
+            # Without an id column this stage stores its input, so keywords are found only once.
+            SentimentScorer(
+                inputCol="keywords",
+                outputCol="sentiment",
+                asLabel=True,
+                lemmas=dictionaries.lemmas,
+                lexicon=dictionaries.lexicon,
+                increment=settings.increment,
+                decrement=settings.decrement,
+                revert=settings.revert,
+            ),
+        ]
+    )
