@@ -2,14 +2,17 @@ import json
 
 import pytest
 
+from tests.support.pages import listing_page, save_pages, simple_thread
 from tests.support.sql import run_sql
 from tests.support.tables import (
     DAY_1,
     DAY_2,
+    SITE,
     assert_rows,
     at,
     csv_records,
     file_states,
+    link,
     rows_of,
     thread,
     write_tables,
@@ -49,6 +52,30 @@ def test_from_raw_files_to_an_audited_report(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/audit").select("n_rows", "passed"), [(1, True)])
 
 
+def test_from_saved_pages_to_the_report(spark, tmp_path):
+    pages = [(f"{SITE}/r/memes", listing_page(link("a"))), (thread("a"), simple_thread("good"))]
+    attempts = [(i, DAY_1, at(i), *page) for i, page in enumerate(pages)]
+    (tmp_path / "words.txt").write_text("good,positive\n")
+    data = ["--data", f"{tmp_path}/data"]
+    main(["load", "fetched_pages", save_pages(tmp_path / "saved", attempts), *data])
+    for table in ["lemma_lines", "sentiment_lines"]:
+        main(["load", table, f"{tmp_path}/words.txt", *data])
+    for table in ["forums", "stop_words"]:
+        main(["load", table, *data])
+    main(["daily", *data, "--output", str(tmp_path)])
+    assert csv_records(tmp_path / "reports/day=28_02_24", REPORT_COLUMNS) == [[thread("a"), "1.0"]]
+
+
+def test_a_dictionary_is_extended_for_published_days(spark, tmp_path):
+    post = (1, DAY_1, "pets", thread("a"), "good, lit", at(0), None)
+    data = write_tables(tmp_path / "data", {"post_texts": [post], "sentiment_lines": LEXICON_LINES})
+    (tmp_path / "slang.txt").write_text("lit,positive\n")
+    folders = ["--data", data, "--output", str(tmp_path)]
+    main(["publish", *folders])
+    main(["adopt", *folders, "--extend", "--lexicon", f"{tmp_path}/slang.txt"])
+    assert csv_records(tmp_path / "reports/day=28_02_24", REPORT_COLUMNS) == [[thread("a"), "2.0"]]
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, awkward_dir, tmp_path):
     main(["stream", "post-texts", "--data", awkward_dir, "--output", str(tmp_path)])
     expected = rows_of(run_sql(STREAM_POST_TEXTS_SQL, awkward_dir))

@@ -1,22 +1,24 @@
 import json
 import random
-from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
+from tests.support.pages import save_pages
 from tests.support.sql import run_sql
 from tests.support.tables import (
     DAY_1,
     DAY_2,
     assert_rows,
+    at,
     csv_records,
     frame,
     rows_of,
     session_settings,
     stored_rows,
+    write_tables,
 )
-from threadpulse.operators.listings import link_columns
 from threadpulse.queries import crawl_sql, files, files_sql
 from threadpulse.settings import DEFAULT_FORUMS
 from threadpulse.sources import comment_files, link_sheets, text_files
@@ -41,13 +43,19 @@ def test_any_text_survives_the_export(spark, tmp_path):
 
 def test_link_sheets_are_padded_and_read_back_whole(spark, tmp_path):
     entries = [(DAY_1, "pets", 0, "a"), (DAY_1, "pets", 2, "c,d"), (DAY_1, "food", 0, "e")]
-    entries += [(DAY_2, "007", *entry) for entry in enumerate(hostile_strings(100))]
-    rows = frame(spark, "run_date date, forum string, pos int, link string", entries)
-    link_sheets.write_link_sheets(rows, [DAY_1, DAY_2], str(tmp_path), width=3)
+    long_listing = [(DAY_2, "007", *entry) for entry in enumerate(["", *hostile_strings(99)])]
+    for day, own in ((DAY_1, entries), (DAY_2, long_listing)):
+        rows = frame(spark, "run_date date, forum string, pos int, link string", own)
+        link_sheets.write_link_sheets(rows, [day], str(tmp_path))
 
-    sheet = csv_records(tmp_path / "link_sheets/day=28_02_24", ["forum", "band", *link_columns(3)])
-    assert sheet == [["food", "0", "e", "", ""], ["pets", "0", "a", "", "c,d"]]
-    assert_rows(link_sheets.read_link_sheets(spark, [DAY_1, DAY_2], str(tmp_path), 3), entries)
+    header, *lines = (
+        tmp_path / "link_sheets/day=28_02_24/28_02_24_links_0.csv"
+    ).read_text().split()
+    assert (header, sorted(lines)) == (",0,1,2", ["food,e,,", 'pets,a,,"c,d"'])
+    sheet = csv_records(tmp_path / "link_sheets/day=29_02_24", ["", *map(str, range(100))])
+    assert sheet == [["007", *(link for *_, link in long_listing)]]
+    saved = link_sheets.read_link_sheets(spark, [DAY_1, DAY_2], str(tmp_path))
+    assert_rows(saved, entries + long_listing)
 
 
 def test_a_day_is_read_back_in_its_own_century(spark, tmp_path):
@@ -78,24 +86,28 @@ def test_a_large_forum_is_saved_as_several_documents(spark, tmp_path):
     posts = [(DAY_1, "big", f"{i}{text}", [text, ""]) for i, text in enumerate(texts)]
     rows = frame(spark, "run_date date, forum string, link string, comments array<string>", posts)
     forums = frame(spark, "forums", [("big", 0), ("quiet", 1)])
-    documents = comment_files.forum_documents(rows, forums, [DAY_1], max_posts=100)
-    comment_files.write_documents(documents, [DAY_1], str(tmp_path))
 
-    sizes = defaultdict(list)
-    for path in (tmp_path / "comments_json/day=28_02_24").glob("part-*"):
-        for line in path.read_bytes().splitlines():
-            ((forum, found),) = json.loads(line).items()
-            sizes[forum].append(len(found))
-    assert sizes["quiet"] == [0]
-    assert len(sizes["big"]) == 4 and max(sizes["big"]) < 150
-    assert_rows(comment_files.read_document_posts(spark, [DAY_1], str(tmp_path)), posts)
+    def write_and_load(posts_per_file: int) -> list[dict]:
+        comment_files.write_documents(rows, forums, [DAY_1], str(tmp_path), posts_per_file)
+        assert_rows(comment_files.read_document_posts(spark, [DAY_1], str(tmp_path)), posts)
+        load_table(spark, f"{tmp_path}/data", "comment_files", f"{tmp_path}/comments_json")
+        loaded = comment_files.file_posts(read_table(spark, f"{tmp_path}/data", "comment_files"))
+        assert_rows(loaded.select(*rows.columns), posts)
+        return [json.loads(path.read_bytes()) for path in tmp_path.glob("comments_json/*/*.json")]
+
+    documents = write_and_load(posts_per_file=101)
+    assert [document["quiet"] for document in documents if "quiet" in document] == [{}]
+    assert len(documents) == 4 and max(len(document["big"]) for document in documents) < 150
+    # A rerun that needs fewer files empties the others, so that none of their posts stays loaded.
+    assert write_and_load(posts_per_file=1000).count({}) == 3
 
 
 def test_invalid_comment_files_are_set_aside_with_name_and_body(spark, awkward_dir, tmp_path):
     audit = rows_of(run_sql(files_sql.AUDIT_COMMENT_FILES_SQL, awkward_dir))
     invalid = {file_id for file_id, _, status, *_ in audit if status == "invalid"}
     days = sorted({day for _, day, *_ in audit if day})
-    comment_files.quarantine(read_table(spark, awkward_dir, "comment_files"), days, str(tmp_path))
+    unreadable = comment_files.invalid_files(read_table(spark, awkward_dir, "comment_files"))
+    comment_files.quarantine(unreadable, days, str(tmp_path))
 
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine").drop("run_date")
     delivered = stored_rows(awkward_dir, "comment_files")
@@ -131,6 +143,42 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     )
 
 
+def test_a_rewritten_file_replaces_its_lines_and_namesakes_stay_apart(spark, tmp_path):
+    def deliver(source: str, **contents: str) -> list[tuple]:
+        for folder, content in contents.items():
+            (tmp_path / "raw" / folder).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "raw" / folder / "28_02_24.csv").write_text(content)
+        load_table(spark, f"{tmp_path}/data", "link_lines", f"{tmp_path}/{source}")
+        return sorted(rows_of(read_table(spark, f"{tmp_path}/data", "link_lines")))
+
+    north, south = "28_02_24.csv (north)", "28_02_24.csv (south)"
+    assert deliver("raw", north="a\nb\n", south="c\n") == [
+        (north, 1, "a"), (north, 2, "b"), (south, 1, "c")
+    ]
+    assert deliver("raw/n*/*.csv", north="d\n") == [(north, 1, "d"), (south, 1, "c")]
+
+
+def test_saved_pages_load_as_they_are(spark, tmp_path):
+    contents = ["", " é😀\r\n<p\n", "x" * 3_000_000, None]
+    attempts = [(i, DAY_1, at(0.5), "same", html) for i, html in enumerate(contents)]
+    folder = save_pages(tmp_path / "saved pages", attempts)
+    (tmp_path / "saved pages/unlisted.html").write_text("ignored")
+    for _ in range(2):
+        load_table(spark, f"{tmp_path}/data", "fetched_pages", folder)
+        assert_rows(read_table(spark, f"{tmp_path}/data", "fetched_pages"), attempts)
+
+    (tmp_path / "saved pages/manifest.jsonl").write_text('{"page_id": 9}')
+    with pytest.raises(PySparkException, match="incomplete manifest entry"):
+        load_table(spark, f"{tmp_path}/data", "fetched_pages", folder)
+
+
+def test_a_table_of_another_layout_is_not_loaded_into(spark, tmp_path):
+    data = write_tables(tmp_path / "data", {})
+    (tmp_path / "28_02_24.csv").write_text("a")
+    with pytest.raises(ValueError, match="not divided by file_name"):
+        load_table(spark, data, "link_lines", f"{tmp_path}/28_02_24.csv")
+
+
 def test_lists_have_defaults(spark, tmp_path):
     for name in ["forums", "stop_words"]:
         load_table(spark, str(tmp_path), name, None)

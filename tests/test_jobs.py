@@ -23,8 +23,9 @@ from tests.support.tables import (
     rows_of,
     thread,
 )
+from threadpulse.learning.lexicon import extend_lexicon
 from threadpulse.operators.calendar import MissingInputError, on_days
-from threadpulse.plans import archive, harvest, insight
+from threadpulse.plans import archive, harvest, insight, rescoring
 from threadpulse.plans.daily import run_daily
 from threadpulse.plans.progress import Progress
 from threadpulse.plans.registry import PostRegistry
@@ -80,10 +81,10 @@ def test_harvest_writes_documents_and_counts(spark, pages, forums, tmp_path):
     harvest.run_harvest(pages, forums, str(tmp_path), [DAY_1], Settings(comments_per_post=2))
 
     assert [path.name for path in tmp_path.glob("comments_json/day=*")] == ["day=28_02_24"]
-    saved = "".join(path.read_text() for path in tmp_path.glob("comments_json/*/part-*"))
-    documents = sorted(map(json.loads, saved.splitlines()), key=list)
+    (saved,) = tmp_path.glob("comments_json/*/[!.]*")
     posts = {thread("a"): ["good,", "it is"], thread("b"): []}
-    assert documents == [{"pets": posts}, {"quiet": {}}]
+    assert saved.name == "28_02_24_comments_0.json"
+    assert json.loads(saved.read_text()) == {"pets": posts, "quiet": {}}
     assert_rows(
         harvest.harvest_counts(str(tmp_path)).read(spark),
         [("pets", 2, 2, 2, DAY_1), ("quiet", 0, 0, 0, DAY_1)],
@@ -192,6 +193,39 @@ def test_a_day_scored_again_loses_its_old_rows_even_if_it_gets_none(spark, dicti
     assert file_states(tmp_path / "archive/run_date=2024-02-28") == kept
 
 
+def test_a_new_dictionary_republishes_only_the_days_that_it_changes(spark, dictionaries, tmp_path):
+    texts = [(DAY_1, "good"), (DAY_1, "mid"), (DAY_1, None), (DAY_2, "lit"), (DAY_2, "good, lit")]
+    texts += [(DAY_2, "good"), (DAY_3, "good, mid")]
+    rows = [(i, day, thread(str(i)), text) for i, (day, text) in enumerate(texts)]
+    posts = frame(spark, "post_id bigint, run_date date, link string, text string", rows)
+    rescoring.publish_with_keywords(posts, dictionaries, str(tmp_path))
+    first_day = file_states(tmp_path / "reports/day=28_02_24")
+
+    slang = [("lit", "positive"), ("mid", "negative"), ("good", "negative")]
+    lexicon = extend_lexicon(dictionaries.lexicon, frame(spark, "word string, label string", slang))
+    changes = rescoring.adopt_lexicon(lexicon, dictionaries.lemmas, str(tmp_path))
+    assert_rows(
+        changes.drop("run_date", "link"),
+        [
+            (0, 1.0, 1.0, "kept"),
+            (3, 0.0, 1.0, "added"),
+            (4, 1.0, 2.0, "rescored"),
+            (5, 1.0, 1.0, "kept"),
+            (6, 1.0, 0.0, "withdrawn"),
+        ],
+    )
+    assert file_states(tmp_path / "reports/day=28_02_24") == first_day
+    assert report_of(tmp_path, "29_02_24") == [
+        [thread("3"), "1.0"], [thread("4"), "2.0"], [thread("5"), "1.0"]
+    ]
+    assert report_of(tmp_path, "01_03_24") == []
+
+    everything = file_states(tmp_path)
+    again = rescoring.adopt_lexicon(lexicon, dictionaries.lemmas, str(tmp_path))
+    assert_rows(again.select("change"), [("kept",)] * 4)
+    assert file_states(tmp_path) == everything
+
+
 def test_registry_ignores_order_repeats_and_failed_merges(spark, awkward_dir, tmp_path):
     entries = read_table(spark, awkward_dir, "post_links")
     for day in [DAY_3, DAY_1, DAY_3, DAY_2, DAY_1]:

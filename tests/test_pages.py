@@ -10,7 +10,13 @@ from tests.support import pages as plain
 from tests.support.scoring import keyword_score
 from tests.support.sql import run_sql
 from tests.support.tables import DAY_1, SITE, assert_rows, at, frame, rows_of, stored_rows, thread
-from threadpulse.operators.pages import page_links, page_paragraphs, thread_comments
+from threadpulse.operators.pages import (
+    page_links,
+    page_paragraphs,
+    reply_trees,
+    thread_comments,
+    thread_pages,
+)
 from threadpulse.queries import files_sql, jobs, pages
 from threadpulse.settings import DEFAULTS, Settings
 
@@ -66,6 +72,43 @@ def test_thread_comments(spark, data_dir, harvest):
     assert_rows(pages.thread_comments(spark, data_dir), expected)
 
 
+def test_thread_reply_trees(spark, data_dir, harvest):
+    expected = [
+        (day, url, *found)
+        for (day, url), html in harvest.pages.items()
+        if url.endswith("?sort=top")
+        for found in plain.reply_tree(html)
+    ]
+    assert any(depth for *_, depth, _, _ in expected)
+    assert_rows(pages.thread_reply_trees(spark, data_dir), expected)
+
+
+def test_replies_of_any_depth_outlive_a_deleted_comment(spark):
+    chain = "<div class=comment><form><p>deep</p></form>" * 300
+    html = (
+        "<form><p>outside</p><blockquote><DIV CLASS='x\tcomm&#101;nt'><p>deleted</p>"
+        "<div class=comment><form><blockquote><p>quoted</p></blockquote><p></p><p>a<br>b</p></form>"
+        "<div class='Comment comments' id=comment><span class=comment></span></div></div></div>"
+        f"</blockquote></form><script><div class=comment></script>{chain}"
+    )
+    page = frame(spark, "fetched_pages", [(1, DAY_1, at(0), thread("a"), html)])
+    deep = [
+        (3 + depth, 2 + depth if depth else None, depth, 299 - depth, "deep")
+        for depth in range(300)
+    ]
+    expected = [(1, None, 0, 1, None), (2, 1, 1, 0, "\na\nb"), *deep]
+    assert_rows(reply_trees(page).drop("run_date", "link"), expected)
+
+
+def test_only_the_latest_pages_of_listed_posts_are_parsed(spark):
+    attempts = [(0, "a", "old"), (1, "a", "new"), (2, "a", None), (3, "unlisted", "page")]
+    fetched = frame(
+        spark, "fetched_pages", [(i, DAY_1, at(i), thread(c), html) for i, c, html in attempts]
+    )
+    posts = frame(spark, "run_date date, link string", [(DAY_1, thread("a"))] * 2)
+    assert_rows(thread_pages(fetched, posts).select("html"), [("new",)])
+
+
 def test_thread_layouts(spark, data_dir, harvest):
     usual, below_banner = (f"/html/body/div[{n}]/div[2]/div[3]" for n in (4, 5))
     sizes = defaultdict(list)
@@ -114,7 +157,7 @@ def test_harvest_run(spark, data_dir, harvest):
     assert_rows(jobs.harvest_run(spark, data_dir), harvest.posts(harvest.entries))
 
 
-def test_daily_run(spark, data_dir, harvest):
+def expected_report(data_dir: str, harvest: Harvest) -> list[tuple]:
     stop_words = {term for (term,) in stored_rows(data_dir, "stop_words")}
     lemmas = dict(rows_of(run_sql(files_sql.LOAD_LEMMAS_SQL, data_dir)))
     lexicon = dict(rows_of(run_sql(files_sql.LOAD_SENTIMENT_LEXICON_SQL, data_dir)))
@@ -123,11 +166,33 @@ def test_daily_run(spark, data_dir, harvest):
         for day, forum, url, _, comments in harvest.posts(harvest.entries)
         if "old.forum" in url
     ]
-    expected = [post for post in scored if (post[-1] or 0) > 0]
+    return [post for post in scored if (post[-1] or 0) > 0]
+
+
+def test_daily_run(spark, data_dir, harvest):
+    expected = expected_report(data_dir, harvest)
     assert expected
     assert_rows(jobs.daily_run(spark, data_dir), expected)
 
 
+def test_a_harvest_is_handed_over_through_its_files(spark, sample_dir):
+    harvest = Harvest(sample_dir)
+    texts = {post[:3]: " ".join(post[4]) or None for post in harvest.posts(harvest.entries)}
+    scores = {post[:3]: post[3] for post in expected_report(sample_dir, harvest)}
+    expected = [
+        (
+            day,
+            forum,
+            pos,
+            link,
+            *(known.get((day, forum, link + "?sort=top")) for known in (texts, scores)),
+        )
+        for day, forum, pos, link, _ in harvest.entries
+        if link
+    ]
+    assert_rows(jobs.reload_harvest_files(spark, sample_dir), expected)
+
+
 def expected_links(web_pages):
     return [
         (page_id, pos, *anchor)

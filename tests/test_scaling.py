@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.sql import run_sql
 from tests.support.tables import (
     DAY_1,
+    DAY_2,
     assert_rows,
     at,
     frame,
@@ -21,10 +22,12 @@ from tests.support.tables import (
     write_tables,
 )
 from threadpulse.operators import graphs
+from threadpulse.operators.calendar import on_days
 from threadpulse.operators.comments import comment_gaps
-from threadpulse.operators.partitioning import as_lookup, fits_broadcast, task_count
+from threadpulse.operators.partitioning import as_lookup, cluster_texts, fits_broadcast, task_count
 from threadpulse.operators.ranking import number_rows
 from threadpulse.operators.visits import count_visits
+from threadpulse.plans import archive, insight
 from threadpulse.queries import crawl, crawl_sql, keywords, sentiment, streams_sql
 from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.tables import read_table
@@ -62,6 +65,40 @@ def test_only_leading_comments_are_read_for_the_texts(spark, sample_dir):
         assert "LessThanOrEqual(pos,8)" in plan_of(crawl.post_comment_texts(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", ["dated", "latest", "backfill"])
+def test_a_run_of_one_day_reads_and_checks_only_its_bodies(
+    spark, dictionaries, tmp_path, monkeypatch, job
+):
+    delivered = [
+        (i, f"{label}.json", at(i), "{}") for i, label in enumerate(["29_02_24", "x", "28_02_24"])
+    ]
+    files = read_table(spark, write_tables(tmp_path, {"comment_files": delivered}), "comment_files")
+    plans, write = [], type(files).write
+    monkeypatch.setattr(
+        type(files), "write", property(lambda rows: plans.append(plan_of(rows)) or write.fget(rows))
+    )
+    run = {
+        "dated": lambda: insight.run_insight(files, dictionaries, str(tmp_path), [DAY_1]),
+        "latest": lambda: insight.report_latest_day(files, dictionaries, str(tmp_path)),
+        "backfill": lambda: archive.backfill(files, [DAY_2], dictionaries, str(tmp_path)),
+    }
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        run[job]()
+    (scan,) = re.findall(
+        r"FileScan.*ReadSchema: struct<[^>]*written_at:timestamp,body:string>", "\n".join(plans)
+    )
+    assert "PushedFilters: [IsNotNull(file_name), StringStartsWith(file_name,28_02_24)]" in scan
+    assert "".join(plans).count("RLIKE(body") == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("file_name"), [("x.json",)])
+
+
+def test_tasks_follow_the_texts_that_a_filter_leaves(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("threadpulse.operators.partitioning.TEXT_BYTES_PER_TASK", 100)
+    posts = read_table(spark, sample_dir, "post_texts")
+    whole, one_day = (cluster_texts(rows, "post_id") for rows in (posts, on_days(posts, [DAY_1])))
+    assert 5 * one_day.rdd.getNumPartitions() <= whole.rdd.getNumPartitions()
+
+
 def test_broadcast_depends_on_a_known_size(spark, sample_dir):
     lines = read_table(spark, sample_dir, "lemma_lines")
     assert fits_broadcast(lines)

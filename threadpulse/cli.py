@@ -57,6 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     by_day(job(commands.report_table))
     job(commands.import_reports)
     by_day(job(commands.rescore))
+    by_day(job(commands.publish))
+    adopt = job(commands.adopt)
+    adopt.add_argument("--lexicon", required=True, help="file or folder of lines 'word,label'")
+    adopt.add_argument("--extend", action="store_true", help="add to the data folder's dictionary")
     by_day(job(commands.register))
     by_day(job(commands.sketch))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.learning import lexicon, verdicts
 from threadpulse.operators.calendar import days_of, days_to_run, on_days, with_named_day
-from threadpulse.plans import archive
+from threadpulse.plans import archive, rescoring
 from threadpulse.plans.daily import run_daily
 from threadpulse.plans.harvest import run_harvest
 from threadpulse.plans.insight import (
@@ -23,8 +23,8 @@ from threadpulse.plans.vocabulary import sketch_days
 from threadpulse.queries.catalog import all_queries
 from threadpulse.settings import Settings
 from threadpulse.sources.data_folder import DataFolder
-from threadpulse.sources.dictionaries import write_lexicon
-from threadpulse.sources.raw_files import load_table
+from threadpulse.sources.dictionaries import parse_lexicon, write_lexicon
+from threadpulse.sources.raw_files import load_table, read_as_one_file
 from threadpulse.sources.reports import daily_reports
 from threadpulse.streaming.captures import CaptureIngest, DeliveryMonitor, ForumMood, PostTexts
 from threadpulse.streaming.files import FileReports
@@ -153,6 +153,21 @@ def rescore(run: Run) -> None:
     archive.rerun_days(run.on_dates("post_texts"), run.data.dictionaries, run.output, run.settings)
 
 
+def publish(run: Run) -> None:
+    """Report on post texts, and keep their keywords for later changes of the dictionary."""
+    posts = run.on_dates("post_texts")
+    rescoring.publish_with_keywords(posts, run.data.dictionaries, run.output, run.settings)
+
+
+def adopt(run: Run) -> None:
+    """Score what 'publish' kept under a new dictionary, and replace the reports that change."""
+    new = parse_lexicon(read_as_one_file(run.spark, run.args.lexicon))
+    if run.args.extend:
+        new = lexicon.extend_lexicon(run.data.lexicon, new)
+    changes = rescoring.adopt_lexicon(new, run.data.lemmas, run.output, run.settings)
+    changes.groupBy("change").count().show()
+
+
 def register(run: Run) -> None:
     """Merge listed links into the registry of posts."""
     PostRegistry(run.spark, run.output).merge(run.on_dates("post_links"))

@@ -47,6 +47,11 @@ def labelled_words(learned: DataFrame) -> DataFrame:
     return learned.where("label IS NOT NULL").selectExpr("lemma AS word", "label")
 
 
+def extend_lexicon(lexicon: DataFrame, additions: DataFrame) -> DataFrame:
+    """A sentiment dictionary with the ``additions`` that it lacks; its own labels stay."""
+    return lexicon.unionByName(additions.join(lexicon, "word", "anti"))
+
+
 def learn_from_neighbours(
     posts: DataFrame, dictionaries: Dictionaries, steps: int = 10
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.days import day_array, day_from_name, is_on_days
+from threadpulse.functions.days import day_array, day_from_name, is_on_days, label_of
 
 
 class MissingInputError(RuntimeError):
@@ -21,6 +21,13 @@ def with_named_day(files: DataFrame) -> DataFrame:
     return files.withColumn("run_date", day_from_name(F.col("file_name")))
 
 
+def named_after_days(files: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The files whose name starts with one of ``days``, by a test that lets Parquet skip data."""
+    return files.where(
+        " OR ".join(f"startswith(file_name, '{label_of(d)}')" for d in days) or "false"
+    )
+
+
 def days_of(rows: DataFrame) -> list[date]:
     """The distinct run dates of ``rows``, ascending."""
     return sorted(day for (day,) in rows.select("run_date").distinct().collect() if day)

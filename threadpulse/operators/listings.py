@@ -81,13 +81,3 @@ def spread_links(entries: DataFrame, width: int) -> DataFrame:
         .pivot("column", link_columns(width))
         .agg(F.first("link"))
     )
-
-
-def gather_links(sheet: DataFrame, width: int) -> DataFrame:
-    """Undo `spread_links`: one entry per filled position."""
-    cells = F.posexplode(F.array(*link_columns(width))).alias("column", "link")
-    return (
-        sheet.select("run_date", "forum", "band", cells)
-        .where(F.col("link").isNotNull())
-        .select("run_date", "forum", (F.col("band") * width + F.col("column")).alias("pos"), "link")
-    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Text grows some fifty-fold from compressed Parquet to token rows; this much sorts in memory.
 TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
+# About so many bytes of text make one stored byte.
+TEXT_COMPRESSION = 2
 # Less than this is done sooner than a task is started.
 MIN_BYTES_PER_TASK = 16 * 1024
 MAX_TASKS = 200_000
@@ -57,12 +59,15 @@ def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
     """Partition texts by their key, in as many tasks as their size calls for.
 
     Done before they are exploded into tokens, this is the only shuffle that later groupings and
-    windows within a text need.
+    windows within a text need. Stored sizes know nothing of filters, so the texts of a table that
+    would take several waves of tasks are measured first: they may be one day of many years.
     """
     size = input_bytes(texts)
     if size is None:
         return texts.repartition(key)
     cores = texts.sparkSession.sparkContext.defaultParallelism
+    if size > cores * TEXT_BYTES_PER_TASK:
+        size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_COMPRESSION
     return texts.repartition(task_count(size, cores), key)
 
 

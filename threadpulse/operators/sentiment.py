@@ -31,14 +31,20 @@ def keyword_polarity(
     posts: DataFrame, dictionaries: Dictionaries, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per word of each post's keywords, with its ``contribution`` and how it came about."""
+    keywords = top_keywords(posts, dictionaries.stop_words, settings).drop("score")
+    return phrase_polarity(keywords, dictionaries.lemmas, dictionaries.lexicon, settings)
+
+
+def phrase_polarity(
+    keywords: DataFrame, lemmas: DataFrame, lexicon: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`keyword_polarity` for rows that already have a ``keyword``; their other columns are kept."""
     words = (
-        top_keywords(posts, dictionaries.stop_words, settings)
-        .withColumn("words", F.split("keyword", " "))
-        .selectExpr("* EXCEPT (score)", "posexplode_outer(words) AS (word_pos, word)")
+        keywords.withColumn("words", F.split("keyword", " "))
+        .selectExpr("*", "posexplode_outer(words) AS (word_pos, word)")
         .selectExpr("* EXCEPT (words)", "get(words, word_pos - 1) AS previous_word")
     )
-    labelled = _label(words, dictionaries.lemmas, dictionaries.lexicon)
-    return _weigh(labelled, dictionaries.lemmas, dictionaries.lexicon, settings)
+    return _weigh(_label(words, lemmas, lexicon), lemmas, lexicon, settings)
 
 
 def score_posts(

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadpulse.operators.calendar import days_to_run, forum_days, on_days
@@ -12,7 +12,7 @@ from threadpulse.operators.comments import forum_totals, with_comments
 from threadpulse.operators.listings import posts_to_visit
 from threadpulse.operators.pages import listing_links, thread_comments
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.sources.comment_files import POSTS_PER_DOCUMENT, forum_documents, write_documents
+from threadpulse.sources.comment_files import write_documents
 from threadpulse.sources.day_folders import DayFolders
 from threadpulse.sources.link_sheets import read_link_sheets, write_link_sheets
 from threadpulse.storage import materialize
@@ -27,9 +27,10 @@ def collect_links(
     days: Sequence[date],
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Save the post links on the followed forums' listings as link sheets, and read them back."""
-    write_link_sheets(listing_links(on_days(pages, days), forums, settings), days, output)
-    return read_link_sheets(pages.sparkSession, days, output)
+    """Save the post links on the followed forums' listings as link sheets, and return them."""
+    entries = materialize(listing_links(on_days(pages, days), forums, settings).drop("caption"))
+    write_link_sheets(entries, days, output)
+    return entries
 
 
 def collect_comments(
@@ -45,9 +46,10 @@ def collect_comments(
     The links, posts and comments of each forum are counted in ``<output>/harvest_counts``.
     """
     entries = on_days(entries, days)
-    comments = thread_comments(on_days(pages, days), settings)
-    posts = materialize(with_comments(posts_to_visit(entries, forums), comments, settings))
-    write_documents(forum_documents(posts, forums, days, POSTS_PER_DOCUMENT), days, output)
+    listed = posts_to_visit(entries, forums)
+    comments = thread_comments(on_days(pages, days), settings, listed)
+    posts = materialize(with_comments(listed, comments, settings))
+    write_documents(posts, forums, days, output)
     _report_counts(entries, posts, forums, output, days)
     return posts
 
@@ -65,7 +67,8 @@ def run_harvest(
     whole days, so a run that failed or was stopped is simply started again.
     """
     days = days_to_run(pages, run_dates, "fetched pages")
-    entries = collect_links(pages, forums, output, days, settings)
+    collect_links(pages, forums, output, days, settings)
+    entries = read_link_sheets(pages.sparkSession, days, output)
     return collect_comments(entries, pages, forums, output, days, settings)
 
 
@@ -86,8 +89,8 @@ def _report_counts(
         .join(forum_totals(posts), forum_day, "left")
         .fillna(0)
     )
-    table = harvest_counts(output)
-    table.replace(counts, days)
-    stored = table.read(posts.sparkSession, days)
-    n_links, n_comments = stored.agg(F.sum("n_links"), F.sum("n_comments")).first()
-    log.info("harvested %d links and %d comments", n_links or 0, n_comments or 0)
+    totals = Observation()
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_links", "n_comments"))
+    harvest_counts(output).replace(counts.observe(totals, *sums), days)
+    if days:
+        log.info("harvested %(n_links)d links and %(n_comments)d comments", totals.get)

@@ -12,7 +12,13 @@ from threadpulse.operators.keywords import identify_posts
 from threadpulse.operators.listings import POST, eligible_links
 from threadpulse.operators.sentiment import SCORE, positive_posts, site_posts
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.sources.comment_files import VERSION, file_posts, quarantine, read_document_posts
+from threadpulse.sources.comment_files import (
+    VERSION,
+    parse_days,
+    quarantine,
+    read_document_posts,
+    undated_files,
+)
 from threadpulse.sources.day_folders import DayFolders
 from threadpulse.sources.dictionaries import Dictionaries
 from threadpulse.sources.reports import daily_reports
@@ -28,9 +34,15 @@ def save_texts(posts: DataFrame, output: str, days: Sequence[date]) -> DataFrame
 
 
 def prepare_texts(files: DataFrame, output: str, days: Sequence[date]) -> DataFrame:
-    """`save_texts` for delivered comment files; invalid ones are set aside and the job goes on."""
-    quarantine(files, days, output)
-    return save_texts(on_days(file_posts(files), days), output, days)
+    """Like `save_texts` for delivered comment files; invalid ones are set aside."""
+    parsed = identify_posts(with_text(parse_days(files, days)).drop("comments"))
+    invalid = parsed.where("NOT is_valid").unionByName(
+        undated_files(files), allowMissingColumns=True
+    )
+    quarantine(invalid, days, output)
+    posts = parsed.where("link IS NOT NULL")
+    daily_texts(output).replace(posts, days)
+    return posts.select("file_id", "forum", "link", "run_date", "text", "post_id")
 
 
 def publish_reports(

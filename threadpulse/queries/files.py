@@ -20,9 +20,10 @@ def read_link_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def links_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return each day's links as a sheet, with a row for each listing page."""
     entries = DataFolder(spark, data_dir).table("post_links")
-    output = new_folder(spark, "sheets")
-    link_sheets.write_link_sheets(entries, days_of(entries), output, POSTS_PER_LISTING_PAGE)
-    return spread_links(entries, POSTS_PER_LISTING_PAGE)
+    rows = materialize(spread_links(entries, POSTS_PER_LISTING_PAGE))
+    sheets = link_sheets.banded_sheets(new_folder(spark, "sheets"), POSTS_PER_LISTING_PAGE)
+    sheets.replace(rows, days_of(entries))
+    return rows
 
 
 def flatten_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,16 @@ def build_comment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     entries, forums, captures = data.tables("post_links", "forums", "post_comments")
     days = days_of(entries)
-    posts = with_comments(posts_to_visit(entries, forums), captures, data.settings)
-    documents = materialize(comment_files.forum_documents(posts, forums, days))
-    comment_files.write_documents(documents, days, new_folder(spark, "documents"))
-    return documents
+    posts = materialize(with_comments(posts_to_visit(entries, forums), captures, data.settings))
+    comment_files.write_documents(posts, forums, days, new_folder(spark, "documents"))
+    return comment_files.forum_documents(posts, forums, days)
 
 
 def audit_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each comment file is used, replaced or unreadable; the last are set aside."""
     files = DataFolder(spark, data_dir).table("comment_files")
-    comment_files.quarantine(files, days_of(with_named_day(files)), new_folder(spark, "audit"))
+    days, output = days_of(with_named_day(files)), new_folder(spark, "audit")
+    comment_files.quarantine(comment_files.invalid_files(files), days, output)
     return comment_files.audit_files(files)
 
 

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.days import day_label
+from threadpulse.functions.links import thread_url
+from threadpulse.learning import lexicon
 from threadpulse.operators.calendar import days_of, on_days, with_named_day
 from threadpulse.operators.sentiment import SCORE
-from threadpulse.plans import archive, harvest, insight
+from threadpulse.plans import archive, harvest, insight, rescoring
 from threadpulse.plans.daily import run_daily
 from threadpulse.plans.registry import PostRegistry
 from threadpulse.sources.data_folder import DataFolder
 from threadpulse.sources.link_sheets import parse_sheet_lines
+from threadpulse.sources.raw_files import load_table
 from threadpulse.storage import new_folder
 
 
@@ -66,6 +69,27 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("run_date", "forum", "link", SCORE)
 
 
+def reload_harvest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest, load the published files like any crawler's, and report on each link from those."""
+    data, harvested = DataFolder(spark, data_dir), new_folder(spark, "harvest")
+    harvest.run_harvest(*data.tables("fetched_pages", "forums"), harvested, settings=data.settings)
+    loaded = DataFolder(spark, new_folder(spark, "loaded"))
+    load_table(spark, loaded.path, "link_lines", f"{harvested}/link_sheets")
+    load_table(spark, loaded.path, "comment_files", f"{harvested}/comments_json")
+
+    lines, files = loaded.tables("link_lines", "comment_files")
+    days, output = days_of(with_named_day(files)), new_folder(spark, "insight")
+    texts = insight.prepare_texts(files, output, days)
+    report = insight.publish_reports(texts, data.dictionaries, output, days, data.settings)
+    posts = texts.join(report.select("post_id", SCORE), "post_id", "left")
+    return (
+        parse_sheet_lines(lines)
+        .withColumn("thread", thread_url(F.col("link")))
+        .join(posts.withColumnRenamed("link", "thread"), ["run_date", "forum", "thread"], "left")
+        .select("run_date", "forum", "pos", "link", "text", SCORE)
+    )
+
+
 def report_from_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily reports as a table, computed from the link and comment tables."""
     data, output = DataFolder(spark, data_dir), new_folder(spark, "report")
@@ -81,6 +105,16 @@ def rerun_overwrite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_table(output).read(spark).select("run_date", "link", SCORE, "origin")
 
 
+def rescore_after_lexicon_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the sentiment words learned from verdicts, and show how the reports change."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "rescore")
+    posts, stop_words = data.tables("post_texts", "stop_words")
+    rescoring.publish_with_keywords(posts, data.dictionaries, output, data.settings)
+    learned = lexicon.labelled_words(lexicon.learn_from_verdicts(posts, stop_words, data.lemmas))
+    extended = lexicon.extend_lexicon(data.lexicon, learned)
+    return rescoring.adopt_lexicon(extended, data.lemmas, output, data.settings)
+
+
 def backfill_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish reports for the days that have comment files but no report yet."""
     data, output = DataFolder(spark, data_dir), new_folder(spark, "backfill")

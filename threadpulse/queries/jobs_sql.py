@@ -2,7 +2,14 @@
 
 from threadpulse.queries.archive_sql import READ_REPORT_ARCHIVE_SQL
 from threadpulse.queries.files_sql import FLATTEN_COMMENT_FILES_SQL, NAMED_DAY
-from threadpulse.queries.sentiment_sql import FOR_LISTED_POSTS, FOR_POSTS, SENTIMENT_STEPS
+from threadpulse.queries.learning_sql import LEARNED_SENTIMENT_LEXICON_SQL
+from threadpulse.queries.sentiment_sql import (
+    CONTRIBUTION,
+    FACTOR,
+    FOR_LISTED_POSTS,
+    FOR_POSTS,
+    SENTIMENT_STEPS,
+)
 
 PREPARE_POST_TEXTS_SQL = f"""
 SELECT file_id, forum, link, run_date, nullif(string_agg(body, ' ' ORDER BY pos), '') AS text
@@ -56,3 +63,21 @@ FROM post_links WHERE link IS NOT NULL
 WINDOW same AS (PARTITION BY link)
 QUALIFY row_number() OVER (same ORDER BY run_date DESC, seen_at DESC, pos DESC, forum DESC) = 1
 """
+
+RESCORE_AFTER_LEXICON_UPDATE_SQL = f"""{FOR_POSTS},
+relabelled AS (
+    SELECT id, rank, word_pos, coalesce(known.label, learned.label) AS label
+    FROM keyword_words known LEFT JOIN ({LEARNED_SENTIMENT_LEXICON_SQL}) learned USING (lemma)
+),
+new_scores AS (
+    SELECT id, sum({CONTRIBUTION}) AS new_score
+    FROM (
+        SELECT *, {FACTOR} AS factor FROM relabelled
+        WINDOW reach AS (PARTITION BY id, rank ORDER BY word_pos)
+    ) GROUP BY id
+)
+SELECT post_id, run_date, link, result_score_double AS old_score, new_score,
+       CASE WHEN old_score <= 0 THEN 'added' WHEN new_score <= 0 THEN 'withdrawn'
+            WHEN old_score <> new_score THEN 'rescored' ELSE 'kept' END AS change
+FROM site_posts JOIN new_scores USING (id) WHERE old_score > 0 OR new_score > 0
+"""

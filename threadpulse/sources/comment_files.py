@@ -7,20 +7,19 @@ the same name again, and only the newest version counts, even if it turns out to
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.comment_json import document_entries, is_document
-from threadpulse.functions.days import is_on_days
-from threadpulse.operators.calendar import forum_days, with_named_day
-from threadpulse.operators.partitioning import as_lookup
+from threadpulse.functions.days import day_array
+from threadpulse.operators.calendar import forum_days, named_after_days, with_named_day
 from threadpulse.operators.ranking import latest_per_key
-from threadpulse.sources.day_folders import DayFolders
+from threadpulse.sources.day_folders import DayFolders, NumberedFiles
 from threadpulse.sources.tables import SCHEMAS
 
 VERSION = ["written_at", "file_id"]
 
-POSTS_PER_DOCUMENT = 5000
+POSTS_PER_FILE = 5000
 
 
 def current_versions(files: DataFrame) -> DataFrame:
@@ -45,6 +44,30 @@ def file_posts(files: DataFrame) -> DataFrame:
     return posts.select("file_id", "forum", "link", "run_date", "comments")
 
 
+def parse_days(files: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The files that count on ``days``, as a row ``(forum, link, comments)`` for each post.
+
+    A file without posts keeps one row with a null ``link``, and one that is not ``is_valid`` keeps
+    its ``body`` there. Each body is checked once, and those of other days are not read at all.
+    """
+    is_valid, body = F.col("is_valid"), F.col("body")
+    return (
+        current_versions(named_after_days(files, days))
+        .withColumn("is_valid", _is_valid())
+        .withColumn("forums", F.when(is_valid, document_entries(body)))
+        .withColumn("body", F.when(~is_valid, body))
+        .select("*", F.inline_outer("forums").alias("forum", "posts"))
+        .select("*", F.inline_outer("posts").alias("link", "comments"))
+        .drop("forums", "posts")
+    )
+
+
+def undated_files(files: DataFrame) -> DataFrame:
+    """The newest versions whose name has no date, found by name and so with a null ``body``."""
+    names = files.withColumn("body", F.lit(None).cast("string"))
+    return current_versions(names).where(F.col("run_date").isNull())
+
+
 def file_comments(files: DataFrame) -> DataFrame:
     """One row per comment of the files that count; an empty post or forum keeps one with nulls."""
     posts = unnest_posts(current_versions(files), keep_empty_forums=True)
@@ -77,46 +100,64 @@ def audit_files(files: DataFrame) -> DataFrame:
     return delivered.join(counts, "file_id", "left").fillna("superseded", ["status"])
 
 
-def quarantine(files: DataFrame, days: Sequence[date], output: str) -> None:
-    """Set the invalid files of ``days`` aside in ``<output>/quarantine``, with name and body.
+def quarantine(invalid: DataFrame, days: Sequence[date], output: str) -> None:
+    """Set invalid files aside in ``<output>/quarantine``, in place of the earlier ones of ``days``.
 
-    Files whose name has no date belong to no day, and are set aside by every run.
+    Files whose name has no date belong to no day, and have a folder of their own.
     """
     by_day = DayFolders(f"{output}/quarantine", "parquet", SCHEMAS["comment_files"])
-    of_this_run = with_named_day(files).where(is_on_days(days) | F.col("run_date").isNull())
-    by_day.replace(invalid_files(of_this_run), days, keep_empty=False)
+    by_day.replace(invalid, days, keep_empty=False)
 
 
-def forum_documents(
-    posts: DataFrame, forums: DataFrame, days: Sequence[date], max_posts: int | None = None
-) -> DataFrame:
+def forum_documents(posts: DataFrame, forums: DataFrame, days: Sequence[date]) -> DataFrame:
     """A JSON ``document`` per followed forum and day, with its numbers of posts and comments.
 
-    A forum without posts gets an empty object. With ``max_posts``, a forum that has more is split
-    over as many documents as it takes for each to hold about that many.
+    A forum without posts gets an empty object.
     """
-    forum_day = ["run_date", "forum"]
-    parts = posts.withColumn("part", F.lit(0))
-    if max_posts is not None:
-        sizes = posts.groupBy(*forum_day).agg(F.ceil(F.count("*") / max_posts).alias("n_parts"))
-        part = F.pmod(F.xxhash64("link"), F.col("n_parts"))
-        parts = posts.join(as_lookup(sizes), forum_day).withColumn("part", part)
-    grouped = parts.groupBy(*forum_day, "part").agg(
-        F.sort_array(F.collect_list(F.struct("link", "comments"))).alias("posts"),
-        F.count("*").alias("n_posts"),
-        F.sum(F.size("comments")).alias("n_comments"),
-    )
-    document = F.to_json(F.create_map("forum", F.map_from_entries(F.coalesce("posts", F.array()))))
     return (
-        forum_days(forums, days)
-        .join(grouped, forum_day, "left")
-        .select(*forum_day, document.alias("document"), "n_posts", "n_comments")
-        .fillna(0)
+        _with_empty_forums(posts, forums, days)
+        .groupBy("run_date", "forum")
+        .agg(
+            F.to_json(F.create_map("forum", _as_map("link", "comments"))).alias("document"),
+            F.count("link").alias("n_posts"),
+            F.coalesce(F.sum(F.array_size("comments")), F.lit(0)).alias("n_comments"),
+        )
     )
 
 
-def write_documents(documents: DataFrame, days: Sequence[date], output: str) -> None:
-    """Replace the comment files of ``days`` in ``<output>/comments_json``, a document per line."""
+def write_documents(
+    posts: DataFrame,
+    forums: DataFrame,
+    days: Sequence[date],
+    output: str,
+    posts_per_file: int = POSTS_PER_FILE,
+) -> None:
+    """Replace the comment files of ``days`` in ``<output>/comments_json``.
+
+    Each is one JSON document with a name of its own, as a crawler would deliver it. A day has as
+    many as it takes for each to hold about ``posts_per_file``, and every post is in exactly one.
+    """
+    # One row per day, so the calendar bounds the broadcast.
+    sizes = (
+        posts.select("run_date")
+        .union(forum_days(forums, days).select("run_date"))
+        .groupBy("run_date")
+        .agg(F.ceil(F.count("*") / posts_per_file).alias("n_files"))
+    )
+    members = (
+        _with_empty_forums(posts, forums, days)
+        .join(F.broadcast(sizes), "run_date")
+        .groupBy("run_date", F.expr("pmod(xxhash64(forum, link), n_files) AS file"), "forum")
+        .agg(_as_map("link", "comments").alias("posts"))
+    )
+    every_day = posts.sparkSession.range(1).select(
+        F.explode(day_array(days)).alias("run_date"), F.col("id").alias("file")
+    )
+    documents = (
+        members.unionByName(every_day, allowMissingColumns=True)
+        .groupBy("run_date", "file")
+        .agg(F.to_json(_as_map("forum", "posts")).alias("document"))
+    )
     _documents(output).replace(documents, days)
 
 
@@ -133,5 +174,24 @@ def _is_valid() -> Column:
     return F.col("run_date").isNotNull() & is_document(F.col("body"))
 
 
+def _with_empty_forums(posts: DataFrame, forums: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The posts, and a row with a null ``link`` for each followed forum on a day without any."""
+    forum_day = ["run_date", "forum"]
+    empty = forum_days(forums, days).join(posts.select(*forum_day).distinct(), forum_day, "anti")
+    return posts.unionByName(empty, allowMissingColumns=True)
+
+
+def _as_map(key: str, value: str) -> Column:
+    """Aggregate: a group's values by their non-null keys, which ascend so that reruns agree."""
+    entries = f"collect_list(if({key} IS NULL, NULL, struct({key} AS key, {value})))"
+    return F.expr(f"map_from_entries(array_sort({entries}, (a, b) -> if(a.key < b.key, -1, 1)))")
+
+
+class _Documents(NumberedFiles):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).option("maxRecordsPerFile", 1)
+
+
 def _documents(output: str) -> DayFolders:
-    return DayFolders(f"{output}/comments_json", "text", "document string")
+    folder = f"{output}/comments_json"
+    return _Documents(folder, "text", "document string", "comments_{}.json", blank="{}\n")

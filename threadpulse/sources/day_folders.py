@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.days import day_among, day_from_name, day_label, is_on_days, label_of
 from threadpulse.operators.calendar import MissingInputError
 from threadpulse.sources.tables import empty_table
-from threadpulse.storage import exists
+from threadpulse.storage import exists, names_in, rename, write_small_file
 
 # Standard CSV, in which any text survives: quotes are doubled and nothing is trimmed.
 CSV_OPTIONS = {
@@ -94,8 +94,7 @@ class DayFolders:
         if not folders:
             return empty_table(spark, f"{self.schema}, run_date date")
 
-        options = csv_read_options() if self.format == "csv" else {}
-        reader = spark.read.format(self.format).options(basePath=self.path, **options)
+        reader = self._reader(spark).option("basePath", self.path)
         if self._is_table:
             return reader.schema(f"{self.schema}, run_date date").load(folders)
         rows = reader.schema(f"{self.schema}, day string").load(folders)
@@ -106,6 +105,40 @@ class DayFolders:
     def _is_table(self) -> bool:
         return self.format == "parquet"
 
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        options = csv_read_options() if self.format == "csv" else {}
+        return spark.read.format(self.format).options(**options)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = CSV_OPTIONS if self.format == "csv" else {}
         return rows.write.format(self.format).options(**options).mode("overwrite")
+
+
+@dataclass(frozen=True)
+class NumberedFiles(DayFolders):
+    """`DayFolders` whose files are named like a crawler's, such as ``28_02_24_links_0.csv``.
+
+    A rerun writes the same names again, so that whoever loads its files replaces the earlier ones.
+
+    Attributes:
+        name: What follows the day in a file's name, with ``{}`` for its number.
+        blank: The content of a file that a rerun has no more rows for.
+    """
+
+    name: str
+    blank: str
+
+    def replace(self, rows: DataFrame, days: Sequence[date], keep_empty: bool = True) -> None:
+        spark = rows.sparkSession
+        numbered = f"??_??_??_{self.name.format('*')}"
+        earlier = {day: len(names_in(spark, self.folder_of(day), numbered)) for day in days}
+        super().replace(rows, days, keep_empty)
+        for day in days:
+            parts = names_in(spark, self.folder_of(day), "part-*")
+            for number, part in enumerate(parts):
+                rename(spark, f"{self.folder_of(day)}/{part}", self._file(day, number))
+            for number in range(len(parts), earlier[day]):
+                write_small_file(spark, self._file(day, number), self.blank)
+
+    def _file(self, day: date, number: int) -> str:
+        return f"{self.folder_of(day)}/{label_of(day)}_{self.name.format(number)}"

@@ -1,39 +1,51 @@
-"""Link sheets: CSV with a row per forum and a column per position in its listing."""
+"""Link sheets: CSV under the header ``,0,1,...``, a row per forum and a column per position."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.delimited import csv_fields
 from threadpulse.operators.calendar import with_named_day
-from threadpulse.operators.listings import gather_links, link_columns, spread_links
-from threadpulse.sources.day_folders import DayFolders
+from threadpulse.operators.listings import link_columns
+from threadpulse.sources.day_folders import DayFolders, NumberedFiles
 
-# A listing page shows 25 posts and a few promoted ones, so each forum fits in one row.
-SHEET_WIDTH = 40
 
+def write_link_sheets(entries: DataFrame, days: Sequence[date], output: str) -> None:
+    """Replace the sheets of ``days`` in ``<output>/link_sheets``; short rows are padded.
 
-def write_link_sheets(
-    entries: DataFrame, days: Sequence[date], output: str, width: int = SHEET_WIDTH
-) -> None:
-    """Replace the sheets of ``days`` in ``<output>/link_sheets``; short rows are padded."""
-    _sheets(output, width).replace(spread_links(entries, width), days)
+    A listing is one row however long it is, since it comes from one page.
+    """
+    (last_pos,) = entries.agg(F.max("pos")).first()
+    width = (last_pos or 0) + 1
+    by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "link"))).alias("links")
+    cells = (f"links[{pos}] AS {name}" for pos, name in enumerate(link_columns(width)))
+    rows = entries.groupBy("run_date", "forum").agg(by_pos).selectExpr("run_date", "forum", *cells)
+    _sheets(output, width).replace(rows, days)
+
+
+def read_link_sheets(spark: SparkSession, days: Sequence[date], output: str) -> DataFrame:
+    """The entries that `write_link_sheets` saved for ``days``, whose widths may differ."""
+    lines = DayFolders(f"{output}/link_sheets", "text", "line string").read(spark, days)
+    headers = lines.where(F.col("line").rlike(r"^,[,\d]++$"))
+    width = headers.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 1
+    cells = f"posexplode(array({', '.join(link_columns(width))})) AS (pos, link)"
+    rows = _sheets(output, width).read(spark, days)
+    return rows.selectExpr("run_date", "forum", cells).where("link IS NOT NULL")
 
 
-def read_link_sheets(
-    spark: SparkSession, days: Sequence[date], output: str, width: int = SHEET_WIDTH
-) -> DataFrame:
-    """The entries that `write_link_sheets` saved for ``days``."""
-    return gather_links(_sheets(output, width).read(spark, days), width)
+def banded_sheets(output: str, width: int) -> DayFolders:
+    """Sheets of a fixed width for people to read, as `listings.spread_links` lays them out."""
+    schema = f"forum string, band int, {_positions(width)}"
+    return DayFolders(f"{output}/banded_sheets", "csv", schema)
 
 
 def parse_sheet_lines(lines: DataFrame) -> DataFrame:
-    """One row per link of the sheets that a crawler delivered, given line by line.
+    """One row per link of the sheets of a crawler or a harvest, given line by line.
 
-    Such a sheet starts with the header ``,0,1,...``, and each file has a width of its own. Lines
-    without a forum or with broken quoting are skipped, as are files whose name has no date.
+    Each file has a width of its own. Lines without a forum or with broken quoting are skipped, as
+    are files whose name has no date.
     """
     rows = with_named_day(lines.where("line_no > 1")).where(F.col("run_date").isNotNull())
     return (
@@ -45,6 +57,29 @@ def parse_sheet_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+class _Sheets(NumberedFiles):
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return super()._reader(spark).option("maxColumns", self.schema.count(",") + 2)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Leave the corner of the header and the padding bare, but quote an empty link.
+
+        Spark writes an empty name as it writes an empty text, so empty texts and nulls trade
+        places.
+        """
+        cells = (
+            f"CASE WHEN {name} IS NULL THEN '' WHEN {name} <> '' THEN {name} END"
+            for name in rows.columns
+        )
+        titles = ("" if name == "forum" else name.removeprefix("link_") for name in rows.columns)
+        writer = super()._writer(rows.selectExpr(*cells).toDF(*titles))
+        return writer.options(emptyValue="", nullValue='""')
+
+
 def _sheets(output: str, width: int) -> DayFolders:
-    positions = ", ".join(f"{name} string" for name in link_columns(width))
-    return DayFolders(f"{output}/link_sheets", "csv", f"forum string, band int, {positions}")
+    schema = f"forum string, {_positions(width)}"
+    return _Sheets(f"{output}/link_sheets", "csv", schema, "links_{}.csv", blank=",0\n")
+
+
+def _positions(width: int) -> str:
+    return ", ".join(f"{name} string" for name in link_columns(width))

@@ -1,5 +1,7 @@
 """Loading the files of a crawler, or of earlier runs, into the input tables."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,40 +9,41 @@ from threadpulse.functions.text import strip
 from threadpulse.operators.ranking import number_rows
 from threadpulse.settings import DEFAULT_FORUMS
 from threadpulse.sources.dictionaries import stop_word_table
+from threadpulse.sources.saved_pages import read_saved_pages
 from threadpulse.sources.tables import read_table, table_path
-from threadpulse.storage import exists
+from threadpulse.storage import exists, names_in, path_below
 
 LINE_TABLES = ("link_lines", "text_lines", "report_lines")
 DICTIONARY_TABLES = ("lemma_lines", "sentiment_lines")
 LIST_TABLES = ("forums", "stop_words")
-LOADABLE_TABLES = ("comment_files", *LINE_TABLES, *DICTIONARY_TABLES, *LIST_TABLES)
+LOADABLE_TABLES = ("fetched_pages", "comment_files", *LINE_TABLES, *DICTIONARY_TABLES, *LIST_TABLES)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, source: str | None) -> None:
     """Fill one of the `LOADABLE_TABLES` from a file, a folder or a pattern.
 
-    Tables of delivered files grow by the files that they do not hold yet. Dictionaries and lists
-    are written once; without a ``source``, the lists get the default forums and stop words.
+    Loading the same files again changes nothing. A rewritten file replaces its old lines, or in
+    ``comment_files`` becomes the newest version. Dictionaries and lists are written once; without a
+    ``source``, the lists get the default forums and stop words. For pages see `saved_pages`.
     """
+    path = table_path(data_dir, name)
     if name in LIST_TABLES:
-        rows, key = _read_list(spark, name, source), None
+        _read_list(spark, name, source).write.parquet(path)
     elif source is None:
         raise ValueError(f"{name} has no default content, so it needs files to load")
     elif name in DICTIONARY_TABLES:
-        rows, key = read_as_one_file(spark, source), None
+        read_as_one_file(spark, source).write.parquet(path)
     elif name in LINE_TABLES:
-        rows, key = read_lines(spark, source), "file_name"
+        _write_divided(read_lines(spark, source), path, "file_name", "overwrite")
     elif name == "comment_files":
-        rows, key = read_whole_files(spark, source), "file_id"
+        new = _unknown(read_whole_files(spark, source), data_dir, name, "file_id")
+        new.write.mode("append").parquet(path)
+    elif name == "fetched_pages":
+        new = _unknown(read_saved_pages(spark, source), data_dir, name, "page_id")
+        _write_divided(new, path, "run_date", "append")
     else:
         raise ValueError(f"{name} is not among {', '.join(LOADABLE_TABLES)}")
 
-    path = table_path(data_dir, name)
-    if key and exists(spark, path):
-        rows.join(read_table(spark, data_dir, name), key, "anti").write.mode("append").parquet(path)
-    else:
-        rows.write.parquet(path)
-
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """Text files as rows ``(file_name, line_no, line)``.
@@ -50,7 +53,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """
     split = ["file_name", "split"]
     lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
-        _dated_name(F.col("_metadata.file_path")).alias("file_name"),
+        _file_name(spark, source).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
@@ -71,15 +74,38 @@ def read_whole_files(spark: SparkSession, source: str) -> DataFrame:
     """Files as rows ``(file_id, file_name, written_at, body)``; a rewritten file gets a new id."""
     return spark.read.load(source, format="binaryFile", recursiveFileLookup=True).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        _dated_name(F.col("path")).alias("file_name"),
+        _file_name(spark, source).alias("file_name"),
         F.col("modificationTime").alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def _dated_name(path: Column) -> Column:
-    """A path from its last ``dd_mm_yy`` label on, which may name the file or a folder above it."""
-    return F.regexp_replace(path, r"^.*[/=](?=\d\d_\d\d_\d\d)", "")
+def _file_name(spark: SparkSession, source: str) -> Column:
+    """A file's path from its last ``dd_mm_yy`` label on, which may name it or a folder above it.
+
+    Other folders between the ``source`` and that label follow in brackets, so that equally named
+    files stay apart: ``north/28_02_24.json`` is ``28_02_24.json (north)``.
+    """
+    label, uri = r"\d\d_\d\d_\d\d", F.col("_metadata.file_path")
+    dated = F.regexp_replace(uri, f"^.*[/=](?={label})", "")
+    below = path_below(spark, re.sub(r"[^/]*[*?\[{].*", "", source) or ".", uri)
+    folders = F.regexp_extract(below, f"^(?:(.*?)/)??(?:[^/]*=)?{label}", 1)
+    return F.when(folders == "", dated).otherwise(F.format_string("%s (%s)", dated, folders))
+
+
+def _unknown(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
+    """The rows whose key a table does not hold yet."""
+    if not exists(rows.sparkSession, table_path(data_dir, name)):
+        return rows
+    return rows.join(read_table(rows.sparkSession, data_dir, name), key, "anti")
+
+
+def _write_divided(rows: DataFrame, path: str, column: str, mode: str) -> None:
+    """Append to or overwrite the folders of those values of ``column`` that the rows have."""
+    if names_in(rows.sparkSession, path, "*.parquet"):
+        raise ValueError(f"{path} is not divided by {column}; load into a new data folder")
+    by_value = rows.hint("rebalance", column).write.partitionBy(column).mode(mode)
+    by_value.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _read_list(spark: SparkSession, name: str, source: str | None) -> DataFrame:

@@ -9,7 +9,8 @@ from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -75,6 +76,50 @@ def read_small_file(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Create a new file that is not worth a Spark job."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that fit a glob pattern; none if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    fitting = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path, fitting))
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file a name that is not taken yet, in one step."""
+    file_system, path = _resolve(spark, new_location)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, location)[1], path):
+        raise RuntimeError(f"another job is writing {new_location}")
+
+
+def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The path of a file within ``folder``, given the URI by which Spark names that file."""
+    file_system, path = _resolve(spark, folder)
+    prefix = file_system.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    encoded = F.replace(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    return F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1))
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``rows``, also of empty ones.
+
+    Readers pass over empty files. The list is the one that Spark holds anyway, and stays in the
+    JVM.
+    """
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    as_sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = as_sequence(rows._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 class Journal:
     """A small JSON state that changes in atomic steps, for one writer at a time.
 
@@ -85,7 +130,8 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._number = max(self._listed_numbers(), default=0)
+        entries = names_in(spark, folder, "*.json")
+        self._number = max((int(name.removesuffix(".json")) for name in entries), default=0)
 
     def read(self) -> dict[str, Any]:
         """The newest state, empty if none was written yet."""
@@ -97,24 +143,14 @@ class Journal:
 
     def write(self, state: dict[str, Any]) -> None:
         """Replace the state that was last read; fails if someone else replaced it meanwhile."""
-        file_system, entry = _resolve(self._spark, self._entry(self._number + 1))
-        _, draft = _resolve(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        with closing(file_system.create(draft, False)) as stream:
-            stream.write(json.dumps(state, indent=1, sort_keys=True).encode())
-        if file_system.exists(entry) or not file_system.rename(draft, entry):
-            raise RuntimeError(f"another job is writing to {self._folder}")
+        draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_small_file(self._spark, draft, json.dumps(state, indent=1, sort_keys=True))
+        rename(self._spark, draft, self._entry(self._number + 1))
         self._number += 1
 
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
-    def _listed_numbers(self) -> list[int]:
-        file_system, path = _resolve(self._spark, self._folder)
-        if not file_system.exists(path):
-            return []
-        names = [status.getPath().getName() for status in file_system.listStatus(path)]
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a location on any storage that Spark can reach."""
