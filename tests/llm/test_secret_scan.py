@@ -140,6 +140,8 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     expected = [(None, text) for text in ["é [REDACTED], [REDACTED]", *texts[1:]]]
     assert_rows(redact_secrets(docs), rows_of(with_clashes(docs_frame(spark, expected))))
     assert_rows(redact_secrets(docs_frame(spark, [])), [])
+    crowded = docs_frame(spark, [(1, f"{ACCESS_KEY} " * 100_000)])
+    assert_rows(redact_secrets(crowded, "#"), [(1, "# " * 100_000)])
 
 
 def test_the_sample_matches_a_plain_search(spark, sample_dir):

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.key_formats import decode_base64, is_signed_token, read_private_key
@@ -31,7 +31,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Encoded data may be wrapped, also by the escaped line breaks of a string in code or JSON.
 _WRAP = r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*)"
-_ENCODED = re.compile(rf"[\w+/-]{{40,}}(?:{_WRAP}[\w+/-]{{40,}})*(?:{_WRAP}[\w+/-]+)?=*", re.ASCII)
+_FULL_LINE = r"[\w+/-]{40,}"
+_ENCODED = re.compile(
+    rf"(?:\\n)?{_FULL_LINE}(?:{_WRAP}{_FULL_LINE})*(?:{_WRAP}[\w+/-]+)?=*", re.ASCII
+)
 _ENCODED_LINE = re.compile(r"(?:\\[rn])?([\w+/=-]*)", re.ASCII)
 _HEX_BYTES = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})*+)")
 _DOTTED = re.compile(r"ey[\w.-]{60,}", re.ASCII)
@@ -64,7 +67,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     Secrets of different kinds may overlap. A null text has none, like an empty one. Each row is
     judged alone, repeated or not. A column ``secrets`` is replaced, and all others stay.
     """
-    return docs.withColumn("secrets", map_texts(_scan, F.col("text"), _SECRETS))
+    found = map_texts(lambda texts: pa.array(_scan(texts), _ARROW_SECRETS), F.col("text"), _SECRETS)
+    return docs.withColumn("secrets", found)
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -72,12 +76,16 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
 
     Other columns, and texts without secrets, null ones included, stay as they are.
     """
-    scanned = with_secrets(docs.select("text", F.struct(docs["*"]).alias("row")))
-    text = _without(F.col("text"), F.col("secrets"), placeholder)
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def redact(texts: pa.Array) -> pa.Array:
+        pairs = zip(texts, _scan(texts))
+        changed = [_without(text.as_py(), own, placeholder) if own else None for text, own in pairs]
+        return pa.array(changed, pa.string())
+
+    return docs.withColumn("text", F.coalesce(map_texts(redact, F.col("text"), "string"), "text"))
 
-def _scan(texts: pa.Array) -> pa.Array:
+
+def _scan(texts: pa.Array) -> list[list[Secret]]:
     """Arrow's automaton picks the few texts on which each of the slower searches has to run."""
     found: list[list[Secret]] = [[] for _ in range(len(texts))]
     for pattern, search in (
@@ -89,7 +97,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     ):
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.pattern)).to_pylist():
             found[row] += search(texts[row].as_py())
-    return pa.array([sorted(own, key=lambda secret: secret.start) for own in found], _ARROW_SECRETS)
+    return [sorted(own, key=lambda secret: secret.start) for own in found]
 
 
 def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[Secret]:
@@ -157,21 +165,11 @@ def _position_after(lines: list[re.Match], digit_count: int) -> int:
     return line.start(1) + digit_count
 
 
-def _without(text: Column, secrets: Column, placeholder: str) -> Column:
-    """Each secret adds the text before it and the placeholder, unless it overlaps another."""
-
-    def state(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.alias("position"))
-
-    def skip(before: Column, secret: Column) -> Column:
-        gap = F.substr(text, before.position + 1, secret.start - before.position)
-        done = F.when(
-            secret.start >= before.position, F.concat(before.done, gap, F.lit(placeholder))
-        )
-        return state(done.otherwise(before.done), F.greatest(before.position, secret.end))
-
-    def finish(last: Column) -> Column:
-        return F.concat(last.done, F.substr(text, last.position + 1))
-
-    redacted = F.aggregate(secrets, state(F.lit(""), F.lit(0)), skip, finish)
-    return F.when(F.size(secrets) > 0, redacted).otherwise(text)
+def _without(text: str, secrets: list[Secret], placeholder: str) -> str:
+    """The text with one placeholder for each run of overlapping secrets."""
+    kept, position = [], 0
+    for secret in secrets:
+        if secret.start >= position:
+            kept.append(text[position : secret.start])
+        position = max(position, secret.end)
+    return placeholder.join([*kept, text[position:]])
