@@ -62,11 +62,15 @@ def test_an_edited_item_leaks_but_a_shuffled_or_halved_one_does_not(spark):
     assert leaks(spark, texts, [(1, " ".join(item))]) == [[(1, 91 / 101, 0, 100)], [], [], []]
 
 
-def test_a_shared_template_weighs_little(spark):
+@pytest.mark.parametrize("part_bytes", [4000, 1_000_000])
+def test_a_shared_template_weighs_little(spark, part_bytes):
     template = prose(0, 100)
     items = [(n, f"{template} {prose(n, 6)}") for n in range(1, 21)]
     texts = [f"{template} {prose(99, 6)}", items[4][1]]
-    assert leaks(spark, texts, items) == [[], [(5, 1.0, 0, 106)]]
+    texts.append(items[4][1].partition(" ")[2])
+    whole = 96 / 20 + 6
+    shortened = (5, pytest.approx((whole - 1 / 20) / whole), 0, 105)
+    assert leaks(spark, texts, items, part_bytes=part_bytes) == [[], [(5, 1.0, 0, 106)], [shortened]]
 
 
 def test_odd_rows(spark):

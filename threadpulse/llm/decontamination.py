@@ -2,13 +2,15 @@
 
 Every document is fingerprinted at every word, once for each window size that the items call for. A
 multi-index finds all item fingerprints within a Hamming radius of a window's, and each such
-candidate is verified on the words themselves. The corpus is only scanned, never shuffled.
+candidate is verified on the words themselves. The corpus is scanned once for each part of the
+benchmark.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import reduce
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,10 @@ from threadpulse.llm.arrays import bounds_of, flat_bytes, ranges, true_runs
 from threadpulse.llm.hashing import hash_ngrams, hash_spans
 from threadpulse.llm.pigeonhole import BITS, bit_matrix, flip_masks
 from threadpulse.llm.tasks import dealt, map_texts, per_worker
+from threadpulse.operators.partitioning import as_lookup
+from threadpulse.storage import materialize
 
-# A larger benchmark is dealt into parts of about this size, which are broadcast one by one.
+# A larger benchmark is dealt into parts of about this size, each broadcast for a scan of its own.
 PART_BYTES = 8 * 1024 * 1024
 _WINDOWS_AT_ONCE = 8192
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -55,9 +59,9 @@ def with_benchmark_leaks(
 
     Words are runs of letters and digits in any case, so punctuation and layout do not matter. A
     leak is a window of as many words as the item whose weighted Jaccard ``similarity`` to it, over
-    shingles, is ``min_similarity`` or more. A shingle weighs less the more items of the same part
-    have it, so a shared template counts for little. Each item is listed once, by ``item_id``, with
-    its first best window from ``first_word`` to before ``end_word``.
+    shingles, is ``min_similarity`` or more. A shingle weighs one over the number of items that have
+    it, so a shared template counts for little. Each item is listed once, by ``item_id``, with its
+    first best window from ``first_word`` to before ``end_word``.
 
     A word-for-word copy is always found. An edited one is if some window of it comes within
     ``radius`` bits of the item's; a greater radius finds more and takes longer.
@@ -65,20 +69,23 @@ def with_benchmark_leaks(
     Null and empty texts have no leaks, and an item shorter than a shingle leaks nowhere. Repeated
     rows and items do no harm. A column ``leaks`` is replaced, and all others stay.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
-    )
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    parts = math.ceil(size / part_bytes)
+    spark, text = docs.sparkSession, F.col("text")
 
-    def leaks_of(part: int) -> Column:
-        own = [
-            tuple(item) for item in items.where(dealt(parts, "text") == part).distinct().collect()
-        ]
-        index = per_worker(docs.sparkSession, _ItemIndex, own, shingle_words, radius)
-        return map_texts(lambda texts: index().leaks(texts, min_similarity), F.col("text"), _LEAKS)
+    def leaks_of(items: list[tuple], weights: dict[bytes, float]) -> Column:
+        index = per_worker(spark, _ItemIndex, items, weights, shingle_words, radius)
+        return map_texts(lambda texts: index().leaks(texts, min_similarity), text, _LEAKS)
 
-    return docs.withColumn("leaks", F.sort_array(F.concat(*map(leaks_of, range(parts)))))
+    first, *others = starmap(leaks_of, _benchmark_parts(benchmark, shingle_words, part_bytes))
+    given, digest = docs.drop("leaks"), F.sha2(text, 256).alias("digest")
+    rows = given.select(F.struct(given["*"]).alias("row"), digest, first.alias("leaks"))
+    if others:
+        scans = (docs.select(digest, F.explode(leaks).alias("leak")) for leaks in others)
+        found = reduce(DataFrame.union, scans).groupBy("digest").agg(
+            F.collect_set("leak").alias("more")
+        )
+        rows = rows.join(as_lookup(materialize(found)), "digest", "left")
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
+    return rows.select("row.*", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -89,6 +96,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     ).where("size(leaks) = 0").select("row.*")
 
 
+def _benchmark_parts(
+    benchmark: DataFrame, shingle_words: int, part_bytes: int
+) -> Iterator[tuple[list[tuple], dict[bytes, float]]]:
+    """The items of each part, and the weights of their shingles that several items have."""
+    items = (
+        benchmark.where(F.col("text").isNotNull())
+        .select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+        .distinct()
+    )
+    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / part_bytes)
+    items = items.withColumn("part", dealt(parts, "text"))
+
+    def distinct_shingles(texts: pa.Array) -> pa.Array:
+        words = _Words(texts.to_pylist())
+        shingles = [list(words.shingles(*span, shingle_words)) for span in pairwise(words.bounds)]
+        return pa.array(shingles, pa.list_(pa.binary()))
+
+    shingles = map_texts(distinct_shingles, F.col("text"), "array<binary>")
+    shared = materialize(
+        items.select("part", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg((1 / F.count("*")).alias("weight"), F.collect_set("part").alias("parts"))
+        .where("weight < 1")
+    )
+    for part in range(parts):
+        own = items.where(F.col("part") == part).select("item_id", "text").collect()
+        weights = shared.where(
+            F.array_contains("parts", part)
+        ).select("shingle", "weight").collect()
+        yield list(map(tuple, own)), {bytes(shingle): weight for shingle, weight in weights}
+
+
 def window_size(features: int) -> int:
     """The window for an item: its size to three binary digits, so over four fifths of it.
 
@@ -164,18 +203,18 @@ class _Words:
 class _ItemIndex:
     """Some items of a benchmark, with a `MultiIndex` of their windows for each window size."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int) -> None:
+    def __init__(
+        self, items: list[tuple], weights: dict[bytes, float], shingle_words: int, radius: int
+    ) -> None:
         self._ids = [item_id for item_id, _ in items]
         self._words = _Words([text for _, text in items])
         self._shingle_words = shingle_words
-        holders: Counter = Counter()
+        self._weights = weights
         by_size = defaultdict(dict)
         for item, (first, end) in enumerate(pairwise(self._words.bounds.tolist())):
             if end - first >= max(shingle_words, 2):
-                holders.update(self._words.shingles(first, end, shingle_words).keys())
                 size, pairs = window_size(end - first - 1), self._words.pairs[first : end - 1]
                 by_size[size][item] = next(window_fingerprints(pairs, [size]))
-        self._weights = {shingle: 1 / count for shingle, count in holders.items() if count > 1}
         self._indexes, self._origins = {}, {}
         for size, own in by_size.items():
             counts = np.array([len(fingerprints) for fingerprints in own.values()])
