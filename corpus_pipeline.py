@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 tables. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from threadpulse.llm.quality import drop_low_quality
 from threadpulse.llm.secret_scan import redact_secrets
 from threadpulse.llm.simhash import drop_near_duplicates
 from threadpulse.llm.tables import read_table
-from threadpulse.storage import materialize
+from threadpulse.session import build_session
+from threadpulse.storage import Journal, new_folder, staging_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +63,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the packed pieces.
+
+    Each stage is written as Parquet to ``<output>/<name>`` and read again; the default is a new
+    folder in the shared one. A run into the same ``output`` goes on after the last finished stage.
+    """
+    output = output or new_folder(spark, "corpus")
+    progress = Journal(spark, f"{output}/_progress")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in progress.read():
+            with staging_scope():
+                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{output}/{name}")
+            progress.write(progress.read() | {name: "finished"})
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that the stages write to")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
