@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import prose, with_clashes, words
-from tests.support.tables import arrow_table, assert_rows, frame, rows_of
+from tests.support.tables import arrow_table, assert_rows, file_states, frame, rows_of
 from threadpulse.llm.tables import SCHEMAS
 from threadpulse.storage import materialize
 
@@ -49,8 +49,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
         assert_rows([row[:5] for row in rows_of(docs)], documents(texts))
 
 
-def test_the_run_packs_what_is_left(spark, corpus_dir):
-    packed = corpus_pipeline.run(spark, corpus_dir)
+def test_the_run_packs_what_is_left_and_does_no_stage_twice(spark, corpus_dir, tmp_path):
+    corpus_pipeline.run(spark, corpus_dir, f"{tmp_path}/output")
+    written = file_states(tmp_path)
+    packed = corpus_pipeline.run(spark, corpus_dir, f"{tmp_path}/output")
+    assert file_states(tmp_path) == written
     assert_rows(packed.where("piece = 0").select("doc_id"), [(n,) for n in (*CLEAN, 61, 64)])
     assert packed.where("sequence_id IS NULL OR length(ids) <> 4 * length").isEmpty()
 

@@ -1,13 +1,14 @@
 """Recognising licences sentence by sentence (German, Manabe and Inoue, 2010), in one scan."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import bind
 from threadpulse.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, PREAMBLE, RULES, SENTENCES
 from threadpulse.llm.tasks import or_empty
 
@@ -37,7 +38,7 @@ def with_licenses(
     text = or_empty(F.col("text"))
     identifiers = F.transform(
         _legal_sentences(text, legal_stems),
-        lambda sentence: _let(_normalise(sentence), lambda words: _identify(words, sentences)),
+        lambda sentence: bind(_normalise(sentence), lambda words: _identify(words, sentences)),
     )
     known = docs.withColumn("license_sentences", identifiers)
     names = F.array_union(_apply_rules(F.col("license_sentences"), rules), _tagged_licenses(text))
@@ -54,18 +55,16 @@ def _legal_sentences(text: Column, stems: Sequence[str]) -> Column:
         return reduce(or_, (lowered.contains(stem) for stem in stems))
 
     def select(lowered: Column) -> Column:
-        plain = F.regexp_replace(
-            F.when(is_legal(lowered), lowered).otherwise(""), _COMMENT_MARKS, ""
-        )
+        legal = F.when(is_legal(lowered), lowered).otherwise("")
+        plain = F.regexp_replace(legal, _COMMENT_MARKS, "")
         return F.filter(F.split(plain, _SENTENCE_END), is_legal)
 
-    return _let(F.lower(text), select)
+    return bind(F.lower(text), select)
 
 
 def _normalise(sentence: Column) -> Column:
-    spelled = F.regexp_replace(
-        F.replace(sentence, F.lit("©"), F.lit(" copyright ")), r"(?<=\d)\+", " or later"
-    )
+    spelled = F.replace(sentence, F.lit("©"), F.lit(" copyright "))
+    spelled = F.regexp_replace(spelled, r"(?<=\d)\+", " or later")
     words = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
     return reduce(lambda done, pair: F.regexp_replace(done, *pair), EQUIVALENTS, words)
 
@@ -105,8 +104,3 @@ def _rule_expression(steps: str) -> str:
 def _tagged_licenses(text: Column) -> Column:
     expressions = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_TAG)), " ")
     return F.regexp_extract_all(expressions, F.lit(r"(?i)(?<![^ (])(?!or |and )[\w.+-]*[\w+]"), 0)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]

@@ -49,11 +49,11 @@ def fit_quality_model(
     agreed = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
-        .agg((F.avg("label") == 1).alias("label"), (F.avg("label") % 1 == 0).alias("is_agreed"))
-        .where("is_agreed")
+        .agg(F.expr("every(label = 1) AS is_good"), F.expr("some(label = 1) AS may_be_good"))
+        .where("is_good = may_be_good")
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    drawn = agreed.select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
+    drawn = agreed.select("doc_id", "is_good", F.xxhash64("doc_id").alias("draw"))
     sample = use_all_cores(docs.select("doc_id", "text")).join(
         F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id"
     )
@@ -68,7 +68,7 @@ def fit_quality_model(
 
     fitted = (
         sample.distinct()
-        .select("draw", "label", features.alias("features"))
+        .select("draw", "is_good", features.alias("features"))
         .repartition(1)
         .sortWithinPartitions("draw", "features")
         .mapInArrow(fit_sample, "ratios binary, weights binary, bias double")
@@ -144,7 +144,7 @@ def _take_examples(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     examples, labels, total = [], [], 0
     for batch in batches:
-        for features, label in zip(batch["features"], batch["label"]):
+        for features, label in zip(batch["features"], batch["is_good"]):
             if len(examples) < max_rows and total < max_features:
                 examples.append(np.frombuffer(features.as_py(), "<u4"))
                 labels.append(label.as_py())
