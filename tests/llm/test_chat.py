@@ -37,7 +37,7 @@ def test_each_reply_is_an_example_with_its_context(spark):
     second = first + "<s>user<|text|>c</s><s>assistant<|text|>d</s>"
     assert_rows(
         expand_replies(turns(spark, [*rows, (1, 4, "user", "e"), (2, 0, "user", "alone")])),
-        [(1, 0, 2, first, 40, 42, False), (1, 1, 4, second, 86, 87, False)],
+        [(1, 0, 2, first, 40, 42, False, 0), (1, 1, 4, second, 86, 87, False, 0)],
     )
 
 

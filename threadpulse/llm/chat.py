@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.llm.tasks import or_empty
+from threadpulse.operators.partitioning import as_lookup
+from threadpulse.storage import materialize
 
 # A conversation with more examples is expanded by several tasks, this many examples at a time.
-EXAMPLES_PER_SHARE = 16
+EXAMPLES_PER_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -71,31 +73,26 @@ def expand_replies(
     It has the ``conv_id``, its number ``example`` from 0, and as ``text`` the ``n_turns`` turns up
     to the reply. Only the reply's text is trainable: the code points from ``loss_start``, counted
     from 0, to before ``loss_end``. ``is_whole`` marks an example that ends with its conversation.
-    With ``keep_unanswered`` every conversation has one, if need be with nothing trainable.
+    With ``keep_unanswered`` every conversation has one, if need be with nothing trainable. The
+    examples come partitioned by ``conv_id`` and ``share``, which numbers runs of them from 0.
 
     Null roles and texts are empty. Turns without a number come last; those with equal numbers all
     stay, ordered by role and text. Rows with a null ``conv_id`` belong to no conversation and are
     left out. Other columns are ignored, and no rows give no rows. Nothing is ever shortened: an
     example holds its whole context in one value, and no task gathers more than that.
     """
-    conversations = _render(turns, template, trained_role, keep_unanswered)
-    targets = F.slice("targets", F.col("first") + 1, EXAMPLES_PER_SHARE)
-    firsts = F.sequence(F.lit(0), F.size("targets") - 1, F.lit(EXAMPLES_PER_SHARE))
-    shares = conversations.withColumn("first", F.explode(firsts)).withColumns(
-        {"targets": targets, "text": F.left("text", F.element_at(targets, -1).end)}
-    )
-    # The examples of a conversation grow with the square of its length, so they are dealt anew.
-    examples = shares.repartition("conv_id", "first").select(
-        "*", F.posexplode("targets").alias("step", "target")
-    )
-    return examples.select(
+    shares = _render(_in_shares(turns, trained_role), template, trained_role, keep_unanswered)
+    first = F.col("share") * EXAMPLES_PER_SHARE
+    targets = F.posexplode(F.slice("targets", first + 1, EXAMPLES_PER_SHARE))
+    return shares.select("conv_id", "share", "text", targets.alias("step", "target")).select(
         "conv_id",
-        (F.col("first") + F.col("step")).alias("example"),
+        (first + F.col("step")).alias("example"),
         "target.n_turns",
         F.left("text", "target.end").alias("text"),
         "target.loss_start",
         "target.loss_end",
         "target.is_whole",
+        "share",
     )
 
 
@@ -104,18 +101,31 @@ def trainable_text(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     return template.unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)"))
 
 
+def _in_shares(turns: DataFrame, trained_role: str) -> DataFrame:
+    """The turns once for each ``share`` of their conversation, and so mostly once.
+
+    The examples of a conversation grow with the square of its length, too fast for one task.
+    """
+    known = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text"))
+    )
+    last_share = F.floor(F.count_if(F.col("role") == trained_role) / EXAMPLES_PER_SHARE)
+    long = known.groupBy("conv_id").agg(last_share.cast("int").alias("last")).where("last > 0")
+    return known.join(as_lookup(materialize(long)), "conv_id", "left").selectExpr(
+        *known.columns, "explode(sequence(0, coalesce(last, 0))) AS share"
+    )
+
+
 def _render(
     turns: DataFrame, template: ChatTemplate, trained_role: str, keep_unanswered: bool
 ) -> DataFrame:
     """The formatted ``text`` of each conversation, and as ``targets`` the ends of its examples."""
-    known = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text"))
-    )
     opening = F.concat(
         F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = known.withColumns(
+    share = Window.partitionBy("conv_id", "share")
+    in_order = share.orderBy(F.asc_nulls_last("turn"), "role", "text")
+    numbered = turns.withColumns(
         {
             "n_turns": F.row_number().over(in_order),
             "is_whole": F.lead("role").over(in_order).isNull(),
@@ -125,13 +135,14 @@ def _render(
     is_reply = F.col("role") == trained_role
     written = escaped.select(
         "conv_id",
+        "share",
         "n_turns",
         "is_whole",
         (is_reply | (F.col("is_whole") & F.lit(keep_unanswered))).alias("is_target"),
         F.when(is_reply, F.length("text")).otherwise(0).alias("loss_chars"),
         F.concat(opening, "text", F.lit(template.turn_end)).alias("text"),
     )
-    end = F.sum(F.length("text")).over(Window.partitionBy("conv_id").orderBy("n_turns"))
+    end = F.sum(F.length("text")).over(share.orderBy("n_turns"))
     loss_end = F.col("end") - len(template.turn_end)
     target = F.struct(
         "n_turns",
@@ -144,9 +155,8 @@ def _render(
     targets = F.sort_array(F.collect_list(F.when(F.col("is_target"), target)))
     return (
         written.withColumn("end", end.cast("int"))
-        .groupBy("conv_id")
+        .groupBy("conv_id", "share")
         .agg(F.array_join(texts, "").alias("text"), targets.alias("targets"))
-        .where(F.size("targets") > 0)
     )
 
 
