@@ -19,9 +19,8 @@ LABELS = "doc_id bigint, label int"
 
 def junk(seed):
     """Deliberately corrupted text, made up for the tests."""
-    return [
-        " | ".join(words(seed, 60)), "!! ".join(words(seed, 60)).upper(), f"w{seed}x " * 60
-    ][seed % 3]
+    own = words(seed, 60)
+    return [" | ".join(own), "!! ".join(own).upper(), f"w{seed}x " * 60][seed % 3]
 
 
 def labelled(count):

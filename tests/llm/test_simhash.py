@@ -74,9 +74,8 @@ def test_correlated_bits_share_a_partition_that_their_crowd_skips():
 
 
 def test_partitions_widen_with_the_corpus():
-    assert [
-        pigeonhole.partition_count(total, 3) for total in (0, 10**5, 10**8, 10**10)
-    ] == [4, 4, 3, 2]
+    totals = (0, 10**5, 10**8, 10**10)
+    assert [pigeonhole.partition_count(total, 3) for total in totals] == [4, 4, 3, 2]
 
 
 def test_odd_rows(spark):

@@ -80,10 +80,9 @@ def with_benchmark_leaks(
     rows = given.select(F.struct(given["*"]).alias("row"), digest, first.alias("leaks"))
     if others:
         scans = (docs.select(digest, F.explode(leaks).alias("leak")) for leaks in others)
-        found = reduce(DataFrame.union, scans).groupBy("digest").agg(
-            F.collect_set("leak").alias("more")
-        )
-        rows = rows.join(as_lookup(materialize(found)), "digest", "left")
+        by_text = reduce(DataFrame.union, scans).groupBy("digest")
+        found = materialize(by_text.agg(F.collect_set("leak").alias("more")))
+        rows = rows.join(as_lookup(found), "digest", "left")
         rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
     return rows.select("row.*", F.sort_array("leaks").alias("leaks"))
 
@@ -91,9 +90,8 @@ def with_benchmark_leaks(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows for which `with_benchmark_leaks` finds nothing, with all their columns."""
     texts = docs.select("text", F.struct(docs["*"]).alias("row"))
-    return with_benchmark_leaks(
-        texts, benchmark, **options
-    ).where("size(leaks) = 0").select("row.*")
+    searched = with_benchmark_leaks(texts, benchmark, **options)
+    return searched.where("size(leaks) = 0").select("row.*")
 
 
 def _benchmark_parts(
@@ -122,9 +120,7 @@ def _benchmark_parts(
     )
     for part in range(parts):
         own = items.where(F.col("part") == part).select("item_id", "text").collect()
-        weights = shared.where(
-            F.array_contains("parts", part)
-        ).select("shingle", "weight").collect()
+        weights = shared.where(F.array_contains("parts", part)).drop("parts").collect()
         yield list(map(tuple, own)), {bytes(shingle): weight for shingle, weight in weights}
 
 
@@ -236,7 +232,7 @@ class _ItemIndex:
                     self._words.shingles(item_first, item_end, self._shingle_words),
                     words.shingles(first, end, self._shingle_words),
                 )
-                if so_far < similarity >= min_similarity:
+                if similarity >= min_similarity and similarity > so_far:
                     best[text][item_id] = item_id, similarity, first - text_first, end - text_first
         return pa.array([list(leaks.values()) for leaks in best], _ARROW_LEAKS)
 

@@ -68,7 +68,8 @@ def remove_repeats(
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that a document with a
     smaller id has too. Strings are judged on the input and never cross documents. The spans are
     the longest runs of such bytes, in order, ends exclusive. They may cut through a character.
-    ``block_bytes`` and ``anchor_load`` bound the memory of a task and never change the result.
+    ``block_bytes`` and ``anchor_load`` bound the memory of a task and never change the result. A
+    text is never divided, so one that is longer than a block makes its block that long.
 
     A null text is empty. Repeats within a text, or among rows of the same id, stay. A null id
     counts as the greatest. Other columns are ignored, and no rows give no rows.
@@ -224,26 +225,28 @@ class _Job:
         np.minimum.at(lowest, text, ranks)
         is_copy = ranks > lowest[text]
 
-        data, bounds = flat_bytes(encoded.dictionary)
-        windows = np.flatnonzero(repeated_windows(data, bounds, lowest, self.length))
-        holders = np.searchsorted(bounds, windows, "right") - 1
-        runs = run_bounds(holders, windows - np.arange(len(windows)))
-        offsets = windows - bounds[holders]
-        first_run = np.searchsorted(holders[runs[:-1]], np.arange(len(bounds)))
-        run_counts = np.where(is_copy, 0, np.diff(first_run)[text])
-        run = ranges(first_run[text], run_counts)
-        blocks, origins = (c.repeat(run_counts) for c in columns_of(passages, "block", "start"))
+        starts, ends, cuts = self._repeated_spans(encoded.dictionary, lowest)
+        counts = np.where(is_copy, 0, np.diff(cuts)[text])
+        own = ranges(cuts[text], counts)
+        blocks, origins = (c.repeat(counts) for c in columns_of(passages, "block", "start"))
         parts = pa.table(
-            {
-                "block": blocks,
-                "start": origins + offsets[runs[run]],
-                "end": origins + offsets[runs[run + 1] - 1] + self.length,
-            }
+            {"block": blocks, "start": origins + starts[own], "end": origins + ends[own]}
         )
         wholes = pa.concat_tables([settled, passages.filter(is_copy)])
         return pa.concat_tables([parts, wholes.select(parts.column_names).cast(parts.schema)])
 
+    def _repeated_spans(self, texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each run of `repeated_windows` starts and ends, and each text's bounds."""
+        data, bounds = flat_bytes(texts)
+        windows = np.flatnonzero(repeated_windows(data, bounds, ranks, self.length))
+        holders = np.searchsorted(bounds, windows, "right") - 1
+        runs = run_bounds(holders, windows - np.arange(len(windows)))
+        offsets = windows - bounds[holders]
+        cuts = np.searchsorted(holders[runs[:-1]], np.arange(len(bounds)))
+        return offsets[runs[:-1]], offsets[runs[1:] - 1] + self.length, cuts
+
     def _anchor_runs(self, block: _Block) -> _Runs:
+        """Find each window's least hash, by doubling how many hashes every minimum covers."""
         stretch = max(self.length // 2 - 1, 1)
         least, covered = hash_windows(block.data, stretch, slice(None)), 1
         while step := min(covered, self.length - stretch + 1 - covered):

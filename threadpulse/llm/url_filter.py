@@ -74,9 +74,8 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
 
 def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     """Each complete rule once, with that ``token`` of its own which the fewest pages have."""
-    counts = pages.select(
-        F.explode(_url_tokens(F.col("url"))).alias("token")
-    ).groupBy("token").count()
+    tokens = pages.select(F.explode(_url_tokens(F.col("url"))).alias("token"))
+    counts = tokens.groupBy("token").count()
     rule = ["rule", "rule_kind", "verdict", "expression"]
     choices = rules.dropna(subset=rule).select(*rule, F.explode_outer("tokens").alias("token"))
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
