@@ -59,3 +59,6 @@ def test_a_merged_table_skips_replays_and_keeps_few_parts(spark, tmp_path):
             table.merge(frame(spark, schema, [(-1, 1), (batch_id, 1)]), batch_id)
     assert_rows(table.read(), [(-1, 7), *((key, 1) for key in range(7))])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 3
+    superseded = table.superseded_parts()
+    assert len(superseded) == 4
+    assert not any(part in path for part in superseded for path in table.read().inputFiles())

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.sources.tables import empty_table
-from threadpulse.storage import Journal
+from threadpulse.storage import Journal, names_in
 
 
 class MergedTable:
@@ -60,6 +60,12 @@ class MergedTable:
             {"parts": [*kept, part], "last_batch": last_batch if batch_id is None else batch_id}
         )
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that no new reader needs, and that may be removed between merges."""
+        current = {part["folder"] for part in self._journal.read().get("parts", [])}
+        stored = names_in(self._spark, self._path, "part-*")
+        return [f"{self._path}/{name}" for name in stored if name not in current]
+
     def _read_parts(self, parts: list[dict]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._schema)
