@@ -48,9 +48,8 @@ def test_link_sheets_are_padded_and_read_back_whole(spark, tmp_path):
         rows = frame(spark, "run_date date, forum string, pos int, link string", own)
         link_sheets.write_link_sheets(rows, [day], str(tmp_path))
 
-    header, *lines = (
-        tmp_path / "link_sheets/day=28_02_24/28_02_24_links_0.csv"
-    ).read_text().split()
+    short = tmp_path / "link_sheets/day=28_02_24/28_02_24_links_0.csv"
+    header, *lines = short.read_text().split()
     assert (header, sorted(lines)) == (",0,1,2", ["food,e,,", 'pets,a,,"c,d"'])
     sheet = csv_records(tmp_path / "link_sheets/day=29_02_24", ["", *map(str, range(100))])
     assert sheet == [["007", *(link for *_, link in long_listing)]]

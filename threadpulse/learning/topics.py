@@ -37,11 +37,10 @@ def daily_topics(
         .sortWithinPartitions("post_id")
     )
     if bags.isEmpty():
-        mixed = bags.withColumn("mixture", F.array().cast("array<double>"))
+        mixed = bags.withColumn("mixture", F.lit(None).cast("array<double>"))
     else:
-        counts = HashingTF(
-            inputCol="terms", outputCol="features", numFeatures=n_features
-        ).transform(bags)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features)
+        counts = hashing.transform(bags)
         learner = LDA(
             k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed
         )
@@ -69,9 +68,8 @@ def _name_topics(mixed: DataFrame, n_topics: int, n_leading: int) -> DataFrame:
     def per_topic(template: str) -> str:
         return f"array({', '.join(template.format(topic) for topic in range(n_topics))})"
 
-    (usual,) = mixed.selectExpr(
-        per_topic("sum(size(terms) * mixture[{}]) / sum(size(terms))")
-    ).first()
+    shares = per_topic("sum(size(terms) * mixture[{}]) / sum(size(terms))")
+    (usual,) = mixed.selectExpr(shares).first()
     expected = F.col("total") * F.lit(usual).cast("array<double>")[F.col("topic")]
     uses = (
         mixed.select(F.explode("terms").alias("term"), "mixture")

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from threadpulse.functions import links, markup
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.operators.calendar import days_of, forum_days
-from threadpulse.operators.partitioning import as_lookup, use_all_cores
+from threadpulse.operators.partitioning import as_measured_lookup, use_all_cores
 from threadpulse.operators.ranking import latest_per_key, top_per_group
 from threadpulse.settings import DEFAULTS, Settings
-from threadpulse.storage import materialize
 
 # The XPath from a comment down to the element that holds its paragraphs.
 COMMENT_BODY_PATH = "/div[2]/form/div/div"
@@ -36,7 +35,7 @@ def thread_pages(pages: DataFrame, posts: DataFrame | None = None) -> DataFrame:
     chosen = latest_per_key(fetched.drop("html"), _PAGE, _RECENCY)
     if posts is not None:
         chosen = chosen.join(posts.selectExpr("run_date", "link AS url"), _PAGE, "semi")
-    page_ids = as_lookup(materialize(chosen.select("page_id")))
+    page_ids = as_measured_lookup(chosen.select("page_id"))
     return use_all_cores(fetched.join(page_ids, "page_id", "semi"), "url")
 
 
@@ -82,9 +81,8 @@ def thread_comments(
     """
     comment_path = f"{markup.path_pattern(settings.comment_list_path)}({_COMMENT_STEP})"
     pos = F.expr("shiftright(int(substring_index(place, ' ', -1)), 1) + 1")
-    paragraphs = _comment_paragraphs(
-        thread_pages(pages, posts), comment_path
-    ).withColumn("pos", pos)
+    threads = thread_pages(pages, posts)
+    paragraphs = _comment_paragraphs(threads, comment_path).withColumn("pos", pos)
     return top_per_group(paragraphs, [*_PAGE, "pos"], ["order"], 1).select(
         "run_date",
         F.col("url").alias("link"),

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.storage import materialize
+
 # Text grows some fifty-fold from compressed Parquet to token rows; this much sorts in memory.
 TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 # About so many bytes of text make one stored byte.
@@ -44,6 +46,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else splittable(rows)
 
 
+def as_measured_lookup(rows: DataFrame) -> DataFrame:
+    """`as_lookup` for rows that may be far fewer than their input; if that is large, store them."""
+    return as_lookup(rows if fits_broadcast(rows) else materialize(rows))
+
+
 def gather_if_small(rows: DataFrame) -> DataFrame:
     """Read a table that `fits_broadcast` in one task, where grouping it takes no shuffle."""
     return rows.coalesce(1) if fits_broadcast(rows) else rows

@@ -14,7 +14,7 @@ from threadpulse.operators.pages import listing_links, thread_comments
 from threadpulse.settings import DEFAULTS, Settings
 from threadpulse.sources.comment_files import write_documents
 from threadpulse.sources.day_folders import DayFolders
-from threadpulse.sources.link_sheets import read_link_sheets, write_link_sheets
+from threadpulse.sources.link_sheets import write_link_sheets
 from threadpulse.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,8 @@ def collect_links(
     days: Sequence[date],
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Save the post links on the followed forums' listings as link sheets, and return them."""
-    entries = materialize(listing_links(on_days(pages, days), forums, settings).drop("caption"))
-    write_link_sheets(entries, days, output)
-    return entries
+    """Save the post links on the followed forums' listings as link sheets, and read them back."""
+    return write_link_sheets(listing_links(on_days(pages, days), forums, settings), days, output)
 
 
 def collect_comments(
@@ -67,8 +65,7 @@ def run_harvest(
     whole days, so a run that failed or was stopped is simply started again.
     """
     days = days_to_run(pages, run_dates, "fetched pages")
-    collect_links(pages, forums, output, days, settings)
-    entries = read_link_sheets(pages.sparkSession, days, output)
+    entries = collect_links(pages, forums, output, days, settings)
     return collect_comments(entries, pages, forums, output, days, settings)
 
 

@@ -3,26 +3,29 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.delimited import csv_fields
 from threadpulse.operators.calendar import with_named_day
 from threadpulse.operators.listings import link_columns
 from threadpulse.sources.day_folders import DayFolders, NumberedFiles
+from threadpulse.storage import materialize
 
 
-def write_link_sheets(entries: DataFrame, days: Sequence[date], output: str) -> None:
-    """Replace the sheets of ``days`` in ``<output>/link_sheets``; short rows are padded.
+def write_link_sheets(entries: DataFrame, days: Sequence[date], output: str) -> DataFrame:
+    """Replace the sheets of ``days`` in ``<output>/link_sheets``, and read their entries back.
 
-    A listing is one row however long it is, since it comes from one page.
+    A listing is one row however long it is, since it comes from one page. Short rows are padded.
     """
-    (last_pos,) = entries.agg(F.max("pos")).first()
-    width = (last_pos or 0) + 1
     by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "link"))).alias("links")
+    listings = entries.groupBy("run_date", "forum").agg(by_pos, F.max("pos").alias("last_pos"))
+    longest = Observation()
+    listings = materialize(listings.observe(longest, F.max("last_pos").alias("pos")))
+    width = (longest.get["pos"] or 0) + 1
     cells = (f"links[{pos}] AS {name}" for pos, name in enumerate(link_columns(width)))
-    rows = entries.groupBy("run_date", "forum").agg(by_pos).selectExpr("run_date", "forum", *cells)
-    _sheets(output, width).replace(rows, days)
+    _sheets(output, width).replace(listings.selectExpr("run_date", "forum", *cells), days)
+    return _read_entries(entries.sparkSession, days, output, width)
 
 
 def read_link_sheets(spark: SparkSession, days: Sequence[date], output: str) -> DataFrame:
@@ -30,9 +33,7 @@ def read_link_sheets(spark: SparkSession, days: Sequence[date], output: str) ->
     lines = DayFolders(f"{output}/link_sheets", "text", "line string").read(spark, days)
     headers = lines.where(F.col("line").rlike(r"^,[,\d]++$"))
     width = headers.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 1
-    cells = f"posexplode(array({', '.join(link_columns(width))})) AS (pos, link)"
-    rows = _sheets(output, width).read(spark, days)
-    return rows.selectExpr("run_date", "forum", cells).where("link IS NOT NULL")
+    return _read_entries(spark, days, output, width)
 
 
 def banded_sheets(output: str, width: int) -> DayFolders:
@@ -76,6 +77,12 @@ class _Sheets(NumberedFiles):
         return writer.options(emptyValue="", nullValue='""')
 
 
+def _read_entries(spark: SparkSession, days: Sequence[date], output: str, width: int) -> DataFrame:
+    cells = f"posexplode(array({', '.join(link_columns(width))})) AS (pos, link)"
+    rows = _sheets(output, width).read(spark, days)
+    return rows.selectExpr("run_date", "forum", cells).where("link IS NOT NULL")
+
+
 def _sheets(output: str, width: int) -> DayFolders:
     schema = f"forum string, {_positions(width)}"
     return _Sheets(f"{output}/link_sheets", "csv", schema, "links_{}.csv", blank=",0\n")
