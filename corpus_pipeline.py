@@ -5,6 +5,8 @@ tables. All but the last return documents with the columns that they were given.
 """
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from threadpulse.llm.tables import read_table
 from threadpulse.session import build_session
 from threadpulse.storage import Journal, new_folder, staging_scope
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from ``labels`` rejects; without labels, all stay.
@@ -66,18 +70,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, and return the packed pieces.
 
-    Each stage is written as Parquet to ``<output>/<name>`` and read again; the default is a new
-    folder in the shared one. A run into the same ``output`` goes on after the last finished stage.
+    Each stage is written as Parquet to a new folder in ``<output>/<name>`` and read again; the
+    default ``output`` is new in the shared folder. A run into the same ``output`` goes on after the
+    last finished stage, whose folder ``<output>/_progress`` names.
     """
     output = output or new_folder(spark, "corpus")
     progress = Journal(spark, f"{output}/_progress")
+    finished = progress.read()
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if name not in progress.read():
+        if name not in finished:
+            finished[name] = f"{name}/{uuid.uuid4().hex}"
             with staging_scope():
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{output}/{name}")
-            progress.write(progress.read() | {name: "finished"})
-        docs = spark.read.parquet(f"{output}/{name}")
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{finished[name]}")
+            progress.write(finished)
+        log.info("stage %s is in %s/%s", name, output, finished[name])
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
     return docs
 
 
@@ -86,4 +94,6 @@ if __name__ == "__main__":
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="folder that the stages write to")
     args = parser.parse_args()
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     run(build_session("corpus pipeline"), args.data, args.output)
