@@ -27,6 +27,7 @@ EXAMPLES = [
     "Well... maybe not...|Or yes…",
     "I don't.|It's the 1st.|Yes.",
     "?!|...",
+    "Buy eggs, milk, etc.|1. Mix.|2. Ask R&D.|Done.",
     "Ping was 20 ms.|That is fine.|Ask Ms. Lee.",
     "I live on Main St.|It is nice.|Visit St. Louis or go to St. Paul.",
     "We need plan B.|Nobody agrees with John F. Kennedy.",

@@ -26,8 +26,9 @@ LABELLED_NOUNS = (
     "series", "side", "team", "tier", "type", "vitamin",
 )
 
-_WORD_START = r"(?<![\p{L}\p{N}'’./])"
-_CAPITAL_FOLLOWS = r"""\h++["“(]?\p{Lu}"""
+_WORD_START = r"(?<![\p{L}\p{N}'’./&])"
+# A new sentence opens with a capital, or with the first item of a list.
+_OPENING_FOLLOWS = r"""\h++(?:["“(]?\p{Lu}|1\.\h)"""
 _LABELLED = rf"\b(?i:{'|'.join(LABELLED_NOUNS)})"
 _CLOSERS = r"""["”'’)\]»]*+"""
 _STOPS = ".!?…"
@@ -42,20 +43,20 @@ def _abbreviation(names: tuple[str, ...]) -> str:
 _ITEM = r"(?:\d{1,3}|[a-z])\.(?=\h)"
 _IN_PLAIN_QUOTES = r'(?<![\p{L}\p{N}])"(?=\S)[^"\n]*+(?<=\S)"'
 _QUOTATION = rf"(?:{_IN_PLAIN_QUOTES}|“[^“”\n]*+”|«[^«»\n]*+»|\([^()\n]*+\))"
-_ENDS_WITH_QUOTATION = rf"{_QUOTATION}(?<=[{_STOPS}].)(?={_CAPITAL_FOLLOWS})"
+_ENDS_WITH_QUOTATION = rf"{_QUOTATION}(?<=[{_STOPS}].)(?={_OPENING_FOLLOWS})"
 
 # What a sentence runs on through, in the order in which it is tried.
 _INNER = "|".join(
     [
         _QUOTATION,
         _abbreviation(LEADING_ABBREVIATIONS),
-        _abbreviation(CLOSING_ABBREVIATIONS) + f"(?!{_CAPITAL_FOLLOWS})",
+        _abbreviation(CLOSING_ABBREVIATIONS) + f"(?!{_OPENING_FOLLOWS})",
         _abbreviation(NUMBER_ABBREVIATIONS) + r"(?=\h++\d)",
         # "Ms." is a title unless it is the unit of a number, and "St." unless it ends a name.
         _abbreviation(("ms",)) + r"(?<!\d\hms\.)",
         _abbreviation(("st",)) + r"(?<![\p{Ll}\d]\h[\p{Lu}\d][\p{L}\d]{1,30}\h..\.)",
         # Dotted letters, as in "a.m." and "U.S.", and the initial of a name.
-        rf"{_WORD_START}(?:\p{{L}}\.){{2,}}+(?!{_CAPITAL_FOLLOWS})",
+        rf"{_WORD_START}(?:\p{{L}}\.){{2,}}+(?!{_OPENING_FOLLOWS})",
         rf"{_WORD_START}(?!I)\p{{Lu}}\.(?=\h++\p{{Lu}})(?<!{_LABELLED}\h..)",
         # The items of a list within a line: "1. mix 2. bake", or any after a colon or semicolon.
         rf"{_WORD_START}1\.(?=\h)(?:[^{_STOPS}\n]*?\h{_ITEM})++",
