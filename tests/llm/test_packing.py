@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import docs_frame, prose, with_clashes
-from tests.support.tables import assert_rows, frame, rows_of, stored_rows
+from tests.support.tables import assert_rows, frame, rows_of, session_settings, stored_rows
 from threadpulse.llm import recipe
 from threadpulse.llm.packing import assemble_sequences, pack_pieces
 from threadpulse.llm.packing_patterns import best_fit, exact_fills, fit_repeats, plan_patterns
@@ -55,6 +55,13 @@ def test_pieces_are_the_tokens_of_whole_texts(spark, name, by_word):
     assert_rows(pieces, plain_pieces(rows, name, 8))
 
 
+def test_remembered_words_give_the_same_ids_in_later_batches(spark):
+    rows = [(n, prose(n % 150, 30)) for n in range(300)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows_of(recipe.token_pieces(docs_frame(spark, rows)))
+    assert_rows(found, plain_pieces(rows, recipe.TOKENIZER_NAME, 2048))
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_patterns_hold_exactly_the_histogram(seed):
     draw = np.random.default_rng(seed)

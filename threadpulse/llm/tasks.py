@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on inputs of a bounded size."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -24,9 +24,12 @@ def map_texts(
     and a byte that is not valid UTF-8 as U+FFFD.
     """
 
-    def in_slices(batch: pa.Array) -> pa.Array:
-        parts = bounded_slices(pc.binary_length(batch).to_numpy(), slice_bytes)
-        return pa.concat_arrays([function(batch[part]) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in bounded_slices(pc.binary_length(batch).to_numpy(), slice_bytes):
+                yield function(batch[part])
+            # A worker outlives its task, and Arrow would keep the most memory it ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Spark would compute a deterministic column a second time for a filter on it.
     once = F.arrow_udf(in_slices, result_type).asNondeterministic()

@@ -14,7 +14,7 @@ from threadpulse.llm.tasks import map_texts, per_worker
 from threadpulse.operators.partitioning import use_all_cores
 
 TOKEN_ID = np.dtype("<u4")
-_SLICE_BYTES = 8 * 1024 * 1024
+_SLICE_BYTES = 6 * 1024 * 1024
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_AT_ONCE = 2048
 
@@ -84,8 +84,8 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -95,17 +95,16 @@ class _WordEncoder(_Encoder):
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words."""
-        matches = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[matches] = np.arange(len(matches))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(matches) + np.arange(len(new))
-        new_words = words.take(new)
-        shares = (new_words[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, shares)])
-        if self._words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places[:-1])
+        matches = pc.index_in(self._words, words)
+        known = matches.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        shares = np.array_split(new, len(new) // _WORDS_AT_ONCE + 1)
+        new_ids = pa.concat_arrays([self._encode_words(words.take(share)) for share in shares])
+        ids = pa.concat_arrays([*self._ids.filter(matches.is_valid()).chunks, new_ids])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, words.take(new)])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.append(known, new).argsort())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(
