@@ -12,7 +12,7 @@ from threadpulse.llm.quality import MIN_SCORE, with_quality_scores
 from threadpulse.llm.repeats import remove_repeats
 from threadpulse.llm.secret_scan import PLAIN_KINDS, with_secrets
 from threadpulse.llm.simhash import near_duplicate_groups
-from threadpulse.llm.tables import read_table
+from threadpulse.llm.tables import read_embeddings, read_table
 from threadpulse.llm.url_filter import judge_urls, url_host, url_path
 from threadpulse.operators.partitioning import use_all_cores
 
@@ -102,7 +102,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector, its number of near duplicates, and the first vector of its group."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings")).selectExpr(
+    return near_duplicate_vectors(read_embeddings(spark, data_dir)).selectExpr(
         "vec_id",
         "n_links",
         "component_id",

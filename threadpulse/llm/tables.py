@@ -9,7 +9,6 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
@@ -17,3 +16,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``vec_id``, ``embedding`` and ``label`` of ``embeddings``, in their stored precision."""
+    stored = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return stored.select("vec_id", "embedding", "label")
