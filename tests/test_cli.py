@@ -44,10 +44,12 @@ def test_from_raw_files_to_an_audited_report(spark, tmp_path):
         (tmp_path / name).write_text(content)
         main(["load", table, str(tmp_path / name), "--data", data])
 
-    main(["insight", "--data", data, "--output", str(output), "--date", "2024-02-28"])
+    # A report that is published and loaded again takes the place of the first.
+    for _ in range(2):
+        main(["insight", "--data", data, "--output", str(output), "--date", "2024-02-28"])
+        main(["load", "report_lines", str(output / "reports"), "--data", data])
     assert csv_records(output / "reports/day=28_02_24", REPORT_COLUMNS) == [[thread("a"), "1.0"]]
 
-    main(["load", "report_lines", str(output / "reports"), "--data", data])
     main(["query", "audit_report_archive", "--data", data, "--output", f"{tmp_path}/audit"])
     assert_rows(spark.read.parquet(f"{tmp_path}/audit").select("n_rows", "passed"), [(1, True)])
 

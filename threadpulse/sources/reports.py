@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.delimited import csv_fields
 from threadpulse.functions.text import null_if_empty
 from threadpulse.operators.calendar import with_named_day
-from threadpulse.sources.day_folders import DayFolders
+from threadpulse.sources.day_folders import DayFolders, NumberedFiles
 
 REPORT_COLUMNS = ("link", "result_score_double")
 
@@ -15,7 +15,8 @@ _PLAIN_DECIMAL = r"^-?\d+(?:\.\d+)?\z"
 
 def daily_reports(output: str) -> DayFolders:
     """The published CSV reports in ``<output>/reports``."""
-    return DayFolders(f"{output}/reports", "csv", "link string, result_score_double double")
+    schema, header = "link string, result_score_double double", ",".join(REPORT_COLUMNS)
+    return NumberedFiles(f"{output}/reports", "csv", schema, "results_{}.csv", blank=f"{header}\n")
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:
