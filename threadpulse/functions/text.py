@@ -24,6 +24,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def or_empty(text: Column) -> Column:
+    """The text, with the empty string in place of null."""
+    return F.coalesce(text.cast("string"), F.lit(""))
+
+
 def strip(text: Column) -> Column:
     """The text without ASCII white space at its ends."""
     return F.btrim(text, F.lit(" \t\n\v\f\r"))
