@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadpulse.llm.tasks import or_empty
+from threadpulse.functions.text import or_empty
 from threadpulse.operators.partitioning import as_lookup
 from threadpulse.storage import materialize
 

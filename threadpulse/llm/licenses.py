@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import bind
+from threadpulse.functions.text import or_empty
 from threadpulse.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, PREAMBLE, RULES, SENTENCES
-from threadpulse.llm.tasks import or_empty
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#*/;%>!]++|--++)"
 # A sentence ends at a blank line, or at a mark and white space unless an abbreviation precedes it.

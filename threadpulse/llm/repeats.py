@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from threadpulse.functions.text import or_empty
 from threadpulse.llm.arrays import (
     as_binaries,
     as_lists,
@@ -36,7 +37,7 @@ from threadpulse.llm.arrays import (
 )
 from threadpulse.llm.hashing import hash_windows, mix
 from threadpulse.llm.suffix_array import repeated_windows, whole_windows
-from threadpulse.llm.tasks import dealt, group_count, or_empty
+from threadpulse.llm.tasks import dealt, group_count
 
 BLOCK_BYTES = 2 * 1024 * 1024
 # An anchor that occurs more often has its windows spread over one shard for every so many.

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.functions.text import or_empty
 from threadpulse.llm.arrays import bounded_slices
 
 
@@ -36,11 +37,6 @@ def map_texts(
     return once(F.make_valid_utf8(or_empty(texts)))
 
 
-def or_empty(text: Column) -> Column:
-    """The text, or the empty text for a null."""
-    return F.coalesce(text.cast("string"), F.lit(""))
-
-
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: Any) -> Callable[[], T]:
     """A function for tasks to get ``build(*arguments)``, which each Python worker computes once.
 

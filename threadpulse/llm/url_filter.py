@@ -8,7 +8,7 @@ address fetches the rules of its own tokens, and only their expressions are run
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.tasks import or_empty
+from threadpulse.functions.text import or_empty
 from threadpulse.operators.partitioning import as_lookup, splittable
 from threadpulse.storage import materialize
 
