@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import json
+import random
 import re
 import textwrap
 
@@ -41,6 +42,24 @@ def openssh_key(checks=b"samesame"):
     return head + fields(fields(b"ssh-ed25519", FILLER[:32]), checks + FILLER)
 
 
+def pgp_key(packet_head=b"\x94", error=0):
+    """A version 4 key with a user id and a signature, whose lengths are written in three ways."""
+    public = b"\x04date\x16" + b"\x05curve" + b"\x01\x07" + FILLER[:33]
+    secret = b"\x00\xff" + FILLER[:32]
+    key = public + b"\0" + secret + (sum(secret) + error).to_bytes(2)
+    return packet_head + bytes([len(key)]) + key + b"\xcd\x06nobody" + b"\xc2\xc0\x40" + FILLER * 2
+
+
+def protected_pgp_key(public_bytes=32):
+    key = b"\x06date\x1b" + public_bytes.to_bytes(4) + FILLER[:32] + b"\xfd" + FILLER
+    return b"\xc5\xff" + len(key).to_bytes(4) + key
+
+
+def bundle(bag):
+    content = der(0xA0, der(4, algorithm(bag), FILLER))
+    return der(0x30, integers(3), der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), content))
+
+
 def token(header, signature_bytes):
     parts = json.dumps(header).encode(), b'{"sub":"nobody"}', FILLER[:signature_bytes]
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -57,6 +76,8 @@ KEYS = {
     "ed25519_key": der(0x30, integers(0), algorithm("2b6570"), der(4, der(4, FILLER[:32]))),
     "encrypted_key": der(0x30, algorithm("2a864886f70d01050d"), der(4, FILLER)),
     "openssh_key": openssh_key(),
+    "pgp_key": pgp_key(),
+    "pkcs12_key": bundle("2a864886f70d010c0a0102"),
 }
 
 
@@ -89,11 +110,19 @@ def test_keys_are_confirmed_in_every_encoding(spark):
         wrapped,
         lambda key: wrapped(key, "\\n"),
         lambda key: wrapped(key, "\r\n  "),
+        lambda key: wrapped(key, " "),
+        lambda key: wrapped(key, ""),
+        lambda key: wrapped(key, "\n> "),
+        lambda key: wrapped(key, "\n// "),
+        lambda key: wrapped(key, '\\n" +\n  "'),
         lambda key: key.hex().upper(),
     )
     cases = [(kind, encode(key)) for kind, key in KEYS.items() for encode in encodings]
     frames = (
-        "é -----BEGIN KEY-----\n{}\n-----END KEY-----", "A" * 64 + "\n{}\nand more", '"\\n{}"'
+        "é -----BEGIN KEY-----\n{}\n-----END KEY-----",
+        "-----BEGIN KEY-----{}-----END KEY-----",
+        "A" * 64 + "\n{}\nand more",
+        '"\\n{}"',
     )
     texts = [frame.format(encoded) for frame in frames for _, encoded in cases]
     expected = [
@@ -116,11 +145,26 @@ def test_tokens_and_secrets_inside_base64_are_confirmed(spark):
     ]
 
 
+def test_encoded_texts_are_found_among_their_neighbours(spark):
+    signed = token({"alg": "HS256"}, 32)
+    boxed, in_hex = wrapped(f"{signed:99}".encode(), ""), signed.encode().hex().upper()
+    protected = wrapped(protected_pgp_key())
+    ring = wrapped(protected_pgp_key() + pgp_key())
+    texts = [f"{'Q' * 81} {boxed} and more", f"0x{in_hex} and more", f"{protected} and {ring}"]
+    assert [[secret for secret in own if secret[0] != "hex"] for own in secrets(spark, texts)] == [
+        [("signed_token", boxed)],
+        [("signed_token", f"0x{in_hex}")],
+        [("pgp_key", protected), ("pgp_key", ring)],
+    ]
+
+
 def test_look_alikes_are_not_reported(spark):
     public_key = der(0x30, algorithm("2b6570"), der(3, b"\0" + FILLER[:32]))
     overlong = der(0x30, integers(1), b"\x04\x30" + FILLER[:32])
     broken = [
-        rsa_key(error=2), rsa_key()[:-1], public_key, overlong, openssh_key(b"someelse"), FILLER
+        *(rsa_key(error=2), rsa_key()[:-1], public_key, overlong, openssh_key(b"someelse"), FILLER),
+        *(pgp_key(error=1), pgp_key(packet_head=b"\x98"), protected_pgp_key(public_bytes=33)),
+        bundle("2a864886f70d010c0a0103"),
     ]
     texts = [
         *map(wrapped, broken),
@@ -130,6 +174,8 @@ def test_look_alikes_are_not_reported(spark):
         ),
         "M" * 1_000_000,
         "ey." * 100_000,
+        "A" * 40 + " " * 1_000_000,
+        base64.encodebytes(random.Random(0).randbytes(1_000_000)).decode(),
     ]
     assert secrets(spark, texts) == [[]] * len(texts)
 

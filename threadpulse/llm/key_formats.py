@@ -3,6 +3,8 @@
 import base64
 import binascii
 import json
+import re
+from contextlib import suppress
 from typing import NamedTuple
 
 # ASN.1 tags.
@@ -21,9 +23,40 @@ _KEY_ALGORITHMS = {
 }
 # How those of password-based encryption begin, by PKCS #5 and PKCS #12.
 _KEY_ENCRYPTIONS = ("2a864886f70d0105", "2a864886f70d010c01")
+# Those of the content of a PKCS #12 bundle, and of the plain and the encrypted bag for a key in it.
+_BUNDLE_CONTENT = "2a864886f70d010701"
+_KEY_BAGS = ("2a864886f70d010c0a0101", "2a864886f70d010c0a0102")
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP packet types (RFC 9580): secret keys and subkeys, and what an export has beside them.
+_PGP_SECRET_PACKETS = (5, 7)
+_PGP_OTHER_PACKETS = (2, 12, 13, 14, 17)
+# The public fields of each OpenPGP algorithm: a number after its length in bits, a string after
+# its length in bytes, or a fixed count of bytes.
+_PGP_PUBLIC_FIELDS = {
+    **dict.fromkeys((1, 2, 3), ("number",) * 2),
+    16: ("number",) * 3,
+    17: ("number",) * 4,
+    18: ("string", "number", "string"),
+    19: ("string", "number"),
+    22: ("string", "number"),
+    25: (32,),
+    26: (56,),
+    27: (32,),
+    28: (57,),
+}
+# The values by which an OpenPGP key says that a passphrase protects its secret part.
+_PGP_PROTECTIONS = (253, 254, 255)
+
+# The first bytes of a DER sequence, of an OpenSSH key, and of an OpenPGP secret key packet.
+_KEY_HEAD = re.compile(
+    rb"\x30(?:[\x00-\x7f]|\x81.|\x82..)[\x02\x30]"
+    rb"|openssh"
+    rb"|(?:\x94.|\x95..|\x96....|\xc5(?:..?|\xff....))[\x04\x06]",
+    re.DOTALL,
+)
+
 # The algorithms of JSON Web Signatures, and how many bytes their signatures can have.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -53,15 +86,23 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
+def begins_like_key(head: bytes) -> bool:
+    """Whether, by its first seven bytes, some data is worth decoding for `read_private_key`."""
+    return _KEY_HEAD.match(head) is not None
+
+
 def read_private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and the size of the private key with which ``data`` begins, if it does.
 
-    PKCS #1, SEC 1, plain and encrypted PKCS #8, DSA and OpenSSH keys are known. Public keys,
-    certificates, and keys whose lengths or numbers do not add up are none.
+    PKCS #1, SEC 1, plain and encrypted PKCS #8, DSA, OpenSSH and OpenPGP keys are known, and
+    PKCS #12 bundles that hold one. Public keys, certificates, and keys whose lengths or numbers do
+    not add up are none.
     """
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return "openssh_key", _openssh_size(data)
+        if _take(data, 0, 1)[0] != _SEQUENCE:
+            return "pgp_key", _pgp_size(data)
         outer, size = _read_element(data, 0)
         kind = _key_kind(_members(outer))
     except ValueError:
@@ -96,6 +137,9 @@ def _key_kind(fields: list[_Element]) -> str | None:
         return _KEY_ALGORITHMS.get(_algorithm(fields[1])) if is_whole else None
     if tags == [_SEQUENCE, _OCTETS] and _algorithm(fields[0]).startswith(_KEY_ENCRYPTIONS):
         return "encrypted"
+    if tags[:2] == [_INTEGER, _SEQUENCE] and _algorithm(fields[1]) == _BUNDLE_CONTENT:
+        has_key = any(bytes.fromhex(bag) in fields[1].content for bag in _KEY_BAGS)
+        return "pkcs12" if numbers == [3] and has_key else None
     return None
 
 
@@ -141,6 +185,55 @@ def _openssh_size(data: bytes) -> int:
     return at
 
 
+def _pgp_size(data: bytes) -> int:
+    """Check an OpenPGP secret key, and walk the keys, names and signatures that follow it."""
+    packet, at = _read_packet(data, 0)
+    if packet.tag not in _PGP_SECRET_PACKETS or not _has_pgp_secret(packet.content):
+        raise ValueError("not a secret key packet")
+    with suppress(ValueError):
+        packet, end = _read_packet(data, at)
+        while packet.tag in _PGP_SECRET_PACKETS + _PGP_OTHER_PACKETS:
+            at = end
+            packet, end = _read_packet(data, at)
+    return at
+
+
+def _read_packet(data: bytes, at: int) -> tuple[_Element, int]:
+    """The OpenPGP packet at a position, in the old or the new format, and the position after it."""
+    head, first = _take(data, at, 2)
+    if head >> 6 == 0b10 and head & 3 < 3:
+        tag, width = head >> 2 & 0x0F, 1 << (head & 3)
+        length = int.from_bytes(_take(data, at + 1, width))
+    elif head >> 6 == 0b11 and first < 192:
+        tag, width, length = head & 0x3F, 1, first
+    elif head >> 6 == 0b11 and first < 224:
+        tag, width = head & 0x3F, 2
+        length = (first - 192) * 256 + _take(data, at + 2, 1)[0] + 192
+    elif head >> 6 == 0b11 and first == 255:
+        tag, width, length = head & 0x3F, 5, int.from_bytes(_take(data, at + 2, 4))
+    else:
+        raise ValueError("not a packet of a stated length")
+    return _Element(tag, _take(data, at + 1 + width, length)), at + 1 + width + length
+
+
+def _has_pgp_secret(key: bytes) -> bool:
+    """Whether the public fields of a key are followed by a protected or an intact secret part."""
+    version, *_, algorithm = _take(key, 0, 6)
+    if version not in (4, 6) or algorithm not in _PGP_PUBLIC_FIELDS:
+        return False
+    first = at = 6 if version == 4 else 10
+    for field in _PGP_PUBLIC_FIELDS[algorithm]:
+        if field == "number":
+            at += 2 + (int.from_bytes(_take(key, at, 2)) + 7) // 8
+        else:
+            at += 1 + _take(key, at, 1)[0] if field == "string" else field
+    protection, secret = _take(key, at, 1)[0], key[at + 1 :]
+    if version == 6:
+        return int.from_bytes(key[6:first]) == at - first and protection in (0, *_PGP_PROTECTIONS)
+    is_intact = any(secret) and sum(secret[:-2]) % 65_536 == int.from_bytes(secret[-2:])
+    return protection in _PGP_PROTECTIONS or protection == 0 and is_intact
+
+
 def _take(data: bytes, at: int, count: int) -> bytes:
     if at + count > len(data):
         raise ValueError("a length reaches beyond its container")

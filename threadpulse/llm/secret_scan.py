@@ -6,8 +6,10 @@ decoded first, and reported only if `key_formats` confirms a private key or a si
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.key_formats import decode_base64, is_signed_token, read_private_key
+from threadpulse.llm.key_formats import (
+    begins_like_key,
+    decode_base64,
+    is_signed_token,
+    read_private_key,
+)
 from threadpulse.llm.tasks import map_texts
 
 PLAIN_KINDS = ("assign", "access", "hex")
@@ -29,16 +36,22 @@ _MIN_ASSIGNED_CHARS = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Encoded data may be wrapped, also by the escaped line breaks of a string in code or JSON.
-_WRAP = r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*)"
+# What may divide the lines of encoded data: line breaks, also escaped or flattened to spaces, the
+# marks of quotations and comments, and those that join strings in code.
+_WRAP = r"""(?:\\[rn]|[\s"'>#*]|\+\s*["']|// )+"""
 _FULL_LINE = r"[\w+/-]{40,}"
 _ENCODED = re.compile(
     rf"(?:\\n)?{_FULL_LINE}(?:{_WRAP}{_FULL_LINE})*(?:{_WRAP}[\w+/-]+)?=*", re.ASCII
 )
-_ENCODED_LINE = re.compile(r"(?:\\[rn])?([\w+/=-]*)", re.ASCII)
+_ENCODED_LINE = re.compile(rf"(?:{_WRAP})?([\w+/=-]+)", re.ASCII)
+# The dashes around an armour's label, which would pass for URL-safe base64 where they touch it.
+_ARMOUR_DASHES = "-----"
 _HEX_BYTES = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})*+)")
 _DOTTED = re.compile(r"ey[\w.-]{60,}", re.ASCII)
 _MAX_NESTING = 2
+# A longer line of encoded data may stand alone.
+_WIDEST_WRAP = 76
+_KEY_HEAD_DIGITS = 16
 # Several times what an RSA key of 16,384 bits takes.
 _MAX_KEY_DIGITS = 65_536
 
@@ -62,7 +75,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     - ``hex``: 24 or more lower-case hexadecimal digits
     - ``signed_token``: a JSON Web Token whose signature has the size that its header calls for
     - ``rsa_key``, ``ec_key``, ``openssh_key`` and so on: a private key in base64 or hexadecimal,
-      with or without armour; likewise base64 of a text that holds such a key or token
+      with or without armour, also where its lines were joined, quoted or commented out; likewise
+      an encoded text that holds such a key or token
 
     Secrets of different kinds may overlap. A null text has none, like an empty one. Each row is
     judged alone, repeated or not. A column ``secrets`` is replaced, and all others stay.
@@ -123,31 +137,46 @@ def _signed_tokens(text: str) -> Iterator[Secret]:
 
 def _encoded_secrets(text: str, nesting: int = 0) -> Iterator[Secret]:
     """Try each line of encoded data as the start of a secret, which may span further lines."""
+    text = text.replace(_ARMOUR_DASHES, "." * len(_ARMOUR_DASHES))
     for match in _ENCODED.finditer(text):
-        lines = [line for line in _ENCODED_LINE.finditer(text, *match.span()) if line[1]]
-        digits, first, covered = "".join(line[1] for line in lines), 0, 0
-        for number, line in enumerate(lines):
-            if first >= covered and (secret := _decode(digits, first, nesting)):
+        lines = list(_ENCODED_LINE.finditer(text, *match.span()))
+        digits, covered = "".join(line[1] for line in lines), 0
+        ends = list(accumulate(len(line[1]) for line in lines))
+        for line, first in zip(lines, [0, *ends]):
+            if first < covered:
+                continue
+            secret = _key_at(digits, first)
+            if not secret and len(line[1]) > _WIDEST_WRAP:
+                secret = _secret_inside(line[1], nesting)
+            if not secret and first == 0 and len(lines) > 1:
+                secret = _secret_inside(digits, nesting)
+            if secret:
                 kind, length = secret
                 covered = first + length
-                yield Secret(kind, line.start(1), _position_after(lines[number:], length))
-            first += len(line[1])
+                last = bisect_left(ends, covered)
+                yield Secret(kind, line.start(1), lines[last].end(1) - (ends[last] - covered))
 
 
-def _decode(digits: str, first: int, nesting: int) -> tuple[str, int] | None:
-    """The kind of secret that begins at ``first``, and how many of the digits it takes."""
-    # These are the two encodings of how a DER sequence and an OpenSSH key begin.
-    if digits.startswith(("30", "0x30", "6f70", "6F70"), first):
+def _key_at(digits: str, first: int) -> tuple[str, int] | None:
+    """The kind of private key that begins at ``first``, and how many of the digits it takes."""
+    head = digits[first : first + _KEY_HEAD_DIGITS]
+    if begins_like_key(bytes.fromhex(_HEX_BYTES.match(head)[1])):
         match = _HEX_BYTES.match(digits, first, first + _MAX_KEY_DIGITS)
         if key := read_private_key(bytes.fromhex(match[1])):
             return key[0], match.start(1) - first + 2 * key[1]
-    if digits.startswith(("M", "b3Bl"), first):
+    if begins_like_key(decode_base64(head)):
         if key := read_private_key(decode_base64(digits[first : first + _MAX_KEY_DIGITS])):
             return key[0], _padded(digits, first, math.ceil(key[1] * 4 / 3))
-    if first == 0 and nesting < _MAX_NESTING:
-        inner = decode_base64(digits).decode("latin-1")
-        if inside := [*_signed_tokens(inner), *_encoded_secrets(inner, nesting + 1)]:
-            return inside[0].kind, len(digits)
+    return None
+
+
+def _secret_inside(digits: str, nesting: int) -> tuple[str, int] | None:
+    """The kind of key or token in the text that ``digits`` encode; all of them are then secret."""
+    if nesting < _MAX_NESTING:
+        for decoded in (decode_base64(digits), bytes.fromhex(_HEX_BYTES.match(digits)[1])):
+            inner = decoded.decode("latin-1")
+            for secret in chain(_signed_tokens(inner), _encoded_secrets(inner, nesting + 1)):
+                return secret.kind, len(digits)
     return None
 
 
@@ -157,14 +186,6 @@ def _padded(digits: str, first: int, length: int) -> int:
     return length + len(after) - len(after.lstrip("="))
 
 
-def _position_after(lines: list[re.Match], digit_count: int) -> int:
-    for line in lines:
-        if digit_count <= len(line[1]):
-            break
-        digit_count -= len(line[1])
-    return line.start(1) + digit_count
-
-
 def _without(text: str, secrets: list[Secret], placeholder: str) -> str:
     """The text with one placeholder for each run of overlapping secrets."""
     kept, position = [], 0
