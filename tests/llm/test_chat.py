@@ -1,9 +1,17 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support.tables import assert_rows, frame, rows_of
-from threadpulse.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, expand_replies, trainable_text
+from threadpulse.llm.chat import (
+    DEFAULT_TEMPLATE,
+    EXAMPLES_PER_SHARE,
+    ChatTemplate,
+    expand_replies,
+    trainable_text,
+)
 from threadpulse.llm.tables import SCHEMAS
 
 # All conversations here are made up for the tests.
@@ -86,6 +94,25 @@ def test_a_long_conversation_is_expanded_whole(spark):
     )
 
 
+def test_shares_meet_exactly_at_ties_nulls_and_ends(spark):
+    numberings = (lambda at: at, lambda at: at // 7, lambda at: at if at < 60 else None)
+    sizes = [2 * EXAMPLES_PER_SHARE * shares + more for shares in (1, 2) for more in range(4)]
+    rows, expected = [], []
+    for conv_id, (number, size) in enumerate(product(numberings, sizes)):
+        own = [(number(at), "assistant" if at % 2 else "user", f"t{at}") for at in range(size)]
+        rows += [(conv_id, *turn) for turn in own]
+        own.sort(key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))
+        said = [turn[1:] for turn in own]
+        ends = [at for at, (role, _) in enumerate(said) if role == "assistant" or at == size - 1]
+        expected += [
+            (conv_id, example, said[: at + 1], said[at][1] * (said[at][0] == "assistant"))
+            for example, at in enumerate(ends)
+        ]
+    examples = expand_replies(turns(spark, rows), keep_unanswered=True)
+    assert_rows(read_back(examples), expected)
+    assert_rows(examples.where("is_whole").select("n_turns"), [(size,) for size in sizes] * 3)
+
+
 def test_no_turns_and_no_python(spark):
     assert_rows(expand_replies(turns(spark, [])), [])
     plan = expand_replies(turns(spark, [(1, 0, "assistant", "a")]))._jdf.queryExecution().toString()

@@ -102,17 +102,26 @@ def trainable_text(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
 
 
 def _in_shares(turns: DataFrame, trained_role: str) -> DataFrame:
-    """The turns once for each ``share`` of their conversation, and so mostly once.
+    """Each turn once for every ``share`` of its conversation that needs it, and so mostly once.
 
-    The examples of a conversation grow with the square of its length, too fast for one task.
+    The examples of a conversation grow with the square of its length, too fast for one task. A
+    share gets the turns up to the reply that opens the next, which shows it that more is to come.
     """
     known = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text"))
     )
-    last_share = F.floor(F.count_if(F.col("role") == trained_role) / EXAMPLES_PER_SHARE)
-    long = known.groupBy("conv_id").agg(last_share.cast("int").alias("last")).where("last > 0")
-    return known.join(as_lookup(materialize(long)), "conv_id", "left").selectExpr(
-        *known.columns, "explode(sequence(0, coalesce(last, 0))) AS share"
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"))
+    replies = known.where(F.col("role") == trained_role).select(
+        "conv_id", "turn", (F.row_number().over(in_order) - 1).alias("example")
+    )
+    opens_share = (F.col("example") > 0) & (F.col("example") % EXAMPLES_PER_SHARE == 0)
+    plans = replies.groupBy("conv_id").agg(
+        F.floor(F.count("*") / EXAMPLES_PER_SHARE).cast("int").alias("last"),
+        F.collect_list(F.when(opens_share, F.col("turn"))).alias("openers"),
+    )
+    first = "size(filter(openers, opener -> turn IS NULL OR opener < turn))"
+    return known.join(as_lookup(materialize(plans.where("last > 0"))), "conv_id", "left").select(
+        *known.columns, F.expr(f"explode(coalesce(sequence({first}, last), array(0))) AS share")
     )
 
 
