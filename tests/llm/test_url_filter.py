@@ -8,7 +8,13 @@ from tests.llm.support import with_clashes
 from tests.support.tables import arrow_table, assert_rows, frame, rows_of, session_settings
 from threadpulse.llm.queries import url_verdicts
 from threadpulse.llm.queries_sql import URL_VERDICTS_SQL
-from threadpulse.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
+from threadpulse.llm.url_filter import (
+    filter_list_rules,
+    index_rules,
+    judge_urls,
+    pattern_rules,
+    site_rules,
+)
 
 
 def pages(spark, urls):
@@ -89,6 +95,28 @@ def test_ties_repeats_nulls_and_long_addresses(spark, broadcast_limit):
         )
 
 
+def test_only_the_address_rules_of_a_list_count(spark):
+    lines = [
+        *("[Filter list 2.0]", "! a comment", "", " \r", "|", "||", "@@", None),
+        *("a.net##.banner", "||a.net^$script", " ||ads.net^\r", "@@||ads.net/about^"),
+    ]
+    rules = filter_list_rules(frame(spark, "value string", [(line,) for line in lines]))
+    cases = [
+        ("h://a.net/", None, "allow"),
+        ("h://ads.net/x", "||ads.net^", "block"),
+        ("h://ads.net/about", "||ads.net/about^", "allow"),
+    ]
+    judged = judge_urls(pages(spark, [url for url, *_ in cases]), rules)
+    assert_rows(judged.drop("rule_kind"), cases)
+
+
+def test_many_wildcards_do_not_stall_on_a_long_address(spark):
+    long, rule = "h://b.b.b/" + "a" * 100_000, "||b.*b.*a*a*a*a*z|"
+    cases = [(long, None), (f"{long}zy", None), (f"{long}zz", rule), ("h://b.b/aaaaz", None)]
+    judged = judge_urls(pages(spark, [url for url, _ in cases]), patterns(spark, [(rule, "block")]))
+    assert_rows(judged.select("url", "rule"), cases)
+
+
 def test_no_pages_or_no_rules(spark):
     assert_rows(judge_urls(pages(spark, []), patterns(spark, [("a", "block")])), [])
     assert_rows(

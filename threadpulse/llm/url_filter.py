@@ -14,7 +14,10 @@ from threadpulse.storage import materialize
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _AFTER_SCHEME = r"(?s)://([^/?#]*)(([^?#]*).*)"
-_ANY_SUBDOMAIN = r"^(?:[^/?#]*\.)?"
+_ANY_SUBDOMAIN = r"^(?:[^/?#]*?\.)??"
+# Lines of a filter list that say nothing about an address alone: comments, the header, rules that
+# hide parts of a page, and rules with options.
+_NO_ADDRESS_RULE = r"^[!\[]|#[@?]?#|\$"
 # Every address has the empty token, under which go the rules that have no other.
 _UNIVERSAL_TOKEN = ""
 
@@ -51,16 +54,18 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
 
     A pattern fits anywhere after the ``://``, in any case of A to Z. ``*`` stands for anything, and
     ``^`` for the end or a character other than a letter or digit. A leading ``||`` ties it to the
-    start of the host or of a label in it, and a closing ``|`` to the end of the address.
+    start of the host or of a label in it, and a closing ``|`` to the end of the address. An empty
+    pattern is ignored, also with such marks; the one for all addresses is ``*``.
     """
     pattern = _lower(F.col("pattern"))
-    body = F.regexp_extract(pattern, r"(?s)^(?:\|\|)?(.*?)\|?\z", 1)
+    body = F.nullif(F.regexp_extract(pattern, r"(?s)^(?:\|\|)?(.*?)\|?\z", 1), F.lit(""))
     at_host, at_end = pattern.startswith("||"), pattern.endswith("|")
-    wildcards = F.replace(_quote(body), F.lit(r"\*"), F.lit(".*"))
+    # Each stretch between wildcards stays where it first fits, so that they do not multiply tries.
+    stretches = F.replace(_quote(body), F.lit(r"\*"), F.lit(")(?>.*?"))
     expression = F.concat(
-        F.when(at_host, f"(?is){_ANY_SUBDOMAIN}").otherwise("(?is)"),
-        F.replace(wildcards, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\z)")),
-        F.when(at_end, r"\z").otherwise(""),
+        F.when(at_host, f"(?is)^(?>{_ANY_SUBDOMAIN}").otherwise("(?is)^(?>.*?"),
+        F.replace(stretches, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\z)")),
+        F.when(at_end, r"\z)").otherwise(")"),
     )
     loose = F.concat(F.when(at_host, "").otherwise("*"), body, F.when(at_end, "").otherwise("*"))
     return patterns.select(
@@ -72,6 +77,20 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     )
 
 
+def filter_list_rules(lines: DataFrame) -> DataFrame:
+    """The `pattern_rules` of an ad-blocking list, given as one ``value`` for each line.
+
+    A line blocks, or allows if it starts with ``@@``. Blank lines, comments, rules that hide parts
+    of a page, and rules with ``$`` options, which depend on more than the address, are passed over.
+    """
+    line = F.btrim("value", F.lit(" \t\r"))
+    patterns = lines.where(~line.rlike(_NO_ADDRESS_RULE)).select(
+        F.regexp_replace(line, "^@@", "").alias("pattern"),
+        F.when(line.startswith("@@"), "allow").otherwise("block").alias("verdict"),
+    )
+    return pattern_rules(patterns)
+
+
 def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     """Each complete rule once, with that ``token`` of its own which the fewest pages have."""
     tokens = pages.select(F.explode(_url_tokens(F.col("url"))).alias("token"))
