@@ -47,6 +47,25 @@ def test_sequences_of_sentences_tell_licences_apart(spark):
     )
 
 
+def test_a_full_text_is_one_licence_whatever_it_quotes(spark):
+    title = "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nCopyright (C) Nobody.\n\n"
+    body = "A work may be distributed under the terms of this License. You have rights. " * 100
+    sample = "You can modify it under the terms of the GNU GPL version 2 or later. "
+    end = 'Get your employer to sign a "copyright disclaimer" for the program. '
+    whole, other = title + body + sample + end, "Licensed under the Nobody License."
+    assert_licenses(
+        spark,
+        {
+            whole: ["GPL-2.0-only"],
+            whole + other: ["GPL-2.0-only", "LicenseRef-Unknown"],
+            sample + whole: ["GPL-2.0-only", "GPL-2.0-or-later"],
+            f"{title}Released under the MIT License.\n\n{whole}": ["GPL-2.0-only", "MIT"],
+            title + "You have rights. " * 5000: ["GPL-2.0-only"],
+            "Mozilla Public License Version 2.0\n\nAn essay on its history.": [],
+        },
+    )
+
+
 def test_wordings_of_one_sentence(spark):
     assert_licenses(
         spark,
@@ -60,6 +79,8 @@ def test_wordings_of_one_sentence(spark):
             "License as published by the Free Software Foundation; either version 2 "
             "of the License, "
             "or (at your option) any later version.": ["GPL-2.0-or-later"],
+            "Released under GPL v2. Available under Apache 2.0.": ["Apache-2.0", "GPL-2.0-only"],
+            "Eggplants are available under the counter.": [],
             "Distributed under GPLv3+.": ["GPL-3.0-or-later"],
             "Licensed under the GNU Lesser General Public License v2.1.": ["LGPL-2.1-only"],
             "It is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],

@@ -17,11 +17,20 @@ LEGAL_STEMS = (
     "cc by",
     "cc-by",
     "cc0",
+    "gpl",
+    "released under",
+    "available under",
     "vorbehalten",
     "réservés",
     "reservados",
 )
 
+# The words with which a sentence grants a licence that it goes on to name.
+_GRANTING = (
+    r"\b(?<!not |never |no longer )(?:(?:licensed|released|distributed|published|available"
+    r"|provided|offered|modify it) under|governed by|subject to|covered by|^license)\b"
+)
+
 # Spellings that are made one, in a sentence of lower-case words and numbers divided by spaces.
 EQUIVALENTS = (
     (r"\blicenc", "licens"),
@@ -38,13 +47,11 @@ EQUIVALENTS = (
     (r"\beclipse public license\b", "epl"),
     (r"(?<=gpl)v?(?=\d)| (?:version|ver|v) ?(?=\d)", " "),
     (r" as published by the free software foundation(?: either)?", ""),
+    # Marking a grant once spares every named licence its own search for these words.
+    (_GRANTING, "$0 GRANT"),
 )
 
-# The words with which a sentence grants a licence that it goes on to name.
-_GRANT = (
-    r"(?<!not |never |no longer )\b(?:(?:licensed|released|distributed|published|available"
-    r"|provided|offered|modify it) under|governed by|subject to|covered by|^license)(?: \w+){0,6}? "
-)
+_GRANT = r"GRANT(?: \w+){0,6}? "
 _LATER = r"(?: of the license)? or(?: at your option)?(?: any)? later"
 
 _GNU_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
@@ -76,9 +83,35 @@ NAMED_LICENSES = {
     "Unlicense": "unlicense",
 }
 
+# Licences that are copied in full: the words of the title, and the sentence that closes the text.
+FULL_TEXTS = {
+    "Apache-2.0": ("apache license 2 0 january 2004", "apache-end"),
+    "GPL-1.0-only": ("gnu gpl 1 february 1989", "gnu-end"),
+    "GPL-2.0-only": ("gnu gpl 2 june 1991", "gnu-end"),
+    "GPL-3.0-only": ("gnu gpl 3 29 june 2007", "gnu-end"),
+    "LGPL-2.0-only": ("gnu lgpl 2 june 1991", "gnu-end"),
+    "LGPL-2.1-only": ("gnu lgpl 2 1 february 1999", "gnu-end"),
+    "LGPL-3.0-only": ("gnu lgpl 3 29 june 2007", "lgpl-3-end"),
+    "AGPL-3.0-only": ("gnu agpl 3 19 november 2007", "gnu-end"),
+    "GFDL-1.2-only": ("gnu free documentation license 1 2 november 2002", "gfdl-end"),
+    "GFDL-1.3-only": ("gnu free documentation license 1 3 3 november 2008", "gfdl-end"),
+    "MPL-1.1": ("^mpl 1 1$", "mpl-1-end"),
+    "MPL-2.0": ("^mpl 2 0$", "mpl-2-end"),
+    "PSF-2.0": ("^python software foundation license 2$", "psf-end"),
+    "Artistic-1.0": ("^the artistic license$", "as-is"),
+}
+
 # Known sentences by identifier. The first expression that is found in a sentence names it.
 SENTENCES = {
     **{f"grant:{name}": rf"{_GRANT}{words}\b" for name, words in NAMED_LICENSES.items()},
+    **{f"title:{name}": title for name, (title, _) in FULL_TEXTS.items()},
+    "apache-end": "by reason of your accepting any such warranty or additional liability",
+    "gnu-end": "to sign a copyright disclaimer for the",
+    "lgpl-3-end": "permanent authorization for you to choose that version for the library",
+    "gfdl-end": "to permit their use in free software",
+    "mpl-1-end": "a recipient may use your version of this file under either the mpl",
+    "mpl-2-end": "^this source code form is incompatible with secondary licenses",
+    "psf-end": "by copying installing or otherwise using python licensee agrees",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "above copyright notice and this permission notice.{0,40} shall be included",
     "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any "
@@ -99,13 +132,15 @@ SENTENCES = {
     "rights-reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés"
     "|todos los derechos reservados",
     "copyright": r"^copyright\b",
-    "other-grant": r"(?<!not |never |no longer )\blicensed under\b"
-    rf"|{_GRANT}(?:license|[al]?gpl|cc by)\b",
+    "other-grant": rf"\blicensed under GRANT|{_GRANT}(?:license|[al]?gpl|cc by)\b",
 }
 
 # Rules in the order in which they are tried, each a sequence of sentences; "?" marks one that may
-# be missing. What a rule has matched is not offered to later ones.
+# be missing, and "..." stands for any that lie between two. What a rule has matched is not offered
+# to later ones, so the sample notice inside a full text does not count as a grant.
 RULES = (
+    *((name, f"title:{name} ... {last}") for name, (_, last) in FULL_TEXTS.items()),
+    *((name, f"title:{name} copyright|unknown") for name in FULL_TEXTS),
     ("BSD-4-Clause", "bsd-permission bsd-source bsd-binary bsd-advertising bsd-endorsement"),
     ("BSD-3-Clause", "bsd-permission bsd-source bsd-binary bsd-endorsement"),
     ("BSD-2-Clause", "bsd-permission bsd-source bsd-binary as-is"),

@@ -15,6 +15,8 @@ from threadpulse.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, PREAMBLE, RU
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#*/;%>!]++|--++)"
 # A sentence ends at a blank line, or at a mark and white space unless an abbreviation precedes it.
 _SENTENCE_END = r"[.!?:](?<!\b(?:v|ver|inc|ltd|co|corp|no)\.|licen[sc]e:|identifier:)\s|\n\h*+\r?\n"
+# The body of a full text never holds another's title, and has far fewer legal sentences than this.
+_ANY_SENTENCES = "(?:<(?!title:)[^>]++>){0,400}?"
 _SPDX_TAG = r"(?i)spdx-license-identifier:[ (]*+((?:[\w.+-]++[ )]++(?:or|and)[ (]++){0,9}[\w.+-]++)"
 
 
@@ -95,10 +97,12 @@ def _rule_expression(steps: str) -> str:
     def one_of(names: Sequence[str]) -> str:
         return f"(?:<(?:{'|'.join(map(re.escape, names))})>)"
 
-    wanted = (
-        one_of(step.rstrip("?").split("|")) + "?" * step.endswith("?") for step in steps.split()
-    )
-    return f"{one_of(PREAMBLE)}{{0,20}}{''.join(wanted)}"
+    def wanted(step: str) -> str:
+        if step == "...":
+            return _ANY_SENTENCES
+        return one_of(step.rstrip("?").split("|")) + "?" * step.endswith("?")
+
+    return f"{one_of(PREAMBLE)}{{0,20}}{''.join(map(wanted, steps.split()))}"
 
 
 def _tagged_licenses(text: Column) -> Column:
