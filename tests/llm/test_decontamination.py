@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -21,6 +25,29 @@ def leaks(spark, texts, items, **options):
     return [[tuple(leak.values()) for leak in found[at]] for at in range(len(texts))]
 
 
+def brute_force(texts, items, min_similarity=0.8):
+    """Compare every window of every text with every item."""
+
+    def shingles(own):
+        return Counter(zip(*(own[offset:] for offset in range(5))))
+
+    def weight(own):
+        return sum(Fraction(count, holders[shingle] or 1) for shingle, count in own.items())
+
+    def leaks_in(text):
+        for item_id, item in items:
+            wanted, size = shingles(item.split()), len(item.split())
+            if wanted & shingles(text):
+                spans = [(max(n, 0), min(n + size, len(text))) for n in range(-size, len(text))]
+                windows = (shingles(text[first:end]) for first, end in spans)
+                scores = [float(weight(wanted & own) / weight(wanted | own)) for own in windows]
+                if max(scores) >= min_similarity:
+                    yield item_id, max(scores), *spans[np.argmax(scores)]
+
+    holders = Counter(shingle for _, item in items for shingle in shingles(item.split()))
+    return [list(leaks_in(text.split())) for text in texts]
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     draw = np.random.default_rng(radius)
@@ -73,6 +100,28 @@ def test_a_shared_template_weighs_little(spark, part_bytes):
     assert leaks(spark, texts, items, part_bytes=part_bytes) == [[], [(5, 1.0, 0, 106)], [shortened]]
 
 
+@pytest.mark.parametrize("min_similarity", [0.6, 0.8])
+def test_edited_items_near_the_threshold_match_brute_force(spark, min_similarity):
+    # The edits are made up for the test: changed endings, and a word changed, added or left out.
+    items = [(n, prose(n, size)) for n, size in enumerate([25, 33, 40, 41, 49, 57] * 2)]
+    texts = []
+    for _, item in items:
+        own = item.split()
+        edits = [own[:-count] + ["other"] * count for count in range(2, 7)]
+        edits += [own[:12] + middle + own[13:] for middle in (["other"], ["other", own[12]], [])]
+        texts += [" ".join(words(100, 9) + edit + words(101, 9)) for edit in edits]
+    expected = brute_force(texts, items, min_similarity)
+    assert len(texts) / 3 < sum(map(bool, expected)) < len(texts)
+    assert leaks(spark, texts, items, min_similarity=min_similarity) == expected
+
+
+def test_repeated_and_shared_shingles_match_brute_force(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["ka", "lo"], k=draw.randint(3, 30))) for _ in range(50)]
+    items = list(enumerate(texts[:10]))
+    assert leaks(spark, texts, items, min_similarity=0.4) == brute_force(texts, items, 0.4)
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = [

@@ -1,13 +1,12 @@
-"""Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items inside documents, by an exact index of their shingles.
 
-Every document is fingerprinted at every word, once for each window size that the items call for. A
-multi-index finds all item fingerprints within a Hamming radius of a window's, and each such
-candidate is verified on the words themselves. The corpus is scanned once for each part of the
-benchmark.
+A window that is similar enough to an item must have one of the item's heaviest shingles. Those are
+looked up at every word of a document, and all windows around a match are verified on the words
+themselves. The corpus is scanned once for each part of the benchmark.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise, starmap
@@ -18,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.arrays import bounds_of, flat_bytes, ranges, true_runs
+from threadpulse.llm.arrays import (
+    bounded_slices,
+    bounds_of,
+    flat_bytes,
+    owners_of,
+    ranges,
+    run_bounds,
+    true_runs,
+)
 from threadpulse.llm.hashing import hash_ngrams, hash_spans
 from threadpulse.llm.pigeonhole import BITS, bit_matrix, flip_masks
 from threadpulse.llm.tasks import dealt, map_texts, per_worker
@@ -27,7 +34,9 @@ from threadpulse.storage import materialize
 
 # A larger benchmark is dealt into parts of about this size, each broadcast for a scan of its own.
 PART_BYTES = 8 * 1024 * 1024
-_WINDOWS_AT_ONCE = 8192
+_MATCHES_AT_ONCE = 256 * 1024
+# Bounds on weights are whole numbers of this unit, rounded so that they never rule out a leak.
+_UNIT = 2.0**-30
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 # Scripts without spaces have a word in every character. Other marks beyond ASCII divide words.
@@ -52,7 +61,6 @@ def with_benchmark_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 7,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: the items ``(item_id, text)`` of ``benchmark`` that a row's ``text`` holds.
@@ -63,17 +71,16 @@ def with_benchmark_leaks(
     it, so a shared template counts for little. Each item is listed once, by ``item_id``, with its
     first best window from ``first_word`` to before ``end_word``.
 
-    A word-for-word copy is always found. An edited one is if some window of it comes within
-    ``radius`` bits of the item's; a greater radius finds more and takes longer.
+    Every leak is found, however its item was edited, as if all windows were compared with it.
 
     Null and empty texts have no leaks, and an item shorter than a shingle leaks nowhere. Repeated
     rows and items do no harm. A column ``leaks`` is replaced, and all others stay.
     """
     spark, text = docs.sparkSession, F.col("text")
 
-    def leaks_of(items: list[tuple], weights: dict[bytes, float]) -> Column:
-        index = per_worker(spark, _ItemIndex, items, weights, shingle_words, radius)
-        return map_texts(lambda texts: index().leaks(texts, min_similarity), text, _LEAKS)
+    def leaks_of(items: list[tuple], holders: dict[bytes, int]) -> Column:
+        index = per_worker(spark, _ItemIndex, items, holders, shingle_words, min_similarity)
+        return map_texts(lambda texts: index().leaks(texts), text, _LEAKS)
 
     first, *others = starmap(leaks_of, _benchmark_parts(benchmark, shingle_words, part_bytes))
     given, digest = docs.drop("leaks"), F.sha2(text, 256).alias("digest")
@@ -96,8 +103,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 def _benchmark_parts(
     benchmark: DataFrame, shingle_words: int, part_bytes: int
-) -> Iterator[tuple[list[tuple], dict[bytes, float]]]:
-    """The items of each part, and the weights of their shingles that several items have."""
+) -> Iterator[tuple[list[tuple], dict[bytes, int]]]:
+    """The items of each part, and for their shingles that several items have, how many do."""
     items = (
         benchmark.where(F.col("text").isNotNull())
         .select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -107,30 +114,21 @@ def _benchmark_parts(
     items = items.withColumn("part", dealt(parts, "text"))
 
     def distinct_shingles(texts: pa.Array) -> pa.Array:
-        words = _Words(texts.to_pylist())
-        shingles = [list(words.shingles(*span, shingle_words)) for span in pairwise(words.bounds)]
+        words = _Words(texts.to_pylist(), shingle_words)
+        shingles = [list(set(words.shingles(*span))) for span in pairwise(words.bounds)]
         return pa.array(shingles, pa.list_(pa.binary()))
 
     shingles = map_texts(distinct_shingles, F.col("text"), "array<binary>")
     shared = materialize(
         items.select("part", F.explode(shingles).alias("shingle"))
         .groupBy("shingle")
-        .agg((1 / F.count("*")).alias("weight"), F.collect_set("part").alias("parts"))
-        .where("weight < 1")
+        .agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+        .where("holders > 1")
     )
     for part in range(parts):
         own = items.where(F.col("part") == part).select("item_id", "text").collect()
-        weights = shared.where(F.array_contains("parts", part)).drop("parts").collect()
-        yield list(map(tuple, own)), {bytes(shingle): weight for shingle, weight in weights}
-
-
-def window_size(features: int) -> int:
-    """The window for an item: its size to three binary digits, so over four fifths of it.
-
-    Items of about one size share a pass over the text. Each is indexed by all its own windows.
-    """
-    dropped = max(features.bit_length() - 3, 0)
-    return features >> dropped << dropped
+        holders = shared.where(F.array_contains("parts", part)).drop("parts").collect()
+        yield list(map(tuple, own)), {bytes(shingle): count for shingle, count in holders}
 
 
 def window_fingerprints(features: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
@@ -180,77 +178,126 @@ class MultiIndex:
 
 
 class _Words:
-    """The words of several texts, one after the other. Fingerprints are made of their pairs."""
+    """The words of several texts, one after the other, and a hash of the shingle at each."""
 
-    def __init__(self, texts: list[str]) -> None:
+    def __init__(self, texts: list[str], shingle_words: int) -> None:
         folded = pa.array([text.casefold() + " " for text in texts], pa.large_string())
         self._data, bounds = flat_bytes(pc.replace_substring_regex(folded, _WIDE_BREAKS, r" \1 "))
         self._starts, self._ends = true_runs(_IS_WORD_BYTE.take(self._data))
+        self._length = shingle_words
         self.bounds = np.searchsorted(self._starts, bounds)
-        self.pairs = hash_ngrams(hash_spans(self._data, self._starts, self._ends), 2)
+        self.hashes = hash_ngrams(hash_spans(self._data, self._starts, self._ends), shingle_words)
 
-    def shingles(self, first: int, end: int, length: int) -> Counter:
-        """How often each shingle occurs in a stretch of words."""
+    def shingles(self, first: int, end: int) -> list[bytes]:
+        """The shingles of a stretch of words, in order."""
         spans = zip(self._starts[first:end].tolist(), self._ends[first:end].tolist())
         words = [self._data[start:stop].tobytes() for start, stop in spans]
-        return Counter(map(b" ".join, zip(*(words[offset:] for offset in range(length)))))
+        return list(map(b" ".join, zip(*(words[offset:] for offset in range(self._length)))))
 
 
 class _ItemIndex:
-    """Some items of a benchmark, with a `MultiIndex` of their windows for each window size."""
+    """Some items of a benchmark, each filed under its heaviest shingles.
+
+    A leak shares at least ``min_similarity`` of an item's weight. The lightest shingles, which
+    together weigh less than that, cannot make one alone, so the item is not filed under them.
+    """
 
     def __init__(
-        self, items: list[tuple], weights: dict[bytes, float], shingle_words: int, radius: int
+        self,
+        items: list[tuple],
+        holders: dict[bytes, int],
+        shingle_words: int,
+        min_similarity: float,
     ) -> None:
         self._ids = [item_id for item_id, _ in items]
-        self._words = _Words([text for _, text in items])
+        self._words = words = _Words([text for _, text in items], shingle_words)
+        self._holders = holders
         self._shingle_words = shingle_words
-        self._weights = weights
-        by_size = defaultdict(dict)
-        for item, (first, end) in enumerate(pairwise(self._words.bounds.tolist())):
-            if end - first >= max(shingle_words, 2):
-                size, pairs = window_size(end - first - 1), self._words.pairs[first : end - 1]
-                by_size[size][item] = next(window_fingerprints(pairs, [size]))
-        self._indexes, self._origins = {}, {}
-        for size, own in by_size.items():
-            counts = np.array([len(fingerprints) for fingerprints in own.values()])
-            self._indexes[size] = MultiIndex(np.concatenate(list(own.values())), radius)
-            self._origins[size] = np.repeat(list(own), counts), ranges(0, counts)
-
-    def leaks(self, texts: pa.Array, min_similarity: float) -> pa.Array:
-        """For each text, the best window of every item that it holds."""
-        words = _Words(texts.to_pylist())
+        self._min_similarity = min_similarity
+        self._sizes = np.maximum(np.diff(words.bounds) - shingle_words + 1, 0)
+        hashes = words.hashes[ranges(words.bounds[:-1], self._sizes)]
+        self._hashes, known = np.unique(hashes, return_inverse=True)
+        self._weights = np.zeros(len(self._hashes), np.int64)
+        self._needed = np.zeros(len(items), np.int64)
+        is_key = np.zeros(len(hashes), bool)
+        for item, (first, end) in enumerate(pairwise(bounds_of(self._sizes).tolist())):
+            counts = np.array([holders.get(shingle, 1) for shingle in self._shingles(item)])
+            weights = np.ceil(1 / _UNIT / counts).astype(np.int64)
+            np.maximum.at(self._weights, known[first:end], weights)
+            self._needed[item] = int(min_similarity * (weights - 1).sum())
+            order = weights.argsort(kind="stable")
+            is_key[first + order] = weights[order].cumsum() >= self._needed[item]
+        keys, self._filed = np.unique(np.stack([known, owners_of(self._sizes)])[:, is_key], axis=1)
+        self._bounds = bounds_of(np.bincount(keys, minlength=len(self._hashes)))
+        # A sparse table of leading bits spares nearly all shingles of a text the binary search.
+        self._shift = BITS - (len(self._hashes).bit_length() + 4)
+        self._is_filled = np.zeros(1 << (BITS - self._shift), bool)
+        self._is_filled[self._hashes >> self._shift] = True
+
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text, the first best window of every item that it holds."""
+        words = _Words(texts.to_pylist(), self._shingle_words)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for text, start, item in sorted(set(self._candidates(words))):
-            item_first, item_end = self._words.bounds[item : item + 2].tolist()
-            text_first, text_end = words.bounds[text : text + 2].tolist()
-            first, end = max(start, text_first), min(start + item_end - item_first, text_end)
-            item_id = self._ids[item]
-            _, so_far, *_ = best[text].get(item_id, (item_id, -1))
-            if so_far < 1:
-                similarity = self._similarity(
-                    self._words.shingles(item_first, item_end, self._shingle_words),
-                    words.shingles(first, end, self._shingle_words),
-                )
-                if similarity >= min_similarity and similarity > so_far:
-                    best[text][item_id] = item_id, similarity, first - text_first, end - text_first
-        return pa.array([list(leaks.values()) for leaks in best], _ARROW_LEAKS)
-
-    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
-        """For all close windows: the text, the word at which the item would start, the item."""
-        sizes = sorted(self._indexes)
-        for base in range(0, len(words.pairs) if sizes else 0, _WINDOWS_AT_ONCE):
-            pairs = words.pairs[base : base + _WINDOWS_AT_ONCE + sizes[-1] - 1]
-            for size, fingerprints in zip(sizes, window_fingerprints(pairs, sizes)):
-                windows, stored = self._indexes[size].search(fingerprints[:_WINDOWS_AT_ONCE])
-                if len(windows):
-                    items, offsets = self._origins[size]
-                    texts = np.searchsorted(words.bounds, base + windows + size // 2, "right") - 1
-                    starts = base + windows - offsets[stored]
-                    yield from zip(texts.tolist(), starts.tolist(), items[stored].tolist())
-
-    def _similarity(self, one: Counter, other: Counter) -> float:
-        def weight(shingles: Counter) -> float:
-            return math.fsum(n * self._weights.get(shingle, 1) for shingle, n in shingles.items())
-
-        return weight(one & other) / weight(one | other)
+        for text, item, *matches in self._candidates(words):
+            for similarity, first, end in self._similar_windows(words, text, item, *matches):
+                item_id, rank = self._ids[item], (-similarity, first, end)
+                best[text][item_id] = min(rank, best[text].get(item_id, rank))
+        leaks = [[(item_id, -rank[0], *rank[1:]) for item_id, rank in own.items()] for own in best]
+        return pa.array(leaks, _ARROW_LEAKS)
+
+    def _shingles(self, item: int) -> list[bytes]:
+        return self._words.shingles(*self._words.bounds[item : item + 2])
+
+    def _matches(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all shingles that some item has: the text, the first word, the place in the index."""
+        places = np.flatnonzero(self._is_filled.take((words.hashes >> self._shift).view(np.int64)))
+        known = np.searchsorted(self._hashes, words.hashes[places])
+        texts = np.searchsorted(words.bounds, places, "right") - 1
+        is_match = self._hashes.take(known, mode="clip") == words.hashes[places]
+        is_match &= places + self._shingle_words <= words.bounds[texts + 1]
+        return texts[is_match], places[is_match], known[is_match]
+
+    def _candidates(self, words: _Words) -> Iterator[list[int]]:
+        """For each run of matches that may be in a leak: text, item, first and last match."""
+        texts, places, known = self._matches(words)
+        sums, counts = bounds_of(self._weights[known]), np.diff(self._bounds)[known]
+        for some in bounded_slices(counts, _MATCHES_AT_ONCE):
+            matches = some.start + owners_of(counts[some])
+            items = self._filed[ranges(self._bounds[known[some]], counts[some])]
+            at, reach = places[matches], self._sizes[items]
+            # No window shares more with an item than all matches within its reach weigh.
+            most = sums[places.searchsorted(at + reach)] - sums[places.searchsorted(at - reach + 1)]
+            found = np.stack([texts[matches], items, at])[:, most >= self._needed[items]]
+            owners, items, at = found[:, np.lexsort(found[::-1])]
+            runs = run_bounds(owners, items, (np.diff(at, prepend=0) > self._sizes[items]).cumsum())
+            first, last = runs[:-1], runs[1:] - 1
+            yield from np.stack([owners[first], items[first], at[first], at[last]], axis=1).tolist()
+
+    def _similar_windows(
+        self, words: _Words, text: int, item: int, first_match: int, last_match: int
+    ) -> Iterator[tuple[float, int, int]]:
+        """Slide a window over a run of matches: similarity, first and end word of each leak."""
+        missing, overlap = Counter(self._shingles(item)), self._shingle_words - 1
+        size, (text_first, text_end) = missing.total(), words.bounds[text : text + 2].tolist()
+        base = max(first_match - size + 1, text_first)
+        shingles = words.shingles(base, min(last_match + size + overlap, text_end))
+        # Over a common denominator the running sums are exact, and so are ties.
+        holders = {shingle: self._holders.get(shingle, 1) for shingle in (*missing, *shingles)}
+        denominator = math.lcm(*set(holders.values()))
+        weights = {shingle: denominator // count for shingle, count in holders.items()}
+        shared, both = 0, sum(weights[shingle] * count for shingle, count in missing.items())
+        for last in range(last_match + size - base):
+            if last < len(shingles):
+                entering = shingles[last]
+                both += weights[entering]
+                shared += weights[entering] * (missing[entering] > 0)
+                missing[entering] -= 1
+            if last >= size:
+                leaving = shingles[last - size]
+                missing[leaving] += 1
+                shared -= weights[leaving] * (missing[leaving] > 0)
+                both -= weights[leaving]
+            similarity = shared / (both - shared)
+            if base + last >= first_match and similarity >= self._min_similarity:
+                first, end = max(last + 1 - size, 0), min(last + 1, len(shingles)) + overlap
+                yield similarity, base + first - text_first, base + end - text_first
