@@ -122,6 +122,23 @@ def test_repeated_and_shared_shingles_match_brute_force(spark):
     assert leaks(spark, texts, items, min_similarity=0.4) == brute_force(texts, items, 0.4)
 
 
+def test_excerpts_leak_whatever_rows_are_next_to_them(spark):
+    items, texts = [], []
+    for n, (size, kept) in enumerate([(41, 35), (49, 42), (33, 28)] * 3):
+        own = words(n, size)
+        items.append((n, " ".join(own)))
+        texts += [" ".join(own[first : first + kept]) for first in range(size - kept + 1)]
+        texts += [" ".join(own[: size // 2]), "", " ".join(own[size // 2 :])]
+    expected = brute_force(texts, items)
+    assert sum(map(bool, expected)) == len(texts) - 3 * len(items)
+    rows, benchmark = list(enumerate(texts)), frame(spark, SCHEMAS["benchmark"], items)
+    for partitions in (1, 2, 5):
+        found = with_benchmark_leaks(docs_frame(spark, rows).coalesce(partitions), benchmark)
+        by_id = sorted(rows_of(found.select("doc_id", "leaks")))
+        assert [[tuple(leak.values()) for leak in own] for _, own in by_id] == expected
+        random.Random(partitions).shuffle(rows)
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = [

@@ -72,6 +72,7 @@ def with_benchmark_leaks(
     first best window from ``first_word`` to before ``end_word``.
 
     Every leak is found, however its item was edited, as if all windows were compared with it.
+    Windows are cut short at both ends of a text, so an excerpt may leak, and no other row matters.
 
     Null and empty texts have no leaks, and an item shorter than a shingle leaks nowhere. Repeated
     rows and items do no harm. A column ``leaks`` is replaced, and all others stay.
