@@ -63,6 +63,23 @@ def test_a_narrow_beam_is_widened_until_the_audit_passes(spark):
     assert max(beam for beam, _ in audits) > 1 and min(recall for _, recall in audits) >= 0.97
 
 
+def test_the_beam_is_widened_where_links_are_too_rare_to_be_sampled(spark):
+    draw = np.random.default_rng(0)
+    scattered = unit(draw.normal(size=(6000, 64)))
+    vectors = np.vstack([scattered, scattered[:12] + draw.normal(size=(12, 64)) * 0.02])
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    search = Search(beam=1, audit_size=100)
+    found = sorted(rows_of(near_duplicate_vectors(frame(spark, VECTORS, rows), search, 64 * 3100)))
+    assert [row[:3] for row in found] == brute_force(rows)
+    assert all(beam > 1 and recall >= 0.995 for _, n_links, _, beam, recall in found if n_links)
+
+
+def test_no_recall_is_reported_where_none_was_measured(spark):
+    vectors = frame(spark, VECTORS, [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0)])
+    found = near_duplicate_vectors(vectors, Search(audit_size=0))
+    assert_rows(found.select("n_links", "audited_recall"), [(1, None), (1, None)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [

@@ -29,7 +29,9 @@ class Search:
 
     Before the vectors of a shard query a graph, a random ``audit_size`` of them are compared with
     all vectors of that graph. Starting from ``beam``, the beam is doubled until the graph gives
-    them, on average, ``min_recall`` of their true links.
+    them, on average, ``min_recall`` of their true links. A sample may hold no link, or only the
+    easy ones of a crowd. So unless it is the whole shard, the graph must reach that recall also for
+    as many copies of its own vectors, each moved nearly as far as a link allows.
     """
 
     min_cosine: float = 0.98
@@ -49,7 +51,7 @@ def near_duplicate_vectors(
     Rows of equal label are linked if they are found and their cosine, in double precision, is high
     enough. ``n_links`` counts a row's partners, and ``component_id`` is the least id that it
     reaches, its own included. ``beam`` and ``audited_recall`` are the widest beam and the lowest
-    audit result of the searches that linked it.
+    audit result of the searches that linked it; an audit that measured nothing has no result.
 
     Equal vectors are searched for once. The rest of a label is dealt into shards of a bounded size,
     and every two shards meet in a task of their own, where one queries the graph of the other.
@@ -145,6 +147,13 @@ def _unit_vectors(shard: pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _perturbed(vectors: np.ndarray, min_cosine: float, draw: np.random.Generator) -> np.ndarray:
+    """Unit vectors moved in random directions, by a step just too short to miss ``min_cosine``."""
+    steps, length = draw.normal(size=vectors.shape), np.sqrt(1 - np.clip(min_cosine, 0, 1) ** 2)
+    moved = vectors + 0.99 * length * steps / np.linalg.norm(steps, axis=1, keepdims=True)
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
 def _layer_rows(count: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Where each layer's rows lie when stored node by node, and the bounds of each node's rows."""
     sizes = layer_sizes(count)
@@ -170,6 +179,8 @@ class _Meeting:
         self._stored, self._queries = _shuffled(stored), _shuffled(queries)
         self._is_own = stored["shard"][0] == queries["shard"][0]
         self._targets, self._sources = _unit_vectors(self._stored), _unit_vectors(self._queries)
+        # Within a shard, a link counts only for the earlier of its two vectors.
+        self._after = np.arange(len(queries)) if self._is_own else np.full(len(queries), -1)
         edges = flat_bytes(self._stored["edges"])[0].view("<i4").reshape(-1, 2 * DEGREE)
         layers = [edges[rows] for rows in _layer_rows(len(stored))[0]]
         self._graph = Graph(self._targets.astype(np.float32), layers)
@@ -180,46 +191,68 @@ class _Meeting:
         both = pa.concat_tables(t.select(["node", "copies"]) for t in (self._stored, self._queries))
         nodes, copies = columns_of(both, "node", "copies")
         counts, stars = np.zeros(len(nodes), np.int64), Stars()
-        for asking, found in self._links(len(self._sources), beam):
+        for asking, found in self._links(self._sources, self._after, beam):
             asking = asking if self._is_own else asking + len(self._stored)
             np.add.at(counts, asking, copies[found])
             np.add.at(counts, found, copies[asking])
             stars.add(asking, found)
         centres = nodes.copy()
         centres[stars.leaves] = nodes[stars.centres]
-        beams, recalls = np.full(len(nodes), beam), np.full(len(nodes), recall)
+        beams, recalls = np.full(len(nodes), beam), pa.array([recall] * len(nodes), pa.float64())
         return pa.table(
             {"node": nodes, "n_links": counts, "centre": centres, "beam": beams, "recall": recalls}
         ).filter(counts > 0)
 
-    def _audited_beam(self) -> tuple[int, float]:
-        """The first beam that passes the audit, or else that of all nodes, and its recall."""
-        sample, beam = self._sources[: self._search.audit_size], self._search.beam
-        step = VALUES_AT_ONCE // len(self._targets) + 1
-        true = np.zeros(len(sample))
-        for first in range(0, len(sample), step):
-            is_link = sample[first : first + step] @ self._targets.T >= self._search.min_cosine
-            if self._is_own:
-                is_link = np.triu(is_link, first + 1)
-            true[first : first + step] = is_link.sum(axis=1)
-        while true.any():
-            found = np.zeros(len(sample))
-            for asking, _ in self._links(len(sample), beam):
-                np.add.at(found, asking, 1)
-            recall = float(np.mean(found[true > 0] / true[true > 0]))
+    def _audited_beam(self) -> tuple[int, float | None]:
+        """The first beam that passes all audits, or else that of all nodes, and its recall."""
+        audits, beam = [audit for audit in self._audits() if len(audit[0])], self._search.beam
+        while audits:
+            recall = min(self._recall(*audit, beam) for audit in audits)
             if recall >= self._search.min_recall or beam >= len(self._targets):
                 return beam, recall
             beam *= 2
-        return beam, 1.0
-
-    def _links(self, query_count: int, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The verified links of the first queries; within a shard, those to later vectors."""
-        sources, min_cosine = self._sources[:query_count], self._search.min_cosine
+        return beam, None
+
+    def _audits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Random queries and, unless those are all there are, moved copies of stored vectors."""
+        # The first rows would not do: they are a graph's entries, and the easiest to find.
+        draw, size = np.random.default_rng(0), self._search.audit_size
+        rows = draw.permutation(len(self._sources))[:size]
+        yield self._linked(self._sources[rows], self._after[rows])
+        if len(rows) < len(self._sources):
+            originals = self._targets[draw.integers(len(self._targets), size=size)]
+            copies = _perturbed(originals, self._search.min_cosine, draw)
+            yield self._linked(copies, np.full(size, -1))
+
+    def _linked(
+        self, sources: np.ndarray, after: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By comparing with all stored vectors: the queries with links, their ``after``, counts."""
+        step, places = VALUES_AT_ONCE // len(self._targets) + 1, np.arange(len(self._targets))
+        true = np.zeros(len(sources))
+        for first in range(0, len(sources), step):
+            some = slice(first, first + step)
+            is_link = sources[some] @ self._targets.T >= self._search.min_cosine
+            true[some] = (is_link & (places > after[some, None])).sum(axis=1)
+        return sources[true > 0], after[true > 0], true[true > 0]
+
+    def _recall(self, sources: np.ndarray, after: np.ndarray, true: np.ndarray, beam: int) -> float:
+        """The mean share of their ``true`` links that the graph gives the queries."""
+        found = np.zeros(len(sources))
+        for asking, _ in self._links(sources, after, beam):
+            np.add.at(found, asking, 1)
+        return float(np.mean(found / true))
+
+    def _links(
+        self, sources: np.ndarray, after: np.ndarray, beam: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The verified links of each query to the stored vectors beyond its ``after``."""
+        min_cosine = self._search.min_cosine
         step = min(VALUES_AT_ONCE // (beam * sources.shape[1]) + 1, SEARCHES_AT_ONCE)
         for first in range(0, len(sources), step):
             batch = sources[first : first + step].astype(np.float32)
             for rows, found in self._graph.within(batch, min_cosine - _DETOUR, beam):
-                counts_here = (found > first + rows) | (not self._is_own)
+                counts_here = found > after[first + rows]
                 asking, found = first + rows[counts_here], found[counts_here]
                 is_link = np.einsum("ij,ij->i", sources[asking], self._targets[found]) >= min_cosine
                 yield asking[is_link], found[is_link]
