@@ -20,6 +20,9 @@ from threadpulse.storage import materialize
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _TIED_ROWS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
+# Five sorts find the keywords, and about three more in the same stage compare or locate them.
+_SORTS = 8
+
 
 def identify_posts(posts: DataFrame) -> DataFrame:
     """Give posts that lack one a ``post_id``, so that their tokens need not carry a long key.
@@ -29,6 +32,11 @@ def identify_posts(posts: DataFrame) -> DataFrame:
     return materialize(posts.withColumn("post_id", F.monotonically_increasing_id()))
 
 
+def cluster_posts(posts: DataFrame, key: str = "post_id", column: str = "text") -> DataFrame:
+    """Partition posts so finely that all sorts of keyword extraction fit in a task's memory."""
+    return cluster_texts(posts, key, column, _SORTS)
+
+
 def measure_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row per post and content term, with its counts, `yake.FEATURES` and ``score``.
 
@@ -173,7 +181,7 @@ def stop_words_by_language(texts: DataFrame, english: DataFrame, count: int = 30
 
 def _clustered(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     scope = [name for name in stop_words.columns if name != "term"]
-    return cluster_texts(posts.select("post_id", "text", *scope), "post_id")
+    return cluster_posts(posts.select("post_id", "text", *scope))
 
 
 def _placed_tokens(

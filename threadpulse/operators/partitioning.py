@@ -56,14 +56,17 @@ def gather_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if fits_broadcast(rows) else rows
 
 
-def task_count(size: int, cores: int) -> int:
-    """How many tasks to give ``size`` stored bytes of text: whole waves, so that no core idles."""
-    waves = math.ceil(size / (cores * TEXT_BYTES_PER_TASK))
+def task_count(size: int, cores: int, sorts: int = 1) -> int:
+    """How many tasks to give ``size`` stored bytes of text: whole waves, so that no core idles.
+
+    Each of a task's ``sorts`` buffers its own copy of the tokens, so they share its allowance.
+    """
+    waves = math.ceil(size * sorts / (cores * TEXT_BYTES_PER_TASK))
     return max(1, min(waves * cores, size // MIN_BYTES_PER_TASK, MAX_TASKS))
 
 
-def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
-    """Partition texts by their key, in as many tasks as their size calls for.
+def cluster_texts(texts: DataFrame, key: str, text: str = "text", sorts: int = 1) -> DataFrame:
+    """Partition texts by their key, in as many tasks as their size and the ``sorts`` call for.
 
     Done before they are exploded into tokens, this is the only shuffle that later groupings and
     windows within a text need. Stored sizes know nothing of filters, so the texts of a table that
@@ -73,9 +76,9 @@ def cluster_texts(texts: DataFrame, key: str) -> DataFrame:
     if size is None:
         return texts.repartition(key)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    if size > cores * TEXT_BYTES_PER_TASK:
-        size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_COMPRESSION
-    return texts.repartition(task_count(size, cores), key)
+    if size * sorts > cores * TEXT_BYTES_PER_TASK:
+        size = (texts.agg(F.sum(F.octet_length(text))).first()[0] or 0) // TEXT_COMPRESSION
+    return texts.repartition(task_count(size, cores, sorts), key)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
