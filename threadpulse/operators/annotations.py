@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text
-from threadpulse.operators.keywords import keyword_lists
-from threadpulse.operators.partitioning import cluster_texts
+from threadpulse.operators.keywords import cluster_posts, keyword_lists
 from threadpulse.operators.ranking import top_per_group
 from threadpulse.settings import DEFAULTS, Settings
 
@@ -58,7 +57,7 @@ def key_sentences(
 
 def _with_text(rows: DataFrame, posts: DataFrame) -> DataFrame:
     """Add ``text`` to one row per post, from the shuffle that keyword extraction made anyway."""
-    texts = cluster_texts(posts.select("post_id", "text"), "post_id")
+    texts = cluster_posts(posts.select("post_id", "text"))
     return rows.join(texts.hint("merge"), "post_id")
 
 
@@ -66,7 +65,7 @@ def _occurrences(posts: DataFrame, stop_words: DataFrame, settings: Settings) ->
     """One row for each place at which a keyword, the ``result``, stands in its post."""
     plain = replace(settings, tokenization="plain")
     texts = _with_text(keyword_lists(posts, stop_words, plain), posts)
-    in_keywords = _located_tokens(texts).where("contains(array_join(keywords, ' '), term)")
+    in_keywords = _located_tokens(texts).where("keywords IS NOT NULL")
     return (
         _located_phrases(in_keywords, settings)
         .withColumn("rank", F.array_position("keywords", F.col("result")).cast("int"))
@@ -75,12 +74,17 @@ def _occurrences(posts: DataFrame, stop_words: DataFrame, settings: Settings) ->
 
 
 def _located_tokens(texts: DataFrame) -> DataFrame:
-    """Tokens with their offsets, which follow from adding up the gaps between them."""
+    """Tokens with their offsets, which follow from adding up the gaps between them.
+
+    Only a token that may be part of one of the ``keywords`` carries that list through the sort.
+    """
+    in_keywords = F.array_join("keywords", " ").contains(F.lower("token"))
     pieces = text.matches(F.col("text"), rf"\G[^\p{{L}}\p{{N}}]*+{text.WORD}")
     tokens = (
         texts.select("post_id", "keywords", F.posexplode(pieces).alias("index", "piece"))
         .withColumn("token", F.regexp_extract("piece", text.WORD, 0))
         .withColumn("starts_chunk", F.col("piece").rlike(text.CHUNK_END))
+        .withColumn("keywords", F.when(in_keywords, F.col("keywords")))
     )
     # A letter stands in for the token before the gap, whose sentence is not a new one.
     since_last_token = F.concat(F.when(F.col("index") > 0, "x").otherwise(""), "piece")
