@@ -17,6 +17,7 @@ POSTS_PER_CORE = 200
 QUERIES = [
     "distinct_keywords",
     "post_key_sentences",
+    "keyword_annotations",
 ]
 
 
