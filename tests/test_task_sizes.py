@@ -18,6 +18,7 @@ QUERIES = [
     "distinct_keywords",
     "post_key_sentences",
     "keyword_annotations",
+    "top_attention_posts",
 ]
 
 
