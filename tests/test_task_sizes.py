@@ -19,6 +19,7 @@ QUERIES = [
     "post_key_sentences",
     "keyword_annotations",
     "top_attention_posts",
+    "backfill_missing_reports",
 ]
 
 
