@@ -21,6 +21,7 @@ QUERIES = [
     "top_attention_posts",
     "backfill_missing_reports",
     "report_from_comment_rows",
+    "evaluate_score_variants",
 ]
 
 
