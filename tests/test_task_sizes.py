@@ -22,6 +22,7 @@ QUERIES = [
     "backfill_missing_reports",
     "report_from_comment_rows",
     "evaluate_score_variants",
+    "natural_keywords",
 ]
 
 
