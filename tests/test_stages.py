@@ -5,7 +5,16 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from tests.support.awkward import TEXTS
 from tests.support.scoring import keyword_score, keywords_of, random_text
-from tests.support.tables import LEMMAS, LEXICON, STOP_WORDS, assert_rows, frame, texts_frame
+from tests.support.tables import (
+    LEMMAS,
+    LEXICON,
+    STOP_WORDS,
+    assert_rows,
+    frame,
+    session_settings,
+    texts_frame,
+)
+from threadpulse.queries.sentiment import annotate_posts
 from threadpulse.stages import (
     KeywordExtractor,
     Lemmatizer,
@@ -13,6 +22,7 @@ from threadpulse.stages import (
     SentimentScorer,
     WordTokenizer,
 )
+from threadpulse.storage import materialize
 
 
 @pytest.fixture
@@ -76,3 +86,29 @@ def test_stages_work_on_each_other_and_keep_their_settings(spark, dictionaries,
     ]
     for model in (chain, PipelineModel.load(f"{tmp_path}/chain")):
         assert_rows(model.transform(rows).drop("text"), expected)
+
+
+def shuffled_columns(plan) -> set[str]:
+    names = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+    children = plan.children()
+    return names.union(*(shuffled_columns(children.apply(i)) for i in range(children.size())))
+
+
+def test_the_chain_neither_stores_nor_shuffles_its_long_lists(spark, awkward_dir, monkeypatch):
+    stored = set()
+    monkeypatch.setattr(
+        "threadpulse.stages.materialize",
+        lambda rows: stored.update(rows.columns) or materialize(rows),
+    )
+    # The plan is that of many posts and small dictionaries: only the latter are broadcast.
+    monkeypatch.setattr("threadpulse.operators.partitioning.fits_broadcast", lambda rows: True)
+    monkeypatch.setattr("threadpulse.operators.partitioning.MIN_BYTES_PER_TASK", 1)
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, as_if_large):
+        plan = annotate_posts(spark, awkward_dir)._jdf.queryExecution().executedPlan()
+    moved = stored | shuffled_columns(plan)
+    assert "text" in moved
+    assert not moved & {"sentences", "tokens", "lemmas"}

@@ -23,6 +23,7 @@ QUERIES = [
     "report_from_comment_rows",
     "evaluate_score_variants",
     "natural_keywords",
+    "annotate_posts",
 ]
 
 

@@ -34,7 +34,7 @@ def keyword_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's sentences, tokens, lemmas, keywords and sentiment, from a saved pipeline."""
     data, saved = DataFolder(spark, data_dir), new_folder(spark, "chain")
-    posts = use_all_cores(data.table("post_texts").select("post_id", "link", "text"), "post_id")
+    posts = data.table("post_texts").select("post_id", "link", "text")
     annotation_chain(data.dictionaries, data.settings).save(saved)
     return PipelineModel.load(saved).transform(posts).drop("text")
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType
 
 from threadpulse.functions.arrays import collect_in_order
 from threadpulse.functions.text import matches
-from threadpulse.operators.keywords import keyword_lists, keyword_string
+from threadpulse.operators.keywords import cluster_posts, keyword_lists, keyword_string
 from threadpulse.operators.partitioning import use_all_cores
 from threadpulse.operators.sentiment import lemmatize, score_texts, sentiment_label
 from threadpulse.operators.tokens import TOKENIZATIONS
@@ -133,9 +133,17 @@ class _JoiningStage(_Stage):
 class SentenceSplitter(_Stage, _HasTokenization):
     """Adds the list of a text's sentences, which is empty for a null."""
 
+    idCol = _param(
+        "idCol",
+        "the id column of later stages; texts are partitioned by it, so their lists need not move",
+        TypeConverters.toString,
+    )
+
     DEFAULT_PARAMS = {"tokenization": DEFAULTS.tokenization}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.isDefined(self.idCol):
+            dataset = cluster_posts(dataset, self.getOrDefault(self.idCol), self.getInputCol())
         split = TOKENIZATIONS[self.getOrDefault(self.tokenization)].sentences
         sentences = split(F.coalesce(self.getInputCol(), F.lit("")))
         return dataset.withColumn(self.getOutputCol(), F.transform(sentences, lambda s: F.trim(s)))
@@ -166,7 +174,10 @@ class Lemmatizer(_JoiningStage, _HasLemmaPath):
 
 
 class KeywordExtractor(_JoiningStage, _HasTokenization):
-    """Adds the list of the keywords of a text or of a list of sentences, best first."""
+    """Adds the list of the keywords of a text or of a list of sentences, best first.
+
+    The lists are stored, so that they are found only once however many later stages read them.
+    """
 
     keywordCount = _param("keywordCount", "keywords per text at most", TypeConverters.toInt)
     minWords = _param("minWords", "words in the shortest keyword", TypeConverters.toInt)
@@ -198,7 +209,8 @@ class KeywordExtractor(_JoiningStage, _HasTokenization):
             # Each gets a line, and the space keeps a sentence of mere punctuation a sentence.
             text = F.concat_ws("\n ", F.lit(""), text)
         posts = rows.select("post_id", text.alias("text"))
-        return keyword_lists(posts, self.table(rows.sparkSession, "stop_words"), settings)
+        stop_words = self.table(rows.sparkSession, "stop_words")
+        return materialize(keyword_lists(posts, stop_words, settings))
 
 
 class SentimentScorer(_JoiningStage, _HasLemmaPath):
@@ -239,7 +251,7 @@ def annotation_chain(dictionaries: Dictionaries, settings: Settings = DEFAULTS)
     cutting = {"tokenization": settings.tokenization}
     return PipelineModel(
         [
-            SentenceSplitter(inputCol="text", outputCol="sentences", **cutting),
+            SentenceSplitter(inputCol="text", outputCol="sentences", idCol="post_id", **cutting),
             WordTokenizer(inputCol="sentences", outputCol="tokens", **cutting),
             Lemmatizer(
                 inputCol="tokens", outputCol="lemmas", idCol="post_id", lemmas=dictionaries.lemmas
@@ -254,10 +266,10 @@ def annotation_chain(dictionaries: Dictionaries, settings: Settings = DEFAULTS)
                 maxWords=settings.max_words,
                 **cutting,
             ),
-            # Without an id column this stage stores its input, so keywords are found only once.
             SentimentScorer(
                 inputCol="keywords",
                 outputCol="sentiment",
+                idCol="post_id",
                 asLabel=True,
                 lemmas=dictionaries.lemmas,
                 lexicon=dictionaries.lexicon,
