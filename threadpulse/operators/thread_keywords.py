whole_thread_keywords: read large threads' counts less often

Symptom: whole_thread_keywords read 11.5 million rows for 1.0 million captured comments.
Evidence: For large threads, 1.67 million stored phrase counts were scanned five times and 0.33 million per-block term counts four times, once for each statistic.
Fix: Store only the phrases that scoring uses, ordered so that each reader skips the rest, and let statistics of the same rows share one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2418 -> 2331 s, shuffle 6.92 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.72 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 9645 -> 9687 s, shuffle 41.78 -> 35.23 GB, spill 0.46 -> 0.00 GB, read 23.32 -> 16.11 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 1476 -> 805 MB; with hot keys, at 1 GB of input CPU 1931 -> 2023 s, shuffle 6.58 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 487 -> 386 MB.

@@ -5,7 +5,7 @@ post. For a larger one, the same statistics are counted per block and added up b
 task ever sees all of the thread, or all occurrences of one of its words.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import collect_in_order
@@ -52,6 +52,8 @@ def _place_blocks(parts: DataFrame, settings: Settings) -> DataFrame:
 
     No sentence of the thread has more than ``max_tokens`` tokens.
     """
+    # Both sides of the join read this one shuffle; a null test on one side alone would part them.
+    parts = parts.where("block IS NOT NULL").repartition("post_id", "block")
     thread = Window.partitionBy("post_id")
     size = F.size(TOKENIZATIONS[settings.tokenization].sentences(F.col("text"))).alias("size")
     places = parts.select("post_id", "block", size, F.length("text").alias("length")).select(
@@ -61,29 +63,32 @@ def _place_blocks(parts: DataFrame, settings: Settings) -> DataFrame:
         F.sum("size").over(thread).alias("thread_sentences"),
         F.max("length").over(thread).alias("max_tokens"),
     )
-    return materialize(parts.join(places, ["post_id", "block"]))
+    return materialize(use_all_cores(parts.join(places, ["post_id", "block"])))
 
 
 def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) -> DataFrame:
     """What `keywords.keyword_candidates` would give for the blocks of each thread joined."""
     longest = max(settings.max_words, 2)
-    unmarked = tokenize(use_all_cores(blocks), longest - 1, settings.tokenization)
+    unmarked = tokenize(blocks, longest - 1, settings.tokenization)
     tokens = mark_content(unmarked, stop_words).withColumn(
         "sent_id", F.col("sentences_before") + F.col("sent_id")
     )
-    phrases = materialize(_count_phrases(tokens, longest))
-    pairs = phrases.where("n_words = 2").selectExpr(
+    # Each reader wants only some kinds of phrases; in this order, Parquet lets it skip the others.
+    phrases = materialize(
+        _count_phrases(tokens, stop_words, longest).sortWithinPartitions("n_words", "is_candidate")
+    )
+    terms = materialize(_score_terms(tokens, phrases))
+    # A phrase's score asks for the count of a pair only on either side of a stop word.
+    pairs = phrases.where("n_words = 2 AND NOT is_candidate").selectExpr(
         "post_id",
         "substring_index(keyword, ' ', 1) AS term",
         "substring_index(keyword, ' ', -1) AS next_1",
         "tf AS pair_tf",
     )
-    counts = phrases.where("n_words = 1").selectExpr("post_id", "keyword AS term", "tf")
-    terms = materialize(counts.join(_score_terms(tokens, pairs), _TERM, "left"))
 
     phrase = ["post_id", "keyword", "n_words", "occurrences", "place"]
     words = (
-        phrases.where(F.col("is_content") & F.col("n_words").isin(*settings.phrase_lengths))
+        phrases.where(F.col("is_candidate") & F.col("n_words").isin(*settings.phrase_lengths))
         .withColumnRenamed("tf", "occurrences")
         .withColumn("words", F.split("keyword", " "))
         .selectExpr(*phrase, "words", "posexplode_outer(words) AS (i, term)")
@@ -107,74 +112,92 @@ def _candidates(blocks: DataFrame, stop_words: DataFrame, settings: Settings) ->
     )
 
 
-def _count_phrases(tokens: DataFrame, longest: int) -> DataFrame:
-    """Every run of up to ``longest`` words of a thread, with its count and first place."""
+def _count_phrases(tokens: DataFrame, stop_words: DataFrame, longest: int) -> DataFrame:
+    """A thread's words, pairs and longer candidates, each with its count and first place.
+
+    A phrase ``is_candidate`` if it starts and ends with a content word.
+    """
     spans = [phrase_columns(length) for length in range(1, longest + 1)]
-    options = ", ".join(f"{len(span)}, " + " || ' ' || ".join(span) for span in spans)
+    options = ", ".join(f"{len(span)}, {span[-1]}, " + " || ' ' || ".join(span) for span in spans)
+    runs = tokens.selectExpr("*", f"stack({longest}, {options}) AS (n_words, last_term, keyword)")
     return (
-        tokens.selectExpr("*", f"stack({longest}, {options}) AS (n_words, keyword)")
-        .where("keyword IS NOT NULL")
-        .groupBy("post_id", "keyword", "n_words", "is_content")
+        mark_content(runs.where("keyword IS NOT NULL"), stop_words, "last_term", "ends_in_content")
+        .withColumn("is_candidate", F.expr("is_content AND ends_in_content"))
+        .where("n_words <= 2 OR is_candidate")
+        .groupBy("post_id", "keyword", "n_words", "is_candidate")
         .agg(F.count("*").alias("tf"), F.expr("min(sent_id * max_tokens + pos) AS place"))
     )
 
 
-def _score_terms(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``score`` of each content term of each thread."""
-    by_block = materialize(
-        tokens.where("is_content")
-        .groupBy(*_TERM, "block", F.col("thread_sentences").alias("n_sentences"))
-        .agg(
-            F.count("*").alias("tf"),
-            F.count_if(F.expr(yake.IS_ACRONYM)).alias("tf_acronym"),
-            F.count_if(F.expr(yake.IS_CAPITALIZED)).alias("tf_capital"),
-            F.sort_array(F.collect_set("sent_id")).alias("sent_ids"),
-        )
-        .withColumn("term_sentences", F.size("sent_ids"))
-    )
-    additive = ["tf", "tf_acronym", "tf_capital", "term_sentences"]
-    terms = by_block.groupBy(*_TERM, "n_sentences").agg(*(F.sum(c).alias(c) for c in additive))
-    totals = terms.groupBy("post_id").agg(
+def _score_terms(tokens: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The count ``tf`` of each term of each thread, and its ``score`` if it is a content word."""
+    content_words = phrases.where("n_words = 1 AND is_candidate")
+    totals = content_words.groupBy("post_id").agg(
         F.avg("tf").alias("mean_tf"),
         F.stddev_pop("tf").alias("std_tf"),
         F.max("tf").alias("max_tf"),
     )
-
-    def neighbours(term: str, side: str) -> DataFrame:
-        return pairs.groupBy("post_id", F.col(term).alias("term")).agg(
-            F.sum("pair_tf").alias(f"n_{side}"), F.count("*").alias(f"distinct_{side}")
-        )
-
     measured = (
-        terms.join(_median_sentences(by_block), _TERM)
-        .join(neighbours("next_1", "left"), _TERM, "left")
-        .join(neighbours("term", "right"), _TERM, "left")
-        .fillna(0, ["n_left", "distinct_left", "n_right", "distinct_right"])
+        _count_terms(phrases)
+        .join(_measure_content(tokens).withColumn("is_content", F.lit(True)), _TERM, "left")
         .join(splittable(totals), "post_id")
-        .withColumn("is_content", F.lit(True))
         .transform(yake.add_features, *yake.FEATURES)
     )
-    return yake.add_term_score(measured).select(*_TERM, "score")
+    return yake.add_term_score(measured).select(*_TERM, "tf", "score")
 
 
-def _median_sentences(by_block: DataFrame) -> DataFrame:
-    """The exact median of each term's sentences: the blocks' counts tell where to look it up."""
-    term = Window.partitionBy(*_TERM)
-    size = F.col("term_sentences")
-    ranges = by_block.select(
-        *_TERM,
-        "block",
-        size,
-        (F.sum(size).over(term.orderBy("block")) - size).alias("before"),
-        F.sum(size).over(term).alias("total"),
+def _count_terms(phrases: DataFrame) -> DataFrame:
+    """Each term's count and those of its neighbours, from one pass over the words and pairs."""
+    is_pair = F.col("n_words") == 2
+    sides = {"left": is_pair & (F.col("i") == 1), "right": is_pair & (F.col("i") == 0)}
+
+    def count(rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col("tf")).otherwise(0))
+
+    return (
+        phrases.where("n_words <= 2")
+        .selectExpr("*", "posexplode_outer(split(keyword, ' ')) AS (i, term)")
+        .groupBy(*_TERM)
+        .agg(
+            count(~is_pair).alias("tf"),
+            *(count(rows).alias(f"n_{side}") for side, rows in sides.items()),
+            *(F.count_if(rows).alias(f"distinct_{side}") for side, rows in sides.items()),
+        )
+    )
+
+
+def _measure_content(tokens: DataFrame) -> DataFrame:
+    """Each content term's counts of capitals and of sentences, and its exact median sentence.
+
+    The window that adds up the blocks' counts also tells in which block to look the median up.
+    """
+    by_block = materialize(
+        tokens.where("is_content")
+        .groupBy(*_TERM, "block", F.col("thread_sentences").alias("n_sentences"))
+        .agg(
+            F.count_if(F.expr(yake.IS_ACRONYM)).alias("tf_acronym"),
+            F.count_if(F.expr(yake.IS_CAPITALIZED)).alias("tf_capital"),
+            F.sort_array(F.collect_set("sent_id")).alias("sent_ids"),
+        )
+        .withColumn("size", F.size("sent_ids"))
     )
+    term = Window.partitionBy(*_TERM)
+    sums = {
+        "tf_acronym": F.sum("tf_acronym").over(term),
+        "tf_capital": F.sum("tf_capital").over(term),
+        "term_sentences": F.sum("size").over(term),
+    }
+    counts = ["n_sentences", *sums]
     middles = (
-        ranges.selectExpr("*", "explode(array((total - 1) div 2, total div 2)) AS middle")
-        .where("middle >= before AND middle < before + term_sentences")
-        .selectExpr(*_TERM, "block", "int(middle - before) AS index")
+        by_block.withColumns(sums)
+        .withColumn("before", F.sum("size").over(term.orderBy("block")) - F.col("size"))
+        .selectExpr("*", "explode(array(term_sentences - 1, term_sentences)) AS twice_middle")
+        .withColumn("index", F.expr("twice_middle div 2 - before"))
+        .where("index >= 0 AND index < size")
+        .selectExpr(*_TERM, "block", "int(index) AS index", *counts)
     )
     return (
-        middles.join(by_block, [*_TERM, "block"])
+        middles.join(by_block.select(*_TERM, "block", "sent_ids"), [*_TERM, "block"])
         .groupBy(*_TERM)
-        .agg(F.expr("avg(sent_ids[index]) AS median_sent"))
+        .agg(F.expr("avg(sent_ids[index]) AS median_sent"), *(F.max(c).alias(c) for c in counts))
     )
