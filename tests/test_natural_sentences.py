@@ -1,9 +1,11 @@
+import random
 from collections import defaultdict
 
-from tests.support.scoring import keywords_of
-from tests.support.tables import assert_rows, rows_of, stored_rows, texts_frame
+from tests.support.scoring import keywords_of, natural_chunks
+from tests.support.tables import assert_rows, frame, rows_of, stored_rows, texts_frame
+from threadpulse.functions import prose
 from threadpulse.operators.keywords import top_keywords
-from threadpulse.operators.tokens import split_natural_sentences
+from threadpulse.operators.tokens import split_natural_sentences, tokenize
 from threadpulse.queries.keywords import natural_keywords, natural_sentences
 from threadpulse.settings import Settings
 
@@ -47,6 +49,14 @@ def all_texts(data_dir: str) -> list[tuple]:
     return posts + stored_rows(data_dir, "prose_posts")
 
 
+def jumbled_texts() -> list[str]:
+    """Made-up texts in which words, abbreviations and marks meet in every way."""
+    rng = random.Random(11)
+    words = "Dr e.g etc ms St No plan B I a 1 20 Word word 𝐀 😀 é 猫".split()
+    pieces = [*words, *'....!?…。,,()"“”:;/\n\t\xa0', *[" ", " ", ". "] * 6]
+    return ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(2000)]
+
+
 def test_examples(spark):
     texts = texts_frame(spark, [example.replace("|", " ") for example in EXAMPLES])
     found = by_post(split_natural_sentences(texts))
@@ -81,3 +91,31 @@ def test_keywords_keep_contractions_decimals_and_addresses_whole(spark, dictiona
     found = top_keywords(texts, dictionaries.stop_words, Settings(tokenization="natural"))
     expected = ["won't", "pi", "a.org/x?y", "pi 3.14 a.org/x?y"]
     assert_rows(found.select("keyword"), [(keyword,) for keyword in expected])
+
+
+def test_ordinary_words_skip_the_rules_and_nothing_changes(spark, dictionaries, monkeypatch):
+    odd = [(-1, None), (-2, ""), (None, "No id. Cats"), *[(-3, "Dr. Who, twice. Who?")] * 2]
+    texts = frame(spark, "prose_posts", [*enumerate(jumbled_texts()), *odd])
+    settings = Settings(tokenization="natural")
+    sentences = split_natural_sentences(texts)
+    keywords = top_keywords(texts, dictionaries.stop_words, settings)
+    shortcut = f"(?:{prose._ORDINARY}|"
+    assert shortcut in keywords._jdf.queryExecution().analyzed().toString()
+
+    monkeypatch.setattr(prose, "_SENTENCE", prose._SENTENCE.replace(shortcut, "(?:"))
+    assert_rows(sentences, rows_of(split_natural_sentences(texts)))
+    assert_rows(keywords, rows_of(top_keywords(texts, dictionaries.stop_words, settings)))
+
+
+def test_only_marks_around_a_word_divide_chunks(spark):
+    texts = texts_frame(spark, [None, "", *jumbled_texts()])
+    expected = [
+        (post_id, *token, i == 0)
+        for post_id, sent_id, sentence in rows_of(split_natural_sentences(texts))
+        for chunk in natural_chunks(sent_id, sentence)
+        for i, token in enumerate(chunk)
+    ]
+    found = tokenize(texts, tokenization="natural").selectExpr(
+        "post_id", "sent_id", "pos", "token", "previous IS NULL"
+    )
+    assert_rows(found, expected)

natural_keywords: try punctuation rules only where they can match

Symptom: natural_keywords took 2,915 CPU seconds per GB, nearly all in the stage that cuts and scores the texts.
Evidence: Timed step by step, cutting sentences and tokens was over a third of that. Every abbreviation and quotation rule was tried at each word and space, and the chunk pattern looked back twice from each character.
Fix: Pass over spaces, commas and words without a full stop before trying those rules, and look back only from a punctuation mark. Sentences, tokens and scores are unchanged.
Effect: at 1 GB of input CPU 1394 -> 1201 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 6523 -> 5158 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1364 -> 1130 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -68,9 +68,12 @@ _INNER = "|".join(
         rf"[\p{{L}}\p{{N}}]++|[^{_STOPS}{_WIDE_STOPS}\n]",
     ]
 )
+# Only the last of those can start at a space, a comma, or a word that no full stop follows. That is
+# most of any text, and is passed over before the others are tried.
+_ORDINARY = r"[\p{L}\p{N}]++(?!\.)[ ,]*+|[ ,]++"
 _SENTENCE = (
     rf"(?=[^\s\h])(?:{_ITEM}(?:[^{_STOPS}\n]*?\h{_ITEM})*+)?+"
-    rf"(?:(?!{_ENDS_WITH_QUOTATION})(?:{_INNER}))*+"
+    rf"(?:{_ORDINARY}|(?!{_ENDS_WITH_QUOTATION})(?:{_INNER}))*+"
     rf"(?:{_QUOTATION}|[{_STOPS}{_WIDE_STOPS}]++{_CLOSERS})?+"
 )
 

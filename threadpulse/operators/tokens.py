@@ -31,7 +31,8 @@ TOKENIZATIONS = {
     "natural": Tokenization(
         natural_sentences,
         rf"[^\s{_MARKS}](?:\S*[^\s{_MARKS}])?",
-        rf"(?<!\S)[{_MARKS}]++|(?<![{_MARKS}])[{_MARKS}]++(?=\s)",
+        # Looking for a mark first spares all other characters the two looks back.
+        rf"(?=[{_MARKS}])(?:(?<!\S)[{_MARKS}]++|(?<![{_MARKS}])[{_MARKS}]++(?=\s))",
     ),
 }
 
